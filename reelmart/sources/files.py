@@ -1,0 +1,52 @@
+"""The few file operations that DataFrames do not offer, on whatever file system the session can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._hadoop_path(str(location))
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri: str = self._fs.makeQualified(path).toString()
+
+    def _path(self, name: str):
+        return self._hadoop_path(f"{self.uri}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._path(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """The sorted names within a subfolder, none if it is absent."""
+        if not self.exists(subfolder):
+            return []
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(subfolder)))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._path(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str, draft_name: str) -> None:
+        """Create a file that appears whole or not at all, by way of a draft. An existing file is an error."""
+        stream = self._fs.create(self._path(draft_name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(name) or not self._fs.rename(self._path(draft_name), self._path(name)):
+            raise FileExistsError(f"{self.uri}/{name}")
+
+    def make_temporary(self, name: str) -> str:
+        """Create a new subfolder that is removed when the application ends, and return its location."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.uri}/{name}")
+        self._fs.mkdirs(self._path(name))
+        self._fs.deleteOnExit(self._path(name))
+        return f"{self.uri}/{name}"

@@ -1,0 +1,54 @@
+"""Small helpers for making, combining and running DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import Any, TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def report_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
+    """A job's report lines as a DataFrame. Timestamps must carry their zone."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def count_rows(label: str, **counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Count many frames in one aggregation: a row per name, in the column ``label``, and a column per keyword."""
+    tagged = [
+        rows.selectExpr(f"'{name}' AS {label}", f"'{count}' AS counted_as")
+        for count, frames in counts.items()
+        for name, rows in frames.items()
+    ]
+    names = F.lit(sorted({name for frames in counts.values() for name in frames}))
+    even_if_empty = tagged[0].sparkSession.tvf.explode(names).toDF(label)
+    totals = [F.expr(f"count_if(counted_as = '{count}') AS {count}") for count in counts]
+    return union_all([*tagged, even_if_empty]).groupBy(label).agg(*totals)
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit one Spark action per item at the same time, so that small ones fill the gaps of large ones."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]

@@ -1,0 +1,56 @@
+"""Scratch space in the cluster's shared checkpoint folder.
+
+Intermediate results are written there rather than cached, so they survive the loss of any executor. A written
+table also has a known size, from which Spark decides whether it may be broadcast.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import lru_cache
+from typing import Any
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from reelmart.sources.files import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may go without naming one."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
+    return context.getCheckpointDir()
+
+
+@lru_cache(maxsize=8)
+def _application_folder(context: SparkContext, shared: str) -> str:
+    return Folder(SparkSession.active(), shared).make_temporary(f"reelmart-{context.applicationId}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused location that lasts as long as the application."""
+    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and return them as a written table, without their lineage."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialise_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialise``, also returning aggregates over the rows at the cost of no further pass."""
+    observation = Observation()
+    written = materialise(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return written, observation.get
