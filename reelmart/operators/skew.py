@@ -24,21 +24,25 @@ class Spread:
     key: tuple[str, ...]
     lanes: dict[int, int]
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner or left join of skewed ``rows`` with a ``lookup`` that has few rows per key.
+    def join(self, rows: DataFrame, lookup: DataFrame, fans_out: bool = False) -> DataFrame:
+        """Join skewed ``rows`` with a ``lookup`` that has few rows per key.
 
         The rows of a hot key are dealt out to its lanes by their content, so a retried task deals them alike,
-        and the key's lookup rows are repeated in every lane.
+        and the key's lookup rows are repeated in every lane. A join that ``fans_out`` keeps all shuffle
+        partitions, which Spark would merge going by the size of its input.
         """
-        if not self.lanes:
-            return rows.join(lookup, list(self.key), how)
-        key_hash = f"xxhash64({', '.join(self.key)})"
-        hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
-        by_hash = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
-        lanes = f"IF({key_hash} IN ({hot}), map({by_hash})[{key_hash}], 1)"
-        dealt = rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
-        repeated = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-        return dealt.join(repeated, [*self.key, "_lane"], how).drop("_lane")
+        key = list(self.key)
+        if self.lanes:
+            key_hash = f"xxhash64({', '.join(self.key)})"
+            hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
+            by_hash = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
+            lanes = f"IF({key_hash} IN ({hot}), map({by_hash})[{key_hash}], 1)"
+            rows = rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
+            lookup = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
+            key.append("_lane")
+        if fans_out:
+            rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+        return rows.join(lookup, key).drop("_lane")
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class KeySummary:
 
     table: DataFrame
     spread: Spread
-    n_rows: int
+    largest: int
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with the summary of their key."""
@@ -55,15 +59,17 @@ class KeySummary:
 
 
 def summarise(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> KeySummary:
-    """Write each key's ``n_rows`` and named ``aggregates``, finding the hot keys in the same pass."""
-    named = [value.alias(name) for name, value in aggregates.items()]
-    table, sizes = materialise_and_measure(
-        rows.groupBy(*key).agg(F.count("*").alias("n_rows"), *named), total=F.sum("n_rows"), largest=F.max("n_rows")
-    )
-    total = sizes["total"] or 0
+    """Write each key's ``n_rows`` and named ``aggregates``, finding the hot keys in the same pass.
+
+    Where the rows are partial counts already, give the aggregate that adds them up as ``n_rows``.
+    """
+    named = [value.alias(name) for name, value in ({"n_rows": F.count("*")} | aggregates).items()]
+    per_key = rows.groupBy(*key).agg(*named)
+    table, sizes = materialise_and_measure(per_key, total=F.sum("n_rows"), largest=F.max("n_rows"))
+    total, largest = sizes["total"] or 0, sizes["largest"] or 0
     lane_rows = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), total // _LANES)
     lanes = {}
-    if total and sizes["largest"] > lane_rows:
+    if largest > lane_rows:
         hot = table.where(F.col("n_rows") > lane_rows)
         lanes = dict(hot.select(F.xxhash64(*key), F.ceil(F.col("n_rows") / lane_rows)).collect())
-    return KeySummary(table, Spread(tuple(key), lanes), total)
+    return KeySummary(table, Spread(tuple(key), lanes), largest)

@@ -49,7 +49,7 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialise_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialise``, also returning aggregates over the rows at the cost of no further pass."""
     observation = Observation()
     written = materialise(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
