@@ -69,12 +69,18 @@ class Crawl:
 
     @classmethod
     def from_responses(cls, responses: DataFrame, max_pages: int | None = None) -> Crawl:
-        """From raw replies. Of the attempts at a page, the first usable one counts."""
-        attempts = leading_pages(decode_replies(responses, LISTING_ENDPOINT), max_pages).selectExpr(
+        """From raw replies."""
+        attempts = decode_replies(responses, LISTING_ENDPOINT).selectExpr(
             "run_ts", "page", "response_id AS listing_id", "results", "NOT usable AS missing"
         )
-        pages = first_per_key(attempts, ["run_ts", "page"], ["missing", "listing_id"])
-        return cls(responses.select("run_ts"), pages, usable_documents(decode_replies(responses, LOOKUP_ENDPOINT)))
+        documents = usable_documents(decode_replies(responses, LOOKUP_ENDPOINT))
+        return cls.from_attempts(responses.select("run_ts"), attempts, documents, max_pages)
+
+    @classmethod
+    def from_attempts(cls, runs: DataFrame, attempts: DataFrame, documents: DataFrame, max_pages: int | None) -> Crawl:
+        """From all attempts at each page, of which the first that is not ``missing`` counts."""
+        pages = first_per_key(leading_pages(attempts, max_pages), ["run_ts", "page"], ["missing", "listing_id"])
+        return cls(runs, pages, documents)
 
     @classmethod
     def from_decoded(cls, pages: DataFrame, documents: DataFrame, max_pages: int | None = None) -> Crawl:

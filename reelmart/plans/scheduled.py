@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -38,9 +38,11 @@ class Invocation:
     sizes: dict[str, int]
 
 
-def load_then_enrich(store: TableStore, crawl: load.Crawl, csv_path: str) -> list[Invocation]:
+def load_then_enrich(
+    store: TableStore, crawl: load.Crawl, csv_path: str, reload_from: datetime | None = None
+) -> list[Invocation]:
     """Commit the pending runs one by one, and enrich the countries after each that is not rejected."""
-    backlog = load.check_pending(store, crawl)
+    backlog = load.check_pending(store, crawl, reload_from)
     invocations = []
     for run in backlog.runs:
         load.commit(store, backlog.only([run]))

@@ -1,14 +1,16 @@
-"""Creating a warehouse and keeping its calendar long enough."""
+"""Creating a warehouse, keeping its calendar long enough and its files few."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import add_years, date_parts
-from reelmart.schema import DIM_DATE, WAREHOUSE_TABLES
+from reelmart.schema import DIM_DATE, WAREHOUSE_TABLES, Table
 from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.store import Append, Replace, TableStore, Write
 
@@ -35,6 +37,20 @@ def initialise(store: TableStore, today: date) -> None:
         store.commit(writes)
 
 
+def compact(store: TableStore, tables: Iterable[Table]) -> None:
+    """Gather what many appends have scattered: a whole table, or of one stored by day only the days concerned."""
+    writes = []
+    for table in tables:
+        scattered = [day for day, n_parts in Counter(part.day for part in store.parts(table)).items() if n_parts > 1]
+        if table.day_column and scattered:
+            days = [date.fromisoformat(day) for day in scattered]
+            writes.append(ReplaceDays(table, store.read(table, days), days))
+        elif scattered:
+            writes.append(Replace(table, store.read(table).hint("rebalance")))
+    if writes:
+        store.commit(writes)
+
+
 def working_copy(spark: SparkSession, folder: str, today: date | None = None) -> TableStore:
     """A scratch clone of a warehouse on which to try a job, initialised if ``today`` is given."""
     clone = TableStore(spark, folder).clone(scratch_folder(spark, "warehouse"), WAREHOUSE_TABLES)

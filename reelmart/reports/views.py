@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ from reelmart.sources.store import TableStore
 
 CHART_SIZE = 200
 
+# Names are shared by all threads of a session, so one warehouse holds them until its statement is resolved.
+_SQL_NAMES = RLock()
+
 
 def latest_facts(facts: DataFrame, *per: str) -> DataFrame:
     """Each movie's own newest fact, however old and with its nulls; with ``per``, the newest in each period.
@@ -81,15 +85,17 @@ def views(store: TableStore) -> dict[str, DataFrame]:
     }
 
 
-def register(store: TableStore) -> list[str]:
-    """Make this state of the tables, absent ones empty, and the views available to SQL. Returns the views' names."""
+def register(store: TableStore) -> dict[str, DataFrame]:
+    """Make this state of the tables, absent ones empty, and the views available to SQL. Returns the views."""
     tables, derived = {table.name: store.read(table) for table in WAREHOUSE_TABLES}, views(store)
-    for name, frame in (tables | derived).items():
-        frame.createOrReplaceTempView(name)
-    return list(derived)
+    with _SQL_NAMES:
+        for name, frame in (tables | derived).items():
+            frame.createOrReplaceTempView(name)
+    return derived
 
 
 def run_sql(store: TableStore, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run Spark SQL over the warehouse. Each ``:name`` is bound as a value and never read as SQL."""
-    register(store)
-    return store.spark.sql(statement, args=dict(parameters or {}))
+    with _SQL_NAMES:
+        register(store)
+        return store.spark.sql(statement, args=dict(parameters or {}))

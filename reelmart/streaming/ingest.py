@@ -15,6 +15,7 @@ from reelmart.operators.dedup import last_per_key
 from reelmart.operators.merge import absent_rows
 from reelmart.operators.normalise import RECENCY, fact_rows
 from reelmart.operators.validation import sound
+from reelmart.plans.load import Crawl
 from reelmart.schema import (
     API_RESPONSES,
     DATE,
@@ -79,6 +80,18 @@ def _store_replies(store: TableStore, replies: DataFrame) -> list[Write]:
     ]
 
 
+def ingested_crawl(store: TableStore, max_pages: int | None = None) -> Crawl:
+    """What the stream has stored, as input for the load, which then need not decode the replies again."""
+    pages, documents, set_aside = map(store.read, (PAGES, DOCUMENTS, SET_ASIDE))
+    failures = landed.replies_of(set_aside, landed.LISTING_ENDPOINT)
+    attempts = [
+        pages.selectExpr("run_ts", "page", "listing_id", "results", "false AS missing"),
+        failures.selectExpr("run_ts", "page", "response_id AS listing_id", "true AS missing"),
+    ]
+    runs = union_all(rows.select("run_ts") for rows in (pages, documents, set_aside))
+    return Crawl.from_attempts(runs, union_all(attempts), documents.drop("run_day"), max_pages)
+
+
 def ingest_totals(store: TableStore) -> DataFrame:
     """Per run, endpoint and outcome: the stored replies and the distinct movie ids in their bodies."""
     pages, documents = store.read(PAGES), store.read(DOCUMENTS)

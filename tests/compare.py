@@ -35,11 +35,10 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
 
 
-def assert_matches_sql(frame: DataFrame, folder: Path | str, statement: str) -> None:
-    """The frame has the statement's columns, types and rows, doubles to within rounding."""
+def assert_matches_sql(actual: pa.Table, folder: Path | str, statement: str) -> None:
+    """The table has the statement's columns, types and rows, doubles to within rounding."""
     with connect(folder) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    actual = frame.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
