@@ -10,3 +10,8 @@ def evaluate_once(columns: Sequence[str]) -> str:
     cannot push one through a generator.
     """
     return f"inline(array(struct({', '.join(columns)})))"
+
+
+def let(name: str, value: str, expression: str) -> str:
+    """SQL for ``expression``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"

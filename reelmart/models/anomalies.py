@@ -80,14 +80,18 @@ def _histories(facts: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def _norms(steps: DataFrame) -> DataFrame:
-    """The ``usual`` step and its ``spread`` per class of peers. A small class takes the widest spread of its gap."""
+    """The ``usual`` step and its ``spread`` per class of peers.
+
+    A class too small to learn from expects no change, with the widest spread of the large classes whose gap is no
+    longer. Without any such class it has no spread, and its steps are not judged.
+    """
+    widest = "max(IF(large, spread, NULL)) OVER (PARTITION BY signal ORDER BY gap_class)"
     return (
         steps.groupBy(*_PEERS, "least_spread")
-        .agg(F.count("*").alias("n_steps"), F.percentile_approx("step", [0.05, 0.5, 0.95], 1000).alias("q"))
-        .withColumn("own", F.expr(f"greatest((q[2] - q[0]) / {_NORMAL_SPAN}, least_spread)"))
-        .selectExpr(
-            *_PEERS,
-            "q[1] AS usual",
-            f"IF(n_steps >= {_ENOUGH_PEERS}, own, max(own) OVER (PARTITION BY signal ORDER BY gap_class)) AS spread",
+        .agg(
+            (F.count("*") >= _ENOUGH_PEERS).alias("large"),
+            F.percentile_approx("step", [0.05, 0.5, 0.95], 1000).alias("q"),
         )
+        .withColumn("spread", F.expr(f"greatest((q[2] - q[0]) / {_NORMAL_SPAN}, least_spread)"))
+        .selectExpr(*_PEERS, "IF(large, q[1], 0) AS usual", f"IF(large, spread, {widest}) AS spread")
     )

@@ -77,7 +77,7 @@ def _centres(points: DataFrame, n_segments: int) -> list[tuple[float, ...]]:
     cells, n_cells = pooled([F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES])
     if n_cells < _ENOUGH_CELLS:
         cells, n_cells = pooled([F.col(axis) for axis in _AXES])
-    if not n_cells:
+    if n_cells < 2:
         return [(0.0,) * len(_AXES)]
     k_means = KMeans(k=n_segments, weightCol="weight", maxIter=30, tol=0.01, seed=1)
     model = k_means.fit(cells.withColumn("features", array_to_vector("point")))

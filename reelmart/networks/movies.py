@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.graph import connected_components, star_edges
-from reelmart.operators.similarity import nearest_sets
+from reelmart.operators.similarity import nearest_items
 from reelmart.sources.frames import union_all
 
 
@@ -24,14 +24,10 @@ def duplicate_groups(movies: DataFrame) -> DataFrame:
 
 def similar_movies(genre_links: DataFrame, company_links: DataFrame, country_links: DataFrame, size: int = 5) -> DataFrame:
     """For each movie, the others from one of its companies that share the largest part of its links."""
-    features = union_all(
-        [
-            company_links.selectExpr("movie_id", "xxhash64('company', company_id) AS anchor"),
-            genre_links.selectExpr("movie_id", "xxhash64('genre', genre_id) AS trait"),
-            country_links.selectExpr("movie_id", "xxhash64('country', iso_3166_1) AS trait"),
-        ]
-    )
-    items = features.groupBy(F.col("movie_id").alias("item")).agg(
-        F.sort_array(F.collect_set("anchor")).alias("anchors"), F.sort_array(F.collect_set("trait")).alias("traits")
-    )
-    return nearest_sets(items.where("size(anchors) > 0"), size).toDF("movie_id", "position", "similar_id", "similarity")
+
+    def features(links: DataFrame, key: str) -> DataFrame:
+        return links.selectExpr("movie_id AS item", f"xxhash64('{key}', {key}) AS feature")
+
+    traits = features(genre_links, "genre_id").union(features(country_links, "iso_3166_1"))
+    nearest = nearest_items(features(company_links, "company_id"), traits, size)
+    return nearest.toDF("movie_id", "position", "similar_id", "similarity")

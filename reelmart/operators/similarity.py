@@ -1,14 +1,19 @@
 """Exact nearest neighbours by Jaccard similarity, without comparing all pairs.
 
-Among the sets that share the same features with a given set, the smallest are the most similar. So a large group
-of sets with some features in common needs only its few smallest members as candidates for everyone. Whoever
-shares more than that meets again when the group is split by each further feature. Splitting goes on until a group
-is small enough for all its members to be candidates. A set is thus compared with a few others per group that it
-falls into, however many sets share its most common feature.
+Items are sets of features. Some features are *anchors*, and only items that share one are neighbours. Three facts
+keep the work in proportion to the input even where one anchor is on a third of the items:
+
+* With features in a fixed order, anchors first, all that two items share lies in their *tails* from the first shared
+  anchor on. Common anchors come last, so their items have short tails, of which there are few different ones.
+* Of the items whose tails overlap a given one equally, the smallest are the most similar.
+* Hence a large group of tails with some features in common needs only its smallest items as candidates for all.
+  Tails that share more meet again when the group is split by each further feature.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,92 +23,114 @@ from reelmart.operators.skew import Spread, summarise
 from reelmart.sources.frames import union_all
 from reelmart.sources.scratch import materialise, materialise_and_measure
 
-# These two only steer the cost; the result is the same for any values.
-# A group with no more ordinary sets than this is not split.
-SMALL_GROUP = 24
-# A set with more features is *wide*. Wide sets never cause a split, since a few alike would cause exponentially
-# many. They follow the ordinary sets through the groups and are compared with each other directly.
-WIDE_SET = 16
 
+@dataclass(frozen=True)
+class Effort:
+    """When tails are compared directly instead of being split further. The result is the same for any values.
+
+    That happens in a ``small_group``, and in all groups once it takes no more than ``pairs_per_tail`` comparisons on
+    average. A tail with more than ``wide_tail`` features never causes a split, since a few alike would cause
+    exponentially many; it follows the others through their groups and meets other wide ones directly.
+    """
 
-def nearest_sets(items: DataFrame, size: int, small_group: int = SMALL_GROUP, wide_set: int = WIDE_SET) -> DataFrame:
-    """Each item's ``size`` most similar others among those with which it shares an anchor.
+    small_group: int = 24
+    pairs_per_tail: int = 24
+    wide_tail: int = 16
 
-    ``items`` has ``item`` and two disjoint sorted arrays of longs, ``anchors`` and ``traits``, which together are its
-    features. Returns item, position, neighbour and similarity; equally similar neighbours are in ascending order.
+
+def nearest_items(anchors: DataFrame, traits: DataFrame, size: int, effort: Effort = Effort()) -> DataFrame:
+    """Each item's ``size`` most similar neighbours: item, position, neighbour and similarity.
+
+    Both inputs are (item, feature) rows of longs, with no feature in both. Ties go to the lesser neighbour.
     """
-    items = materialise(items.selectExpr("item", "anchors || traits AS features", "size(anchors) AS n_anchors"))
-    # Items with equal features are searched for once. One more than ``size`` are kept, as one may be the seeker.
+    # One more candidate than asked for is kept throughout, as one of them may be the item itself.
     kept = size + 1
-    sets = (
-        top_per_group(items, ["features"], ["item"], kept)
-        .groupBy("features", "n_anchors")
-        .agg(F.collect_list("item").alias("items"))
+    tails = _tails(anchors, traits)
+    distinct_tails, measured = materialise_and_measure(
+        top_per_group(tails, ["tail"], ["length", "item"], kept)
+        .groupBy("tail")
+        .agg(F.expr("sort_array(collect_list(struct(length, item))) AS smallest"))
+        .withColumn("tail_id", F.monotonically_increasing_id()),
+        n_tails=F.count("*"),
+    )
+    overlaps = _overlaps(distinct_tails, kept, effort, pair_budget=effort.pairs_per_tail * measured["n_tails"])
+    candidates = (
+        top_per_group(overlaps, ["tail_id", "overlap"], ["length", "item"], kept)
+        .groupBy("tail_id")
+        .agg(F.expr("collect_list(struct(overlap, length AS other_length, item AS neighbour)) AS candidates"))
+        .join(distinct_tails.drop("smallest"), "tail_id")
     )
-    best = (
-        top_per_group(
-            _candidates(sets, kept, max(small_group, kept), wide_set), ["set_id"], [F.desc("similarity"), "other_id"], kept
+    # Two items also meet at their later shared anchors, with less overlap. The greatest is the true one.
+    scored = (
+        summarise(tails, ["tail"])
+        .spread.join(tails, candidates)
+        .selectExpr("item", "length", "inline(candidates)")
+        .where("neighbour != item")
+        .groupBy("item", "neighbour")
+        .agg(F.expr("max(overlap / (length + other_length - overlap)) AS similarity"))
+    )
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], size)
+    return best.select("item", "position", "neighbour", "similarity")
+
+
+def _tails(anchors: DataFrame, traits: DataFrame) -> DataFrame:
+    """Per item and anchor, the item's number of features as ``length``, and its ``tail``."""
+    counted = summarise(anchors, ["feature"]).attach(anchors)
+    items = materialise(
+        union_all([counted, traits])
+        .groupBy("item")
+        .agg(
+            F.expr("sort_array(collect_set(nvl2(n_rows, struct(n_rows, feature), NULL))).feature AS anchors"),
+            F.expr("sort_array(collect_set(nvl2(n_rows, NULL, feature))) AS traits"),
         )
-        .selectExpr("set_id", "similarity", "explode(other_items) AS neighbour")
-        .groupBy("set_id")
-        .agg(F.expr(f"slice(sort_array(collect_list(struct(-similarity AS negated, neighbour))), 1, {kept}) AS best"))
-        .join(items.selectExpr("item AS set_id", "features"), "set_id")
     )
-    return (
-        summarise(items, ["features"])
-        .spread.join(items, best)
-        .selectExpr("item", f"posexplode(slice(filter(best, each -> each.neighbour != item), 1, {size})) AS (i, found)")
-        .selectExpr("item", "i + 1 AS position", "found.neighbour", "-found.negated AS similarity")
+    return items.selectExpr("*", "posexplode(anchors)").selectExpr(
+        "item", "size(anchors) + size(traits) AS length", "slice(anchors, pos + 1, size(anchors)) || traits AS tail"
     )
 
 
-def _candidates(sets: DataFrame, kept: int, small_group: int, wide_set: int) -> DataFrame:
-    """Pairs of sets with their similarity, among them every set's ``kept`` best.
+def _overlaps(tails: DataFrame, kept: int, effort: Effort, pair_budget: int) -> DataFrame:
+    """For each tail, items with the ``overlap`` of their tails; for every overlap, the smallest that matter.
 
-    Two sets may meet in many groups. They count in just one: the last on the path of the features that they share.
+    Two tails may meet in many groups. They count in just one: the last on the path of the features that they share.
     """
-    members, spread = _group_members(sets, small_group, wide_set)
-    smallest = top_per_group(members.where("split AND NOT wide"), ["group"], [F.size("features"), "set_id"], kept)
+    members, spread = _group_members(tails, effort, pair_budget)
+    # The wide tails of an anchor meet in a group of their own, and nowhere else.
+    own_group = {"group": F.xxhash64("group", "wide"), "split": F.lit(False), "wide": F.lit(False)}
+    members = members.union(members.where("wide AND depth = 1").withColumns(own_group))
     offers = (
-        smallest.drop("position")
-        .union(members.where("NOT split OR wide AND depth = 1"))
-        .select("group", "set_id", "items", "features", "wide")
-        .toDF("group", "other_id", "other_items", "other_features", "other_wide")
+        top_per_group(members.where("split"), ["group"], ["smallest"], kept)
+        .drop("position")
+        .union(members.where("NOT split"))
+        .selectExpr("group", "smallest", "tail AS other_tail", "wide AS other_wide")
     )
     return (
-        spread.join(members.drop("items"), offers, fans_out=True)
-        .selectExpr("*", evaluate_once(["array_intersect(features, other_features) AS shared"]))
-        .where("get(shared, depth - 1) = features[last]")
-        .where("IF(wide AND other_wide, depth = 1, NOT split OR size(shared) = depth)")
-        .selectExpr(
-            "set_id",
-            "other_id",
-            "other_items",
-            "size(shared) / (size(features) + size(other_features) - size(shared)) AS similarity",
-        )
+        spread.join(members.drop("smallest"), offers, fans_out=True)
+        .where("NOT (wide AND other_wide)")
+        .selectExpr("*", evaluate_once(["array_intersect(tail, other_tail) AS shared"]))
+        .where("get(shared, depth - 1) = tail[last] AND (NOT split OR size(shared) = depth)")
+        .selectExpr("tail_id", "size(shared) AS overlap", "inline(smallest)")
     )
 
 
-def _group_members(sets: DataFrame, small_group: int, wide_set: int) -> tuple[DataFrame, Spread]:
-    """Every set in every group that it falls into, and whether that group was ``split`` further.
+def _group_members(tails: DataFrame, effort: Effort, pair_budget: int) -> tuple[DataFrame, Spread]:
+    """Every tail in every group that it falls into, and whether that group was ``split`` further.
 
-    A group stands for ``depth`` features, the first an anchor and the latest at index ``last`` of a member's. It
-    is split only by features after that one, so each combination arises once.
+    A group stands for ``depth`` features: an anchor, then others, the latest at index ``last`` of a member. It is
+    split only by features after that one, so each combination arises once.
     """
-    carried = ("set_id", "items", "features", "wide")
-    level = sets.selectExpr("*", "array_min(items) AS set_id", f"size(features) > {wide_set} AS wide").selectExpr(
-        *carried, "1 AS depth", "posexplode(slice(features, 1, n_anchors)) AS (last, group)"
-    )
-    level, levels, lanes = materialise(level), [], {}
+    carried = ("tail_id", "tail", "smallest", "wide")
+    level = tails.selectExpr("*", f"size(tail) > {effort.wide_tail} AS wide", "1 AS depth", "0 AS last", "tail[0] AS group")
+    levels, lanes = [], {}
     while True:
-        groups = summarise(level, ["group"], split=F.expr(f"count_if(NOT wide) > {small_group}"))
-        members, found = materialise_and_measure(groups.attach(level).drop("n_rows"), to_split=F.count_if("split"))
-        levels.append(members)
+        groups = summarise(level, ["group"], large=F.expr(f"count_if(NOT wide) > {effort.small_group}"))
         lanes |= groups.spread.lanes
-        if not found["to_split"]:
-            return union_all(levels), Spread(("group",), lanes)
+        if groups.n_pairs <= pair_budget:
+            return union_all([*levels, level.withColumn("split", F.lit(False))]), Spread(("group",), lanes)
+        levels.append(materialise(groups.attach(level).drop("n_rows").withColumnRenamed("large", "split")))
         level = (
-            members.where("split")
-            .selectExpr("*", "posexplode(slice(features, last + 2, size(features))) AS (skipped, feature)")
+            levels[-1]
+            .where("split")
+            .selectExpr("*", "posexplode(slice(tail, last + 2, size(tail))) AS (skipped, feature)")
             .selectExpr(*carried, "depth + 1 AS depth", "last + 1 + skipped AS last", "xxhash64(group, feature) AS group")
         )

@@ -47,11 +47,11 @@ class Spread:
 
 @dataclass(frozen=True)
 class KeySummary:
-    """A written table with one row per key, and what was learned about the keys' skew on the way."""
+    """A written table with one row per key, how to spread the hot keys, and the size of a self-join on the key."""
 
     table: DataFrame
     spread: Spread
-    largest: int
+    n_pairs: float
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows with the summary of their key."""
@@ -65,11 +65,13 @@ def summarise(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> KeyS
     """
     named = [value.alias(name) for name, value in ({"n_rows": F.count("*")} | aggregates).items()]
     per_key = rows.groupBy(*key).agg(*named)
-    table, sizes = materialise_and_measure(per_key, total=F.sum("n_rows"), largest=F.max("n_rows"))
-    total, largest = sizes["total"] or 0, sizes["largest"] or 0
+    table, sizes = materialise_and_measure(
+        per_key, total=F.sum("n_rows"), largest=F.max("n_rows"), n_pairs=F.expr("sum(pow(n_rows, 2))")
+    )
+    total, largest, n_pairs = (sizes[name] or 0 for name in ("total", "largest", "n_pairs"))
     lane_rows = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), total // _LANES)
     lanes = {}
     if largest > lane_rows:
         hot = table.where(F.col("n_rows") > lane_rows)
         lanes = dict(hot.select(F.xxhash64(*key), F.ceil(F.col("n_rows") / lane_rows)).collect())
-    return KeySummary(table, Spread(tuple(key), lanes), largest)
+    return KeySummary(table, Spread(tuple(key), lanes), n_pairs)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -43,10 +47,18 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._path(draft_name), self._path(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def make_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends, and return its location."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.uri}/{name}")
+    def make_temporary(self, prefix: str) -> str:
+        """Create a subfolder with a new name, to be removed when the application ends, and return its location."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
         self._fs.mkdirs(self._path(name))
         self._fs.deleteOnExit(self._path(name))
         return f"{self.uri}/{name}"
+
+    @contextmanager
+    def borrowed_location(self, prefix: str) -> Iterator[str]:
+        """The location of a subfolder with a new name. What the block writes there is removed when it ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._fs.delete(self._path(name), True)

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelmart.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The subfolder that this process has made in each shared folder.
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
@@ -31,14 +34,16 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@lru_cache(maxsize=8)
-def _application_folder(context: SparkContext, shared: str) -> str:
-    return Folder(SparkSession.active(), shared).make_temporary(f"reelmart-{context.applicationId}-{uuid.uuid4().hex}")
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _own_folders:
+        _own_folders[shared] = Folder(spark, shared).make_temporary("reelmart")
+    return _own_folders[shared]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location that lasts as long as the application."""
-    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -54,3 +59,11 @@ def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
     observation = Observation()
     written = materialise(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return written, observation.get
+
+
+@contextmanager
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialise``, but only for the length of a block, so that a job that never ends piles nothing up."""
+    with Folder(spark, _own_folder(spark)).borrowed_location("batch") as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)

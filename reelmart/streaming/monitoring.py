@@ -9,7 +9,7 @@ from reelmart.operators.listing import listed_ids
 from reelmart.schema import LONG, TEXT, TIMESTAMP, record
 from reelmart.sources.frames import union_all
 from reelmart.sources.landed import NOT_FOUND, OK, THROTTLED
-from reelmart.streaming.sinks import Changelog, StreamJob
+from reelmart.streaming.sinks import Changelog, StreamJob, forget_after
 
 _HEALTH_COUNTS = {
     "n_responses": "true",
@@ -35,23 +35,21 @@ LISTING_MATCHES = Changelog(
 def fetch_health(responses: DataFrame, max_delay: str | None = None) -> StreamJob:
     """Publish to ``FETCH_HEALTH`` the replies per ten minutes and endpoint, by status, and those that landed late.
 
-    By default every reply counts, however late, so all ids are remembered. Where the crawl guarantees a
-    ``max_delay`` such as "7 days", naming it lets Spark forget older ids and windows.
+    Without a ``max_delay`` the id of every reply is remembered, so that no copy is ever counted.
     """
     replies = responses.withColumn("replied_at", F.coalesce("fetched_at", "landed_at"))
-    if max_delay is not None:
-        replies = replies.withWatermark("replied_at", max_delay)
     windows = (
-        replies.select("response_id", "replied_at", "landed_at", "endpoint", "http_status")
+        forget_after(replies, "replied_at", max_delay)
+        .select("response_id", "replied_at", "landed_at", "endpoint", "http_status")
         .dropDuplicates(["response_id", "replied_at"])
         .groupBy(F.window("replied_at", "10 minutes"), "endpoint")
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _HEALTH_COUNTS.items()))
         .withColumn("window_start", F.col("window.start"))
     )
-    return StreamJob(windows, FETCH_HEALTH.publish)
+    return FETCH_HEALTH.fed_by(windows)
 
 
-def listing_match(pages: DataFrame, documents: DataFrame) -> StreamJob:
+def listing_match(pages: DataFrame, documents: DataFrame, max_delay: str | None = None) -> StreamJob:
     """Publish to ``LISTING_MATCHES`` whether each movie of a run is 'matched', 'missing' or 'unlisted'.
 
     The streams are stacked and aggregated, not joined. An outer join of streams would need a bound on lateness
@@ -61,9 +59,9 @@ def listing_match(pages: DataFrame, documents: DataFrame) -> StreamJob:
     fetched = documents.where("id IS NOT NULL").selectExpr("run_ts", "id AS movie_id", "fetch_id")
     state = "CASE WHEN listed IS NULL THEN 'unlisted' WHEN fetch_id IS NULL THEN 'missing' ELSE 'matched' END"
     matches = (
-        union_all([listed, fetched])
+        forget_after(union_all([listed, fetched]), "run_ts", max_delay)
         .groupBy("run_ts", "movie_id")
         .agg(F.bool_or("listed").alias("listed"), F.min("page").alias("page"), F.min("fetch_id").alias("fetch_id"))
         .withColumn("state", F.expr(state))
     )
-    return StreamJob(matches, LISTING_MATCHES.publish)
+    return LISTING_MATCHES.fed_by(matches)

@@ -18,7 +18,7 @@ from reelmart.operators.normalise import RECENCY
 from reelmart.operators.validation import sound
 from reelmart.schema import DATE, DOUBLE, LONG, MEASURE, MEASURES, TEXT, Table, list_of, record
 from reelmart.sources.store import Replace, ReplaceDays, TableStore, Write, distinct_days
-from reelmart.streaming.sinks import Changelog, StreamJob
+from reelmart.streaming.sinks import Changelog, StreamJob, forget_after
 
 MOVIE_STATE = Changelog(
     "movie_state",
@@ -53,7 +53,7 @@ def movie_latest(documents: DataFrame) -> StreamJob:
     )
     totals = {"n_fetches": F.count("*"), "peak_popularity": F.max("popularity")}
     states = last_per_key(fetches.dropDuplicates(["fetch_id"]), ["movie_id"], RECENCY, **totals)
-    return StreamJob(states, MOVIE_STATE.publish)
+    return MOVIE_STATE.fed_by(states)
 
 
 def continent_popularity(documents: DataFrame, links: DataFrame, countries: DataFrame) -> StreamJob:
@@ -90,7 +90,7 @@ def continent_popularity(documents: DataFrame, links: DataFrame, countries: Data
     return StreamJob(last_per_key(measures, ["movie_id"], RECENCY), publish)
 
 
-def popularity_spikes(documents: DataFrame, factor: int = 2) -> StreamJob:
+def popularity_spikes(documents: DataFrame, factor: int = 2, max_delay: str | None = None) -> StreamJob:
     """Keep in ``SPIKE_ALERTS`` the days on which a movie's highest popularity is ``factor`` times that of the day before.
 
     Each document counts for its own day and, as the previous value, for the next. One aggregation thus sees both
@@ -98,12 +98,17 @@ def popularity_spikes(documents: DataFrame, factor: int = 2) -> StreamJob:
     """
     own_day = "struct(day AS date_id, value AS popularity, NULL AS previous_popularity)"
     next_day = "struct(day + 1 AS date_id, NULL AS popularity, value AS previous_popularity)"
-    comparisons = (
+    values = (
         documents.select(F.col("id").alias("movie_id"), utc_day("run_ts").alias("day"), F.col("popularity").alias("value"))
         .dropna()
         .selectExpr("movie_id", f"inline(array({own_day}, {next_day}))")
-        .groupBy("movie_id", "date_id")
+        .withColumn("day_end", F.expr("timestamp_seconds(unix_date(date_id + 1) * 86400L)"))
+    )
+    comparisons = (
+        forget_after(values, "day_end", max_delay)
+        .groupBy("movie_id", "date_id", "day_end")
         .agg(F.max("popularity").alias("popularity"), F.max("previous_popularity").alias("previous_popularity"))
+        .drop("day_end")
         .where("popularity IS NOT NULL AND previous_popularity > 0")
     )
 

@@ -7,7 +7,7 @@ recognised and changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +17,30 @@ from pyspark.sql.types import StructType
 
 from reelmart.operators.dedup import last_per_key
 from reelmart.schema import LONG, Table, record
+from reelmart.sources.scratch import staged
 from reelmart.sources.store import Append, Replace, TableStore, Write
 
-# No row is ever too late for these jobs, so their state is kept for good and belongs on disk, not on the heap.
+# State grows with the catalogue, so it belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of new or changed rows, and the writes that publish one micro-batch of them."""
+    """A stream of new or changed rows, and the writes that publish one micro-batch of them.
+
+    Each read of a micro-batch would run the stream's operators anew. So unless ``publish`` is known to be one that
+    ``reads_once``, it is given a written copy.
+    """
 
     changes: DataFrame
     publish: Callable[[TableStore, DataFrame], list[Write]]
+    reads_once: bool = False
 
     def start(self, folder: str, **trigger) -> StreamingQuery:
         """Start, or resume, writing to the store in ``folder``, which also holds the stream's checkpoint.
@@ -50,16 +57,13 @@ class StreamJob:
             return writer.start()
 
     def commit_batch(self, folder: str, batch: DataFrame, batch_id: int) -> None:
-        store = TableStore(batch.sparkSession, folder)
+        store = TableStore(self.changes.sparkSession, folder)
         if batch_id <= store.notes.get("last_batch", -1):
             # The output is stored already, but stateful operators save their state only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
-        try:
-            store.commit(self.publish(store, batch), last_batch=batch_id)
-        finally:
-            batch.unpersist()
+        with nullcontext(batch) if self.reads_once else staged(store.spark, batch) as rows:
+            store.commit(self.publish(store, rows), last_batch=batch_id)
 
 
 class Changelog:
@@ -80,6 +84,9 @@ class Changelog:
             rows = rows.join(keys, list(self.key), "left_semi")
         return last_per_key(rows, self.key, ["version"]).drop("version")
 
+    def fed_by(self, changes: DataFrame) -> StreamJob:
+        return StreamJob(changes, self.publish, reads_once=True)
+
     def publish(self, store: TableStore, changed: DataFrame) -> list[Write]:
         rows = changed.withColumn("version", F.lit(store.version + 1).cast("long"))
         if len(store.parts(self.table)) < self.compact_after:
@@ -87,6 +94,11 @@ class Changelog:
         return [Replace(self.table, last_per_key(store.read(self.table).unionByName(rows), self.key, ["version"]))]
 
 
+def forget_after(rows: DataFrame, event_time: str, max_delay: str | None) -> DataFrame:
+    """Let Spark drop state, and rows, older than a ``max_delay`` such as "7 days". Without one, no row is too late."""
+    return rows if max_delay is None else rows.withWatermark(event_time, max_delay)
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not made, for as long as it takes a starting query to copy them."""

@@ -10,7 +10,7 @@ import pytest
 from reelmart.networks import companies, queries
 from reelmart.networks.influence import influence
 from reelmart.operators.graph import connected_components
-from reelmart.operators.similarity import nearest_sets
+from reelmart.operators.similarity import Effort, nearest_items
 from reelmart.operators.skew import HOT_ROWS_SETTING
 from reelmart.schema import BRIDGE_MOVIE_COMPANY, DIM_COMPANY
 from reelmart.sources.store import read_tables
@@ -92,3 +92,26 @@ def test_circles_split_the_huge_network_and_hold_most_of_its_weight(spark, gener
 
 def test_circles_of_no_companies(spark, empty_data):
     assert queries.company_communities(spark, empty_data).isEmpty()
+
+
+@pytest.mark.parametrize("effort", [Effort(), Effort(small_group=2, pairs_per_tail=0, wide_tail=4)], ids=["usual", "deep"])
+def test_nearest_items_are_exact_whatever_the_effort(spark, as_if_large, effort):
+    random = Random(11)
+    anchors = {item: {random.choice([0, 0, 0, *range(12)]) for _ in range(random.randrange(5))} for item in range(300)}
+    traits = {item: set(random.sample(range(100, 108), random.randrange(6))) for item in anchors}
+    for copy in range(-12, 0):
+        anchors[copy], traits[copy] = {0, 1}, {100}
+    for near_copy in range(300, 330):
+        anchors[near_copy], traits[near_copy] = {0}, set(random.sample(range(100, 150), 45))
+    features = {item: anchors[item] | traits[item] for item in anchors}
+
+    expected = []
+    for item, own in sorted(features.items()):
+        others = [other for other in features if other != item and anchors[other] & anchors[item]]
+        ranked = sorted((-len(own & features[other]) / len(own | features[other]), other) for other in others)
+        expected += [(item, place, other, -negated) for place, (negated, other) in enumerate(ranked[:5], start=1)]
+
+    def table(sets):
+        return spark.createDataFrame([(item, each) for item in sets for each in sets[item]], "item long, feature long")
+
+    assert rows(nearest_items(table(anchors), table(traits), 5, effort)) == expected
