@@ -122,8 +122,8 @@ def _query(store: TableStore, args: argparse.Namespace) -> None:
 
 def _check(store: TableStore, args: argparse.Namespace) -> int:
     """Check required values, keys and foreign keys. Fails if one is broken."""
-    broken = integrity.violations(store).collect()
-    for table, rule, count in broken:
+    broken = integrity.violations(store)
+    for (table, rule), count in broken.items():
         log.error("%s: %s in %d rows", table, rule, count)
     return FAILED if broken else 0
 

@@ -9,6 +9,7 @@ from reelmart.functions.dates import utc_day
 from reelmart.operators.listing import listed_ids
 from reelmart.operators.strict_json import field_types
 from reelmart.schema import MOVIE_BODY
+from reelmart.sources.frames import across_all_cores
 from reelmart.sources.landed import LOOKUP_ENDPOINT, NOT_FOUND, OK, answered, decode_replies, replies_of
 
 
@@ -52,7 +53,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
         "response_id", utc_day("run_ts").alias("snapshot_date"), "body"
     )
     return (
-        field_types(bodies)
+        field_types(across_all_cores(bodies))
         .dropDuplicates(["response_id"])
         .select("snapshot_date", F.inline("fields"))
         .groupBy("snapshot_date", "field", "json_type")

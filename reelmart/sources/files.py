@@ -30,6 +30,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(subfolder)))
 
+    def make(self, name: str) -> None:
+        self._fs.mkdirs(self._path(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. Nothing is ever replaced."""
+        if self.exists(new_name) or not self._fs.rename(self._path(name), self._path(new_name)):
+            raise FileExistsError(f"{self.uri}/{new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -44,13 +52,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(self._path(draft_name), self._path(name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.move(draft_name, name)
 
     def make_temporary(self, prefix: str) -> str:
         """Create a subfolder with a new name, to be removed when the application ends, and return its location."""
         name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(name))
+        self.make(name)
         self._fs.deleteOnExit(self._path(name))
         return f"{self.uri}/{name}"
 

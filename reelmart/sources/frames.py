@@ -46,9 +46,20 @@ def count_rows(label: str, **counts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([*tagged, even_if_empty]).groupBy(label).agg(*totals)
 
 
+def across_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out rows from fewer files than there are cores, ahead of work that costs far more than that shuffle.
+
+    A compressed text file or a single Parquet row group is read by one task. Input in many files is left alone.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 0 < len(scanned.inputFiles()) < cores else scanned
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit one Spark action per item at the same time, so that small ones fill the gaps of large ones."""
+    """Plan or run one piece of Spark work per item at the same time, so that small ones fill the gaps of large ones."""
     items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    if len(items) < 2:
+        return list(map(action, items))
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]

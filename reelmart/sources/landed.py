@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import strict_json
 from reelmart.schema import DISCOVERY_PAGES, MOVIE_BODY, MOVIE_DOCUMENTS, PAGE_BODY, Table
+from reelmart.sources.frames import across_all_cores
 
 LISTING_ENDPOINT = "discover"
 LOOKUP_ENDPOINT = "movie"
@@ -38,7 +39,7 @@ def answered(responses: DataFrame) -> DataFrame:
 def decode_replies(responses: DataFrame, endpoint: str) -> DataFrame:
     """All attempts at one endpoint with their decoded fields. Only a reply with status 200 can be ``usable``."""
     attempts = replies_of(responses, endpoint).withColumn("body", F.when(F.col("http_status") == OK, F.col("body")))
-    return strict_json.decode(attempts, BODIES[endpoint])
+    return strict_json.decode(across_all_cores(attempts) if endpoint == LOOKUP_ENDPOINT else attempts, BODIES[endpoint])
 
 
 def usable_pages(decoded: DataFrame) -> DataFrame:

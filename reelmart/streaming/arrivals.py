@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.sources.frames import side_by_side, union_all
+from reelmart.sources.files import Folder
+from reelmart.sources.frames import across_all_cores, union_all
 from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.store import TableStore
 from reelmart.streaming.sinks import StreamJob
@@ -20,9 +20,10 @@ REPLAY_BATCHES = 3
 def watch(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet", max_files: int | None = None
 ) -> DataFrame:
-    """The rows of the files that arrive in a folder, at most ``max_files`` to a micro-batch."""
+    """The rows of the files that arrive in or below a folder, at most ``max_files`` to a micro-batch."""
     limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
-    return spark.readStream.schema(schema).options(mode="FAILFAST", **limit).format(file_format).load(str(folder))
+    reader = spark.readStream.schema(schema).options(mode="FAILFAST", recursiveFileLookup=True, **limit)
+    return reader.format(file_format).load(str(folder))
 
 
 def replay(job: Callable[..., StreamJob], *landed: DataFrame, batches: int = REPLAY_BATCHES) -> TableStore:
@@ -32,21 +33,22 @@ def replay(job: Callable[..., StreamJob], *landed: DataFrame, batches: int = REP
     delivery and stops, so every batch but the first resumes from the checkpoint, as under a scheduler.
     """
     spark = landed[0].sparkSession
-    output = scratch_folder(spark, "stream")
-    inboxes = {scratch_folder(spark, "inbox"): rows for rows in landed}
-    for span in _arrival_spans(union_all(rows.select("landed_at") for rows in landed), batches):
-        _deliver(spark, inboxes, span)
-        job(*(watch(spark, inbox, rows.schema) for inbox, rows in inboxes.items())).start(output).awaitTermination()
-    return TableStore(spark, output)
-
-
-def _deliver(spark: SparkSession, inboxes: dict[str, DataFrame], span: str) -> None:
-    side_by_side(spark, lambda inbox: inboxes[inbox].where(span).write.mode("append").parquet(inbox), inboxes)
-
-
-def _arrival_spans(rows: DataFrame, batches: int) -> list[str]:
-    """Conditions that split the rows by arrival. Landed files lie in that order, so each reads only its share."""
-    fractions = [i / batches for i in range(1, batches + 1)]
-    quantiles = rows.agg(F.percentile_approx(F.unix_seconds("landed_at"), fractions, 100)).first()[0] or []
-    reached = ["true", *(f"landed_at >= timestamp_seconds({cut})" for cut in sorted(set(quantiles[:-1]))), "false"]
-    return [f"{start} AND NOT {end}" for start, end in pairwise(reached)]
+    work = Folder(spark, scratch_folder(spark, "replay"))
+    delivery = _delivery_number(union_all(rows.select("landed_at") for rows in landed), batches)
+    for i, rows in enumerate(landed):
+        waiting = across_all_cores(rows).withColumn("delivery", delivery)
+        waiting.write.partitionBy("delivery").parquet(f"{work.uri}/waiting-{i}")
+        work.make(f"inbox-{i}")
+    running = job(*(watch(spark, f"{work.uri}/inbox-{i}", rows.schema) for i, rows in enumerate(landed)))
+    for number in range(batches):
+        for i in range(len(landed)):
+            if work.exists(waiting := f"waiting-{i}/delivery={number}"):
+                work.move(waiting, f"inbox-{i}/{number}")
+        running.start(f"{work.uri}/output").awaitTermination()
+    return TableStore(spark, f"{work.uri}/output")
+
+
+def _delivery_number(rows: DataFrame, batches: int) -> Column:
+    arrival = F.unix_seconds("landed_at")
+    cuts = rows.agg(F.percentile_approx(arrival, [(i + 1) / batches for i in range(batches)], 100)).first()[0] or []
+    return sum(((arrival > cut).cast("int") for cut in cuts[:-1]), F.lit(0))

@@ -112,7 +112,7 @@ def test_a_reload_writes_nulls_but_keeps_continents_links_and_insert_stamps(hist
     ]
     assert ("FR", None, "Europe") in rows(store.read(schema.DIM_COUNTRY))
     assert [store.read_verbatim(bridge).count() for bridge in schema.BRIDGES] == [4, 2, 8, 2]
-    assert integrity.violations(store).isEmpty()
+    assert integrity.violations(store) == {}
 
 
 def test_dashboard_ranks_unknown_values_first_and_weighs_coproductions(history):
@@ -206,11 +206,11 @@ def test_an_interrupted_load_recovers_to_the_same_warehouse(spark, history, clon
 def test_integrity_check_tells_new_violations_from_inherited_ones(spark, history, clone_of):
     store = clone_of("day_1")
     store.commit([Replace(schema.DIM_GENRE, frame(spark, schema.DIM_GENRE, [(1, None), (1, "Twice"), (2, "Drama")]))])
-    assert rows(integrity.violations(store)) == [
-        ("bridge_movie_genre", "not in dim_genre", 1),
-        ("dim_genre", "null name", 1),
-        ("dim_genre", "repeated key", 1),
-    ]
+    assert integrity.violations(store) == {
+        ("bridge_movie_genre", "not in dim_genre"): 1,
+        ("dim_genre", "null name"): 1,
+        ("dim_genre", "repeated key"): 1,
+    }
     recovery.confirm_integrity(store, store)
     with pytest.raises(recovery.IntegrityError):
         recovery.confirm_integrity(history["day_1"], store)
