@@ -134,6 +134,8 @@ def _delete(store: TableStore, args: argparse.Namespace) -> None:
     key = table.schema[table.key[0]]
     keys = store.spark.tvf.explode(F.lit(args.keys)).select(F.col("col").cast(key.dataType).alias(key.name))
     deletes.cascade_delete(store, {table: keys})
+    if store.has(incremental.GENRE_TALLY):
+        incremental.rebuild(store)
 
 
 def _prune_calendar(store: TableStore, args: argparse.Namespace) -> None:
@@ -154,7 +156,8 @@ def _export(store: TableStore, args: argparse.Namespace) -> None:
 
 def _compact(store: TableStore, args: argparse.Namespace) -> None:
     """Gather scattered files, and print the folders that are no longer in use."""
-    setup.compact(store, [*schema.WAREHOUSE_TABLES, quarantine.QUARANTINE, ingest.PAGES, ingest.DOCUMENTS, ingest.SET_ASIDE])
+    streamed = (ingest.PAGES, ingest.DOCUMENTS, ingest.SET_ASIDE)
+    setup.compact(store, [*schema.WAREHOUSE_TABLES, quarantine.QUARANTINE, incremental.TALLIED_LINKS, *streamed])
     for folder in store.superseded_folders():
         print(folder)
 
@@ -164,7 +167,8 @@ def _stream(store: TableStore, args: argparse.Namespace) -> None:
     job, tables = _STREAMS[args.job]
     if len(args.inboxes) != len(tables):
         raise ValueError(f"{args.job} needs one folder for each of: {', '.join(table.name for table in tables)}")
-    inputs = [watch(store.spark, inbox, table.schema, args.format, args.max_files) for inbox, table in zip(args.inboxes, tables)]
+    watched = zip(args.inboxes, tables)
+    inputs = [watch(store.spark, inbox, table.schema, args.format, args.max_files) for inbox, table in watched]
     if job is popularity.continent_popularity:
         if not args.warehouse:
             raise ValueError(f"{args.job} needs --warehouse")

@@ -1,5 +1,7 @@
 """Text cleaning. It is narrow on purpose: only the empty string counts as missing, never white space."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,4 +29,12 @@ def strip(text: Column | str) -> Column:
 
 
 def normalise_code(code: Column | str) -> Column:
-    return F.upper(strip(code))
+    """The code stripped and in upper case. ASCII is spared the seconds that Unicode case tables take to load."""
+    code = strip(code)
+    is_ascii = F.octet_length(code) == F.length(code)
+    return F.when(is_ascii, F.translate(code, ascii_lowercase, ascii_uppercase)).otherwise(F.upper(code))
+
+
+def words(text: Column | str) -> Column:
+    """The runs of letters and digits of any script, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -40,7 +40,8 @@ def popularity_anomalies(facts: DataFrame, movies: DataFrame, threshold: float =
     deviations = (
         # There is one norm per class of peers, and the classes are logarithmic: a few thousand at the very most.
         steps.join(F.broadcast(_norms(steps)), _PEERS)
-        .selectExpr("*", "(step - usual) / spread AS deviation", "(coalesce(double_step, step) - usual) / spread AS confirmed")
+        .withColumn("deviation", F.expr("(step - usual) / spread"))
+        .withColumn("confirmed", F.expr("(coalesce(double_step, step) - usual) / spread"))
         .withColumn("score", F.expr("least(abs(deviation), signum(deviation) * confirmed)"))
         .where(F.col("score") >= threshold)
     )

@@ -24,22 +24,31 @@ class Evaluated:
     baseline: float | None
 
 
-def evaluate(predictions: DataFrame, metric: str, model: Column, baseline: Column, root: bool = False) -> Evaluated:
-    """Write the predictions and report the mean of two per-row scores, or with ``root`` its square root."""
-    means = {name: F.sqrt(F.avg(score)) if root else F.avg(score) for name, score in (("model", model), ("baseline", baseline))}
-    written, scores = materialise_and_measure(predictions, n_scored=F.count(model), **means)
+def evaluate_errors(predictions: DataFrame, quantity: str, model: Column, baseline: Column) -> Evaluated:
+    """Report the root mean square of two per-row errors, which are null where the truth is unknown."""
+    scores = [F.sqrt(F.avg(error * error)) for error in (model, baseline)]
+    return _evaluate(predictions, f"root mean squared error of {quantity}", F.count(model), *scores)
+
+
+def evaluate_hits(predictions: DataFrame, model: Column, baseline: Column) -> Evaluated:
+    """Report how often two per-row conditions hold, which are null where the truth is unknown."""
+    return _evaluate(predictions, "hit rate", F.count(model), *(F.avg(hit.cast("int")) for hit in (model, baseline)))
+
+
+def _evaluate(predictions: DataFrame, metric: str, n_scored: Column, model: Column, baseline: Column) -> Evaluated:
+    written, scores = materialise_and_measure(predictions, n_scored=n_scored, model=model, baseline=baseline)
     result = Evaluated(written, **scores)
     log.info("%s on %d held-out rows: model %s, baseline %s", metric, result.n_scored, result.model, result.baseline)
     return result
 
 
 def ridge_predictions(training: DataFrame, n_training: int, rows: DataFrame, prior_rows: float) -> DataFrame:
-    """Add to ``rows`` the ``prediction`` of a ridge regression of ``label`` on ``features``; 0 without training rows.
+    """Add to ``rows`` the ``prediction`` of a ridge regression of ``label`` on ``features``, null if untrained.
 
     A coefficient is pulled to 0 as if by ``prior_rows`` examples without effect. The normal equations take a single
     pass over the training rows, and only their small matrix leaves the executors.
     """
     if not n_training:
-        return rows.withColumn("prediction", F.lit(0.0))
+        return rows.withColumn("prediction", F.lit(None).cast("double"))
     regression = LinearRegression(solver="normal", standardization=False, regParam=prior_rows / n_training)
     return regression.fit(training).transform(rows)

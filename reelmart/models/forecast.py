@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.models.evaluation import Evaluated, evaluate, ridge_predictions
+from reelmart.models.evaluation import Evaluated, evaluate_errors, ridge_predictions
 from reelmart.sources.scratch import materialise_and_measure
 
 TEST_DAYS = 14
@@ -54,10 +54,9 @@ def forecast_popularity(facts: DataFrame, test_days: int = TEST_DAYS) -> Evaluat
         examples.selectExpr("*", "level - last AS label", *(f"{value} AS {name}" for name, value in _FEATURES.items()))
     )
     fitted = ridge_predictions(examples.where("trains"), training["rows"], examples.where("NOT trains"), _PRIOR_ROWS)
-    return evaluate(
-        fitted.selectExpr(*shown, "greatest(expm1(last + prediction), 0) AS predicted_popularity"),
-        "root mean squared error of ln(1 + popularity)",
-        model=(F.log1p("predicted_popularity") - F.log1p("popularity")) ** 2,
-        baseline=(F.log1p("previous_popularity") - F.log1p("popularity")) ** 2,
-        root=True,
+    return evaluate_errors(
+        fitted.selectExpr(*shown, "greatest(expm1(last + coalesce(prediction, 0)), 0) AS predicted_popularity"),
+        "ln(1 + popularity)",
+        model=F.log1p("predicted_popularity") - F.log1p("popularity"),
+        baseline=F.log1p("previous_popularity") - F.log1p("popularity"),
     )

@@ -12,8 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.models.evaluation import Evaluated, evaluate
-from reelmart.operators.skew import summarise
+from reelmart.functions.text import words
+from reelmart.models.evaluation import Evaluated, evaluate_hits
+from reelmart.operators.skew import find_spread
 from reelmart.sources.scratch import materialise, materialise_and_measure
 
 CUTOFF = date(2020, 1, 1)
@@ -22,60 +23,63 @@ _PRIOR_LINKS = 30
 _RUNTIME_BAND_MINUTES = 10
 
 
-def suggest_genres(movies: DataFrame, genre_links: DataFrame, company_links: DataFrame, cutoff: date = CUTOFF) -> Evaluated:
+def suggest_genres(
+    movies: DataFrame, genre_links: DataFrame, company_links: DataFrame, cutoff: date = CUTOFF
+) -> Evaluated:
     """Learn from the movies released before ``cutoff`` that have a genre, and suggest one for every other movie.
 
     The score is the share of suggestions that are among a movie's genres. The baseline suggests the commonest genre.
     """
     genres = genre_links.groupBy("movie_id").agg(F.collect_set("genre_id").alias("genres"))
     labelled = materialise(
-        movies.join(genres, "movie_id", "left").select(
-            "movie_id",
-            "title",
-            "runtime_minutes",
-            "genres",
-            F.coalesce((F.col("release_date") < cutoff) & F.isnotnull("genres"), F.lit(False)).alias("trains"),
-        )
+        movies.join(genres, "movie_id", "left")
+        .withColumn("older", F.col("release_date") < cutoff)
+        .selectExpr("movie_id", "title", "runtime_minutes", "genres", "older IS TRUE AND genres IS NOT NULL AS trains")
     )
+    genre_sizes, training = materialise_and_measure(
+        labelled.where("trains").selectExpr("explode(genres) AS genre_id").groupBy("genre_id").count(),
+        links=F.sum("count"),
+        commonest=F.expr("min(struct(-count, genre_id)).genre_id"),
+    )
+    priors = genre_sizes.select("genre_id", (F.col("count") / F.lit(training["links"])).alias("prior"))
     clues = materialise(_clues(labelled, company_links))
-    priors, training = materialise_and_measure(
-        labelled.where("trains").selectExpr("explode(genres) AS genre_id").groupBy("genre_id").agg(F.count("*").alias("n_links")),
-        links=F.sum("n_links"),
-        commonest=F.expr("min(struct(-n_links, genre_id)).genre_id"),
+    best = _likeliest_genres(clues.where("NOT trains"), _weights(clues.where("trains"), priors))
+
+    result = evaluate_hits(
+        labelled.where("NOT trains").select("movie_id", "genres").join(best, "movie_id", "left"),
+        model=F.array_contains("genres", F.col("genre_id")),
+        baseline=F.array_contains("genres", F.lit(training["commonest"]).cast("long")),
     )
-    priors = priors.select("genre_id", (F.col("n_links") / F.lit(training["links"])).alias("prior"))
-    commonest = F.lit(training["commonest"]).cast("long")
+    suggestions = result.predictions.selectExpr("movie_id", "genres IS NOT NULL AS has_genre", "genre_id")
+    return replace(result, predictions=suggestions)
+
+
+def _clues(labelled: DataFrame, company_links: DataFrame) -> DataFrame:
+    """One row per movie and clue. All have the clue 'any movie', so that every genre is a candidate for them."""
+    general = F.expr(f"array('any movie', 'runtime ' || coalesce(runtime_minutes DIV {_RUNTIME_BAND_MINUTES}, -1))")
+    carried = ("movie_id", "genres", "trains")
+    own = labelled.select(*carried, F.explode(F.array_union(general, words("title"))).alias("clue"))
+    return own.union(labelled.join(company_links, "movie_id").selectExpr(*carried, "'company ' || company_id"))
+
 
-    weights = (
-        clues.where("trains")
-        .selectExpr("clue", "explode(genres) AS genre_id")
+def _weights(clues: DataFrame, priors: DataFrame) -> DataFrame:
+    """How much each clue speaks for each genre that it was seen with. For any other genre its weight is 0."""
+    return (
+        clues.selectExpr("clue", "explode(genres) AS genre_id")
         .groupBy("clue", "genre_id")
         .count()
         .join(priors, "genre_id")
         .selectExpr("clue", "genre_id", "prior", f"ln(1 + count / ({_PRIOR_LINKS} * prior)) AS weight")
     )
-    asked = clues.where("NOT trains").select("movie_id", "clue")
-    best = (
-        summarise(asked, ["clue"])
-        .spread.join(asked, weights)
+
+
+def _likeliest_genres(clues: DataFrame, weights: DataFrame) -> DataFrame:
+    """Scores are rounded, so that the order in which weights are added cannot break a tie."""
+    return (
+        find_spread(clues, ["clue"])
+        .join(clues.select("movie_id", "clue"), weights)
         .groupBy("movie_id", "genre_id")
-        .agg(F.expr("ln(max(prior)) + sum(weight) AS score"))
+        .agg(F.expr("round(ln(max(prior)) + sum(weight), 9) AS score"))
         .groupBy("movie_id")
-        .agg(F.expr("min(struct(-round(score, 9), genre_id)).genre_id AS genre_id"))
+        .agg(F.expr("min(struct(-score, genre_id)).genre_id AS genre_id"))
     )
-    result = evaluate(
-        labelled.where("NOT trains").select("movie_id", "genres").join(best, "movie_id", "left"),
-        "hit rate",
-        model=F.array_contains("genres", F.col("genre_id")).cast("int"),
-        baseline=F.array_contains("genres", commonest).cast("int"),
-    )
-    return replace(result, predictions=result.predictions.selectExpr("movie_id", "genres IS NOT NULL AS has_genre", "genre_id"))
-
-
-def _clues(labelled: DataFrame, company_links: DataFrame) -> DataFrame:
-    """One row per movie and clue. Every movie has the clue 'any', so that each genre is a candidate for it."""
-    words = r"array_distinct(regexp_extract_all(lower(title), r'[\p{L}\p{M}\p{N}]+', 0))"
-    general = f"array('any movie', 'runtime ' || coalesce(runtime_minutes DIV {_RUNTIME_BAND_MINUTES}, -1))"
-    carried = ("movie_id", "genres", "trains")
-    own = labelled.selectExpr(*carried, f"explode({general} || {words}) AS clue")
-    return own.union(labelled.join(company_links, "movie_id").selectExpr(*carried, "'company ' || company_id"))

@@ -25,7 +25,8 @@ def forecast_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggest_genres(spark: SparkSession, folder: str) -> DataFrame:
     """A suggested genre for each newer movie and for each without one."""
-    return genres.suggest_genres(*read_tables(spark, folder, DIM_MOVIE, BRIDGE_MOVIE_GENRE, BRIDGE_MOVIE_COMPANY)).predictions
+    tables = read_tables(spark, folder, DIM_MOVIE, BRIDGE_MOVIE_GENRE, BRIDGE_MOVIE_COMPANY)
+    return genres.suggest_genres(*tables).predictions
 
 
 def segment_movies(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.models.evaluation import Evaluated, evaluate, ridge_predictions
+from reelmart.models.evaluation import Evaluated, evaluate_errors, ridge_predictions
 from reelmart.sources.frames import union_all
 from reelmart.sources.scratch import materialise_and_measure
 
@@ -30,18 +30,38 @@ def predict_revenue(
 
     The score is the root mean squared error of ln(revenue). The baseline always predicts the training mean.
     """
-    links = union_all(
-        [
-            genre_links.selectExpr("movie_id", "'genre ' || genre_id AS tag"),
-            country_links.selectExpr("movie_id", "'country ' || iso_3166_1 AS tag"),
-            company_links,
-        ]
+    examples, training = materialise_and_measure(
+        _examples(movies, _linked(genre_links, company_links, country_links), cutoff),
+        rows=F.count_if("trains"),
+        log_budget=F.expr("coalesce(avg(IF(trains, log_budget, NULL)), 0)"),
+        log_revenue=F.expr("avg(IF(trains, ln(revenue_usd), NULL))"),
+    )
+    examples = _with_features(examples, typical_log_budget=training["log_budget"])
+    labelled = examples.where("trains").withColumn("label", F.expr("ln(revenue_usd) - scale"))
+    fitted = ridge_predictions(labelled, training["rows"], examples.where("NOT trains"), _PRIOR_ROWS)
+    return evaluate_errors(
+        fitted.selectExpr("movie_id", "revenue_usd", "exp(scale + prediction) AS predicted_revenue"),
+        "ln(revenue)",
+        model=F.log("predicted_revenue") - F.log("revenue_usd"),
+        baseline=F.lit(training["log_revenue"]) - F.log("revenue_usd"),
     )
-    linked = links.groupBy("movie_id").agg(F.collect_set("tag").alias("tags"), F.count("company_id").alias("n_companies"))
+
+
+def _linked(genre_links: DataFrame, company_links: DataFrame, country_links: DataFrame) -> DataFrame:
+    links = [
+        genre_links.selectExpr("movie_id", "'genre ' || genre_id AS tag"),
+        country_links.selectExpr("movie_id", "'country ' || iso_3166_1 AS tag"),
+        company_links,
+    ]
+    per_movie = union_all(links).groupBy("movie_id")
+    return per_movie.agg(F.collect_set("tag").alias("tags"), F.count("company_id").alias("n_companies"))
+
+
+def _examples(movies: DataFrame, linked: DataFrame, cutoff: date) -> DataFrame:
     own_tags = "array('month ' || month(release_date), concat_ws(' ', 'language', original_language))"
-    examples, training = materialise_and_measure(
+    return (
         movies.withColumn("trains", F.col("release_date") < cutoff)
-        .where("budget_usd > 0 AND (NOT trains OR trains AND revenue_usd > 0)")
+        .where("budget_usd > 0 AND release_date IS NOT NULL AND (revenue_usd > 0 OR NOT trains)")
         .join(linked, "movie_id", "left")
         .selectExpr(
             "movie_id",
@@ -51,25 +71,11 @@ def predict_revenue(
             "coalesce(ln(runtime_minutes / 100), 0) AS length",
             "ln(1 + coalesce(n_companies, 0)) AS backing",
             f"coalesce(tags, array()) || {own_tags} AS tags",
-        ),
-        rows=F.count_if("trains"),
-        log_budget=F.expr("coalesce(avg(IF(trains, log_budget, NULL)), 0)"),
-        log_revenue=F.expr("avg(IF(trains, ln(revenue_usd), NULL))"),
-    )
-    examples = examples.withColumn("scale", F.coalesce(F.col("log_budget") - training["log_budget"], F.lit(0.0)))
-    examples = HashingTF(inputCol="tags", outputCol="tagged", numFeatures=_TAG_SLOTS, binary=True).transform(examples)
-    examples = VectorAssembler(inputCols=["scale", "length", "backing", "tagged"], outputCol="features").transform(examples)
-    fitted = ridge_predictions(
-        examples.where("trains").withColumn("label", F.expr("ln(revenue_usd) - scale")),
-        training["rows"],
-        examples.where("NOT trains"),
-        _PRIOR_ROWS,
-    )
-    predicted = F.when(F.lit(training["rows"] > 0), F.expr("exp(scale + prediction)"))
-    return evaluate(
-        fitted.select("movie_id", "revenue_usd", predicted.alias("predicted_revenue")),
-        "root mean squared error of ln(revenue)",
-        model=(F.log("predicted_revenue") - F.log("revenue_usd")) ** 2,
-        baseline=(F.lit(training["log_revenue"]) - F.log("revenue_usd")) ** 2,
-        root=True,
+        )
     )
+
+
+def _with_features(examples: DataFrame, typical_log_budget: float) -> DataFrame:
+    scaled = examples.withColumn("scale", F.coalesce(F.col("log_budget") - typical_log_budget, F.lit(0.0)))
+    tagged = HashingTF(inputCol="tags", outputCol="slots", numFeatures=_TAG_SLOTS, binary=True).transform(scaled)
+    return VectorAssembler(inputCols=["scale", "length", "backing", "slots"], outputCol="features").transform(tagged)

@@ -42,8 +42,8 @@ class Segmentation:
 def segment_movies(facts: DataFrame, n_segments: int = N_SEGMENTS) -> Segmentation:
     """Cluster the movies whose latest fact has all measures and some votes. Segments are numbered by rising reach."""
     points = _standardised_points(facts)
-    nearest = F.array_min(F.array(*(F.struct(_distance(centre), F.lit(i)) for i, centre in enumerate(_centres(points, n_segments)))))
-    assigned = points.withColumn("segment", nearest["col2"])
+    distances = F.array(*map(_distance, _centres(points, n_segments)))
+    assigned = points.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
     totals = assigned.groupBy("segment").agg(F.count("*"), *map(F.avg, _AXES)).collect()
     segments = {number: Segment(size, tuple(centre)) for number, size, *centre in sorted(totals)}
     distance = F.lit(None).cast("double")

@@ -2,44 +2,30 @@
 
 Partnership is mutual, so PageRank here is a symmetric linear system. With ``x`` for what a company hands out per
 unit of weight, it reads ``strength * x - DAMPING * (weighted sum of the partners' x) = 1``. Conjugate gradients
-solve that in about a quarter of the passes over the edges that power iteration needs for the same accuracy.
+solve that in a fraction of the passes over the edges that power iteration needs for the same accuracy.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.networks.companies import coproductions, partner_counts, partner_graph
-from reelmart.operators.skew import Spread, summarise
-from reelmart.sources.frames import union_all
-from reelmart.sources.scratch import materialise_and_measure
-
-log = logging.getLogger(__name__)
+from reelmart.operators.linear_system import solve
+from reelmart.operators.skew import summarise
 
 DAMPING = 0.85
-# The largest residual of any node, relative to its value. The error is this times the length of a typical walk.
-TOLERANCE = 2e-5
-_MAX_PASSES = 200
+# The error of a value is at most this share times the length of the walks that reach it, typically seven steps.
+TOLERANCE = 5e-5
 
 
 def influence(links: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company's number of partners and its influence, which averages 1."""
     coproduced = coproductions(links, companies)
-    # A movie node holds the mean x of its cast. A member receives the cast's total from it, less its own x.
-    edges = partner_graph(coproduced).selectExpr("*", "int(node.is_movie OR neighbour.is_movie) AS indirect")
-    edges = edges.withColumn("coupling", DAMPING * (F.col("weight") + F.col("indirect")))
-    own_term = F.when(F.col("node.is_movie"), F.col("coupling")).otherwise(F.col("weight") + DAMPING * F.col("indirect"))
-    nodes = summarise(edges, ["node"], strength=F.sum("weight"), diagonal=F.sum(own_term))
-    equations = nodes.table.selectExpr("node", "diagonal", "double(NOT node.is_movie) AS constant")
-    solution = _solve(equations, edges.select("node", "neighbour", "coupling"), nodes.spread)
-
-    ranks = solution.join(nodes.table, "node").where("NOT node.is_movie").selectExpr("node.id AS company_id", "strength * x AS rank")
+    ranks = _unscaled_ranks(partner_graph(coproduced))
     # Companies without partners hand their influence to everyone alike, which only scales the solution.
-    lone_share = 1 - F.try_divide(_count(nodes.table.where("NOT node.is_movie")), _count(companies))
-    scale = (1 - DAMPING) / (1 - DAMPING * lone_share)
+    n_ranked, n_companies = (rows.agg(F.count("*")).scalar() for rows in (ranks, companies))
+    scale = (1 - DAMPING) / (1 - DAMPING * (1 - F.try_divide(n_ranked, n_companies)))
     return (
         companies.join(partner_counts(coproduced), "company_id", "left")
         .join(ranks, "company_id", "left")
@@ -48,47 +34,22 @@ def influence(links: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def _count(rows: DataFrame):
-    return rows.agg(F.count("*")).scalar()
+def _unscaled_ranks(graph: DataFrame) -> DataFrame:
+    """Solve the system for the companies that have partners.
 
-
-def _solve(equations: DataFrame, edges: DataFrame, spread: Spread) -> DataFrame:
-    """Solve ``diagonal * x - sum(coupling * neighbour's x) = constant`` for every node.
-
-    This is the form of Chronopoulos and Gear (1989), whose inner products are all measured while a pass is written.
-    Per node it keeps the ``residual`` over the diagonal, the search ``direction``, and the matrix's image of each.
+    The x of a movie node is the mean over its cast. A member receives the cast's total from it, which is one more
+    than the edge's weight times that mean, and gives its own x back through the diagonal.
     """
-    state = equations.selectExpr(
-        "node", "diagonal", "0d AS x", "constant / diagonal AS residual", "0d AS direction", "0d AS direction_image"
+    edges = graph.selectExpr(
+        "*", "int(node.is_movie OR neighbour.is_movie) AS indirect", f"{DAMPING}d * (weight + indirect) AS coupling"
+    )
+    diagonal = F.expr(f"sum(IF(node.is_movie, coupling, weight + {DAMPING}d * indirect))")
+    nodes = summarise(edges, ["node"], strength=F.sum("weight"), diagonal=diagonal)
+    solution = solve(
+        nodes.table.selectExpr("node", "diagonal", "double(NOT node.is_movie) AS constant"),
+        edges.selectExpr("node", "neighbour", "-coupling AS coefficient"),
+        nodes.spread,
+        TOLERANCE,
     )
-    kept = [F.max(name).alias(name) for name in state.columns[1:]]
-    measures = {
-        "norm": F.expr("sum(diagonal * residual * residual)"),
-        "curvature": F.expr("sum(residual_image * residual)"),
-        "unsettled": F.expr(f"count_if(abs(residual) > {TOLERANCE} * x)"),
-    }
-    norm, step = float("inf"), 1.0
-    for passes in range(_MAX_PASSES):
-        received = spread.join(edges, state.select("node", "residual")).selectExpr(
-            "neighbour AS node", "-coupling * residual AS term"
-        )
-        terms = union_all([state.selectExpr("*", "diagonal * residual AS term"), received])
-        state, sums = materialise_and_measure(
-            terms.groupBy("node").agg(*kept, F.expr("sum(term) AS residual_image")), **measures
-        )
-        if not sums["unsettled"]:
-            log.info("influence converged after %d passes", passes)
-            return state.select("node", "x")
-        momentum, norm = sums["norm"] / norm, sums["norm"]
-        step = norm / (sums["curvature"] - momentum * norm / step)
-        direction = f"(residual + {momentum!r}d * direction)"
-        direction_image = f"(residual_image + {momentum!r}d * direction_image)"
-        state = state.selectExpr(
-            "node",
-            "diagonal",
-            f"x + {step!r}d * {direction} AS x",
-            f"residual - {step!r}d * {direction_image} / diagonal AS residual",
-            f"{direction} AS direction",
-            f"{direction_image} AS direction_image",
-        )
-    raise ArithmeticError(f"influence did not converge in {_MAX_PASSES} passes")
+    ranked = solution.join(nodes.table, "node").where("NOT node.is_movie")
+    return ranked.selectExpr("node.id AS company_id", "strength * x AS rank")

@@ -22,7 +22,9 @@ def duplicate_groups(movies: DataFrame) -> DataFrame:
     return connected_components(matches).toDF("movie_id", "group_id", "group_size")
 
 
-def similar_movies(genre_links: DataFrame, company_links: DataFrame, country_links: DataFrame, size: int = 5) -> DataFrame:
+def similar_movies(
+    genre_links: DataFrame, company_links: DataFrame, country_links: DataFrame, size: int = 5
+) -> DataFrame:
     """For each movie, the others from one of its companies that share the largest part of its links."""
 
     def features(links: DataFrame, key: str) -> DataFrame:

@@ -6,32 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.networks import companies, movies
 from reelmart.networks.influence import influence
-from reelmart.schema import BRIDGE_MOVIE_COMPANY, CATALOGUE_FACETS, DIM_COMPANY, DIM_MOVIE
-from reelmart.sources.store import TableStore, read_tables
+from reelmart.schema import BRIDGE_MOVIE_COMPANY, CATALOGUE_FACETS, DIM_COMPANY, DIM_MOVIE, Table
+from reelmart.sources.store import TableStore
+
+
+def _read(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    """The tables as stored. Each analysis disposes of repeated links in a shuffle of its own."""
+    return list(map(TableStore(spark, folder).read_verbatim, tables))
 
 
 def company_networks(spark: SparkSession, folder: str) -> DataFrame:
     """The networks of companies that chains of co-productions connect."""
-    store = TableStore(spark, folder)
-    return companies.networks(store.read_verbatim(BRIDGE_MOVIE_COMPANY), store.read(DIM_COMPANY))
+    return companies.networks(*_read(spark, folder, BRIDGE_MOVIE_COMPANY, DIM_COMPANY))
 
 
 def company_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's partners and its PageRank in the co-production network."""
-    return influence(*read_tables(spark, folder, BRIDGE_MOVIE_COMPANY, DIM_COMPANY))
+    return influence(*_read(spark, folder, BRIDGE_MOVIE_COMPANY, DIM_COMPANY))
 
 
 def company_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The circles of companies that mostly work with each other."""
-    return companies.communities(*read_tables(spark, folder, BRIDGE_MOVIE_COMPANY, DIM_COMPANY))
+    return companies.communities(*_read(spark, folder, BRIDGE_MOVIE_COMPANY, DIM_COMPANY))
 
 
 def duplicate_movie_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of catalogue entries that are one film."""
-    return movies.duplicate_groups(*read_tables(spark, folder, DIM_MOVIE))
+    return movies.duplicate_groups(*_read(spark, folder, DIM_MOVIE))
 
 
 def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Each movie's five closest relatives from the same companies."""
-    store = TableStore(spark, folder)
-    return movies.similar_movies(*(store.read_verbatim(facet.bridge) for facet in CATALOGUE_FACETS))
+    return movies.similar_movies(*_read(spark, folder, *(facet.bridge for facet in CATALOGUE_FACETS)))

@@ -35,8 +35,9 @@ DUPLICATE_MOVIE_GROUPS_SQL = f"""
 """
 
 SIMILAR_MOVIES_SQL = f"""
-    WITH features AS (SELECT movie_id, list(DISTINCT facet || ':' || item_key) AS f FROM {STORED_LINKS} GROUP BY movie_id),
-    scored AS (
+    WITH features AS (
+        SELECT movie_id, list(DISTINCT facet || ':' || item_key) AS f FROM {STORED_LINKS} GROUP BY movie_id
+    ), scored AS (
         SELECT p.movie_id, similar_id, len(list_intersect(a.f, b.f)) / len(list_distinct(a.f || b.f)) AS similarity
         FROM (SELECT DISTINCT a.movie_id, b.movie_id AS similar_id
               FROM bridge_movie_company a JOIN bridge_movie_company b USING (company_id)

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from reelmart.operators.skew import Spread, summarise
 from reelmart.sources.scratch import materialise, materialise_and_measure
 
+# What a task holds in memory at once, a few hundred megabytes.
+_CHUNK_EDGES = 2_000_000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each (node, neighbour) row and its reverse."""
@@ -35,13 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each node with an edge: ``component``, the least node connected to it, and the component's ``size``.
 
     Nodes are longs, and an edge need only be given in one direction. In each pass every task finds the components
-    of its own split of the edges, and a node takes the label with the least hash that any task offers. That removes
+    of its own chunk of the edges, and a node takes the label with the least hash that any task offers. That removes
     at least a constant share of the nodes, so even a long chain takes a logarithmic number of passes (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
     graph, labellings = materialise(edges), []
     for seed in count():
-        offers = _components_within_splits(graph, seed)
+        offers = _components_within_chunks(graph, seed)
         nodes = summarise(offers, ["node"], n_rows=F.sum("degree"), label=F.min_by("label", "label_hash"))
         labellings.append(nodes.table.select("node", "label"))
         contracted = _relabel(graph, labellings[-1], nodes.spread).where("node != neighbour").distinct()
@@ -50,29 +53,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return named_by_least_member(_final_labels(labellings)).toDF("node", "component", "size")
 
 
-def _components_within_splits(edges: DataFrame, seed: int) -> DataFrame:
-    """Per file split and node: its degree there, and as ``label`` the node with the least hash that it reaches there."""
+def _components_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
+    """Per chunk of edges and node: its degree there, and as ``label`` the node of least hash that it reaches there."""
+
+    # Nested, so that they are shipped by value and executors need not have this package installed.
+    def label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, n_edges = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            if (n_edges := n_edges + batch.num_rows) >= _CHUNK_EDGES:
+                yield label_chunk(chunk)
+                chunk, n_edges = [], 0
+        if n_edges:
+            yield label_chunk(chunk)
 
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def label_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
+    def label_chunk(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         node, neighbour, *hashes = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
         hashes, first, ends, degree = np.unique(
             np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True
         )
         nodes, ends, root = np.concatenate([node, neighbour])[first], ends.reshape(2, -1), np.arange(len(hashes))
+        # Hook the greater root of each edge under the lesser, flatten the trees, and drop the edges now within one.
         while ends.size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while not np.array_equal(root, further := root[root]):
                 root = further
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "degree": degree, "label": nodes[root], "label_hash": hashes[root]})
+        return pa.record_batch({"node": nodes, "degree": degree, "label": nodes[root], "label_hash": hashes[root]})
 
     # The hash of a long is one-to-one, so it can stand for the node.
     hashed = edges.selectExpr("node", "neighbour", f"xxhash64({seed}, node)", f"xxhash64({seed}, neighbour)")
-    return hashed.mapInArrow(label_split, "node long, degree long, label long, label_hash long")
+    return hashed.mapInArrow(label_chunks, "node long, degree long, label long, label_hash long")
 
 
 def communities(graph: DataFrame, min_gain: float = 0.01) -> DataFrame:

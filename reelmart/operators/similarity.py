@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.planning import evaluate_once
 from reelmart.operators.ranking import top_per_group
-from reelmart.operators.skew import Spread, summarise
+from reelmart.operators.skew import Spread, find_spread, summarise
 from reelmart.sources.frames import union_all
 from reelmart.sources.scratch import materialise, materialise_and_measure
 
@@ -60,14 +60,21 @@ def nearest_items(anchors: DataFrame, traits: DataFrame, size: int, effort: Effo
         .agg(F.expr("collect_list(struct(overlap, length AS other_length, item AS neighbour)) AS candidates"))
         .join(distinct_tails.drop("smallest"), "tail_id")
     )
-    # Two items also meet at their later shared anchors, with less overlap. The greatest is the true one.
+    return _best_neighbours(find_spread(tails, ["tail"]).join(tails, candidates), size)
+
+
+def _best_neighbours(tails: DataFrame, size: int) -> DataFrame:
+    """Rank the ``candidates`` of all of an item's tails.
+
+    Two items also meet at their later shared anchors, with less overlap. The greatest similarity is the true one.
+    """
+    score = "c -> struct(-c.overlap / (length + c.other_length - c.overlap) AS negated, c.neighbour AS neighbour)"
     scored = (
-        summarise(tails, ["tail"])
-        .spread.join(tails, candidates)
-        .selectExpr("item", "length", "inline(candidates)")
+        tails.selectExpr("item", f"inline(slice(sort_array(transform(candidates, {score})), 1, {size + 1}))")
         .where("neighbour != item")
+        .repartition("item")
         .groupBy("item", "neighbour")
-        .agg(F.expr("max(overlap / (length + other_length - overlap)) AS similarity"))
+        .agg(F.expr("-min(negated) AS similarity"))
     )
     best = top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], size)
     return best.select("item", "position", "neighbour", "similarity")
@@ -105,7 +112,7 @@ def _overlaps(tails: DataFrame, kept: int, effort: Effort, pair_budget: int) ->
         .selectExpr("group", "smallest", "tail AS other_tail", "wide AS other_wide")
     )
     return (
-        spread.join(members.drop("smallest"), offers, fans_out=True)
+        spread.join_dealt(spread.partition(members.drop("smallest")), offers)
         .where("NOT (wide AND other_wide)")
         .selectExpr("*", evaluate_once(["array_intersect(tail, other_tail) AS shared"]))
         .where("get(shared, depth - 1) = tail[last] AND (NOT split OR size(shared) = depth)")
@@ -120,7 +127,9 @@ def _group_members(tails: DataFrame, effort: Effort, pair_budget: int) -> tuple[
     split only by features after that one, so each combination arises once.
     """
     carried = ("tail_id", "tail", "smallest", "wide")
-    level = tails.selectExpr("*", f"size(tail) > {effort.wide_tail} AS wide", "1 AS depth", "0 AS last", "tail[0] AS group")
+    level = tails.selectExpr(
+        "*", f"size(tail) > {effort.wide_tail} AS wide", "1 AS depth", "0 AS last", "tail[0] AS group"
+    )
     levels, lanes = [], {}
     while True:
         groups = summarise(level, ["group"], large=F.expr(f"count_if(NOT wide) > {effort.small_group}"))
@@ -131,6 +140,6 @@ def _group_members(tails: DataFrame, effort: Effort, pair_budget: int) -> tuple[
         level = (
             levels[-1]
             .where("split")
-            .selectExpr("*", "posexplode(slice(tail, last + 2, size(tail))) AS (skipped, feature)")
-            .selectExpr(*carried, "depth + 1 AS depth", "last + 1 + skipped AS last", "xxhash64(group, feature) AS group")
+            .selectExpr("*", "posexplode(slice(tail, last + 2, size(tail))) AS (i, feature)")
+            .selectExpr(*carried, "depth + 1 AS depth", "last + 1 + i AS last", "xxhash64(group, feature) AS group")
         )

@@ -1,4 +1,8 @@
-"""Joins on keys of which a few may hold a large share of all rows."""
+"""Joins on keys of which a few may hold a large share of all rows.
+
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle. These helpers do not depend
+on that: they count the keys and salt the hot ones.
+"""
 
 from __future__ import annotations
 
@@ -8,41 +12,57 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.sources.frames import fixed_partitions
 from reelmart.sources.scratch import materialise_and_measure
 
 # A key is hot if it has more rows than this setting allows one task, and more than a thousandth of all rows.
-# So there are fewer than a thousand hot keys however large the data is.
+# So there are at most a thousand hot keys, however large the data is.
 HOT_ROWS_SETTING = "spark.reelmart.hotKeyRows"
 _DEFAULT_HOT_ROWS = 200_000
-_LANES = 1000
+_MAX_HOT_KEYS = 1000
 
 
 @dataclass(frozen=True)
 class Spread:
-    """How to spread the rows of a skewed join: the number of lanes for each hot key, by the key's hash."""
+    """How to spread a skewed join: the number of lanes for each hot key, by the key's hash.
+
+    The rows of a hot key are dealt out to its lanes, and its lookup rows are repeated in every lane.
+    """
 
     key: tuple[str, ...]
     lanes: dict[int, int]
 
-    def join(self, rows: DataFrame, lookup: DataFrame, fans_out: bool = False) -> DataFrame:
-        """Join skewed ``rows`` with a ``lookup`` that has few rows per key.
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join of skewed ``rows`` with a ``lookup`` that has few rows per key."""
+        return self.join_dealt(self._deal(rows), lookup, how)
 
-        The rows of a hot key are dealt out to its lanes by their content, so a retried task deals them alike,
-        and the key's lookup rows are repeated in every lane. A join that ``fans_out`` keeps all shuffle
-        partitions, which Spark would merge going by the size of its input.
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out and shuffled ahead of ``join_dealt``.
+
+        Cache the result to join it many times. Spark also cannot merge its partitions, which suits a join whose
+        output is far larger than its input.
         """
-        key = list(self.key)
+        return self._deal(rows).repartition(fixed_partitions(rows.sparkSession), *self._salted_key)
+
+    def join_dealt(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         if self.lanes:
-            key_hash = f"xxhash64({', '.join(self.key)})"
-            hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
-            by_hash = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
-            lanes = f"IF({key_hash} IN ({hot}), map({by_hash})[{key_hash}], 1)"
-            rows = rows.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
-            lookup = lookup.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-            key.append("_lane")
-        if fans_out:
-            rows = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-        return rows.join(lookup, key).drop("_lane")
+            lookup = lookup.selectExpr("*", f"explode(sequence(0, {self._n_lanes} - 1)) AS _lane")
+        return dealt.join(lookup, self._salted_key, how).drop("_lane")
+
+    def _deal(self, rows: DataFrame) -> DataFrame:
+        """A row's lane follows from its content, so a retried task deals alike."""
+        return rows.selectExpr("*", f"pmod(xxhash64(*), {self._n_lanes}) AS _lane") if self.lanes else rows
+
+    @property
+    def _salted_key(self) -> list[str]:
+        return [*self.key, "_lane"] if self.lanes else list(self.key)
+
+    @property
+    def _n_lanes(self) -> str:
+        key_hash = f"xxhash64({', '.join(self.key)})"
+        hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
+        by_hash = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
+        return f"IF({key_hash} IN ({hot}), map({by_hash})[{key_hash}], 1L)"
 
 
 @dataclass(frozen=True)
@@ -58,20 +78,31 @@ class KeySummary:
         return self.spread.join(rows, self.table)
 
 
+def find_spread(rows: DataFrame, key: Sequence[str]) -> Spread:
+    """Find the hot keys of stored rows. If the rows are few in all, the keys are not counted."""
+    total = rows.count()
+    return _spread(rows.groupBy(*key).agg(F.expr("count(*) AS n_rows")), key, total, largest=total)
+
+
 def summarise(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> KeySummary:
     """Write each key's ``n_rows`` and named ``aggregates``, finding the hot keys in the same pass.
 
     Where the rows are partial counts already, give the aggregate that adds them up as ``n_rows``.
     """
     named = [value.alias(name) for name, value in ({"n_rows": F.count("*")} | aggregates).items()]
-    per_key = rows.groupBy(*key).agg(*named)
     table, sizes = materialise_and_measure(
-        per_key, total=F.sum("n_rows"), largest=F.max("n_rows"), n_pairs=F.expr("sum(pow(n_rows, 2))")
+        rows.groupBy(*key).agg(*named),
+        total=F.sum("n_rows"),
+        largest=F.max("n_rows"),
+        n_pairs=F.expr("sum(pow(n_rows, 2))"),
     )
-    total, largest, n_pairs = (sizes[name] or 0 for name in ("total", "largest", "n_pairs"))
-    lane_rows = max(int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS))), total // _LANES)
-    lanes = {}
-    if largest > lane_rows:
-        hot = table.where(F.col("n_rows") > lane_rows)
-        lanes = dict(hot.select(F.xxhash64(*key), F.ceil(F.col("n_rows") / lane_rows)).collect())
-    return KeySummary(table, Spread(tuple(key), lanes), n_pairs)
+    return KeySummary(table, _spread(table, key, sizes["total"] or 0, sizes["largest"] or 0), sizes["n_pairs"] or 0)
+
+
+def _spread(counts: DataFrame, key: Sequence[str], total: int, largest: int) -> Spread:
+    allowed = int(counts.sparkSession.conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    lane_rows = max(allowed, total // _MAX_HOT_KEYS)
+    if largest <= lane_rows:
+        return Spread(tuple(key), {})
+    hot = counts.where(F.col("n_rows") > lane_rows)
+    return Spread(tuple(key), dict(hot.select(F.xxhash64(*key), F.ceil(F.col("n_rows") / lane_rows)).collect()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from reelmart.operators.skew import find_spread
 from reelmart.reports.views import latest_facts
 from reelmart.schema import CATALOGUE_FACETS, DATE, DIM_MOVIE, FACT_MOVIE_DAILY, MEASURES, record
 from reelmart.sources.store import TableStore
@@ -24,9 +25,9 @@ def catalogue_records(store: TableStore) -> DataFrame:
     """Each movie with its genres, companies and countries, ordered by key, and its ``latest`` snapshot."""
     records = store.read(DIM_MOVIE)
     for facet in CATALOGUE_FACETS:
-        # Two plain scans meet here, so adaptive execution can split the partition of a prolific company.
-        entries = store.read_verbatim(facet.bridge).join(store.read(facet.dimension), facet.key)
-        in_key_order = F.sort_array(F.collect_set(F.struct(*facet.dimension.columns)))
+        spread = find_spread(store.read_verbatim(facet.bridge), [facet.key])
+        entries = spread.join(store.read(facet.bridge), store.read(facet.dimension))
+        in_key_order = F.sort_array(F.collect_list(F.struct(*facet.dimension.columns)))
         records = records.join(entries.groupBy("movie_id").agg(in_key_order.alias(facet.plural)), "movie_id", "left")
     latest = latest_facts(store.read(FACT_MOVIE_DAILY)).selectExpr("movie_id", "struct(* EXCEPT (movie_id)) AS latest")
     lists = {facet.plural: F.coalesce(facet.plural, F.array()) for facet in CATALOGUE_FACETS}

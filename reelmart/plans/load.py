@@ -85,7 +85,8 @@ class Crawl:
     @classmethod
     def from_decoded(cls, pages: DataFrame, documents: DataFrame, max_pages: int | None = None) -> Crawl:
         """From pages and documents that are decoded already. Every fetch of a page counts."""
-        return cls(pages.select("run_ts"), leading_pages(pages, max_pages).selectExpr("*", "false AS missing"), documents)
+        listing = leading_pages(pages, max_pages).selectExpr("*", "false AS missing")
+        return cls(pages.select("run_ts"), listing, documents)
 
     def where(self, condition: Column) -> Crawl:
         return Crawl(self.runs.where(condition), self.pages.where(condition), self.documents.where(condition))
@@ -261,7 +262,6 @@ def _run_reports(runs: DataFrame, pages: DataFrame, listed: DataFrame, calendar:
 def _audit_writes(store: TableStore, backlog: Backlog) -> list[Write]:
     other_runs = ~_belongs_to(backlog.runs)
     days = {run.day for run in backlog.runs}
-    return [
-        Replace(LOAD_LOG, store.read(LOAD_LOG).where(other_runs).unionByName(backlog.report()).hint("rebalance")),
-        ReplaceDays(LOAD_PROBLEMS, store.read(LOAD_PROBLEMS, days).where(other_runs).unionByName(backlog.problems()), days),
-    ]
+    runs = store.read(LOAD_LOG).where(other_runs).unionByName(backlog.report())
+    problems = store.read(LOAD_PROBLEMS, days).where(other_runs).unionByName(backlog.problems())
+    return [Replace(LOAD_LOG, runs.hint("rebalance")), ReplaceDays(LOAD_PROBLEMS, problems, days)]

@@ -134,7 +134,8 @@ def backfill_runs(spark: SparkSession, folder: str, today: date = SETUP_DAY) ->
 
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sound documents, set the faulty ones aside and count what each table gained."""
-    return quarantine.load_sound_documents(setup.working_copy(spark, folder), read_landed(spark, folder, MOVIE_DOCUMENTS))
+    store = setup.working_copy(spark, folder)
+    return quarantine.load_sound_documents(store, read_landed(spark, folder, MOVIE_DOCUMENTS))
 
 
 def upsert_movies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,13 @@ from reelmart.reports.queries_sql import (
 )
 from reelmart.sources.queries_sql import (
     CHECK_DOCUMENTS_SQL,
+    CONTINENT_LOOKUP,
     DECODED_LOOKUPS,
     DECODED_PAGES,
     IS_FAULTY,
     MOVIE_COLUMNS,
     NEWEST_DOCUMENTS,
     RUN_DAY,
-    SCAN_CONTINENT_CSV_SQL,
     SOUND_DOCUMENTS,
     entries_of,
 )
@@ -29,7 +29,8 @@ from reelmart.sources.queries_sql import (
 _PLURALS = {"genre": "genres", "company": "companies", "country": "countries", "language": "languages"}
 _FACET_COUNTS = ", ".join(f"n_{plural}" for plural in _PLURALS.values())
 _NEW_CONTINENTS = f"""(
-    SELECT iso_3166_1, arg_max(continent, line_no) AS new_continent FROM ({SCAN_CONTINENT_CSV_SQL}) WHERE valid GROUP BY 1
+    SELECT iso_3166_1, arg_max(continent, line_no) AS new_continent
+    FROM ({CONTINENT_LOOKUP}) WHERE valid GROUP BY 1
 )"""
 
 
@@ -114,7 +115,8 @@ EXTEND_CALENDAR_SQL = f"""
            CAST(week(date_id) AS INTEGER) AS week, CAST(dayofweek(date_id) AS INTEGER) AS dow, bool_and(later) AS added
     FROM (SELECT {_days("DATE '2021-02-28'", "DATE '2026-02-28'")}, false AS later
           UNION ALL
-          SELECT {_days("max(date_id) - INTERVAL 3 YEAR", "max(date_id) + INTERVAL 2 YEAR")}, true FROM fact_movie_daily)
+          SELECT {_days("max(date_id) - INTERVAL 3 YEAR", "max(date_id) + INTERVAL 2 YEAR")}, true
+          FROM fact_movie_daily)
     GROUP BY date_id
 """
 
@@ -167,7 +169,8 @@ LOAD_SNAPSHOT_SQL = f"""
     WITH {_RAW_LOAD}, facts AS ({_merged_facts("accepted")}),
     links AS (FROM {STORED_LINKS} UNION SELECT facet, movie_id, item_key FROM entries),
     movies AS (
-        SELECT * FROM (SELECT {MOVIE_COLUMNS}, run_ts AS updated_at, run_ts FROM accepted UNION ALL BY NAME FROM dim_movie)
+        SELECT * FROM (SELECT {MOVIE_COLUMNS}, run_ts AS updated_at, run_ts FROM accepted
+                       UNION ALL BY NAME FROM dim_movie)
         QUALIFY row_number() OVER (PARTITION BY movie_id ORDER BY run_ts DESC NULLS LAST) = 1
     )
     SELECT movie_id, title, release_date, budget_usd, updated_at, {_LINKS_PER_FACET},
@@ -186,7 +189,7 @@ _MOVIES_SO_FAR = """(
 )"""
 
 LOAD_THEN_ENRICH_SQL = f"""
-    WITH {_RAW_LOAD}, lookup AS (SELECT iso_3166_1 FROM ({SCAN_CONTINENT_CSV_SQL}) WHERE valid),
+    WITH {_RAW_LOAD}, lookup AS (SELECT iso_3166_1 FROM ({CONTINENT_LOOKUP}) WHERE valid),
     countries AS (
         SELECT iso_3166_1, bool_or(continent <> '') AS placed, min(run_ts) AS since,
                iso_3166_1 IN (FROM lookup) AS in_file
@@ -197,7 +200,8 @@ LOAD_THEN_ENRICH_SQL = f"""
     SELECT run_ts, committed, {_MOVIES_SO_FAR} AS n_movies,
            (SELECT count(*) FROM countries WHERE since <= r.run_ts) AS n_countries,
            (SELECT count(*) FROM countries WHERE since <= r.run_ts AND (placed OR in_file AND r.enriched)) AS n_placed,
-           IF(committed, matched, NULL) AS updated, IF(committed, (SELECT count(*) FROM lookup) - matched, NULL) AS skipped
+           IF(committed, matched, NULL) AS updated,
+           IF(committed, (SELECT count(*) FROM lookup) - matched, NULL) AS skipped
     FROM (SELECT run_ts, committed, bool_or(committed) OVER (ORDER BY run_ts) AS enriched,
                  (SELECT count(*) FROM lookup JOIN countries USING (iso_3166_1) WHERE since <= run_ts) AS matched
           FROM runs) r
@@ -293,7 +297,8 @@ REFRESH_VIEWS_INCREMENTAL_SQL = f"""
             SELECT {RUN_DAY} AS date_id, id AS movie_id, popularity, vote_count, run_ts, fetch_id FROM sound
             UNION ALL BY NAME SELECT *, TIMESTAMPTZ '-infinity' AS run_ts FROM fact_movie_daily
         ) ON run_ts <= after_run
-        QUALIFY row_number() OVER (PARTITION BY after_run, movie_id ORDER BY date_id DESC, run_ts DESC, fetch_id DESC) = 1
+        QUALIFY row_number() OVER (PARTITION BY after_run, movie_id
+                                   ORDER BY date_id DESC, run_ts DESC, fetch_id DESC) = 1
     ), links AS (
         SELECT DISTINCT after_run, movie_id, genre_id FROM runs JOIN (
             SELECT id AS movie_id, unnest(genres).id AS genre_id, run_ts FROM sound

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable
 from datetime import date
 
@@ -41,11 +40,9 @@ def compact(store: TableStore, tables: Iterable[Table]) -> None:
     """Gather what many appends have scattered: a whole table, or of one stored by day only the days concerned."""
     writes = []
     for table in tables:
-        scattered = [day for day, n_parts in Counter(part.day for part in store.parts(table)).items() if n_parts > 1]
-        if table.day_column and scattered:
-            days = [date.fromisoformat(day) for day in scattered]
+        if days := store.scattered_days(table, n_folders=2):
             writes.append(ReplaceDays(table, store.read(table, days), days))
-        elif scattered:
+        elif not table.day_column and len(store.parts(table)) > 1:
             writes.append(Replace(table, store.read(table).hint("rebalance")))
     if writes:
         store.commit(writes)

@@ -29,9 +29,8 @@ def language_popularity(documents: DataFrame) -> DataFrame:
 
     As in the warehouse, a movie keeps every language that it ever listed and has its newest document's measures.
     """
-    mentions = sound(documents).selectExpr(
-        "id", *RECENCY, "original_language", "popularity", "vote_count", "explode_outer(spoken_languages.iso_639_1) AS code"
-    )
+    code = F.explode_outer("spoken_languages.iso_639_1").alias("code")
+    mentions = sound(documents).select("id", *RECENCY, "original_language", "popularity", "vote_count", code)
     return (
         last_per_key(mentions, ["id"], RECENCY, codes=F.collect_set("code"))
         .withColumn("iso_639_1", F.explode("codes"))
@@ -117,8 +116,13 @@ def coproduction_pairs(links: DataFrame, countries: DataFrame) -> DataFrame:
     Movies are first counted per distinct line-up of countries, so pairs are formed once per line-up and not once
     per movie. A line-up cannot be longer than the country table.
     """
-    known = links.join(countries, "iso_3166_1", "left_semi")
-    line_ups = known.groupBy("movie_id").agg(F.sort_array(F.collect_set("iso_3166_1")).alias("codes")).groupBy("codes").count()
+    line_ups = (
+        links.join(countries, "iso_3166_1", "left_semi")
+        .groupBy("movie_id")
+        .agg(F.sort_array(F.collect_set("iso_3166_1")).alias("codes"))
+        .groupBy("codes")
+        .count()
+    )
     pairs = (
         line_ups.selectExpr("*", "posexplode(codes) AS (i, country_a)")
         .selectExpr("count", "country_a", "explode(slice(codes, i + 2, size(codes))) AS country_b")
@@ -130,7 +134,8 @@ def coproduction_pairs(links: DataFrame, countries: DataFrame) -> DataFrame:
         "iso_3166_1", "count", blank_to_null("continent")
     )
     for side in "ab":
-        pairs = pairs.join(per_country.toDF(f"country_{side}", f"movies_{side}", f"continent_{side}"), f"country_{side}")
+        one_side = per_country.toDF(f"country_{side}", f"movies_{side}", f"continent_{side}")
+        pairs = pairs.join(one_side, f"country_{side}")
     return pairs.selectExpr(
         "country_a",
         "country_b",

@@ -84,11 +84,12 @@ def refresh(store: TableStore, n_top_movies: int = DEFAULT_MOVIE_LIST) -> DataFr
         log.warning("no data yet: %s holds no movie", store.folder.uri)
         return empty_frame(store.spark, PANELS)
     latest = materialise(views.movie_latest(store))
+    headline = {"position": "1", "rating": "mean_rating", "votes": "total_votes", "n_movies": "n_movies"}
     group = {"popularity": "avg_popularity", "votes": "total_votes"}
     movie = {"label": "title", "popularity": "popularity", "rating": "vote_average", "votes": "vote_count"}
     return union_all(
         [
-            _panel("kpis", kpis(store, latest), position="1", rating="mean_rating", votes="total_votes", n_movies="n_movies"),
+            _panel("kpis", kpis(store, latest), **headline),
             _panel("genres", top_genres(store, latest), label="name", n_movies="nb_movies", **group),
             _panel("movies", top_n_movies(latest, n_top_movies), **movie),
             _panel("continents", continent_ranking(store, latest), label="continent", n_movies="n_movies", **group),

@@ -52,7 +52,9 @@ def genre_popularity_month_ends(facts: DataFrame, links: DataFrame) -> DataFrame
         .withColumn("holds_until", F.coalesce(F.add_months(F.lead("month").over(months), -1), last_month))
         .withColumn("month", F.expr("explode(sequence(month, holds_until, INTERVAL 1 MONTH))"))
         .withColumns(tally_figures())
-        .selectExpr("last_day(month) AS month_end", "genre_id", "n_movies AS nb_movies", "avg_popularity", "total_votes")
+        .selectExpr(
+            "last_day(month) AS month_end", "genre_id", "n_movies AS nb_movies", "avg_popularity", "total_votes"
+        )
     )
 
 

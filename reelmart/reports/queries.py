@@ -118,7 +118,8 @@ def continent_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def genre_continent_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Genres by continents, with subtotals that count no movie twice."""
     store, latest = _with_latest(spark, folder)
-    return catalogue.genre_continent_totals(latest, *map(store.read, (BRIDGE_MOVIE_GENRE, BRIDGE_MOVIE_COUNTRY, DIM_COUNTRY)))
+    tables = map(store.read, (BRIDGE_MOVIE_GENRE, BRIDGE_MOVIE_COUNTRY, DIM_COUNTRY))
+    return catalogue.genre_continent_totals(latest, *tables)
 
 
 def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from reelmart.schema import MOVIE_BODY
 from reelmart.sources.queries_sql import (
     CLEAN_TITLE,
+    CONTINENT_LOOKUP,
     DECODED_LOOKUPS,
     LISTED_IDS,
     MOVIE_COLUMNS,
     NEWEST_DOCUMENTS,
     RESPONSES,
     RUN_DAY,
-    SCAN_CONTINENT_CSV_SQL,
     SOUND_DOCUMENTS,
     entries_of,
 )
@@ -235,7 +235,8 @@ LISTING_RETENTION_SQL = """
     WITH seen AS (SELECT DISTINCT movie_id, CAST(date_trunc('week', date_id) AS DATE) AS week FROM fact_movie_daily),
     grid AS (
         SELECT movie_id, cohort_week,
-               CAST(unnest(generate_series(0, ((SELECT max(week) FROM seen) - cohort_week) // 7)) AS INTEGER) AS weeks_since
+               CAST(unnest(generate_series(0, ((SELECT max(week) FROM seen) - cohort_week) // 7)) AS INTEGER)
+               AS weeks_since
         FROM (SELECT movie_id, min(week) AS cohort_week FROM seen GROUP BY movie_id)
     )
     SELECT cohort_week, weeks_since, count(*) AS cohort_size, count(week) AS n_listed, count(week) / count(*) AS share
@@ -307,7 +308,7 @@ ENRICHMENT_SUMMARY_SQL = f"""
            count(*) FILTER (valid AND c.iso_3166_1 IS NULL) AS skipped,
            count(c.iso_3166_1) FILTER (valid AND wins AND c.continent IS DISTINCT FROM l.continent) AS changed
     FROM (SELECT *, line_no = max(line_no) OVER (PARTITION BY iso_3166_1, valid) AS wins
-          FROM ({SCAN_CONTINENT_CSV_SQL})) l
+          FROM ({CONTINENT_LOOKUP})) l
     LEFT JOIN dim_country c ON c.iso_3166_1 = l.iso_3166_1
 """
 

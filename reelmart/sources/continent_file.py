@@ -47,7 +47,9 @@ def parse_lookup(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("line_no") > lines.select(F.min("line_no")).scalar())
         .select(
-            "line_no", normalise_code(field("iso_3166_1")).alias("iso_3166_1"), strip(field("continent")).alias("continent")
+            "line_no",
+            normalise_code(field("iso_3166_1")).alias("iso_3166_1"),
+            strip(field("continent")).alias("continent"),
         )
         .withColumn("valid", F.expr("iso_3166_1 != '' AND continent != ''"))
     )

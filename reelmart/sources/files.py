@@ -30,6 +30,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(subfolder)))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))
 

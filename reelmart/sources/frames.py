@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -46,6 +48,11 @@ def count_rows(label: str, **counts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([*tagged, even_if_empty]).groupBy(label).agg(*totals)
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many partitions to use where Spark cannot adapt their number: as configured, or else one per core."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
 def across_all_cores(scanned: DataFrame) -> DataFrame:
     """Deal out rows from fewer files than there are cores, ahead of work that costs far more than that shuffle.
 

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.functions.dates import utc_day
 from reelmart.functions.measures import MEASURE_COLUMNS
 from reelmart.operators import listing, normalise, validation
-from reelmart.schema import API_RESPONSES, CONTINENT_CSV, DISCOVERY_PAGES, FACETS, MOVIE_DOCUMENTS
-from reelmart.sources.continent_file import parse_lookup
+from reelmart.schema import API_RESPONSES, DISCOVERY_PAGES, FACETS, MOVIE_DOCUMENTS
 from reelmart.sources.frames import union_all
 from reelmart.sources.landed import (
     LISTING_ENDPOINT,
@@ -35,11 +34,6 @@ def scan_movie_documents(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.selectExpr("response_id", "usable", *fields, *lengths).distinct()
 
 
-def scan_continent_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned code and continent on each line of the continent file, and whether the line is valid."""
-    return parse_lookup(read_landed(spark, folder, CONTINENT_CSV))
-
-
 def resolve_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's listed movies at their first position, with the document to load or none."""
     pages = read_landed(spark, folder, DISCOVERY_PAGES).dropDuplicates(["listing_id"])

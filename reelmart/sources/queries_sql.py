@@ -107,7 +107,7 @@ SCAN_MOVIE_DOCUMENTS_SQL = f"""
 """
 
 _SPACES = r"[\pZ\x09-\x0d\x1c-\x1f\x85]+"
-SCAN_CONTINENT_CSV_SQL = f"""
+CONTINENT_LOOKUP = f"""
     WITH split AS (
         SELECT line_no, [CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END
                          FOR f IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields

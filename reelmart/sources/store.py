@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
 from copy import copy
 from dataclasses import asdict, dataclass, replace
@@ -72,7 +72,7 @@ class Append(Write):
 
 @dataclass(frozen=True)
 class ReplaceDays(Write):
-    """The rows become the content of ``days``. One that gets no row disappears; other days are not touched."""
+    """The rows are added, and those stored for ``days`` go. Such a day disappears if it gets no row."""
 
     days: Collection[date]
 
@@ -91,8 +91,8 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Folder(spark, folder)
-        manifests = [name for name in self.folder.names(_MANIFESTS) if name.endswith(".json")]
-        newest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifests[-1]}")) if manifests else {}
+        manifest = self.folder.last_name(f"{_MANIFESTS}/*.json")
+        newest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifest}")) if manifest else {}
         self.version: int = newest.get("version", 0)
         self.notes: dict[str, Any] = newest.get("notes", {})
         self._parts = {name: [Part(**part) for part in parts] for name, parts in newest.get("tables", {}).items()}
@@ -106,6 +106,11 @@ class TableStore:
         plain = f"{table.name}.parquet"
         return [Part(plain)] if self.folder.exists(plain) else []
 
+    def scattered_days(self, table: Table, n_folders: int) -> list[date]:
+        """The days whose rows lie in at least so many folders."""
+        folders = Counter(part.day for part in self.parts(table) if part.day)
+        return [date.fromisoformat(day) for day, count in folders.items() if count >= n_folders]
+
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or with ``days`` only theirs, without listing the files of other days.
 

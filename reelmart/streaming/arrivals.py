@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.sources.files import Folder
-from reelmart.sources.frames import across_all_cores, union_all
+from reelmart.sources.frames import SHUFFLE_PARTITIONS, across_all_cores, fixed_partitions, union_all
 from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.store import TableStore
-from reelmart.streaming.sinks import StreamJob
+from reelmart.streaming.sinks import StreamJob, session_defaults
 
 REPLAY_BATCHES = 3
 
@@ -44,7 +44,9 @@ def replay(job: Callable[..., StreamJob], *landed: DataFrame, batches: int = REP
         for i in range(len(landed)):
             if work.exists(waiting := f"waiting-{i}/delivery={number}"):
                 work.move(waiting, f"inbox-{i}/{number}")
-        running.start(f"{work.uri}/output").awaitTermination()
+        with session_defaults(spark, {SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}):
+            query = running.start(f"{work.uri}/output")
+        query.awaitTermination()
     return TableStore(spark, f"{work.uri}/output")
 
 

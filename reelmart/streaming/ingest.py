@@ -6,6 +6,8 @@ row is handled correctly whenever it comes, and the cost of a batch does not gro
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ from reelmart.schema import (
     record,
 )
 from reelmart.sources import landed
-from reelmart.sources.frames import union_all
+from reelmart.sources.frames import side_by_side, union_all
 from reelmart.sources.store import Append, ReplaceDays, TableStore, Write, distinct_days
-from reelmart.streaming.sinks import StreamJob
+from reelmart.streaming.sinks import COMPACT_AFTER, StreamJob
 
 PAGES = Table("discovery_pages", record(DISCOVERY_PAGES.schema, run_day=DATE), ("listing_id",), day_column="run_day")
 DOCUMENTS = Table("movie_documents", record(MOVIE_DOCUMENTS.schema, run_day=DATE), ("fetch_id",), day_column="run_day")
@@ -74,10 +76,14 @@ def _store_replies(store: TableStore, replies: DataFrame) -> list[Write]:
         DOCUMENTS: landed.usable_documents(landed.replies_of(replies, landed.LOOKUP_ENDPOINT)),
         SET_ASIDE: replies.where("NOT usable"),
     }
-    return [
-        Append(table, absent_rows(store.read(table, days), rows, table.key).withColumn("run_day", utc_day("run_ts")))
-        for table, rows in arrivals.items()
-    ]
+    return side_by_side(store.spark, lambda table: _add_absent(store, table, arrivals[table], days), arrivals)
+
+
+def _add_absent(store: TableStore, table: Table, rows: DataFrame, days: list[date]) -> Write:
+    new = absent_rows(store.read(table, days), rows, table.key).withColumn("run_day", utc_day("run_ts"))
+    if crowded := store.scattered_days(table, COMPACT_AFTER):
+        return ReplaceDays(table, store.read(table, crowded).unionByName(new.select(table.columns)), crowded)
+    return Append(table, new)
 
 
 def ingested_crawl(store: TableStore, max_pages: int | None = None) -> Crawl:
@@ -94,10 +100,10 @@ def ingested_crawl(store: TableStore, max_pages: int | None = None) -> Crawl:
 
 def ingest_totals(store: TableStore) -> DataFrame:
     """Per run, endpoint and outcome: the stored replies and the distinct movie ids in their bodies."""
-    pages, documents = store.read(PAGES), store.read(DOCUMENTS)
+    entries = store.read(PAGES).selectExpr("run_ts", "posexplode_outer(results.id) AS (pos, id)")
     stored = [
-        pages.selectExpr("run_ts", f"'{landed.LISTING_ENDPOINT}' AS endpoint", "posexplode_outer(results.id) AS (pos, id)"),
-        documents.selectExpr("run_ts", f"'{landed.LOOKUP_ENDPOINT}' AS endpoint", "id"),
+        entries.selectExpr("*", f"'{landed.LISTING_ENDPOINT}' AS endpoint"),
+        store.read(DOCUMENTS).selectExpr("run_ts", f"'{landed.LOOKUP_ENDPOINT}' AS endpoint", "id"),
         store.read(SET_ASIDE).select("run_ts", "endpoint", "outcome"),
     ]
     return (

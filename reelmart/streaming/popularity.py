@@ -91,7 +91,7 @@ def continent_popularity(documents: DataFrame, links: DataFrame, countries: Data
 
 
 def popularity_spikes(documents: DataFrame, factor: int = 2, max_delay: str | None = None) -> StreamJob:
-    """Keep in ``SPIKE_ALERTS`` the days on which a movie's highest popularity is ``factor`` times that of the day before.
+    """Keep in ``SPIKE_ALERTS`` the days on which a movie peaks at ``factor`` times the day before, or more.
 
     Each document counts for its own day and, as the previous value, for the next. One aggregation thus sees both
     sides of a comparison, and a late document on either side revises or withdraws the alert.
@@ -99,9 +99,9 @@ def popularity_spikes(documents: DataFrame, factor: int = 2, max_delay: str | No
     own_day = "struct(day AS date_id, value AS popularity, NULL AS previous_popularity)"
     next_day = "struct(day + 1 AS date_id, NULL AS popularity, value AS previous_popularity)"
     values = (
-        documents.select(F.col("id").alias("movie_id"), utc_day("run_ts").alias("day"), F.col("popularity").alias("value"))
+        documents.select("id", utc_day("run_ts").alias("day"), F.col("popularity").alias("value"))
         .dropna()
-        .selectExpr("movie_id", f"inline(array({own_day}, {next_day}))")
+        .selectExpr("id AS movie_id", f"inline(array({own_day}, {next_day}))")
         .withColumn("day_end", F.expr("timestamp_seconds(unix_date(date_id + 1) * 86400L)"))
     )
     comparisons = (

@@ -45,7 +45,8 @@ def stream_movie_latest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_continent_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """The continent ranking over each movie's newest document."""
     links, countries = read_tables(spark, folder, BRIDGE_MOVIE_COUNTRY, DIM_COUNTRY)
-    store = replay(partial(popularity.continent_popularity, links=links, countries=countries), _documents(spark, folder))
+    job = partial(popularity.continent_popularity, links=links, countries=countries)
+    store = replay(job, _documents(spark, folder))
     return store.read(popularity.CONTINENT_RANKING).select("continent", "avg_popularity", "n_movies", "total_votes")
 
 

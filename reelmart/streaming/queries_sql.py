@@ -54,7 +54,8 @@ POPULARITY_SPIKES_SQL = f"""
 FETCH_HEALTH_SQL = f"""
     SELECT to_timestamp(epoch_us(replied_at) // 600000000 * 600) AS window_start, endpoint, count(*) AS n_responses,
            count(*) FILTER (http_status = 200) AS n_ok, count(*) FILTER (http_status = 429) AS n_throttled,
-           count(*) FILTER (http_status = 404) AS n_not_found, n_responses - n_ok - n_throttled - n_not_found AS n_other,
+           count(*) FILTER (http_status = 404) AS n_not_found,
+           n_responses - n_ok - n_throttled - n_not_found AS n_other,
            count(*) FILTER (epoch_us(landed_at) - epoch_us(replied_at) > 3600000000) AS n_late
     FROM (SELECT *, coalesce(fetched_at, landed_at) AS replied_at FROM {RESPONSES})
     GROUP BY 1, 2

@@ -28,6 +28,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The appended folders that a table, or a day of it, may gather before a batch rewrites them as one.
+COMPACT_AFTER = 32
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class StreamJob:
             .option("checkpointLocation", f"{folder}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _session_defaults(self.changes.sparkSession, _STATE_DEFAULTS):
+        with session_defaults(self.changes.sparkSession, _STATE_DEFAULTS):
             return writer.start()
 
     def commit_batch(self, folder: str, batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +74,7 @@ class Changelog:
     That keeps a batch's cost in proportion to the batch. Every ``compact_after`` batches, outdated rows are dropped.
     """
 
-    def __init__(self, name: str, schema: StructType, key: tuple[str, ...], compact_after: int = 32):
+    def __init__(self, name: str, schema: StructType, key: tuple[str, ...], compact_after: int = COMPACT_AFTER):
         self.key = key
         self.table = Table(name, record(schema, version=LONG), (*key, "version"))
         self.compact_after = compact_after
@@ -100,7 +102,7 @@ def forget_after(rows: DataFrame, event_time: str, max_delay: str | None) -> Dat
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the user has not made, for as long as it takes a starting query to copy them."""
     unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():

@@ -32,7 +32,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, whatever the label of a timestamp's zone."""
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
 def assert_matches_sql(actual: pa.Table, folder: Path | str, statement: str) -> None:
@@ -43,4 +44,4 @@ def assert_matches_sql(actual: pa.Table, folder: Path | str, statement: str) ->
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in wanted)

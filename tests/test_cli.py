@@ -22,7 +22,11 @@ KITES = {
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command on a folder within the test's own, by default the warehouse."""
-    return lambda command, *args, folder="warehouse": cli.main([command, str(tmp_path / folder), *map(str, args)], spark)
+
+    def run_command(command, *args, folder="warehouse"):
+        return cli.main([command, str(tmp_path / folder), *map(str, args)], spark)
+
+    return run_command
 
 
 def _land(folder, name, replies):

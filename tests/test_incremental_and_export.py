@@ -20,7 +20,8 @@ def test_refreshing_in_steps_needs_no_history_and_equals_a_recomputation(spark,
 
     incremental.rebuild(store)
     store.commit([Replace(FACT_MOVIE_DAILY, empty_frame(spark, FACT_MOVIE_DAILY.schema))])
-    steps = [incremental.refresh(store, documents.where(F.col("run_ts") <= run)) for run in (RUNS[1], RUNS[4], RUNS[-1])]
+    landed_so_far = [documents.where(F.col("run_ts") <= run) for run in (RUNS[1], RUNS[4], RUNS[-1])]
+    steps = [incremental.refresh(store, landed) for landed in landed_so_far]
 
     assert_matches_sql(union_all(steps).toArrow(), awkward_data, REFRESH_VIEWS_INCREMENTAL_SQL)
     assert incremental.refresh(store, documents).isEmpty()

@@ -53,7 +53,16 @@ SEQUEL = {
     **{"genres": [{"id": 2, "name": "Drame"}], "production_countries": _countries("FR")},
 }
 BOTH_RUNS = FIRST_RUN + crawl_of(DAY_2, SEQUEL)
-CONTINENTS = "iso_3166_1,continent\n fr , Europe\nDE,Oceania\nDE,Europe\nUS,North America\nNA,Africa\nJP,Asia\n,Europe\nRU,\n"
+CONTINENTS = """iso_3166_1,continent
+ fr , Europe
+DE,Oceania
+DE,Europe
+US,North America
+NA,Africa
+JP,Asia
+,Europe
+RU,
+"""
 
 
 def _crawl(spark, replies, max_pages=None):
@@ -133,7 +142,8 @@ def test_dashboard_ranks_unknown_values_first_and_weighs_coproductions(history):
 def test_one_continent_is_matched_exactly_and_parameters_are_never_sql(history):
     store = history["day_1"]
     latest = views.movie_latest(store)
-    assert rows(dashboard.top_movies_by_continent(store, latest, "Europe"), "position", "title") == [(1, "Beta"), (2, "Alpha")]
+    europe = dashboard.top_movies_by_continent(store, latest, "Europe")
+    assert rows(europe, "position", "title") == [(1, "Beta"), (2, "Alpha")]
     assert dashboard.top_movies_by_continent(store, latest, "europe").isEmpty()
     statement = "SELECT n_movies FROM vw_continent_popularity WHERE continent = :name"
     assert rows(views.run_sql(store, statement, {"name": "North America"})) == [(3,)]
@@ -182,7 +192,8 @@ def test_rejected_runs_say_why_write_nothing_and_are_not_enriched(spark, clone_o
     invocations = scheduled.load_then_enrich(store, _crawl(spark, replies), str(tmp_path / "never read.csv"))
     reasons = [*["faulty documents: 1"] * 3, "missing pages: 1", "day outside the calendar"]
     assert [each.run.rejection for each in invocations] == reasons
-    assert rows(store.read(load.LOAD_PROBLEMS), "run_ts", "problem") == list(zip(days, ["title", "release_date", "genre_id"]))
+    problems = rows(store.read(load.LOAD_PROBLEMS), "run_ts", "problem")
+    assert problems == list(zip(days, ["title", "release_date", "genre_id"]))
     assert [store.parts(table) for table in schema.WAREHOUSE_TABLES] == before
 
 

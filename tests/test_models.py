@@ -138,7 +138,8 @@ def test_planted_errors_are_flagged_but_not_the_return_to_normal(spark):
         facts[key][measure] = value
     facts[9, 1] = [None, None, None]
     history = [(start + timedelta(day), movie_id, *measures) for (day, movie_id), measures in facts.items()]
-    flagged = popularity_anomalies(frame(spark, schema.FACT_MOVIE_DAILY, history), frame(spark, schema.DIM_MOVIE, [(1, "Kites")]))
+    movies = frame(spark, schema.DIM_MOVIE, [(1, "Kites")])
+    flagged = popularity_anomalies(frame(spark, schema.FACT_MOVIE_DAILY, history), movies)
     assert {((row.date_id - start).days, row.movie_id): row.reason for row in flagged.collect()} == {
         key: reason for key, (_, _, reason) in planted.items()
     }

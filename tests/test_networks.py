@@ -50,12 +50,14 @@ def _assert_influence_solves_pagerank(links, known):
     shares = np.where(strength > 0, weights / np.maximum(strength, 1), 1 / max(n, 1))
     found = rows(influence(links, known))
     assert [row[1] for row in found] == list((weights > 0).sum(axis=0))
-    assert [row[2] for row in found] == pytest.approx(np.linalg.solve(np.eye(n) - 0.85 * shares, np.full(n, 0.15)), rel=5e-4)
+    solution = np.linalg.solve(np.eye(n) - 0.85 * shares, np.full(n, 0.15))
+    assert [row[2] for row in found] == pytest.approx(solution, rel=5e-4)
 
 
 @pytest.mark.parametrize("data", ["generated_data", "awkward_data", "empty_data"])
 def test_influence_is_pagerank(spark, request, data):
-    _assert_influence_solves_pagerank(*read_tables(spark, request.getfixturevalue(data), BRIDGE_MOVIE_COMPANY, DIM_COMPANY))
+    folder = request.getfixturevalue(data)
+    _assert_influence_solves_pagerank(*read_tables(spark, folder, BRIDGE_MOVIE_COMPANY, DIM_COMPANY))
 
 
 def test_influence_with_a_hub_and_vast_overlapping_casts(spark, as_if_large):
@@ -94,7 +96,7 @@ def test_circles_of_no_companies(spark, empty_data):
     assert queries.company_communities(spark, empty_data).isEmpty()
 
 
-@pytest.mark.parametrize("effort", [Effort(), Effort(small_group=2, pairs_per_tail=0, wide_tail=4)], ids=["usual", "deep"])
+@pytest.mark.parametrize("effort", [Effort(), Effort(small_group=2, pairs_per_tail=0, wide_tail=4)], ids=str)
 def test_nearest_items_are_exact_whatever_the_effort(spark, as_if_large, effort):
     random = Random(11)
     anchors = {item: {random.choice([0, 0, 0, *range(12)]) for _ in range(random.randrange(5))} for item in range(300)}

@@ -50,15 +50,16 @@ def test_a_full_document_fills_every_movie_and_fact_column(spark):
 def test_the_chosen_row_is_taken_whole_with_its_nulls(spark):
     companies = frame(spark, schema.DIM_COMPANY, [(1, "b", "FR"), (1, "a", None), (1, "c", None), (2, "z", "DE")])
     assert rows(first_per_key(companies, ["company_id"], ["name"])) == [(1, "a", None), (2, "z", "DE")]
-    assert rows(last_per_key(companies, ["company_id"], ["name"], n=F.count("*"))) == [(1, "c", None, 3), (2, "z", "DE", 1)]
+    counted = last_per_key(companies, ["company_id"], ["name"], n=F.count("*"))
+    assert rows(counted) == [(1, "c", None, 3), (2, "z", "DE", 1)]
 
 
 def test_upsert_overwrites_supplied_columns_only(spark):
     target = frame(spark, schema.DIM_COUNTRY, [("FR", "France", "Europe"), ("JP", "Japan", None)])
     source = frame(spark, schema.DIM_COUNTRY, [("FR", None, "Mars"), ("PE", "Peru", "America")])
-    key, japan = schema.DIM_COUNTRY.key, ("JP", "Japan", None)
-    assert rows(upsert(target, source.drop("continent"), key)) == [("FR", None, "Europe"), japan, ("PE", "Peru", None)]
-    assert rows(upsert(target, source, key, ["continent"])) == [("FR", None, "Europe"), japan, ("PE", "Peru", "America")]
+    key, stored = schema.DIM_COUNTRY.key, [("FR", None, "Europe"), ("JP", "Japan", None)]
+    assert rows(upsert(target, source.drop("continent"), key)) == [*stored, ("PE", "Peru", None)]
+    assert rows(upsert(target, source, key, ["continent"])) == [*stored, ("PE", "Peru", "America")]
     assert rows(upsert(target, source.limit(0), key)) == rows(target)
     assert rows(absent_rows(target, source.union(source), key)) == [("PE", "Peru", "America")]
 

@@ -62,7 +62,8 @@ def test_a_filter_on_the_day_prunes_partitions(spark, store, capsys):
 
 
 def test_compaction_keeps_the_rows_and_spares_tidy_days(spark, store):
-    store.commit([Append(FACT_MOVIE_DAILY, _facts(spark, (MONDAY, 1), (TUESDAY, 1))), Append(DIM_GENRE, _genres(spark, "a"))])
+    two_days = _facts(spark, (MONDAY, 1), (TUESDAY, 1))
+    store.commit([Append(FACT_MOVIE_DAILY, two_days), Append(DIM_GENRE, _genres(spark, "a"))])
     store.commit([Append(FACT_MOVIE_DAILY, _facts(spark, (TUESDAY, 2))), Append(DIM_GENRE, _genres(spark))])
     before, tables = store.snapshot(), (FACT_MOVIE_DAILY, DIM_GENRE)
     setup.compact(store, WAREHOUSE_TABLES)

@@ -49,11 +49,23 @@ def test_ingest_stores_late_copies_once_keeps_raw_bodies_and_feeds_the_load(feed
     store = deliver([*replies, listing_reply(MORNING, 2, [2])])
     assert rows(store.read(ingest.DOCUMENTS), "id", "title") == [(1, "Kites")]
     assert rows(store.read(ingest.PAGES), "page") == [(1,), (2,)]
-    assert rows(store.read(ingest.SET_ASIDE), "outcome", "body") == [("failed", "<html>busy</html>"), ("quarantined", '{"id": 2, "ti')]
+    assert rows(store.read(ingest.SET_ASIDE), "outcome", "body") == [
+        ("failed", "<html>busy</html>"),
+        ("quarantined", '{"id": 2, "ti'),
+    ]
     runs = load.check_pending(store, ingest.ingested_crawl(store)).runs
     assert [(run.n_movies, run.n_skipped, run.n_missing_pages) for run in runs] == [(1, 1, 0), (0, 0, 1)]
 
 
+def test_ingest_gathers_the_folders_of_a_crowded_day(feeder, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_AFTER", 2)
+    deliver = feeder(ingest.ingest_responses, schema.API_RESPONSES)
+    for page, runs in enumerate([[MORNING, NEXT_DAY], [MORNING], [MORNING, NEXT_DAY]]):
+        store = deliver([listing_reply(run, page, []) for run in runs])
+    assert rows(store.read(ingest.PAGES), "page") == [(0,), (0,), (1,), (2,), (2,)]
+    assert sorted(part.day for part in store.parts(ingest.PAGES)) == ["2025-02-01", "2025-02-02", "2025-02-02"]
+
+
 def test_a_late_older_document_backdates_a_fact_but_does_not_overwrite_it(feeder):
     deliver = feeder(ingest.daily_facts, schema.MOVIE_DOCUMENTS)
     before = deliver([document(EVENING, 1, popularity=None), document(NEXT_DAY, 1, popularity=3)])
