@@ -7,6 +7,8 @@ so the anomalies themselves do not shift the norm. Only earlier snapshots are co
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,34 @@ from reelmart.sources.scratch import materialise
 
 THRESHOLD = 5.0
 
-# Per signal: its level, the least spread that is believed, and the reasons given for a rise and for a fall.
+
+class Signal(NamedTuple):
+    """SQL for a measure's level and for the least spread that is believed, and the reasons for a rise and a fall."""
+
+    level: str
+    least_spread: str
+    rise: str
+    fall: str
+
+
 _SIGNALS = {
-    "reach": ("IF(popularity >= 0, log1p(popularity), NULL)", 0.05, "popularity_spike", "popularity_collapse"),
-    "votes": ("IF(vote_count >= 0, ln(50d + vote_count), NULL)", 0.01, "vote_surge", "votes_lost"),
-    "rating": ("IF(vote_count > 0, double(vote_average), NULL)", 0.05, "rating_jump", "rating_drop"),
+    "reach": Signal("IF(popularity >= 0, log1p(popularity), NULL)", "0.05d", "popularity_spike", "popularity_collapse"),
+    "votes": Signal("IF(vote_count >= 0, ln(50d + vote_count), NULL)", "0.01d", "vote_surge", "votes_lost"),
+    # The mean of n votes moves by about 1 / sqrt(n) without anyone's help.
+    "rating": Signal(
+        "IF(vote_count > 0, double(vote_average), NULL)",
+        "greatest(pow(10, -audience_class / 2), 0.05d)",
+        "rating_jump",
+        "rating_drop",
+    ),
 }
 _IMPOSSIBLE = "popularity < 0 OR vote_count < 0 OR vote_average NOT BETWEEN 0 AND 10"
+_SNAPSHOT = ("date_id", "movie_id", *MEASURE_COLUMNS)
 _PEERS = ["signal", "gap_class", "audience_class", "near_release"]
 _ENOUGH_PEERS = 100
 _NEAR_RELEASE_DAYS = 60
+# Quantiles are read from a histogram of the steps, whose size does not depend on the number of facts.
+_BIN_WIDTH = 0.005
 # The middle 90% of a normal distribution span this many standard deviations.
 _NORMAL_SPAN = 3.29
 
@@ -35,8 +55,7 @@ def popularity_anomalies(facts: DataFrame, movies: DataFrame, threshold: float =
     The score is the distance from a normal step in robust standard deviations, and null for an impossible value.
     A snapshot must stand out against both of the two before it, so the return to normal after a spike is not flagged.
     """
-    histories = materialise(_histories(facts, movies))
-    steps = histories.selectExpr("*", "inline(steps)").where("step IS NOT NULL")
+    steps = _steps(materialise(_histories(facts, movies)))
     deviations = (
         # There is one norm per class of peers, and the classes are logarithmic: a few thousand at the very most.
         steps.join(F.broadcast(_norms(steps)), _PEERS)
@@ -45,12 +64,11 @@ def popularity_anomalies(facts: DataFrame, movies: DataFrame, threshold: float =
         .withColumn("score", F.expr("least(abs(deviation), signum(deviation) * confirmed)"))
         .where(F.col("score") >= threshold)
     )
-    snapshot = ("date_id", "movie_id", *MEASURE_COLUMNS)
-    findings = deviations.selectExpr(*snapshot, "IF(deviation > 0, rise, fall) AS reason", "score").union(
-        facts.where(_IMPOSSIBLE).selectExpr(*snapshot, "'impossible_value'", "NULL")
+    findings = deviations.selectExpr(*_SNAPSHOT, "IF(deviation > 0, rise, fall) AS reason", "score").union(
+        facts.where(_IMPOSSIBLE).selectExpr(*_SNAPSHOT, "'impossible_value'", "NULL")
     )
     return (
-        findings.groupBy(*snapshot)
+        findings.groupBy(*_SNAPSHOT)
         .agg(F.expr("max(struct(score IS NULL, score, reason)) AS worst"))
         .join(movies, "movie_id", "left")
         .select("date_id", "movie_id", "title", *MEASURE_COLUMNS, "worst.reason", "worst.score")
@@ -61,37 +79,53 @@ def _histories(facts: DataFrame, movies: DataFrame) -> DataFrame:
     """Each fact with its peer classes and, per signal, its steps from the last two snapshots that have the signal."""
     past = "IGNORE NULLS OVER (PARTITION BY movie_id ORDER BY date_id)"
     steps = [
-        f"""struct('{name}' AS signal, {floor}d AS least_spread, '{rise}' AS rise, '{fall}' AS fall,
-                   {name} - lag({name}, 1) {past} AS step, {name} - lag({name}, 2) {past} AS double_step,
-                   int(log2(datediff(date_id, lag(nvl2({name}, date_id, NULL)) {past}))) AS gap_class)"""
-        for name, (_, floor, rise, fall) in _SIGNALS.items()
+        column
+        for name in _SIGNALS
+        for column in (
+            f"float({name} - lag({name}, 1) {past}) AS {name}_step",
+            f"float({name} - lag({name}, 2) {past}) AS {name}_double_step",
+            f"datediff(date_id, lag(nvl2({name}, date_id, NULL)) {past}) AS {name}_gap",
+        )
     ]
     return (
         facts.join(movies.select("movie_id", "release_date"), "movie_id", "left")
-        .selectExpr("*", *(f"{level} AS {name}" for name, (level, *_) in _SIGNALS.items()))
+        .selectExpr("*", *(f"{signal.level} AS {name}" for name, signal in _SIGNALS.items()))
         .selectExpr(
-            "date_id",
-            "movie_id",
-            *MEASURE_COLUMNS,
+            *_SNAPSHOT,
             f"coalesce(int(log10(lag(vote_count) {past})), 0) AS audience_class",
             f"abs(datediff(date_id, release_date)) <= {_NEAR_RELEASE_DAYS} IS TRUE AS near_release",
-            f"array({', '.join(steps)}) AS steps",
+            *steps,
         )
     )
 
 
+def _steps(histories: DataFrame) -> DataFrame:
+    """One row per fact and signal that has an earlier value."""
+    by_signal = ", ".join(
+        f"""'{name}', {signal.least_spread}, '{signal.rise}', '{signal.fall}',
+            {name}_step, {name}_double_step, int(log2({name}_gap))"""
+        for name, signal in _SIGNALS.items()
+    )
+    columns = "signal, least_spread, rise, fall, step, double_step, gap_class"
+    return histories.selectExpr("*", f"stack({len(_SIGNALS)}, {by_signal}) AS ({columns})").where("step IS NOT NULL")
+
+
 def _norms(steps: DataFrame) -> DataFrame:
     """The ``usual`` step and its ``spread`` per class of peers.
 
     A class too small to learn from expects no change, with the widest spread of the large classes whose gap is no
-    longer. Without any such class it has no spread, and its steps are not judged.
+    longer, stretched to its own gap. Without any such class it has no spread, and its steps are not judged.
     """
-    widest = "max(IF(large, spread, NULL)) OVER (PARTITION BY signal ORDER BY gap_class)"
+    so_far = "OVER (PARTITION BY signal ORDER BY gap_class)"
+    stretch = f"pow(2, gap_class - max(IF(large, gap_class, NULL)) {so_far})"
+    widest = f"max(IF(large, spread, NULL)) {so_far} * {stretch}"
     return (
-        steps.groupBy(*_PEERS, "least_spread")
+        steps.groupBy(*_PEERS, "least_spread", F.expr(f"rint(step / {_BIN_WIDTH}d) * {_BIN_WIDTH}d AS bin"))
+        .count()
+        .groupBy(*_PEERS, "least_spread")
         .agg(
-            (F.count("*") >= _ENOUGH_PEERS).alias("large"),
-            F.percentile_approx("step", [0.05, 0.5, 0.95], 1000).alias("q"),
+            (F.sum("count") >= _ENOUGH_PEERS).alias("large"),
+            F.percentile("bin", [0.05, 0.5, 0.95], F.col("count")).alias("q"),
         )
         .withColumn("spread", F.expr(f"greatest((q[2] - q[0]) / {_NORMAL_SPAN}, least_spread)"))
         .selectExpr(*_PEERS, "IF(large, q[1], 0) AS usual", f"IF(large, spread, {widest}) AS spread")

@@ -6,16 +6,17 @@ words grows with the catalogue, so it would not fit a model object that every ex
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import words
 from reelmart.models.evaluation import Evaluated, evaluate_hits
 from reelmart.operators.skew import find_spread
-from reelmart.sources.scratch import materialise, materialise_and_measure
+from reelmart.sources.scratch import materialise
 
 CUTOFF = date(2020, 1, 1)
 # A clue's genres are smoothed as if it had this many more links, spread like those of all movies.
@@ -31,55 +32,57 @@ def suggest_genres(
     The score is the share of suggestions that are among a movie's genres. The baseline suggests the commonest genre.
     """
     genres = genre_links.groupBy("movie_id").agg(F.collect_set("genre_id").alias("genres"))
+    companies = company_links.groupBy("movie_id").agg(F.expr("collect_set('company ' || company_id) AS companies"))
     labelled = materialise(
         movies.join(genres, "movie_id", "left")
-        .withColumn("older", F.col("release_date") < cutoff)
-        .selectExpr("movie_id", "title", "runtime_minutes", "genres", "older IS TRUE AND genres IS NOT NULL AS trains")
+        .join(companies, "movie_id", "left")
+        .withColumns({"older": F.col("release_date") < cutoff, "clues": _clues()})
+        .selectExpr("movie_id", "clues", "genres", "older IS TRUE AND genres IS NOT NULL AS trains")
     )
-    genre_sizes, training = materialise_and_measure(
-        labelled.where("trains").selectExpr("explode(genres) AS genre_id").groupBy("genre_id").count(),
-        links=F.sum("count"),
-        commonest=F.expr("min(struct(-count, genre_id)).genre_id"),
-    )
-    priors = genre_sizes.select("genre_id", (F.col("count") / F.lit(training["links"])).alias("prior"))
-    clues = materialise(_clues(labelled, company_links))
-    best = _likeliest_genres(clues.where("NOT trains"), _weights(clues.where("trains"), priors))
+    training, asked = labelled.where("trains"), labelled.where("NOT trains")
+    priors = _priors(training)
+    if priors:
+        suggested = asked.join(_likeliest_genres(asked, _weights(training, priors), priors), "movie_id")
+    else:
+        suggested = asked.withColumn("genre_id", F.lit(None).cast("long"))
 
     result = evaluate_hits(
-        labelled.where("NOT trains").select("movie_id", "genres").join(best, "movie_id", "left"),
+        suggested.select("movie_id", "genres", "genre_id"),
         model=F.array_contains("genres", F.col("genre_id")),
-        baseline=F.array_contains("genres", F.lit(training["commonest"]).cast("long")),
+        baseline=F.array_contains("genres", F.lit(next(iter(priors), None)).cast("long")),
     )
     suggestions = result.predictions.selectExpr("movie_id", "genres IS NOT NULL AS has_genre", "genre_id")
     return replace(result, predictions=suggestions)
 
 
-def _clues(labelled: DataFrame, company_links: DataFrame) -> DataFrame:
-    """One row per movie and clue. All have the clue 'any movie', so that every genre is a candidate for them."""
-    general = F.expr(f"array('any movie', 'runtime ' || coalesce(runtime_minutes DIV {_RUNTIME_BAND_MINUTES}, -1))")
-    carried = ("movie_id", "genres", "trains")
-    own = labelled.select(*carried, F.explode(F.array_union(general, words("title"))).alias("clue"))
-    return own.union(labelled.join(company_links, "movie_id").selectExpr(*carried, "'company ' || company_id"))
+def _clues() -> Column:
+    """A movie's title words, companies and runtime band, and one clue that all have, so that none goes unscored."""
+    runtime = f"'runtime ' || coalesce(runtime_minutes DIV {_RUNTIME_BAND_MINUTES}, -1)"
+    return F.array_union(words("title"), F.expr(f"coalesce(companies, array()) || array({runtime}, 'any movie')"))
+
+
+def _priors(training: DataFrame) -> dict[int, float]:
+    """The classes of the model: each genre's share of the training links, commonest first."""
+    sizes = dict(training.select(F.explode("genres").alias("genre_id")).groupBy("genre_id").count().collect())
+    total = sum(sizes.values())
+    return {genre: sizes[genre] / total for genre in sorted(sizes, key=lambda genre: (-sizes[genre], genre))}
 
 
-def _weights(clues: DataFrame, priors: DataFrame) -> DataFrame:
-    """How much each clue speaks for each genre that it was seen with. For any other genre its weight is 0."""
-    return (
-        clues.selectExpr("clue", "explode(genres) AS genre_id")
-        .groupBy("clue", "genre_id")
-        .count()
-        .join(priors, "genre_id")
-        .selectExpr("clue", "genre_id", "prior", f"ln(1 + count / ({_PRIOR_LINKS} * prior)) AS weight")
+def _weights(training: DataFrame, priors: dict[int, float]) -> DataFrame:
+    """Per clue, how much it speaks for each genre, in the order of ``priors``."""
+    weights = ", ".join(
+        f"ln(1 + count_if(array_contains(genres, {genre}L)) / {_PRIOR_LINKS * prior!r}d)"
+        for genre, prior in priors.items()
     )
+    return training.withColumn("clue", F.explode("clues")).groupBy("clue").agg(F.expr(f"array({weights}) AS weights"))
 
 
-def _likeliest_genres(clues: DataFrame, weights: DataFrame) -> DataFrame:
+def _likeliest_genres(asked: DataFrame, weights: DataFrame, priors: dict[int, float]) -> DataFrame:
     """Scores are rounded, so that the order in which weights are added cannot break a tie."""
-    return (
-        find_spread(clues, ["clue"])
-        .join(clues.select("movie_id", "clue"), weights)
-        .groupBy("movie_id", "genre_id")
-        .agg(F.expr("round(ln(max(prior)) + sum(weight), 9) AS score"))
-        .groupBy("movie_id")
-        .agg(F.expr("min(struct(-score, genre_id)).genre_id AS genre_id"))
+    scores = ", ".join(
+        f"struct(round({math.log(prior)!r}d + sum(weights[{i}]), 9) AS score, {genre}L AS genre_id)"
+        for i, (genre, prior) in enumerate(priors.items())
     )
+    clues = asked.selectExpr("movie_id", "explode(clues) AS clue")
+    weighted = find_spread(clues, ["clue"]).join(clues, weights)
+    return weighted.groupBy("movie_id").agg(F.expr(f"array_max(array({scores})).genre_id AS genre_id"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmart.operators.graph import connected_components, star_edges
 from reelmart.operators.similarity import nearest_items
