@@ -21,7 +21,7 @@ from reelmart.reports import dashboard, integrity, views
 from reelmart.reports import queries as report_queries
 from reelmart.session import build_session
 from reelmart.sources import queries as source_queries
-from reelmart.sources.landed import read_files
+from reelmart.sources.landed import Crawl, read_files
 from reelmart.sources.store import TableStore
 from reelmart.streaming import ingest, monitoring, popularity
 from reelmart.streaming import queries as stream_queries
@@ -83,15 +83,15 @@ def _load(store: TableStore, args: argparse.Namespace) -> int:
     return 0 if all(run.committed for run in runs) else FAILED
 
 
-def _crawl(spark: SparkSession, args: argparse.Namespace) -> load.Crawl:
+def _crawl(spark: SparkSession, args: argparse.Namespace) -> Crawl:
     if args.ingested:
         return ingest.ingested_crawl(TableStore(spark, args.ingested), args.max_pages)
     if args.responses:
         responses = read_files(spark, args.responses, schema.API_RESPONSES, args.format)
-        return load.Crawl.from_responses(responses, args.max_pages)
+        return Crawl.from_responses(responses, args.max_pages)
     pages = read_files(spark, args.decoded[0], schema.DISCOVERY_PAGES, args.format)
     documents = read_files(spark, args.decoded[1], schema.MOVIE_DOCUMENTS, args.format)
-    return load.Crawl.from_decoded(pages, documents, args.max_pages)
+    return Crawl.from_decoded(pages, documents, args.max_pages)
 
 
 def _load_sound(store: TableStore, args: argparse.Namespace) -> None:

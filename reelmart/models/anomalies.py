@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import MEASURE_COLUMNS
-from reelmart.sources.scratch import materialise
+from reelmart.runtime.scratch import materialise
 
 THRESHOLD = 5.0
 

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialise_and_measure
+from reelmart.runtime.scratch import materialise_and_measure
 
 log = logging.getLogger(__name__)
 

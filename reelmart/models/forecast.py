@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.models.evaluation import Evaluated, evaluate_errors, ridge_predictions
-from reelmart.sources.scratch import materialise_and_measure
+from reelmart.runtime.scratch import materialise_and_measure
 
 TEST_DAYS = 14
 _PRIOR_ROWS = 5

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import words
 from reelmart.models.evaluation import Evaluated, evaluate_hits
 from reelmart.operators.skew import find_spread
-from reelmart.sources.scratch import materialise
+from reelmart.runtime.scratch import materialise
 
 CUTOFF = date(2020, 1, 1)
 # A clue's genres are smoothed as if it had this many more links, spread like those of all movies.

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.models.evaluation import Evaluated, evaluate_errors, ridge_predictions
-from reelmart.sources.frames import union_all
-from reelmart.sources.scratch import materialise_and_measure
+from reelmart.runtime.frames import union_all
+from reelmart.runtime.scratch import materialise_and_measure
 
 CUTOFF = date(2020, 1, 1)
 # A smaller budget is a slip, such as millions entered as dollars. The typical budget stands in for it.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.reports.views import latest_facts
-from reelmart.sources.scratch import materialise_and_measure
+from reelmart.runtime.scratch import materialise_and_measure
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from reelmart.operators.graph import connected_components, star_edges
 from reelmart.operators.similarity import nearest_items
-from reelmart.sources.frames import union_all
+from reelmart.runtime.frames import union_all
 
 
 def duplicate_groups(movies: DataFrame) -> DataFrame:

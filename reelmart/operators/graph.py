@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import Spread, summarise
-from reelmart.sources.scratch import materialise, materialise_and_measure
+from reelmart.runtime.scratch import materialise, materialise_and_measure
 
 # What a task holds in memory at once, a few hundred megabytes.
 _CHUNK_EDGES = 2_000_000

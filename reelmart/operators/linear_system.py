@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import Spread
-from reelmart.sources.scratch import materialise_and_measure
+from reelmart.runtime.scratch import materialise_and_measure
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.sources.scratch import materialise
+from reelmart.runtime.scratch import materialise
 
 Order = Sequence[Column | str]
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.planning import evaluate_once
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.skew import Spread, find_spread, summarise
-from reelmart.sources.frames import union_all
-from reelmart.sources.scratch import materialise, materialise_and_measure
+from reelmart.runtime.frames import union_all
+from reelmart.runtime.scratch import materialise, materialise_and_measure
 
 
 @dataclass(frozen=True)

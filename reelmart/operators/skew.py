@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.sources.frames import fixed_partitions
-from reelmart.sources.scratch import materialise_and_measure
+from reelmart.runtime.frames import fixed_partitions
+from reelmart.runtime.scratch import materialise_and_measure
 
 # A key is hot if it has more rows than this setting allows one task, and more than a thousandth of all rows.
 # So there are at most a thousand hot keys, however large the data is.

@@ -58,7 +58,7 @@ def with_faults(documents: DataFrame) -> DataFrame:
 def violations(documents: DataFrame) -> DataFrame:
     """One row per document and broken rule: fetch_id, rule, movie_id and n_violations."""
     return (
-        with_faults(documents)
+        with_faults(documents.where(is_faulty()))
         .selectExpr("fetch_id", "id AS movie_id", "inline(faults)")
         .select("fetch_id", "rule", "movie_id", "n_violations")
         .distinct()

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.runtime.frames import side_by_side, union_all
+from reelmart.runtime.scratch import materialise
 from reelmart.schema import DIM_DATE, FACT_MOVIE_DAILY, WAREHOUSE_TABLES, Table
-from reelmart.sources.frames import side_by_side, union_all
-from reelmart.sources.scratch import materialise
 from reelmart.sources.store import Replace, ReplaceDays, TableStore, Write, distinct_days
 
 

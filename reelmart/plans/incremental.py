@@ -15,9 +15,9 @@ from reelmart.operators.merge import absent_rows, upsert
 from reelmart.operators.normalise import fact_rows
 from reelmart.operators.validation import sound
 from reelmart.reports.views import latest_facts
+from reelmart.runtime.frames import union_all
+from reelmart.runtime.scratch import materialise, materialise_and_measure
 from reelmart.schema import BRIDGE_MOVIE_GENRE, DATE, FACT_MOVIE_DAILY, LONG, MEASURES, Table, record
-from reelmart.sources.frames import union_all
-from reelmart.sources.scratch import materialise, materialise_and_measure
 from reelmart.sources.store import Append, Replace, TableStore
 
 LATEST_SNAPSHOT = Table("latest_snapshot", record(record(movie_id=LONG), MEASURES, snapshot_date=DATE), ("movie_id",))

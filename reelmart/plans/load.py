@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import utc_day
-from reelmart.operators.dedup import first_per_key
-from reelmart.operators.listing import LISTING_ORDER, leading_pages, resolve
+from reelmart.operators.listing import LISTING_ORDER, resolve
 from reelmart.operators.normalise import staged_rows
 from reelmart.operators.validation import with_faults
 from reelmart.plans.merges import merge_all
+from reelmart.runtime.frames import report_frame, union_all
+from reelmart.runtime.scratch import materialise
 from reelmart.schema import (
     BOOLEAN,
     BRIDGES,
@@ -35,9 +36,7 @@ from reelmart.schema import (
     Table,
     record,
 )
-from reelmart.sources.frames import report_frame, union_all
-from reelmart.sources.landed import LISTING_ENDPOINT, LOOKUP_ENDPOINT, decode_replies, usable_documents
-from reelmart.sources.scratch import materialise
+from reelmart.sources.landed import Crawl
 from reelmart.sources.store import Replace, ReplaceDays, TableStore, Write
 
 log = logging.getLogger(__name__)
@@ -59,39 +58,6 @@ LOAD_PROBLEMS = Table(
 )
 
 
-@dataclass(frozen=True)
-class Crawl:
-    """Landed runs in the form that the load takes. A page that was asked for but never came is ``missing``."""
-
-    runs: DataFrame
-    pages: DataFrame
-    documents: DataFrame
-
-    @classmethod
-    def from_responses(cls, responses: DataFrame, max_pages: int | None = None) -> Crawl:
-        """From raw replies."""
-        attempts = decode_replies(responses, LISTING_ENDPOINT).selectExpr(
-            "run_ts", "page", "response_id AS listing_id", "results", "NOT usable AS missing"
-        )
-        documents = usable_documents(decode_replies(responses, LOOKUP_ENDPOINT))
-        return cls.from_attempts(responses.select("run_ts"), attempts, documents, max_pages)
-
-    @classmethod
-    def from_attempts(cls, runs: DataFrame, attempts: DataFrame, documents: DataFrame, max_pages: int | None) -> Crawl:
-        """From all attempts at each page, of which the first that is not ``missing`` counts."""
-        pages = first_per_key(leading_pages(attempts, max_pages), ["run_ts", "page"], ["missing", "listing_id"])
-        return cls(runs, pages, documents)
-
-    @classmethod
-    def from_decoded(cls, pages: DataFrame, documents: DataFrame, max_pages: int | None = None) -> Crawl:
-        """From pages and documents that are decoded already. Every fetch of a page counts."""
-        listing = leading_pages(pages, max_pages).selectExpr("*", "false AS missing")
-        return cls(pages.select("run_ts"), listing, documents)
-
-    def where(self, condition: Column) -> Crawl:
-        return Crawl(self.runs.where(condition), self.pages.where(condition), self.documents.where(condition))
-
-
 @dataclass(frozen=True)
 class RunReport:
     """What a run brought and whether it may commit. The counts describe the batch, not the rows changed."""
@@ -189,14 +155,14 @@ def commit(store: TableStore, backlog: Backlog) -> None:
     """Merge the committing runs and record all runs in the audit trail, in one atomic step."""
     if not backlog.runs:
         return
-    notes = {"loaded_through": run.run_ts.isoformat() for run in backlog.committing[-1:]}
-    store.commit(warehouse_writes(store, backlog) + _audit_writes(store, backlog), **notes)
+    progress = {"loaded_through": backlog.committing[-1].run_ts.isoformat()} if backlog.committing else {}
+    store.commit(warehouse_writes(store, backlog) + _audit_writes(store, backlog), **progress)
     for run in backlog.runs:
         counts = ", ".join(f"{name}={getattr(run, name)}" for name in _BATCH_COUNTS)
-        if not run.committed:
-            log.error("run %s rejected (%s), see %s: %s", run.run_ts, run.rejection, LOAD_PROBLEMS.name, counts)
-        else:
+        if run.committed:
             log.info("run %s loaded, any skipped ids are in %s: %s", run.run_ts, LOAD_PROBLEMS.name, counts)
+        else:
+            log.error("run %s rejected (%s), see %s: %s", run.run_ts, run.rejection, LOAD_PROBLEMS.name, counts)
 
 
 def report_with_sizes(store: TableStore, backlog: Backlog) -> DataFrame:
@@ -207,7 +173,7 @@ def report_with_sizes(store: TableStore, backlog: Backlog) -> DataFrame:
 
     def insertions(table: Table, size: str) -> DataFrame:
         first_runs = staged_rows(documents, table, "run_ts").groupBy(*table.key).agg(F.min("run_ts").alias("run_ts"))
-        stored = store.read(table, days if table.day_column else None)
+        stored = store.read_verbatim(table, days if table.day_column else None)
         return first_runs.join(stored, list(table.key), "left_anti").selectExpr("run_ts", f"1 AS {size}")
 
     inserted = union_all(insertions(table, size) for size, tables in sizes.items() for table in tables)

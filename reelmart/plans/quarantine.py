@@ -9,9 +9,9 @@ from reelmart.operators.merge import absent_rows
 from reelmart.operators.normalise import staged_rows
 from reelmart.operators.validation import FAULTS, with_faults
 from reelmart.plans.merges import merge_all, run_days
+from reelmart.runtime.frames import count_rows
+from reelmart.runtime.scratch import materialise
 from reelmart.schema import LOADED_TABLES, MOVIE_DOCUMENTS, Table, record
-from reelmart.sources.frames import count_rows
-from reelmart.sources.scratch import materialise
 from reelmart.sources.store import Append, TableStore
 
 QUARANTINE = Table("quarantine", record(MOVIE_DOCUMENTS.schema, faults=FAULTS), key=("fetch_id",))

@@ -17,6 +17,8 @@ from reelmart.operators.validation import sound
 from reelmart.plans import deletes, export, incremental, load, merges, quarantine, recovery, scheduled, setup
 from reelmart.plans.enrich import enrich
 from reelmart.reports import crawl, integrity, inventory
+from reelmart.runtime.frames import count_rows, union_all
+from reelmart.runtime.scratch import scratch_folder
 from reelmart.schema import (
     API_RESPONSES,
     CATALOGUE_FACETS,
@@ -32,17 +34,15 @@ from reelmart.schema import (
     MOVIE_DOCUMENTS,
 )
 from reelmart.sources.continent_file import write_lines
-from reelmart.sources.frames import count_rows, union_all
-from reelmart.sources.landed import read_landed
-from reelmart.sources.scratch import scratch_folder
+from reelmart.sources.landed import Crawl, read_landed
 from reelmart.sources.store import TableStore
 
 # The day on which the warehouse is set up, unless another is given. Its calendar spans 2022-01-31 to 2027-01-31.
 SETUP_DAY = date(2025, 1, 31)
 
 
-def _raw_crawl(spark: SparkSession, folder: str) -> load.Crawl:
-    return load.Crawl.from_responses(read_landed(spark, folder, API_RESPONSES))
+def _raw_crawl(spark: SparkSession, folder: str) -> Crawl:
+    return Crawl.from_responses(read_landed(spark, folder, API_RESPONSES))
 
 
 def _sound_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def backfill_runs(spark: SparkSession, folder: str, today: date = SETUP_DAY) ->
     """Catch up the decoded runs and report on each, with the size of the warehouse after it."""
     store = setup.working_copy(spark, folder, today)
     pages, documents = (read_landed(spark, folder, table) for table in (DISCOVERY_PAGES, MOVIE_DOCUMENTS))
-    backlog = load.check_pending(store, load.Crawl.from_decoded(pages, documents))
+    backlog = load.check_pending(store, Crawl.from_decoded(pages, documents))
     report = load.report_with_sizes(store, backlog)
     load.commit(store, backlog)
     return report.drop("rejection")

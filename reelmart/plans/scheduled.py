@@ -12,8 +12,9 @@ from reelmart.plans import load
 from reelmart.plans.enrich import EnrichmentReport, enrich
 from reelmart.plans.setup import initialise
 from reelmart.reports.views import run_sql
+from reelmart.runtime.frames import report_frame, side_by_side
 from reelmart.schema import BOOLEAN, DIM_COUNTRY, DIM_MOVIE, LONG, TIMESTAMP, record
-from reelmart.sources.frames import report_frame, side_by_side
+from reelmart.sources.landed import Crawl
 from reelmart.sources.store import TableStore
 
 INVOCATION_LOG = record(
@@ -39,7 +40,7 @@ class Invocation:
 
 
 def load_then_enrich(
-    store: TableStore, crawl: load.Crawl, csv_path: str, reload_from: datetime | None = None
+    store: TableStore, crawl: Crawl, csv_path: str, reload_from: datetime | None = None
 ) -> list[Invocation]:
     """Commit the pending runs one by one, and enrich the countries after each that is not rejected."""
     backlog = load.check_pending(store, crawl, reload_from)
@@ -61,7 +62,7 @@ def invocation_log(store: TableStore, invocations: list[Invocation]) -> DataFram
     return report_frame(store.spark, rows, INVOCATION_LOG)
 
 
-def cold_start(store: TableStore, crawl: load.Crawl, csv_path: str, today: date) -> DataFrame:
+def cold_start(store: TableStore, crawl: Crawl, csv_path: str, today: date) -> DataFrame:
     """From an empty folder to the genre and continent rankings: set up, load every run, then enrich once."""
     initialise(store, today)
     load.load(store, crawl)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import add_years, date_parts
+from reelmart.runtime.scratch import scratch_folder
 from reelmart.schema import DIM_DATE, WAREHOUSE_TABLES, Table
-from reelmart.sources.scratch import scratch_folder
 from reelmart.sources.store import Append, Replace, ReplaceDays, TableStore, Write
 
 YEARS_BACK = 3

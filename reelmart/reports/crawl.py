@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import utc_day
 from reelmart.operators.listing import listed_ids
 from reelmart.operators.strict_json import field_types
+from reelmart.runtime.frames import across_all_cores
 from reelmart.schema import MOVIE_BODY
-from reelmart.sources.frames import across_all_cores
 from reelmart.sources.landed import LOOKUP_ENDPOINT, NOT_FOUND, OK, answered, decode_replies, replies_of
 
 

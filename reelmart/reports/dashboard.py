@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import MEASURE_COLUMNS, chart_order, mean, sum_or_zero
 from reelmart.operators.ranking import numbered, top, top_per_group
 from reelmart.reports import views
+from reelmart.runtime.frames import empty_frame, union_all
+from reelmart.runtime.scratch import materialise
 from reelmart.schema import DIM_MOVIE, DOUBLE, INT, LONG, TEXT, record
-from reelmart.sources.frames import empty_frame, union_all
-from reelmart.sources.scratch import materialise
 from reelmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)

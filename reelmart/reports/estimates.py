@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.runtime.scratch import materialise_and_measure
+
 # 2^13 registers give a HyperLogLog sketch a standard error of about 1.1%.
 _SKETCH_LOG_SIZE = 13
 # A quantile's rank is off by at most one part in this many.
@@ -21,11 +23,20 @@ def active_movies(facts: DataFrame, links: DataFrame, window_days: int = 28) ->
         .groupBy("date_id", "genre_id")
         .agg(F.count("*").alias("n_facts"), F.hll_sketch_agg("movie_id", _SKETCH_LOG_SIZE).alias("sketch"))
     )
+    # A genre's row is followed by empty ones until its next, so that it also has a window on days without facts.
+    days_alone = F.datediff(F.lead("date_id").over(Window.partitionBy("genre_id").orderBy("date_id")), "date_id")
+    window = Window.partitionBy("genre_id").orderBy(F.unix_date("date_id")).rangeBetween(1 - window_days, 0)
     return (
-        daily.withColumn("age", F.expr(f"explode(sequence(0, {window_days - 1}))"))
+        daily.withColumn("span", F.least(days_alone, F.lit(window_days)))
+        .withColumn("age", F.expr("explode(sequence(0, span - 1))"))
         .withColumn("date_id", F.date_add("date_id", "age"))
-        .groupBy("date_id", "genre_id")
-        .agg(F.sum("n_facts").alias("n_facts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_movies"))
+        .select(
+            "date_id",
+            "genre_id",
+            F.sum(F.expr("IF(age = 0, n_facts, 0)")).over(window).alias("n_facts"),
+            F.hll_union_agg(F.expr("IF(age = 0, sketch, NULL)")).over(window).alias("sketch"),
+        )
+        .select("date_id", "genre_id", "n_facts", F.hll_sketch_estimate("sketch").alias("approx_movies"))
         .join(facts.select("date_id").distinct(), "date_id")
     )
 
@@ -48,12 +59,9 @@ def frequent_companies(facts: DataFrame, links: DataFrame, one_in: int = 200) ->
     Counting facts per movie first shrinks the history to the size of the bridge. A sketch would then save
     nothing, so the counts are exact.
     """
-    mentions = (
-        facts.groupBy("movie_id")
-        .count()
-        .join(links, "movie_id")
-        .groupBy("company_id")
-        .agg(F.sum("count").alias("approx_mentions"))
+    per_link = facts.groupBy("movie_id").count().join(links, "movie_id")
+    mentions, measured = materialise_and_measure(
+        per_link.groupBy("company_id").agg(F.sum("count").alias("approx_mentions")), total=F.sum("approx_mentions")
     )
-    total = mentions.agg(F.sum("approx_mentions")).scalar()
+    total = F.lit(measured["total"]).cast("long")
     return mentions.withColumn("total_mentions", total).where(f"approx_mentions * {one_in} >= total_mentions")

@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from reelmart.sources.files import Folder
+from reelmart.runtime.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

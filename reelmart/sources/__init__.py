@@ -1 +1 @@
-"""Everything that touches storage: landed input, the table store and scratch space."""
+"""Where the data lies: landed input, the continent file and the table store."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import normalise_code, strip
-from reelmart.sources.files import Folder
+from reelmart.runtime.files import Folder
 
 _DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 

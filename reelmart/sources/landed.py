@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators import strict_json
+from reelmart.operators.dedup import first_per_key
+from reelmart.operators.listing import leading_pages
+from reelmart.runtime.frames import across_all_cores
 from reelmart.schema import DISCOVERY_PAGES, MOVIE_BODY, MOVIE_DOCUMENTS, PAGE_BODY, Table
-from reelmart.sources.frames import across_all_cores
 
 LISTING_ENDPOINT = "discover"
 LOOKUP_ENDPOINT = "movie"
@@ -50,3 +54,36 @@ def usable_pages(decoded: DataFrame) -> DataFrame:
 def usable_documents(decoded: DataFrame) -> DataFrame:
     """Decoded lookup replies in the shape of ``movie_documents``."""
     return decoded.where("usable").selectExpr("response_id AS fetch_id", *MOVIE_DOCUMENTS.columns[1:])
+
+
+@dataclass(frozen=True)
+class Crawl:
+    """Landed runs in the form that the load takes. A page that was asked for but never came is ``missing``."""
+
+    runs: DataFrame
+    pages: DataFrame
+    documents: DataFrame
+
+    @classmethod
+    def from_responses(cls, responses: DataFrame, max_pages: int | None = None) -> Crawl:
+        """From raw replies."""
+        attempts = decode_replies(responses, LISTING_ENDPOINT).selectExpr(
+            "run_ts", "page", "response_id AS listing_id", "results", "NOT usable AS missing"
+        )
+        documents = usable_documents(decode_replies(responses, LOOKUP_ENDPOINT))
+        return cls.from_attempts(responses.select("run_ts"), attempts, documents, max_pages)
+
+    @classmethod
+    def from_attempts(cls, runs: DataFrame, attempts: DataFrame, documents: DataFrame, max_pages: int | None) -> Crawl:
+        """From all attempts at each page, of which the first that is not ``missing`` counts."""
+        pages = first_per_key(leading_pages(attempts, max_pages), ["run_ts", "page"], ["missing", "listing_id"])
+        return cls(runs, pages, documents)
+
+    @classmethod
+    def from_decoded(cls, pages: DataFrame, documents: DataFrame, max_pages: int | None = None) -> Crawl:
+        """From pages and documents that are decoded already. Every fetch of a page counts."""
+        listing = leading_pages(pages, max_pages).selectExpr("*", "false AS missing")
+        return cls(pages.select("run_ts"), listing, documents)
+
+    def where(self, condition: Column) -> Crawl:
+        return Crawl(self.runs.where(condition), self.pages.where(condition), self.documents.where(condition))

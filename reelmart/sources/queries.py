@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmart.functions.dates import utc_day
 from reelmart.functions.measures import MEASURE_COLUMNS
 from reelmart.operators import listing, normalise, validation
+from reelmart.runtime.frames import union_all
 from reelmart.schema import API_RESPONSES, DISCOVERY_PAGES, FACETS, MOVIE_DOCUMENTS
-from reelmart.sources.frames import union_all
 from reelmart.sources.landed import (
     LISTING_ENDPOINT,
     LOOKUP_ENDPOINT,

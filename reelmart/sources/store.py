@@ -25,9 +25,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.runtime.files import Folder
+from reelmart.runtime.frames import empty_frame, side_by_side, union_all
 from reelmart.schema import Table
-from reelmart.sources.files import Folder
-from reelmart.sources.frames import empty_frame, side_by_side, union_all
 
 _MANIFESTS = "_manifests"
 

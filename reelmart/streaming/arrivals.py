@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.sources.files import Folder
-from reelmart.sources.frames import SHUFFLE_PARTITIONS, across_all_cores, fixed_partitions, union_all
-from reelmart.sources.scratch import scratch_folder
+from reelmart.runtime.files import Folder
+from reelmart.runtime.frames import SHUFFLE_PARTITIONS, across_all_cores, fixed_partitions, union_all
+from reelmart.runtime.scratch import scratch_folder
 from reelmart.sources.store import TableStore
 from reelmart.streaming.sinks import StreamJob, session_defaults
 

@@ -17,7 +17,7 @@ from reelmart.operators.dedup import last_per_key
 from reelmart.operators.merge import absent_rows
 from reelmart.operators.normalise import RECENCY, fact_rows
 from reelmart.operators.validation import sound
-from reelmart.plans.load import Crawl
+from reelmart.runtime.frames import side_by_side, union_all
 from reelmart.schema import (
     API_RESPONSES,
     DATE,
@@ -31,7 +31,6 @@ from reelmart.schema import (
     record,
 )
 from reelmart.sources import landed
-from reelmart.sources.frames import side_by_side, union_all
 from reelmart.sources.store import Append, ReplaceDays, TableStore, Write, distinct_days
 from reelmart.streaming.sinks import COMPACT_AFTER, StreamJob
 
@@ -86,7 +85,7 @@ def _add_absent(store: TableStore, table: Table, rows: DataFrame, days: list[dat
     return Append(table, new)
 
 
-def ingested_crawl(store: TableStore, max_pages: int | None = None) -> Crawl:
+def ingested_crawl(store: TableStore, max_pages: int | None = None) -> landed.Crawl:
     """What the stream has stored, as input for the load, which then need not decode the replies again."""
     pages, documents, set_aside = map(store.read, (PAGES, DOCUMENTS, SET_ASIDE))
     failures = landed.replies_of(set_aside, landed.LISTING_ENDPOINT)
@@ -95,7 +94,7 @@ def ingested_crawl(store: TableStore, max_pages: int | None = None) -> Crawl:
         failures.selectExpr("run_ts", "page", "response_id AS listing_id", "true AS missing"),
     ]
     runs = union_all(rows.select("run_ts") for rows in (pages, documents, set_aside))
-    return Crawl.from_attempts(runs, union_all(attempts), documents.drop("run_day"), max_pages)
+    return landed.Crawl.from_attempts(runs, union_all(attempts), documents.drop("run_day"), max_pages)
 
 
 def ingest_totals(store: TableStore) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.listing import listed_ids
+from reelmart.runtime.frames import union_all
 from reelmart.schema import LONG, TEXT, TIMESTAMP, record
-from reelmart.sources.frames import union_all
 from reelmart.sources.landed import NOT_FOUND, OK, THROTTLED
 from reelmart.streaming.sinks import Changelog, StreamJob, forget_after
 

@@ -16,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelmart.operators.dedup import last_per_key
+from reelmart.runtime.scratch import staged
 from reelmart.schema import LONG, Table, record
-from reelmart.sources.scratch import staged
 from reelmart.sources.store import Append, Replace, TableStore, Write
 
 # State grows with the catalogue, so it belongs on disk and not on the heap.

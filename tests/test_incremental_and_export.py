@@ -4,8 +4,8 @@ from reelmart.operators.validation import sound
 from reelmart.plans import export, incremental, merges, setup
 from reelmart.plans.queries_sql import REFRESH_VIEWS_INCREMENTAL_SQL
 from reelmart.reports.views import latest_facts
+from reelmart.runtime.frames import empty_frame, union_all
 from reelmart.schema import DIM_MOVIE, FACT_MOVIE_DAILY, MOVIE_DOCUMENTS
-from reelmart.sources.frames import empty_frame, union_all
 from reelmart.sources.landed import read_landed
 from reelmart.sources.store import Replace, TableStore
 from tests.awkward import RUNS

@@ -9,6 +9,7 @@ from reelmart import schema
 from reelmart.plans import deletes, load, quarantine, recovery, scheduled, setup
 from reelmart.plans.enrich import EnrichmentReport, enrich
 from reelmart.reports import dashboard, integrity, views
+from reelmart.sources.landed import Crawl
 from reelmart.sources.store import Replace, TableStore
 from tests.builders import at, crawl_of, document, frame, listing_reply, reply
 from tests.compare import rows
@@ -66,7 +67,7 @@ RU,
 
 
 def _crawl(spark, replies, max_pages=None):
-    return load.Crawl.from_responses(frame(spark, schema.API_RESPONSES, replies), max_pages)
+    return Crawl.from_responses(frame(spark, schema.API_RESPONSES, replies), max_pages)
 
 
 def _contents(store):

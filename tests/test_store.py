@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelmart.plans import setup
+from reelmart.runtime.scratch import scratch_folder, shared_folder
 from reelmart.schema import BRIDGE_MOVIE_GENRE, DIM_DATE, DIM_GENRE, FACT_MOVIE_DAILY, WAREHOUSE_TABLES
-from reelmart.sources.scratch import scratch_folder, shared_folder
 from reelmart.sources.store import Append, ConcurrentWriteError, Replace, ReplaceDays, TableStore
 from tests.builders import frame, write_tables
 from tests.compare import rows
