@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmart import schema
 from reelmart.models import queries as model_queries
 from reelmart.networks import queries as network_queries
-from reelmart.plans import deletes, export, incremental, load, quarantine, scheduled, setup
+from reelmart.plans import compaction, deletes, export, incremental, load, quarantine, scheduled, setup
 from reelmart.plans import queries as job_queries
 from reelmart.plans.enrich import enrich
 from reelmart.reports import dashboard, integrity, views
@@ -155,9 +155,11 @@ def _export(store: TableStore, args: argparse.Namespace) -> None:
 
 
 def _compact(store: TableStore, args: argparse.Namespace) -> None:
-    """Gather scattered files, and print the folders that are no longer in use."""
+    """Gather scattered files, digest the history, and print the folders that are no longer in use."""
     streamed = (ingest.PAGES, ingest.DOCUMENTS, ingest.SET_ASIDE)
-    setup.compact(store, [*schema.WAREHOUSE_TABLES, quarantine.QUARANTINE, incremental.TALLIED_LINKS, *streamed])
+    compaction.compact(store, [*schema.WAREHOUSE_TABLES, quarantine.QUARANTINE, incremental.TALLIED_LINKS, *streamed])
+    if store.has(schema.FACT_MOVIE_DAILY):
+        compaction.digest_history(store)
     for folder in store.superseded_folders():
         print(folder)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.runtime.frames import side_by_side, union_all
 from reelmart.runtime.scratch import materialise
-from reelmart.schema import DIM_DATE, FACT_MOVIE_DAILY, WAREHOUSE_TABLES, Table
+from reelmart.schema import DIM_DATE, FACT_DIGEST, FACT_MOVIE_DAILY, WAREHOUSE_TABLES, Table
 from reelmart.sources.store import Replace, ReplaceDays, TableStore, Write, distinct_days
 
 
@@ -18,7 +18,8 @@ def cascade_delete(store: TableStore, doomed: Mapping[Table, DataFrame]) -> None
 
     ``doomed`` maps a dimension to rows that have its key column. Null, unknown and repeated keys do no harm.
     """
-    foreign_keys = [(table, link) for table in WAREHOUSE_TABLES for link in table.foreign_keys if link.parent in doomed]
+    tables = (*WAREHOUSE_TABLES, FACT_DIGEST)
+    foreign_keys = [(table, link) for table in tables for link in table.foreign_keys if link.parent in doomed]
     for table, link in foreign_keys:
         if not link.cascade:
             raise ValueError(f"deletes from {link.parent.name} do not cascade to {table.name}; use prune_calendar")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reelmart.operators.skew import find_spread
-from reelmart.reports.views import latest_facts
-from reelmart.schema import CATALOGUE_FACETS, DATE, DIM_MOVIE, FACT_MOVIE_DAILY, MEASURES, record
+from reelmart.reports.views import latest_facts, recent_facts
+from reelmart.schema import CATALOGUE_FACETS, DATE, DIM_MOVIE, MEASURES, record
 from reelmart.sources.store import TableStore
 
 CATALOGUE_RECORD = record(
@@ -29,7 +29,7 @@ def catalogue_records(store: TableStore) -> DataFrame:
         entries = spread.join(store.read(facet.bridge), store.read(facet.dimension))
         in_key_order = F.sort_array(F.collect_list(F.struct(*facet.dimension.columns)))
         records = records.join(entries.groupBy("movie_id").agg(in_key_order.alias(facet.plural)), "movie_id", "left")
-    latest = latest_facts(store.read(FACT_MOVIE_DAILY)).selectExpr("movie_id", "struct(* EXCEPT (movie_id)) AS latest")
+    latest = latest_facts(recent_facts(store)).selectExpr("movie_id", "struct(* EXCEPT (movie_id)) AS latest")
     lists = {facet.plural: F.coalesce(facet.plural, F.array()) for facet in CATALOGUE_FACETS}
     return records.join(latest, "movie_id", "left").withColumns(lists)
 

@@ -14,10 +14,10 @@ from reelmart.operators.dedup import last_per_key
 from reelmart.operators.merge import absent_rows, upsert
 from reelmart.operators.normalise import fact_rows
 from reelmart.operators.validation import sound
-from reelmart.reports.views import latest_facts
+from reelmart.reports.views import latest_facts, recent_facts
 from reelmart.runtime.frames import union_all
 from reelmart.runtime.scratch import materialise, materialise_and_measure
-from reelmart.schema import BRIDGE_MOVIE_GENRE, DATE, FACT_MOVIE_DAILY, LONG, MEASURES, Table, record
+from reelmart.schema import BRIDGE_MOVIE_GENRE, DATE, LONG, MEASURES, Table, record
 from reelmart.sources.store import Append, Replace, TableStore
 
 LATEST_SNAPSHOT = Table("latest_snapshot", record(record(movie_id=LONG), MEASURES, snapshot_date=DATE), ("movie_id",))
@@ -30,8 +30,8 @@ _STORED = -(2**63)
 
 
 def rebuild(store: TableStore) -> None:
-    """Compute the tables from the whole history: needed once, and again after a delete."""
-    latest = materialise(latest_facts(store.read(FACT_MOVIE_DAILY)))
+    """Compute the tables from the stored facts and links: needed once, and again after a delete."""
+    latest = materialise(latest_facts(recent_facts(store)))
     links = store.read(BRIDGE_MOVIE_GENRE)
     tallies = latest.join(links, "movie_id").groupBy("genre_id").agg(*tally(F.lit(1)))
     store.commit([Replace(LATEST_SNAPSHOT, latest), Replace(TALLIED_LINKS, links), Replace(GENRE_TALLY, tallies)])

@@ -17,6 +17,7 @@ from reelmart.schema import (
     DIM_COUNTRY,
     DIM_GENRE,
     DIM_MOVIE,
+    FACT_DIGEST,
     FACT_MOVIE_DAILY,
     WAREHOUSE_TABLES,
 )
@@ -37,10 +38,18 @@ def latest_facts(facts: DataFrame, *per: str) -> DataFrame:
     return facts.groupBy("movie_id", *per).agg(*newest, F.max("date_id").alias("snapshot_date"))
 
 
+def recent_facts(store: TableStore) -> DataFrame:
+    """Facts that include each movie's newest: the digest and the days written since, or else the whole history."""
+    if not store.has(FACT_DIGEST):
+        return store.read(FACT_MOVIE_DAILY)
+    days = store.days_written_since(FACT_MOVIE_DAILY, store.notes["digested_version"])
+    return store.read(FACT_DIGEST).where(~F.col("date_id").isin(days)).union(store.read(FACT_MOVIE_DAILY, days))
+
+
 def movie_latest(store: TableStore) -> DataFrame:
     """The newest snapshot of every movie that has one, with its title and release date."""
     movies = store.read(DIM_MOVIE).select("movie_id", "title", "release_date")
-    return movies.join(latest_facts(store.read(FACT_MOVIE_DAILY)), "movie_id")
+    return movies.join(latest_facts(recent_facts(store)), "movie_id")
 
 
 def genre_popularity(store: TableStore, latest: DataFrame) -> DataFrame:

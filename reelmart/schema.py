@@ -150,6 +150,10 @@ FACT_MOVIE_DAILY = Table(
     foreign_keys=(ForeignKey("movie_id", DIM_MOVIE), ForeignKey("date_id", DIM_DATE, cascade=False)),
     day_column="date_id",
 )
+# Each movie's newest fact as of the last compaction. Where it exists, the views need only the days written since.
+FACT_DIGEST = Table(
+    "fact_digest", FACT_MOVIE_DAILY.schema, key=("movie_id",), foreign_keys=(ForeignKey("movie_id", DIM_MOVIE),)
+)
 
 
 @dataclass(frozen=True)

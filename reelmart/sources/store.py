@@ -38,9 +38,13 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder holding rows of a table: those of one ``day``, or of any day but ``hidden_days``."""
+    """A folder holding rows of a table: those of one ``day``, or of any day but ``hidden_days``.
+
+    ``version`` is the commit that wrote it, and 0 for files from elsewhere.
+    """
 
     path: str
+    version: int = 0
     day: str | None = None
     hidden_days: Collection[str] = ()
 
@@ -106,6 +110,9 @@ class TableStore:
         plain = f"{table.name}.parquet"
         return [Part(plain)] if self.folder.exists(plain) else []
 
+    def days_written_since(self, table: Table, version: int) -> list[date]:
+        return sorted({date.fromisoformat(part.day) for part in self.parts(table) if part.version > version})
+
     def scattered_days(self, table: Table, n_folders: int) -> list[date]:
         """The days whose rows lie in at least so many folders."""
         folders = Counter(part.day for part in self.parts(table) if part.day)
@@ -134,8 +141,7 @@ class TableStore:
 
     def read_since(self, earlier: TableStore, table: Table) -> DataFrame:
         """The rows written after an ``earlier`` snapshot. In a table that only grows, those are the new ones."""
-        known = {part.path for part in earlier.parts(table)}
-        return self._scan(table, [part for part in self.parts(table) if part.path not in known])
+        return self._scan(table, [part for part in self.parts(table) if part.version > earlier.version])
 
     def commit(self, writes: Iterable[Write], **notes: Any) -> None:
         """Carry out the writes, at most one per table, and make them and ``notes`` visible at once."""
@@ -151,7 +157,7 @@ class TableStore:
         if clone.version:
             raise FileExistsError(f"{folder} holds a store already")
         shared = {
-            table.name: [replace(part, path=self._locate(part)) for part in self.parts(table)]
+            table.name: [replace(part, path=self._locate(part), version=0) for part in self.parts(table)]
             for table in tables
             if self.has(table)
         }
@@ -185,18 +191,18 @@ class TableStore:
         return union_all(scans) if scans else empty_frame(self.spark, table.schema)
 
     def _write(self, write: Write) -> tuple[str, list[Part]]:
-        table = write.table
-        path = f"{table.name}/write_id=v{self.version + 1}-{uuid.uuid4().hex}"
+        table, version = write.table, self.version + 1
+        path = f"{table.name}/write_id=v{version}-{uuid.uuid4().hex}"
         rows = write.rows.selectExpr(*table.columns).to(table.schema)
         if table.day_column is None:
             rows.write.parquet(f"{self.folder.uri}/{path}")
-            written = [Part(path)]
+            written = [Part(path, version)]
         else:
             # Rebalancing gathers a small day into one file and splits a large one over many tasks.
             by_day = rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column)
             by_day.parquet(f"{self.folder.uri}/{path}")
             folders = [name for name in self.folder.names(path) if name.startswith(f"{table.day_column}=")]
-            written = [Part(f"{path}/{name}", day=name.partition("=")[2]) for name in folders]
+            written = [Part(f"{path}/{name}", version, day=name.partition("=")[2]) for name in folders]
         return table.name, write.surviving(self.parts(table)) + written
 
     def _publish(self, changed: dict[str, list[Part]], notes: dict[str, Any]) -> None:

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from reelmart import schema
-from reelmart.plans import deletes, load, quarantine, recovery, scheduled, setup
+from reelmart.plans import compaction, deletes, load, quarantine, recovery, scheduled, setup
 from reelmart.plans.enrich import EnrichmentReport, enrich
 from reelmart.reports import dashboard, integrity, views
 from reelmart.sources.landed import Crawl
@@ -245,6 +245,22 @@ def test_deleting_a_movie_takes_its_links_and_facts_and_an_emptied_day(spark, cl
     assert [part.day for part in store.parts(schema.FACT_MOVIE_DAILY)] == ["2024-01-02"]
 
 
+def test_after_a_digest_the_views_skip_old_days_and_still_follow_loads_and_deletes(spark, clone_of):
+    store = clone_of("day_2")
+
+    def assert_latest_is_current():
+        from_history = views.latest_facts(store.read(schema.FACT_MOVIE_DAILY))
+        assert rows(views.latest_facts(views.recent_facts(store))) == rows(from_history)
+
+    compaction.digest_history(store)
+    load.load(store, _crawl(spark, crawl_of(at("2024-01-03T20:00"), SEQUEL | {"popularity": None}, {"id": 2, **TWIN})))
+    assert not any("2024-01-02" in path for path in views.movie_latest(store).inputFiles())
+    assert_latest_is_current()
+    compaction.digest_history(store)
+    deletes.cascade_delete(store, {schema.DIM_MOVIE: frame(spark, schema.DIM_MOVIE, [(1,), (2,)])})
+    assert_latest_is_current()
+
+
 def test_deleting_a_language_takes_only_its_links_and_days_never_cascade(spark, clone_of):
     store = clone_of("day_2")
     deletes.cascade_delete(store, {schema.DIM_LANGUAGE: frame(spark, schema.DIM_LANGUAGE, [("fr",)])})

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from reelmart.plans import setup
+from reelmart.plans import compaction, setup
 from reelmart.runtime.scratch import scratch_folder, shared_folder
 from reelmart.schema import BRIDGE_MOVIE_GENRE, DIM_DATE, DIM_GENRE, FACT_MOVIE_DAILY, WAREHOUSE_TABLES
 from reelmart.sources.store import Append, ConcurrentWriteError, Replace, ReplaceDays, TableStore
@@ -66,7 +66,7 @@ def test_compaction_keeps_the_rows_and_spares_tidy_days(spark, store):
     store.commit([Append(FACT_MOVIE_DAILY, two_days), Append(DIM_GENRE, _genres(spark, "a"))])
     store.commit([Append(FACT_MOVIE_DAILY, _facts(spark, (TUESDAY, 2))), Append(DIM_GENRE, _genres(spark))])
     before, tables = store.snapshot(), (FACT_MOVIE_DAILY, DIM_GENRE)
-    setup.compact(store, WAREHOUSE_TABLES)
+    compaction.compact(store, WAREHOUSE_TABLES)
     assert [rows(store.read(table)) for table in tables] == [rows(before.read(table)) for table in tables]
     assert [len(store.parts(table)) for table in tables] == [2, 1]
     assert store.parts(FACT_MOVIE_DAILY)[0] == before.parts(FACT_MOVIE_DAILY)[0]
