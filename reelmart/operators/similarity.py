@@ -26,16 +26,17 @@ from reelmart.runtime.scratch import materialise, materialise_and_measure
 
 @dataclass(frozen=True)
 class Effort:
-    """When tails are compared directly instead of being split further. The result is the same for any values.
-
-    That happens in a ``small_group``, and in all groups once it takes no more than ``pairs_per_tail`` comparisons on
-    average. A tail with more than ``wide_tail`` features never causes a split, since a few alike would cause
-    exponentially many; it follows the others through their groups and meets other wide ones directly.
-    """
+    """Where one way of comparing gives way to another. The result is the same for any values."""
 
+    # A group of this many tails is compared directly and not split.
     small_group: int = 24
+    # Splitting ends altogether once direct comparison takes no more than this many pairs per tail.
     pairs_per_tail: int = 24
+    # A longer tail never causes a split, since a few alike would cause exponentially many. It follows the others
+    # through their groups and meets other wide tails directly.
     wide_tail: int = 16
+    # An item with more anchors gets no tails, as they would grow with the square of its size.
+    vast_item: int = 500
 
 
 def nearest_items(anchors: DataFrame, traits: DataFrame, size: int, effort: Effort = Effort()) -> DataFrame:
@@ -43,56 +44,85 @@ def nearest_items(anchors: DataFrame, traits: DataFrame, size: int, effort: Effo
 
     Both inputs are (item, feature) rows of longs, with no feature in both. Ties go to the lesser neighbour.
     """
-    # One more candidate than asked for is kept throughout, as one of them may be the item itself.
-    kept = size + 1
-    tails = _tails(anchors, traits)
-    distinct_tails, measured = materialise_and_measure(
-        top_per_group(tails, ["tail"], ["length", "item"], kept)
-        .groupBy("tail")
-        .agg(F.expr("sort_array(collect_list(struct(length, item))) AS smallest"))
-        .withColumn("tail_id", F.monotonically_increasing_id()),
-        n_tails=F.count("*"),
+    items, found = materialise_and_measure(
+        _items(anchors, traits).withColumn("vast", F.size("anchors") > effort.vast_item), vast=F.count_if("vast")
     )
-    overlaps = _overlaps(distinct_tails, kept, effort, pair_budget=effort.pairs_per_tail * measured["n_tails"])
-    candidates = (
-        top_per_group(overlaps, ["tail_id", "overlap"], ["length", "item"], kept)
-        .groupBy("tail_id")
-        .agg(F.expr("collect_list(struct(overlap, length AS other_length, item AS neighbour)) AS candidates"))
-        .join(distinct_tails.drop("smallest"), "tail_id")
+    # One more candidate than asked for is kept, as one of them may be the item itself.
+    scored = _scored_by_tails(items.where("NOT vast"), size + 1, effort)
+    if found["vast"]:
+        scored = scored.union(_scored_against_vast_items(items))
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], size)
+    return best.select("item", "position", "neighbour", "similarity")
+
+
+def _items(anchors: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each item with its anchors, rarest first, its traits, and their number together as ``length``."""
+    return (
+        union_all([summarise(anchors, ["feature"]).attach(anchors), traits])
+        .groupBy("item")
+        .agg(
+            F.expr("sort_array(collect_set(nvl2(n_rows, struct(n_rows, feature), NULL))).feature AS anchors"),
+            F.expr("sort_array(collect_set(nvl2(n_rows, NULL, feature))) AS traits"),
+        )
+        .selectExpr("*", "size(anchors) + size(traits) AS length")
+    )
+
+
+def _scored_against_vast_items(items: DataFrame) -> DataFrame:
+    """All neighbours of the few vast items, in both directions, by counting their matches feature by feature."""
+    features = items.selectExpr("*", "posexplode(anchors || traits) AS (pos, feature)").selectExpr(
+        "item", "length", "vast", "feature", "pos < size(anchors) AS is_anchor"
     )
-    return _best_neighbours(find_spread(tails, ["tail"]).join(tails, candidates), size)
+    of_vast = features.where("vast").selectExpr("feature", "item AS neighbour", "length AS other_length")
+    scored = (
+        find_spread(features, ["feature"])
+        .join(features, of_vast)
+        .groupBy("item", "neighbour", "vast")
+        .agg(
+            F.expr("count(*) / (max(length + other_length) - count(*)) AS similarity"),
+            F.bool_or("is_anchor").alias("anchored"),
+        )
+        .where("anchored AND item != neighbour")
+    )
+    reverse = scored.where("NOT vast").select("neighbour", "item", "similarity")
+    return scored.select("item", "neighbour", "similarity").union(reverse)
 
 
-def _best_neighbours(tails: DataFrame, size: int) -> DataFrame:
-    """Rank the ``candidates`` of all of an item's tails.
+def _scored_by_tails(items: DataFrame, kept: int, effort: Effort) -> DataFrame:
+    """A few neighbours per item with their similarity, among them its best.
 
     Two items also meet at their later shared anchors, with less overlap. The greatest similarity is the true one.
     """
+    tails = items.selectExpr("*", "posexplode(anchors)").selectExpr(
+        "item", "length", "slice(anchors, pos + 1, size(anchors)) || traits AS tail"
+    )
     score = "c -> struct(-c.overlap / (length + c.other_length - c.overlap) AS negated, c.neighbour AS neighbour)"
-    scored = (
-        tails.selectExpr("item", f"inline(slice(sort_array(transform(candidates, {score})), 1, {size + 1}))")
+    return (
+        find_spread(tails, ["tail"])
+        .join(tails, _candidates(tails, kept, effort))
+        .selectExpr("item", f"inline(slice(sort_array(transform(candidates, {score})), 1, {kept}))")
         .where("neighbour != item")
         .repartition("item")
         .groupBy("item", "neighbour")
         .agg(F.expr("-min(negated) AS similarity"))
     )
-    best = top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], size)
-    return best.select("item", "position", "neighbour", "similarity")
 
 
-def _tails(anchors: DataFrame, traits: DataFrame) -> DataFrame:
-    """Per item and anchor, the item's number of features as ``length``, and its ``tail``."""
-    counted = summarise(anchors, ["feature"]).attach(anchors)
-    items = materialise(
-        union_all([counted, traits])
-        .groupBy("item")
-        .agg(
-            F.expr("sort_array(collect_set(nvl2(n_rows, struct(n_rows, feature), NULL))).feature AS anchors"),
-            F.expr("sort_array(collect_set(nvl2(n_rows, NULL, feature))) AS traits"),
-        )
+def _candidates(tails: DataFrame, kept: int, effort: Effort) -> DataFrame:
+    """Each distinct tail with its ``candidates``: for every overlap, at most the ``kept`` smallest items."""
+    distinct_tails, measured = materialise_and_measure(
+        top_per_group(tails, ["tail"], ["length", "item"], kept)
+        .groupBy("tail")
+        .agg(F.expr("sort_array(collect_list(struct(length, item))) AS smallest"))
+        .withColumn("tail_id", F.monotonically_increasing_id()),
+        n_tails=F.count("*"),
     )
-    return items.selectExpr("*", "posexplode(anchors)").selectExpr(
-        "item", "size(anchors) + size(traits) AS length", "slice(anchors, pos + 1, size(anchors)) || traits AS tail"
+    overlaps = _overlaps(distinct_tails, kept, effort, pair_budget=effort.pairs_per_tail * measured["n_tails"])
+    return (
+        top_per_group(overlaps, ["tail_id", "overlap"], ["length", "item"], kept)
+        .groupBy("tail_id")
+        .agg(F.expr("collect_list(struct(overlap, length AS other_length, item AS neighbour)) AS candidates"))
+        .join(distinct_tails.drop("smallest"), "tail_id")
     )
 
 

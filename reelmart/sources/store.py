@@ -166,11 +166,11 @@ class TableStore:
 
     def superseded_folders(self) -> list[str]:
         """Written folders that this state no longer uses. They may go once no reader or clone needs them."""
-        unused = []
-        for name, parts in self._parts.items():
-            in_use = {"/".join(part.path.split("/")[:2]) for part in parts}
-            unused += [f"{name}/{write}" for write in self.folder.names(name) if f"{name}/{write}" not in in_use]
-        return [f"{self.folder.uri}/{path}" for path in unused]
+        in_use = {part.path for parts in self._parts.values() for part in parts}
+        partly_in_use = {path.rpartition("/")[0] for path in in_use if ":/" not in path}
+        parents = sorted({*self._parts, *partly_in_use} - {""})
+        found = (f"{parent}/{name}" for parent in parents for name in self.folder.names(parent) if "=" in name)
+        return [f"{self.folder.uri}/{path}" for path in found if path not in in_use and path not in partly_in_use]
 
     def _locate(self, part: Part) -> str:
         return part.path if ":/" in part.path else f"{self.folder.uri}/{part.path}"

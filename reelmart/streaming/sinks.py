@@ -60,7 +60,10 @@ class StreamJob:
 
     def commit_batch(self, folder: str, batch: DataFrame, batch_id: int) -> None:
         store = TableStore(self.changes.sparkSession, folder)
-        if batch_id <= store.notes.get("last_batch", -1):
+        last_batch = store.notes.get("last_batch", -1)
+        if batch_id < last_batch:
+            raise RuntimeError(f"{folder} is at batch {last_batch}, but its checkpoint only at {batch_id}")
+        if batch_id == last_batch:
             # The output is stored already, but stateful operators save their state only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return

@@ -96,7 +96,9 @@ def test_circles_of_no_companies(spark, empty_data):
     assert queries.company_communities(spark, empty_data).isEmpty()
 
 
-@pytest.mark.parametrize("effort", [Effort(), Effort(small_group=2, pairs_per_tail=0, wide_tail=4)], ids=str)
+@pytest.mark.parametrize(
+    "effort", [Effort(), Effort(small_group=2, pairs_per_tail=0, wide_tail=4, vast_item=3)], ids=["usual", "every way"]
+)
 def test_nearest_items_are_exact_whatever_the_effort(spark, as_if_large, effort):
     random = Random(11)
     anchors = {item: {random.choice([0, 0, 0, *range(12)]) for _ in range(random.randrange(5))} for item in range(300)}

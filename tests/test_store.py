@@ -70,6 +70,8 @@ def test_compaction_keeps_the_rows_and_spares_tidy_days(spark, store):
     assert [rows(store.read(table)) for table in tables] == [rows(before.read(table)) for table in tables]
     assert [len(store.parts(table)) for table in tables] == [2, 1]
     assert store.parts(FACT_MOVIE_DAILY)[0] == before.parts(FACT_MOVIE_DAILY)[0]
+    superseded = [folder.rpartition("/")[2].partition("=v")[0] for folder in store.superseded_folders()]
+    assert sorted(superseded) == ["date_id=2025-01-07", "write_id", "write_id", "write_id"]
 
 
 def test_setting_up_again_commits_nothing(store):

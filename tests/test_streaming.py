@@ -98,6 +98,13 @@ def test_a_batch_repeated_after_a_crash_is_not_applied_twice(feeder, monkeypatch
     assert rows(store.read(popularity.MOVIE_STATE.table), "n_fetches") == [(1,), (2,)]
 
 
+def test_a_lost_checkpoint_is_an_error_and_not_a_reason_to_skip_new_rows(spark, store):
+    store.commit([], last_batch=5)
+    job = ingest.daily_facts(frame(spark, schema.MOVIE_DOCUMENTS, []))
+    with pytest.raises(RuntimeError, match="at batch 5"):
+        job.commit_batch(store.folder.uri, job.changes, 0)
+
+
 def test_a_newer_document_replaces_its_movies_share_of_the_ranking(spark, feeder):
     links = frame(spark, schema.BRIDGE_MOVIE_COUNTRY, [(1, "FR"), (1, "DE"), (2, "FR"), (3, "XX")])
     countries = frame(spark, schema.DIM_COUNTRY, [("FR", None, "Europe"), ("DE", None, "Europe"), ("XX", None, "")])
