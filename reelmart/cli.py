@@ -175,8 +175,11 @@ def _stream(store: TableStore, args: argparse.Namespace) -> None:
         if not args.warehouse:
             raise ValueError(f"{args.job} needs --warehouse")
         inputs += map(TableStore(store.spark, args.warehouse).read, (schema.BRIDGE_MOVIE_COUNTRY, schema.DIM_COUNTRY))
+    limits = {"max_delay": args.max_delay} if args.max_delay else {}
+    if limits and "max_delay" not in inspect.signature(job).parameters:
+        raise ValueError(f"{args.job} has no state that --max-delay could bound")
     trigger = {"processingTime": args.every} if args.every else {}
-    job(*inputs).start(args.folder, **trigger).awaitTermination()
+    job(*inputs, **limits).start(args.folder, **trigger).awaitTermination()
 
 
 def _emit(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -245,5 +248,6 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("inboxes", nargs="+")
     sub.add_argument("--warehouse", help="where the 'continents' job finds each movie's countries")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
+    sub.add_argument("--max-delay", help="forget state older than this, such as '7 days', and drop rows as late")
     sub.add_argument("--max-files", type=int, help="files per micro-batch")
     return parser

@@ -1,7 +1,7 @@
 """Keeping the latest snapshots and the genre ranking current without reading the history again.
 
-Two small tables stand in for it: each movie's latest snapshot and each genre's tally. A refresh works out what
-the new runs change for the movies that they touch, and adds those changes to the tallies.
+Each movie's latest snapshot and each genre's tally stand in for it. A refresh works out what the new runs change
+for the movies that they touch, and adds those changes to the tallies.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.measures import MEASURE_COLUMNS, TALLY, add_tallies, tally, tally_figures
+from reelmart.functions.measures import TALLY, add_tallies, tally, tally_figures
 from reelmart.operators.dedup import last_per_key
-from reelmart.operators.merge import absent_rows, upsert
+from reelmart.operators.merge import absent_rows
 from reelmart.operators.normalise import fact_rows
 from reelmart.operators.validation import sound
 from reelmart.reports.views import latest_facts, recent_facts
@@ -46,44 +46,46 @@ def refresh(store: TableStore, documents: DataFrame) -> DataFrame:
     """Apply the runs not applied yet, and return the genre figures after each that has a sound document."""
     if not store.has(GENRE_TALLY):
         rebuild(store)
-    applied = store.notes.get("tallied_through", _STORED)
-    if applied != _STORED:
-        documents = documents.where(F.col("run_ts") > F.timestamp_micros(F.lit(applied)))
-    carried = (F.unix_micros("run_ts").alias("run"), "fetch_id", F.expr("genres.id AS genre_ids"))
-    incoming, seen = materialise_and_measure(
-        fact_rows(sound(documents), *carried).withColumnRenamed("date_id", "snapshot_date"), runs=F.collect_set("run")
+    applied = store.notes.get("tallied_through")
+    incoming, runs = _new_runs(documents, applied)
+    snapshots = last_per_key(incoming.drop("genre_ids"), ["movie_id", "run"], ["fetch_id"]).drop("fetch_id")
+    links = incoming.selectExpr("movie_id", "explode(genre_ids) AS genre_id", "run")
+    old_snapshots, old_links, old_tallies = (
+        store.read_verbatim(table).withColumn("run", F.lit(_STORED))
+        for table in (LATEST_SNAPSHOT, TALLIED_LINKS, GENRE_TALLY)
     )
-    runs = sorted(seen["runs"])
 
-    latest, tallied = store.read(LATEST_SNAPSHOT), store.read(TALLIED_LINKS)
     touched = incoming.select("movie_id").distinct()
-    versions = _versions(latest.join(touched, "movie_id"), incoming)
-    new_links = incoming.selectExpr("movie_id", "explode(genre_ids) AS genre_id", "run")
-    links = new_links.unionByName(_as_stored(tallied.join(touched, "movie_id")))
-    changes = materialise(_tally_changes(versions, links).unionByName(_as_stored(store.read(GENRE_TALLY))))
+    versions = _versions(snapshots.unionByName(old_snapshots.join(touched, "movie_id")))
+    changes = _tally_changes(versions, links.unionByName(old_links.join(touched, "movie_id")))
+    tallies = materialise(changes.unionByName(old_tallies))
+    latest = last_per_key(snapshots.unionByName(old_snapshots), LATEST_SNAPSHOT.key, ["snapshot_date", "run"])
     store.commit(
         [
-            Replace(LATEST_SNAPSHOT, upsert(latest, versions.where("next_run IS NULL"), LATEST_SNAPSHOT.key)),
-            Append(TALLIED_LINKS, absent_rows(tallied, new_links.drop("run"), TALLIED_LINKS.key)),
-            Replace(GENRE_TALLY, changes.groupBy("genre_id").agg(*add_tallies())),
+            Replace(LATEST_SNAPSHOT, latest),
+            Append(TALLIED_LINKS, absent_rows(old_links, links, TALLIED_LINKS.key)),
+            Replace(GENRE_TALLY, tallies.groupBy("genre_id").agg(*add_tallies())),
         ],
         tallied_through=max(runs, default=applied),
     )
-    return _figures_after_each(runs, changes)
+    return _figures_after_each(runs, tallies)
 
 
-def _as_stored(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("run", F.lit(_STORED))
+def _new_runs(documents: DataFrame, applied: int | None) -> tuple[DataFrame, list[int]]:
+    """The snapshot and genres of each sound document after the ``applied`` run, and the runs that have any."""
+    if applied is not None:
+        documents = documents.where(F.col("run_ts") > F.timestamp_micros(F.lit(applied)))
+    carried = (F.unix_micros("run_ts").alias("run"), "fetch_id", F.expr("genres.id AS genre_ids"))
+    incoming = fact_rows(sound(documents), *carried).withColumnRenamed("date_id", "snapshot_date")
+    written, seen = materialise_and_measure(incoming, runs=F.collect_set("run"))
+    return written, sorted(seen["runs"])
 
 
-def _versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The successive latest snapshots of the touched movies, each holding from ``run`` until ``next_run``."""
-    snapshots = incoming.select("movie_id", "run", "fetch_id", "snapshot_date", *MEASURE_COLUMNS)
-    per_run = last_per_key(snapshots, ["movie_id", "run"], ["fetch_id"]).drop("fetch_id")
+def _versions(snapshots: DataFrame) -> DataFrame:
+    """The snapshots that were at some time a movie's latest, each holding from ``run`` until ``next_run``."""
     in_order = Window.partitionBy("movie_id").orderBy("run")
     return (
-        per_run.unionByName(_as_stored(stored))
-        .withColumn("newest_day", F.max("snapshot_date").over(in_order))
+        snapshots.withColumn("newest_day", F.max("snapshot_date").over(in_order))
         .where("snapshot_date = newest_day")
         .withColumn("next_run", F.lead("run").over(in_order))
     )

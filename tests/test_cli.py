@@ -6,6 +6,7 @@ import pytest
 
 from reelmart import cli, schema
 from reelmart.sources.store import TableStore
+from reelmart.streaming.popularity import SPIKE_ALERTS
 from tests.builders import at, crawl_of, document, write_file
 from tests.compare import rows
 
@@ -62,6 +63,17 @@ def test_the_ingest_stream_feeds_the_load(spark, run, tmp_path):
     assert rows(TableStore(spark, tmp_path / "warehouse").read(schema.DIM_MOVIE), "title") == [("Kites",)]
 
 
+def test_streams_take_their_inputs_and_limits_from_the_command_line(spark, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    rising = [document(RUN, 1, **KITES), document(at("2025-02-02"), 1, popularity=9)]
+    write_file(inbox / "first.parquet", schema.MOVIE_DOCUMENTS, rising)
+    assert run("stream", "spikes", inbox, "--max-delay", "7 days", folder="alerts") == 0
+    assert rows(TableStore(spark, tmp_path / "alerts").read(SPIKE_ALERTS), "popularity") == [(9,)]
+    assert run("stream", "daily-facts", inbox, "--max-delay", "7 days", folder="facts") == cli.FAILED
+    assert run("stream", "listing-match", inbox, folder="matches") == cli.FAILED
+    assert run("stream", "continents", inbox, folder="ranking") == cli.FAILED
+
+
 def test_a_refresh_after_the_lenient_load_counts_each_movie_once(spark, run, tmp_path):
     documents = write_file(tmp_path / "documents.parquet", schema.MOVIE_DOCUMENTS, [document(RUN, 1, **KITES)])
     assert run("load-sound", documents) == run("refresh", documents, "--output", tmp_path / "ranking") == 0
