@@ -36,10 +36,12 @@ def mean(measure: Column | str) -> Column:
 
 
 def avg_popularity() -> Column:
+    """Aggregate: the mean popularity, null if none is known."""
     return mean("popularity").alias("avg_popularity")
 
 
 def total_votes() -> Column:
+    """Aggregate: the sum of the vote counts, null if none is known."""
     return F.sum("vote_count").alias("total_votes")
 
 

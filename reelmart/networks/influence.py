@@ -15,8 +15,9 @@ from reelmart.operators.linear_system import solve
 from reelmart.operators.skew import summarise
 
 DAMPING = 0.85
-# The error of a value is at most this share times the length of the walks that reach it, typically seven steps.
-TOLERANCE = 5e-5
+# A value's error is at most this share times the mean length of the walks that reach it: some 7 steps, or 14 by
+# way of movie nodes.
+TOLERANCE = 2e-5
 
 
 def influence(links: DataFrame, companies: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.skew import Spread, summarise
+from reelmart.operators.skew import KeySummary, Spread, summarise
 from reelmart.runtime.scratch import materialise, materialise_and_measure
 
 # What a task holds in memory at once, a few hundred megabytes.
@@ -98,21 +98,7 @@ def communities(graph: DataFrame, min_gain: float = 0.01) -> DataFrame:
     total = graph.agg(F.sum("weight")).first()[0] or 1
     while True:
         nodes = summarise(graph, ["node"], strength=F.sum("weight").cast("double"))
-        towards = nodes.attach(graph).selectExpr("neighbour AS node", "node AS target", "weight", "strength AS pull")
-        wishes = (
-            nodes.attach(towards)
-            .selectExpr(
-                "*",
-                f"2 * (weight - strength * pull / {total}) / {total} AS gain",
-                "pull > strength OR pull = strength AND xxhash64(target) > xxhash64(node) AS uphill",
-            )
-            .where("gain > 0 AND node != target")
-            .groupBy("node")
-            .agg(F.expr("max(struct(gain / sqrt(pull), xxhash64(target), target, gain, uphill)) AS best"))
-            .where("best.uphill")
-            .selectExpr("node", "best.target", "best.gain")
-        )
-        moves = wishes.join(wishes.selectExpr("node AS target"), "target", "left_anti")
+        moves = _moves(graph, nodes, total)
         labels, step = materialise_and_measure(
             nodes.table.join(moves, "node", "left").selectExpr("node", "coalesce(target, node) AS label", "gain"),
             gain=F.sum("gain"),
@@ -124,6 +110,25 @@ def communities(graph: DataFrame, min_gain: float = 0.01) -> DataFrame:
         graph = materialise(merged.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
 
 
+def _moves(graph: DataFrame, nodes: KeySummary, total: float) -> DataFrame:
+    """The nodes that merge in this pass, each with its ``target`` and its ``gain`` in modularity."""
+    towards = nodes.attach(graph).selectExpr("neighbour AS node", "node AS target", "weight", "strength AS pull")
+    wishes = (
+        nodes.attach(towards)
+        .selectExpr(
+            "*",
+            f"2 * (weight - strength * pull / {total}) / {total} AS gain",
+            "pull > strength OR pull = strength AND xxhash64(target) > xxhash64(node) AS uphill",
+        )
+        .where("gain > 0 AND node != target")
+        .groupBy("node")
+        .agg(F.expr("max(struct(gain / sqrt(pull), xxhash64(target), target, gain, uphill)) AS best"))
+        .where("best.uphill")
+        .selectExpr("node", "best.target", "best.gain")
+    )
+    return wishes.join(wishes.selectExpr("node AS target"), "target", "left_anti")
+
+
 def named_by_least_member(labels: DataFrame) -> DataFrame:
     """Replace arbitrary (node, label) rows by node, the least node with its label, and the number of those."""
     return summarise(labels, ["label"], least=F.min("node")).attach(labels).select("node", "least", "n_rows")

@@ -45,6 +45,7 @@ class Spread:
         return self._deal(rows).repartition(fixed_partitions(rows.sparkSession), *self._salted_key)
 
     def join_dealt(self, dealt: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """``join`` for rows that are dealt out already."""
         if self.lanes:
             lookup = lookup.selectExpr("*", f"explode(sequence(0, {self._n_lanes} - 1)) AS _lane")
         return dealt.join(lookup, self._salted_key, how).drop("_lane")

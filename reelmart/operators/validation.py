@@ -35,6 +35,7 @@ def _document_rules() -> dict[str, Column]:
 
 
 def is_faulty() -> Column:
+    """Whether a document breaks any rule; never null."""
     faulty = F.expr(" OR ".join(f"exists({path}, value -> value IS NULL) IS TRUE" for path in ENTRY_RULES.values()))
     for broken in _document_rules().values():
         faulty = broken | faulty
@@ -42,6 +43,7 @@ def is_faulty() -> Column:
 
 
 def sound(documents: DataFrame) -> DataFrame:
+    """The documents that the warehouse would accept."""
     return documents.where(~is_faulty())
 
 

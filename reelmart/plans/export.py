@@ -40,4 +40,5 @@ def export_catalogue(store: TableStore, folder: str) -> None:
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """An export's records with their declared types. A damaged line is an error."""
     return spark.read.schema(CATALOGUE_RECORD).options(mode="FAILFAST", **_JSON_OPTIONS).json(str(folder))

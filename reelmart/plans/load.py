@@ -104,6 +104,7 @@ class Backlog:
     listed: DataFrame
 
     def only(self, runs: Sequence[RunReport]) -> Backlog:
+        """The part of the backlog that belongs to some of its runs."""
         return replace(self, runs=runs, listed=self.listed.where(_belongs_to(runs)))
 
     @property
@@ -111,6 +112,7 @@ class Backlog:
         return [run for run in self.runs if run.committed]
 
     def accepted_documents(self) -> DataFrame:
+        """The documents of the committing runs, one per run and movie."""
         return self.listed.where(_belongs_to(self.committing) & F.col("fetch_id").isNotNull())
 
     def report(self) -> DataFrame:
@@ -147,6 +149,7 @@ def check_pending(store: TableStore, crawl: Crawl, reload_from: datetime | None
 
 
 def warehouse_writes(store: TableStore, backlog: Backlog) -> list[Write]:
+    """The merges of the committing runs into the ten tables; none if all runs are rejected."""
     days = {run.day for run in backlog.committing}
     return merge_all(store, backlog.accepted_documents(), days, LISTING_ORDER) if days else []
 

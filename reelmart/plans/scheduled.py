@@ -54,6 +54,7 @@ def load_then_enrich(
 
 
 def invocation_log(store: TableStore, invocations: list[Invocation]) -> DataFrame:
+    """One row per invocation. The enrichment's counts are null where it did not run."""
     rows = [
         {"run_ts": each.run.run_ts, "committed": each.run.committed, **each.sizes}
         | (vars(each.enrichment) if each.enrichment else {})

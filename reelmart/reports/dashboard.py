@@ -27,6 +27,7 @@ PANELS = record(
 
 
 def has_data(store: TableStore) -> bool:
+    """Whether any movie is stored. An absent table holds none."""
     return not store.read(DIM_MOVIE).isEmpty()
 
 
@@ -43,6 +44,7 @@ def kpis(store: TableStore, latest: DataFrame) -> DataFrame:
 
 
 def top_genres(store: TableStore, latest: DataFrame, size: int = SHORT_LIST) -> DataFrame:
+    """The genres with the highest mean popularity. Two genres with one name stay apart."""
     order = [F.desc_nulls_first("avg_popularity"), "genre_id"]
     return top(views.genre_popularity(store, latest), order, size).drop("genre_id")
 
@@ -58,6 +60,7 @@ def top_n_movies(latest: DataFrame, size: int = DEFAULT_MOVIE_LIST) -> DataFrame
 
 
 def continent_ranking(store: TableStore, latest: DataFrame) -> DataFrame:
+    """All continents by mean popularity, with their position."""
     ranked = numbered(views.continent_popularity(store, latest), [F.desc_nulls_first("avg_popularity"), "continent"])
     return ranked.select("continent", "position", "avg_popularity", "n_movies", "total_votes")
 

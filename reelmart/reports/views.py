@@ -63,6 +63,7 @@ def genre_popularity(store: TableStore, latest: DataFrame) -> DataFrame:
 
 
 def top_movies(latest: DataFrame) -> DataFrame:
+    """The first latest snapshots in chart order."""
     return latest.orderBy(*chart_order()).limit(CHART_SIZE)
 
 
@@ -84,6 +85,7 @@ def continent_popularity(store: TableStore, latest: DataFrame) -> DataFrame:
 
 
 def views(store: TableStore) -> dict[str, DataFrame]:
+    """The four views by name."""
     latest = movie_latest(store)
     most_popular = F.desc_nulls_first("avg_popularity")
     return {

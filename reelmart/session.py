@@ -23,6 +23,7 @@ _DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one with these settings over the defaults."""
     conf = SparkConf().setAll(list((settings or {}).items()))
     for name, value in _DEFAULTS.items():
         conf.setIfMissing(name, value)

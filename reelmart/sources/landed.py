@@ -37,6 +37,7 @@ def replies_of(responses: DataFrame, endpoint: str) -> DataFrame:
 
 
 def answered(responses: DataFrame) -> DataFrame:
+    """The replies with status 200, whatever their body."""
     return responses.where(F.col("http_status") == OK)
 
 
@@ -86,4 +87,5 @@ class Crawl:
         return cls(pages.select("run_ts"), listing, documents)
 
     def where(self, condition: Column) -> Crawl:
+        """The runs that meet a condition on ``run_ts``."""
         return Crawl(self.runs.where(condition), self.pages.where(condition), self.documents.where(condition))

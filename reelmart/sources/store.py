@@ -102,15 +102,18 @@ class TableStore:
         self._parts = {name: [Part(**part) for part in parts] for name, parts in newest.get("tables", {}).items()}
 
     def has(self, table: Table) -> bool:
+        """Whether the table exists, even without rows."""
         return table.name in self._parts or bool(self.parts(table))
 
     def parts(self, table: Table) -> list[Part]:
+        """The folders that make up the table in this state."""
         if table.name in self._parts:
             return self._parts[table.name]
         plain = f"{table.name}.parquet"
         return [Part(plain)] if self.folder.exists(plain) else []
 
     def days_written_since(self, table: Table, version: int) -> list[date]:
+        """The days that commits after ``version`` have given rows."""
         return sorted({date.fromisoformat(part.day) for part in self.parts(table) if part.version > version})
 
     def scattered_days(self, table: Table, n_folders: int) -> list[date]:

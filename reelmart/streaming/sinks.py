@@ -59,6 +59,7 @@ class StreamJob:
             return writer.start()
 
     def commit_batch(self, folder: str, batch: DataFrame, batch_id: int) -> None:
+        """Publish one micro-batch, unless it is the last one again."""
         store = TableStore(self.changes.sparkSession, folder)
         last_batch = store.notes.get("last_batch", -1)
         if batch_id < last_batch:
@@ -90,9 +91,11 @@ class Changelog:
         return last_per_key(rows, self.key, ["version"]).drop("version")
 
     def fed_by(self, changes: DataFrame) -> StreamJob:
+        """The job that publishes a stream's changed rows here."""
         return StreamJob(changes, self.publish, reads_once=True)
 
     def publish(self, store: TableStore, changed: DataFrame) -> list[Write]:
+        """The write that adds changed rows, and compacts the table when that is due."""
         rows = changed.withColumn("version", F.lit(store.version + 1).cast("long"))
         if len(store.parts(self.table)) < self.compact_after:
             return [Append(self.table, rows)]
