@@ -76,10 +76,11 @@ def _load(store: TableStore, args: argparse.Namespace) -> int:
     if not store.has(schema.DIM_DATE):
         raise ValueError(f"{args.folder} has no calendar; run 'init' first")
     crawl = _crawl(store.spark, args)
+    reload_from = load.oldest_unseen_run(store, crawl) if args.late_rows else args.reload_from
     if args.continents:
-        runs = [each.run for each in scheduled.load_then_enrich(store, crawl, args.continents, args.reload_from)]
+        runs = [each.run for each in scheduled.load_then_enrich(store, crawl, args.continents, reload_from)]
     else:
-        runs = load.load(store, crawl, args.reload_from).runs
+        runs = load.load(store, crawl, reload_from).runs
     return 0 if all(run.committed for run in runs) else FAILED
 
 
@@ -220,7 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--ingested", help="the output of the 'ingest' stream")
     sub.add_argument("--continents", help="a CSV file to apply after each committed run")
     sub.add_argument("--max-pages", type=int, help="use only this many listing pages of each run")
-    sub.add_argument("--reload-from", type=_instant, help="load the runs from this instant on again")
+    again = sub.add_mutually_exclusive_group()
+    again.add_argument("--reload-from", type=_instant, help="load the runs from this instant on again")
+    again.add_argument("--late-rows", action="store_true", help="load again from the oldest run that has new rows")
 
     command(_load_sound, landed, result).add_argument("documents")
     command(_enrich).add_argument("continents")

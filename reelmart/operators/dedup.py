@@ -1,7 +1,8 @@
 """Choosing one row per key.
 
 Both choices are aggregations, not windows: every task reduces its rows before the shuffle, so a key with
-billions of rows sends one row per task.
+billions of rows sends one row per task. Spark sorts for them, which is fastest if the key's most varied column
+comes first.
 """
 
 from __future__ import annotations

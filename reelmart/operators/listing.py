@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.dedup import first_per_key
+from reelmart.operators.dedup import Order, first_per_key
 
 # The order of a run's listing. A page without a number comes last.
 LISTING_ORDER = ("unnumbered", "page", "listing_id", "pos")
+_MOVIE_IN_RUN = ["movie_id", "run_ts"]
 
 
 def leading_pages(pages: DataFrame, max_pages: int | None) -> DataFrame:
@@ -25,12 +26,10 @@ def listed_ids(pages: DataFrame) -> DataFrame:
 def first_listings(pages: DataFrame) -> DataFrame:
     """One row per run and listed movie, with its first place in the listing and ``times_listed``."""
     ids = listed_ids(pages).withColumn("unnumbered", F.isnull("page"))
-    return first_per_key(ids, ["run_ts", "movie_id"], LISTING_ORDER, times_listed=F.count("*"))
+    return first_per_key(ids, _MOVIE_IN_RUN, LISTING_ORDER, times_listed=F.count("*"))
 
 
-def resolve(pages: DataFrame, documents: DataFrame) -> DataFrame:
-    """``first_listings`` with the run's first document of each movie. Without one, ``fetch_id`` is null."""
-    first_documents = first_per_key(
-        documents.where("id IS NOT NULL").withColumn("movie_id", F.col("id")), ["run_ts", "movie_id"], ["fetch_id"]
-    )
-    return first_listings(pages).join(first_documents, ["run_ts", "movie_id"], "left")
+def resolve(pages: DataFrame, documents: DataFrame, order: Order = ("fetch_id",)) -> DataFrame:
+    """``first_listings`` with each movie's first document of the run, in ``order``; else ``fetch_id`` is null."""
+    identified = documents.where("id IS NOT NULL").withColumn("movie_id", F.col("id"))
+    return first_listings(pages).join(first_per_key(identified, _MOVIE_IN_RUN, order), _MOVIE_IN_RUN, "left")

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import parse_iso_date, utc_day
 from reelmart.functions.measures import MEASURE_COLUMNS
 from reelmart.functions.text import text_fallback
-from reelmart.operators.dedup import first_per_key, last_per_key
+from reelmart.operators.dedup import Order, first_per_key, last_per_key
 from reelmart.schema import DIM_MOVIE, FACETS, FACT_MOVIE_DAILY, LANGUAGE, Facet, Table
 
 # Of two documents of a movie, the one later in this order is the newer.
 RECENCY = ("run_ts", "fetch_id")
+# The key of the facts in the order that sorts fastest, since a batch has few days and many movies.
+FACT_KEY = ("movie_id", "date_id")
 
 
 def movie_rows(documents: DataFrame, *carried: Column | str) -> DataFrame:
@@ -81,18 +83,23 @@ def newest_movies(documents: DataFrame) -> DataFrame:
 
 def newest_facts(documents: DataFrame) -> DataFrame:
     """Per day and movie its newest document's snapshot, stamped with the first run that supplied one."""
-    return last_per_key(fact_rows(documents, *RECENCY), FACT_MOVIE_DAILY.key, RECENCY, inserted_at=F.min("run_ts"))
+    return last_per_key(fact_rows(documents, *RECENCY), FACT_KEY, RECENCY, inserted_at=F.min("run_ts"))
 
 
 def first_entries_per_run(documents: DataFrame, facet: Facet) -> DataFrame:
     """Per run and key the first entry, by fetch and then by place in the list."""
-    return first_per_key(entry_rows(documents, facet, *RECENCY), ["run_ts", facet.key], ["fetch_id", "entry_pos"])
+    return first_per_key(entry_rows(documents, facet, *RECENCY), [facet.key, "run_ts"], ["fetch_id", "entry_pos"])
+
+
+def entry_precedence(document_order: Sequence[str]) -> Order:
+    """The order in which entries of one key win: the last run's come first, and within a run the first mention."""
+    return [F.negative(F.unix_micros("run_ts")), *document_order, "entry_pos"]
 
 
 def newest_entries(documents: DataFrame, facet: Facet, document_order: Sequence[str]) -> DataFrame:
-    """Per key the entry that loading run after run would leave: the first one of the last run that has any."""
-    order = [F.negative(F.unix_micros("run_ts")), *document_order, "entry_pos"]
-    return first_per_key(entry_rows(documents, facet, "run_ts", *document_order), [facet.key], order)
+    """Per key the entry that loading run after run would leave."""
+    entries = entry_rows(documents, facet, "run_ts", *document_order)
+    return first_per_key(entries, [facet.key], entry_precedence(document_order))
 
 
 def with_item_key(rows: DataFrame, facet: Facet, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ rewrites each table once, not a hundred times.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.dates import utc_day
 from reelmart.operators.listing import LISTING_ORDER, resolve
 from reelmart.operators.normalise import staged_rows
-from reelmart.operators.validation import with_faults
+from reelmart.operators.validation import is_faulty, with_faults
 from reelmart.plans.merges import merge_all
 from reelmart.runtime.frames import report_frame, union_all
 from reelmart.runtime.scratch import materialise
@@ -47,7 +48,13 @@ _BATCH_COUNTS = ("n_movies", "n_faulty", "n_skipped", *(f"n_{facet.plural}" for
 # The audit trail beside the warehouse: one row per run, and one per skipped id or broken rule.
 LOAD_LOG = Table(
     "load_log",
-    record(run_ts=TIMESTAMP, committed=BOOLEAN, **dict.fromkeys(_BATCH_COUNTS, LONG), rejection=TEXT),
+    record(
+        run_ts=TIMESTAMP,
+        committed=BOOLEAN,
+        **dict.fromkeys(_BATCH_COUNTS, LONG),
+        rejection=TEXT,
+        landed_through=TIMESTAMP,
+    ),
     key=("run_ts",),
 )
 LOAD_PROBLEMS = Table(
@@ -63,7 +70,9 @@ class RunReport:
     """What a run brought and whether it may commit. The counts describe the batch, not the rows changed."""
 
     run_ts: datetime
+    landed_through: datetime
     in_calendar: bool
+    committed_before: bool
     n_missing_pages: int = 0
     n_movies: int = 0
     n_faulty: int = 0
@@ -83,10 +92,12 @@ class RunReport:
 
         These tests cover all constraints of the warehouse. Sound documents have complete keys and required values,
         the merges keep keys unique, and every parent but the calendar day comes with the run itself.
+
+        A commit cannot be taken back, so bad rows that land after it are reported but do not reject the run.
         """
         reasons = {
-            f"missing pages: {self.n_missing_pages}": self.n_missing_pages,
-            f"faulty documents: {self.n_faulty}": self.n_faulty,
+            f"missing pages: {self.n_missing_pages}": self.n_missing_pages and not self.committed_before,
+            f"faulty documents: {self.n_faulty}": self.n_faulty and not self.committed_before,
             "day outside the calendar": not self.in_calendar,
         }
         return "; ".join(reason for reason, applies in reasons.items() if applies) or None
@@ -112,8 +123,8 @@ class Backlog:
         return [run for run in self.runs if run.committed]
 
     def accepted_documents(self) -> DataFrame:
-        """The documents of the committing runs, one per run and movie."""
-        return self.listed.where(_belongs_to(self.committing) & F.col("fetch_id").isNotNull())
+        """The sound documents of the committing runs, one per run and movie."""
+        return self.listed.where(_belongs_to(self.committing)).where("fetch_id IS NOT NULL AND faults IS NULL")
 
     def report(self) -> DataFrame:
         """The runs as rows of the load log."""
@@ -137,15 +148,31 @@ def check_pending(store: TableStore, crawl: Crawl, reload_from: datetime | None
     """Resolve and check the runs newer than the last committed one, without changing the warehouse.
 
     An older run would overwrite newer values. To pick up its late rows, name it in ``reload_from``: it is then
-    loaded again together with all runs after it.
+    loaded again together with all runs after it. ``oldest_unseen_run`` finds where to begin.
     """
+    pending = F.lit(True)
+    if "loaded_through" in store.notes:
+        pending = F.col("run_ts") > datetime.fromisoformat(store.notes["loaded_through"])
     if reload_from is not None:
-        crawl = crawl.where(F.col("run_ts") >= reload_from)
-    elif "loaded_through" in store.notes:
-        crawl = crawl.where(F.col("run_ts") > datetime.fromisoformat(store.notes["loaded_through"]))
+        pending |= F.col("run_ts") >= reload_from
+    crawl, reloaded = crawl.where(pending), _committed_runs(store, pending)
+    # A late faulty document must not displace the sound one with which its run has committed.
+    order = [F.col("run_ts").isin(reloaded) & is_faulty(), "fetch_id"] if reloaded else ["fetch_id"]
     pages = materialise(crawl.pages)
-    listed = materialise(with_faults(resolve(pages, crawl.documents.drop("fetched_at", "landed_at"))))
-    return Backlog(_run_reports(crawl.runs, pages, listed, store.read(DIM_DATE)), listed)
+    listed = materialise(with_faults(resolve(pages, crawl.documents.drop("fetched_at", "landed_at"), order)))
+    counts = _counts_per_run(crawl.arrivals, pages, listed)
+    return Backlog(_run_reports(counts, store.read(DIM_DATE), reloaded), listed)
+
+
+def oldest_unseen_run(store: TableStore, crawl: Crawl) -> datetime | None:
+    """The oldest run that no load has checked, or that has had rows land since."""
+    unseen = (
+        crawl.arrivals.groupBy("run_ts")
+        .agg(F.max("landed_at").alias("landed_at"))
+        .join(store.read(LOAD_LOG), "run_ts", "left")
+        .where("landed_through IS NULL OR landed_at > landed_through")
+    )
+    return _instant(unseen.agg(F.unix_micros(F.min("run_ts"))).first()[0])
 
 
 def warehouse_writes(store: TableStore, backlog: Backlog) -> list[Write]:
@@ -193,8 +220,20 @@ def _belongs_to(runs: Sequence[RunReport]) -> Column:
     return F.col("run_ts").isin([run.run_ts for run in runs])
 
 
-def _run_reports(runs: DataFrame, pages: DataFrame, listed: DataFrame, calendar: DataFrame) -> list[RunReport]:
-    """Count everything in one aggregation over (run, name of a count); only its totals are collected."""
+def _instant(micros: int | None) -> datetime | None:
+    """Timestamps are collected as numbers, since Spark would hand them over in the machine's zone."""
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+
+
+def _committed_runs(store: TableStore, condition: Column) -> list[datetime]:
+    if not store.has(LOAD_LOG):
+        return []
+    committed = store.read(LOAD_LOG).where(condition & F.col("committed"))
+    return [_instant(micros) for (micros,) in committed.select(F.unix_micros("run_ts")).collect()]
+
+
+def _counts_per_run(arrivals: DataFrame, pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """All counts in one aggregation over (run_ts, name). The rows named 'arrivals' carry the last ``landed_at``."""
     outcomes = """
         CASE WHEN fetch_id IS NULL THEN array('n_skipped')
              WHEN faults IS NULL THEN array('n_movies')
@@ -208,24 +247,27 @@ def _run_reports(runs: DataFrame, pages: DataFrame, listed: DataFrame, calendar:
         for facet in FACETS
     )
     counted = [
-        runs.selectExpr("run_ts", "'landed' AS name"),
+        arrivals.selectExpr("*", "'arrivals' AS name"),
         pages.where("missing").selectExpr("run_ts", "'n_missing_pages' AS name"),
         listed.selectExpr("run_ts", f"explode({outcomes}) AS name"),
         entry_keys.dropna().distinct(),
     ]
+    totals = [F.count("*").alias("n"), F.max("landed_at").alias("landed_at")]
+    return union_all(counted).groupBy("run_ts", "name").agg(*totals)
+
+
+def _run_reports(counts: DataFrame, calendar: DataFrame, reloaded: Sequence[datetime]) -> list[RunReport]:
+    """Collect the counts, fewer than ten rows per run, into reports in the order of the runs."""
     rows = (
-        union_all(counted)
-        .groupBy("run_ts", "name")
-        .count()
-        .join(calendar, utc_day("run_ts") == F.col("date_id"), "left")
-        .selectExpr("unix_micros(run_ts)", "date_id IS NOT NULL", "name", "count")
+        counts.join(calendar, utc_day("run_ts") == F.col("date_id"), "left")
+        .selectExpr("unix_micros(run_ts)", "unix_micros(landed_at)", "date_id IS NOT NULL", "name", "n")
         .collect()
     )
-    reports: dict[int, RunReport] = {}
-    for micros, in_calendar, name, count in sorted(rows):
-        report = reports.get(micros) or RunReport(_EPOCH + timedelta(microseconds=micros), in_calendar)
-        reports[micros] = report if name == "landed" else replace(report, **{name: count})
-    return list(reports.values())
+    fields = defaultdict(dict)
+    for started, landed, in_calendar, name, n in rows:
+        about_run = {"landed_through": _instant(landed), "in_calendar": in_calendar}
+        fields[_instant(started)] |= about_run if name == "arrivals" else {name: n}
+    return [RunReport(run, committed_before=run in reloaded, **fields[run]) for run in sorted(fields)]
 
 
 def _audit_writes(store: TableStore, backlog: Backlog) -> list[Write]:

@@ -129,7 +129,7 @@ def backfill_runs(spark: SparkSession, folder: str, today: date = SETUP_DAY) ->
     backlog = load.check_pending(store, Crawl.from_decoded(pages, documents))
     report = load.report_with_sizes(store, backlog)
     load.commit(store, backlog)
-    return report.drop("rejection")
+    return report.drop("rejection", "landed_through")
 
 
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,7 +151,8 @@ LOAD_SUMMARY_SQL = f"""
     SELECT run_ts, committed, n_movies, n_faulty, n_skipped, {_FACET_COUNTS},
            nullif(concat_ws('; ', 'missing pages: ' || nullif(n_missing_pages, 0),
                             'faulty documents: ' || nullif(n_faulty, 0),
-                            IF(in_calendar, NULL, 'day outside the calendar')), '') AS rejection
+                            IF(in_calendar, NULL, 'day outside the calendar')), '') AS rejection,
+           (SELECT max(landed_at) FROM api_responses a WHERE a.run_ts = runs.run_ts) AS landed_through
     FROM runs
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmart.operators import strict_json
 from reelmart.operators.dedup import first_per_key
 from reelmart.operators.listing import leading_pages
-from reelmart.runtime.frames import across_all_cores
+from reelmart.runtime.frames import across_all_cores, union_all
 from reelmart.schema import DISCOVERY_PAGES, MOVIE_BODY, MOVIE_DOCUMENTS, PAGE_BODY, Table
 
 LISTING_ENDPOINT = "discover"
@@ -57,11 +57,19 @@ def usable_documents(decoded: DataFrame) -> DataFrame:
     return decoded.where("usable").selectExpr("response_id AS fetch_id", *MOVIE_DOCUMENTS.columns[1:])
 
 
+def arrivals_of(*landed: DataFrame) -> DataFrame:
+    """The (run_ts, landed_at) of every row of the landed tables."""
+    return union_all(rows.select("run_ts", "landed_at") for rows in landed)
+
+
 @dataclass(frozen=True)
 class Crawl:
-    """Landed runs in the form that the load takes. A page that was asked for but never came is ``missing``."""
+    """Landed runs in the form that the load takes.
+
+    ``arrivals`` says when each run's rows landed. A page that was asked for but never came is ``missing``.
+    """
 
-    runs: DataFrame
+    arrivals: DataFrame
     pages: DataFrame
     documents: DataFrame
 
@@ -72,20 +80,23 @@ class Crawl:
             "run_ts", "page", "response_id AS listing_id", "results", "NOT usable AS missing"
         )
         documents = usable_documents(decode_replies(responses, LOOKUP_ENDPOINT))
-        return cls.from_attempts(responses.select("run_ts"), attempts, documents, max_pages)
+        return cls.from_attempts(arrivals_of(responses), attempts, documents, max_pages)
 
     @classmethod
-    def from_attempts(cls, runs: DataFrame, attempts: DataFrame, documents: DataFrame, max_pages: int | None) -> Crawl:
+    def from_attempts(
+        cls, arrivals: DataFrame, attempts: DataFrame, documents: DataFrame, max_pages: int | None
+    ) -> Crawl:
         """From all attempts at each page, of which the first that is not ``missing`` counts."""
         pages = first_per_key(leading_pages(attempts, max_pages), ["run_ts", "page"], ["missing", "listing_id"])
-        return cls(runs, pages, documents)
+        return cls(arrivals, pages, documents)
 
     @classmethod
     def from_decoded(cls, pages: DataFrame, documents: DataFrame, max_pages: int | None = None) -> Crawl:
-        """From pages and documents that are decoded already. Every fetch of a page counts."""
+        """From pages and documents that are decoded already. Every fetch of a page counts, and a run needs one."""
         listing = leading_pages(pages, max_pages).selectExpr("*", "false AS missing")
-        return cls(pages.select("run_ts"), listing, documents)
+        last_arrivals = arrivals_of(pages, documents).groupBy("run_ts").agg(F.max("landed_at").alias("landed_at"))
+        return cls(last_arrivals.join(pages.select("run_ts").distinct(), "run_ts"), listing, documents)
 
     def where(self, condition: Column) -> Crawl:
         """The runs that meet a condition on ``run_ts``."""
-        return Crawl(self.runs.where(condition), self.pages.where(condition), self.documents.where(condition))
+        return Crawl(self.arrivals.where(condition), self.pages.where(condition), self.documents.where(condition))

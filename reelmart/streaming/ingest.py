@@ -15,7 +15,7 @@ from reelmart.functions.dates import utc_day
 from reelmart.operators import strict_json
 from reelmart.operators.dedup import last_per_key
 from reelmart.operators.merge import absent_rows
-from reelmart.operators.normalise import RECENCY, fact_rows
+from reelmart.operators.normalise import FACT_KEY, RECENCY, fact_rows
 from reelmart.operators.validation import sound
 from reelmart.runtime.frames import side_by_side, union_all
 from reelmart.schema import (
@@ -93,8 +93,8 @@ def ingested_crawl(store: TableStore, max_pages: int | None = None) -> landed.Cr
         pages.selectExpr("run_ts", "page", "listing_id", "results", "false AS missing"),
         failures.selectExpr("run_ts", "page", "response_id AS listing_id", "true AS missing"),
     ]
-    runs = union_all(rows.select("run_ts") for rows in (pages, documents, set_aside))
-    return landed.Crawl.from_attempts(runs, union_all(attempts), documents.drop("run_day"), max_pages)
+    arrivals = landed.arrivals_of(pages, documents, set_aside)
+    return landed.Crawl.from_attempts(arrivals, union_all(attempts), documents.drop("run_day"), max_pages)
 
 
 def ingest_totals(store: TableStore) -> DataFrame:
@@ -121,5 +121,5 @@ def daily_facts(documents: DataFrame) -> StreamJob:
 def _merge_facts(store: TableStore, facts: DataFrame) -> list[Write]:
     days = distinct_days(facts, "date_id")
     contenders = store.read(TRACED_FACTS, days).unionByName(facts)
-    merged = last_per_key(contenders, TRACED_FACTS.key, RECENCY, inserted_at=F.min("inserted_at"))
+    merged = last_per_key(contenders, FACT_KEY, RECENCY, inserted_at=F.min("inserted_at"))
     return [ReplaceDays(TRACED_FACTS, merged, days)]

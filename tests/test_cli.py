@@ -7,7 +7,7 @@ import pytest
 from reelmart import cli, schema
 from reelmart.sources.store import TableStore
 from reelmart.streaming.popularity import SPIKE_ALERTS
-from tests.builders import at, crawl_of, document, write_file
+from tests.builders import at, crawl_of, document, listing_reply, reply, write_file
 from tests.compare import rows
 
 RUN = at("2025-02-01T03:00")
@@ -48,6 +48,12 @@ def test_from_landed_json_to_answers(spark, run, tmp_path, capsys):
     assert run("query", "top_genres", "--output", tmp_path / "top") == 0
     assert rows(spark.read.parquet(str(tmp_path / "top"))) == [(1, "Drama", 4.0, None, 1)]
 
+    late = [listing_reply(RUN, 2, [2]), reply(RUN, "movie", {"id": 2, "title": "Late"}, landed_at=at("2025-02-03"))]
+    _land(inbox, "late.json", late)
+    for options, n_movies in (((), 1), (("--late-rows",), 2)):
+        assert run(*nightly, *options) == 0
+        assert TableStore(spark, tmp_path / "warehouse").read(schema.DIM_MOVIE).count() == n_movies
+
     _land(inbox, "second.json", crawl_of(at("2025-02-02"), KITES | {"release_date": "soon"}))
     assert run(*nightly) == run("enrich", tmp_path / "absent.csv") == cli.FAILED
     assert run("export", tmp_path / "export") == run("delete", "movie", 1) == run("dashboard") == 0

@@ -14,7 +14,7 @@ from reelmart.sources.store import Replace, TableStore
 from tests.builders import at, crawl_of, document, frame, listing_reply, reply
 from tests.compare import rows
 
-DAY_1, DAY_2 = at("2024-01-02T03:00"), at("2024-01-03T03:00")
+DAY_1, DAY_2, DAYS_LATER = at("2024-01-02T03:00"), at("2024-01-03T03:00"), at("2024-01-05T03:00")
 
 
 def _countries(*codes):
@@ -93,13 +93,13 @@ def history(spark, tmp_path_factory, continent_file):
 
 @pytest.fixture
 def clone_of(history, tmp_path):
-    return lambda state: history[state].clone(tmp_path / state, schema.WAREHOUSE_TABLES)
+    return lambda state: history[state].clone(tmp_path / state, (*schema.WAREHOUSE_TABLES, load.LOAD_LOG))
 
 
 def test_reports_count_the_batch_and_loaded_runs_are_not_loaded_again(history):
     assert rows(history["day_2"].read(load.LOAD_LOG)) == [
-        (DAY_1, True, 5, 0, 1, 3, 2, 5, 2, None),
-        (DAY_2, True, 1, 0, 0, 1, 0, 1, 0, None),
+        (DAY_1, True, 5, 0, 1, 3, 2, 5, 2, None, DAY_1),
+        (DAY_2, True, 1, 0, 0, 1, 0, 1, 0, None, DAY_2),
     ]
     assert [run.run_ts for run in history["second_load"].runs] == [DAY_2]
     assert rows(history["day_2"].read(load.LOAD_PROBLEMS), "movie_id", "problem") == [(6, "no_document")]
@@ -172,6 +172,31 @@ def test_reloading_changes_nothing(spark, history, clone_of):
     assert _contents(store) == _contents(history["day_2"])
 
 
+def test_late_rows_are_found_and_loaded_as_if_they_had_come_on_time(spark, clone_of):
+    body = {"id": 6, "title": "Late", "genres": [{"id": 2, "name": "An older name"}]}
+    crawl = _crawl(spark, [*BOTH_RUNS, reply(DAY_1, "movie", body, landed_at=DAYS_LATER)])
+    store, on_time = clone_of("day_2"), clone_of("empty")
+    assert load.oldest_unseen_run(store, crawl) == DAY_1
+    load.load(store, crawl, reload_from=DAY_1)
+    load.load(on_time, crawl)
+    assert load.oldest_unseen_run(store, crawl) is None
+    but_for_continents = {schema.DIM_COUNTRY.name: None}
+    assert _contents(store) | but_for_continents == _contents(on_time) | but_for_continents
+
+
+def test_bad_late_rows_do_not_let_an_older_run_overwrite_a_committed_one(spark, history, clone_of):
+    store = clone_of("day_2")
+    late = [
+        listing_reply(DAY_2, 2, [7]),
+        listing_reply(DAY_2, 3, [], http_status=503),
+        reply(DAY_2, "movie", {"id": 7}),
+        reply(DAY_2, "movie", SEQUEL | {"release_date": "soon"}, response_id=-1),
+    ]
+    load.load(store, _crawl(spark, BOTH_RUNS + late), reload_from=DAY_1)
+    assert _contents(store) == _contents(history["day_2"])
+    assert (DAY_2, 7, "title") in rows(store.read(load.LOAD_PROBLEMS), "run_ts", "movie_id", "problem")
+
+
 def test_a_second_run_of_a_day_overwrites_only_its_own_facts(spark, clone_of):
     store = clone_of("day_1")
     load.load(store, _crawl(spark, crawl_of(at("2024-01-02T23:59"), SEQUEL)))

@@ -65,6 +65,21 @@ def test_influence_with_a_hub_and_vast_overlapping_casts(spark, as_if_large):
     _assert_influence_solves_pagerank(*_network(spark, casts, 90))
 
 
+def test_partners_are_exact_where_more_large_casts_overlap_than_get_a_mark(spark, as_if_large):
+    random = Random(4)
+    casts = [random.sample(range(300), size) for size in [*range(9, 25), 12, 12, 12, *[2, 3, 4] * 40]]
+    links, known = _network(spark, casts, 300)
+    expected = [(company_id, n) for company_id, n in enumerate((_weights(links, known) > 0).sum(axis=0)) if n]
+    assert rows(companies.partner_counts(companies.coproductions(links, known))) == expected
+
+
+def test_billions_of_partnerships_on_overlapping_casts_are_counted_without_listing_them(spark):
+    known = spark.range(120_000).toDF("company_id")
+    links = known.selectExpr("explode(array(2L, 3L, 5L)) AS movie_id", "company_id").where("company_id % movie_id = 0")
+    counts = companies.partner_counts(companies.coproductions(links, known))
+    assert rows(counts.where("company_id IN (2, 6, 7, 30)")) == [(2, 59_999), (6, 79_999), (30, 87_999)]
+
+
 def test_long_chains_and_a_hub_are_connected_across_file_splits(spark, as_if_large, configure):
     configure("spark.sql.files.maxRecordsPerFile", 100)
     edges = [(i, i + 1) for i in range(1200) if i != 700] + [(-5, leaf) for leaf in range(2000, 2300)]
