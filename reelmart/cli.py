@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import Any, get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from reelmart.reports import queries as report_queries
 from reelmart.session import build_session
 from reelmart.sources import queries as source_queries
 from reelmart.sources.landed import Crawl, read_files
-from reelmart.sources.store import TableStore
+from reelmart.sources.store import ConcurrentWriteError, TableStore
 from reelmart.streaming import ingest, monitoring, popularity
 from reelmart.streaming import queries as stream_queries
 from reelmart.streaming.arrivals import watch
@@ -31,6 +32,8 @@ log = logging.getLogger(__name__)
 
 FAILED = 1
 _DIMENSIONS = {"movie": schema.DIM_MOVIE} | {facet.name: facet.dimension for facet in schema.FACETS}
+# How the text of a --param becomes a value of the type that a query declares.
+_PARAMETER_TYPES = {str: str, int: int, date: date.fromisoformat}
 # Each streaming job with the landed tables that it reads.
 _STREAMS = {
     "ingest": (ingest.ingest_responses, [schema.API_RESPONSES]),
@@ -60,8 +63,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("reelmart").setLevel(logging.INFO)
     try:
-        return args.run(TableStore(spark or build_session(), args.folder), args) or 0
-    except (FileNotFoundError, ValueError) as error:
+        store = TableStore(spark or build_session(), args.folder)
+        # Absent tables read as empty, so a mistyped folder would otherwise pass for an empty warehouse.
+        if args.run not in (_init, _load_sound, _dashboard, _stream) and not store.folder.exists():
+            raise FileNotFoundError(f"{args.folder} does not exist; run 'init' first")
+        return args.run(store, args) or 0
+    except (FileNotFoundError, ValueError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return FAILED
 
@@ -118,7 +125,20 @@ def _sql(store: TableStore, args: argparse.Namespace) -> None:
 
 def _query(store: TableStore, args: argparse.Namespace) -> None:
     """Run a named report, analysis or dry run over the folder."""
-    _emit(named_queries()[args.name](store.spark, args.folder), args)
+    query = named_queries()[args.name]
+    _emit(query(store.spark, args.folder, **_typed_parameters(query, dict(args.param))), args)
+
+
+def _typed_parameters(query: Callable, texts: dict[str, str]) -> dict[str, Any]:
+    hints = get_type_hints(query)
+    offered = list(inspect.signature(query).parameters)[2:]
+    values = {}
+    for name, text in texts.items():
+        if name not in offered:
+            raise ValueError(f"{query.__name__} has no parameter {name}; it takes: {', '.join(offered) or 'none'}")
+        kind, *_ = get_args(hints[name]) or [hints[name]]
+        values[name] = _PARAMETER_TYPES[kind](text)
+    return values
 
 
 def _check(store: TableStore, args: argparse.Namespace) -> int:
@@ -204,6 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=200, help="rows to print without --output")
     landed = argparse.ArgumentParser(add_help=False)
     landed.add_argument("--format", choices=["parquet", "orc", "json"], default="parquet", help="of the landed files")
+    parameters = argparse.ArgumentParser(add_help=False)
+    parameters.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     def command(run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
@@ -229,12 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_enrich).add_argument("continents")
     command(_dashboard, result).add_argument("--top", type=int, default=dashboard.DEFAULT_MOVIE_LIST, help="5 to 50")
 
-    sub = command(_sql, result)
-    sub.add_argument("statement")
-    sub.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
-
+    command(_sql, result, parameters).add_argument("statement")
     names = sorted(named_queries())
-    command(_query, result).add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    command(_query, result, parameters).add_argument("name", choices=names, metavar="name", help=", ".join(names))
     command(_check)
 
     sub = command(_delete)

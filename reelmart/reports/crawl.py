@@ -1,7 +1,9 @@
-"""What the crawl delivered: failed lookups, drifting fields and the turnover of the listing."""
+"""What the crawl delivered: failed lookups, drifting fields, late documents and the turnover of the listing."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from reelmart.runtime.frames import across_all_cores
 from reelmart.schema import MOVIE_BODY
 from reelmart.sources.landed import LOOKUP_ENDPOINT, NOT_FOUND, OK, answered, decode_replies, replies_of
 
+_MICROS_PER_HOUR = 3_600_000_000
+
 
 def failed_lookups(responses: DataFrame) -> DataFrame:
     """Per run, the movies for which no attempt brought a usable body, with the cause of the last failure."""
@@ -62,6 +66,22 @@ def field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
+def run_completeness(documents: DataFrame, hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
+    """Per run, the share of its movies with a document so many ``hours`` after its start, and when the last had one.
+
+    A load skips the movies whose document has not landed, so this tells how long to wait and when to load again.
+    """
+    waited = F.unix_micros("landed_at") - F.unix_micros("run_ts")
+    shares = [F.avg((waited <= limit * _MICROS_PER_HOUR).cast("int")).alias(f"share_{limit}h") for limit in hours]
+    return (
+        documents.where("id IS NOT NULL")
+        .groupBy("run_ts", "id")
+        .agg(F.min("landed_at").alias("landed_at"))
+        .groupBy("run_ts")
+        .agg(F.count("*").alias("n_movies"), *shares, F.max("landed_at").alias("complete_at"))
+    )
+
+
 def listing_churn(pages: DataFrame) -> DataFrame:
     """Per run, the listed movies that were kept, are new or returned, and those dropped since the run before."""
     sightings = (

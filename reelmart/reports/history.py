@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import week_start
-from reelmart.functions.measures import TALLY, chart_order, ratio, tally, tally_figures
+from reelmart.functions.measures import TALLY, avg_popularity, chart_order, mean, ratio, tally, tally_figures
 from reelmart.operators.dedup import last_per_key
 from reelmart.operators.normalise import RECENCY, movie_rows
 from reelmart.operators.ranking import numbered, top_per_group
@@ -58,6 +58,28 @@ def genre_popularity_month_ends(facts: DataFrame, links: DataFrame) -> DataFrame
     )
 
 
+def genre_freshness(facts: DataFrame, links: DataFrame, fresh_days: int) -> DataFrame:
+    """How old the latest snapshots behind each genre's figures are, and its popularity over the fresh ones alone.
+
+    A movie that leaves the listing keeps its last snapshot for good, so a ranking can rest on old news. Ages are
+    counted from the newest day with facts, and a snapshot is fresh if it is less than ``fresh_days`` old.
+    """
+    fresh = F.col("age") < fresh_days
+    return (
+        latest_facts(facts)
+        .withColumn("age", F.datediff(facts.agg(F.max("date_id")).scalar(), "snapshot_date"))
+        .join(links, "movie_id")
+        .groupBy("genre_id")
+        .agg(
+            F.count("*").alias("n_movies"),
+            F.count_if(fresh).alias("n_fresh"),
+            F.avg("age").alias("mean_age_days"),
+            avg_popularity(),
+            mean(F.when(fresh, F.col("popularity"))).alias("fresh_popularity"),
+        )
+    )
+
+
 def genre_weekly_trend(facts: DataFrame, links: DataFrame) -> DataFrame:
     """Each genre's mean popularity per week, and its ``growth`` factor over the week just before."""
     movie_weeks = facts.groupBy("movie_id", week_start("date_id").alias("week_start")).agg(

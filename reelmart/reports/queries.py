@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.continents import lookup_effect
-from reelmart.reports import catalogue, crawl, dashboard, estimates, history, integrity, views
+from reelmart.reports import catalogue, crawl, dashboard, estimates, history, integrity, overwrites, views
 from reelmart.schema import (
     API_RESPONSES,
     BRIDGE_MOVIE_COMPANY,
@@ -146,6 +146,12 @@ def genre_popularity_month_ends(spark: SparkSession, folder: str) -> DataFrame:
     return history.genre_popularity_month_ends(*read_tables(spark, folder, FACT_MOVIE_DAILY, BRIDGE_MOVIE_GENRE))
 
 
+def genre_freshness(spark: SparkSession, folder: str, fresh_days: int = 7) -> DataFrame:
+    """How old the snapshots behind each genre's figures are, and its popularity over the fresh ones."""
+    store = TableStore(spark, folder)
+    return history.genre_freshness(views.recent_facts(store), store.read(BRIDGE_MOVIE_GENRE), fresh_days)
+
+
 def genre_weekly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each genre's weekly popularity and its growth."""
     return history.genre_weekly_trend(*read_tables(spark, folder, FACT_MOVIE_DAILY, BRIDGE_MOVIE_GENRE))
@@ -209,6 +215,11 @@ def response_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.field_drift(read_landed(spark, folder, API_RESPONSES))
 
 
+def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, how soon its movies had their documents."""
+    return crawl.run_completeness(read_landed(spark, folder, MOVIE_DOCUMENTS))
+
+
 def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, the movies kept, new, returned and dropped."""
     return crawl.listing_churn(read_landed(spark, folder, DISCOVERY_PAGES))
@@ -220,6 +231,17 @@ def enrichment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_effect(countries, parse_lookup(read_landed(spark, folder, CONTINENT_CSV)))
 
 
+def movie_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of the movie table, the stored values that the documents would keep, fill, change or erase."""
+    (movies,) = read_tables(spark, folder, DIM_MOVIE)
+    return overwrites.movie_overwrites(movies, read_landed(spark, folder, MOVIE_DOCUMENTS))
+
+
+def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension keys with several spellings: the one that a load would store, and the usual one."""
+    return overwrites.name_conflicts(read_landed(spark, folder, MOVIE_DOCUMENTS))
+
+
 def stale_links(spark: SparkSession, folder: str) -> DataFrame:
     """Stored links that the source no longer reports."""
     return integrity.stale_links(TableStore(spark, folder), read_landed(spark, folder, MOVIE_DOCUMENTS))

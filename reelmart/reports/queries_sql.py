@@ -183,6 +183,14 @@ GENRE_POPULARITY_MONTH_ENDS_SQL = f"""
     FROM standing JOIN {GENRE_LINKS} USING (movie_id) GROUP BY ALL
 """
 
+GENRE_FRESHNESS_SQL = f"""
+    SELECT genre_id, count(*) AS n_movies, count(*) FILTER (age < 7) AS n_fresh, avg(age) AS mean_age_days,
+           {AVG_POPULARITY}, avg(popularity) FILTER (age < 7) AS fresh_popularity
+    FROM (SELECT *, max(date_id) OVER () - date_id AS age FROM fact_movie_daily
+          QUALIFY date_id = max(date_id) OVER (PARTITION BY movie_id))
+    JOIN {GENRE_LINKS} USING (movie_id) GROUP BY genre_id
+"""
+
 GENRE_WEEKLY_TREND_SQL = f"""
     WITH weeks AS (
         SELECT genre_id, CAST(date_trunc('week', date_id) AS DATE) AS week_start,
@@ -287,6 +295,16 @@ RESPONSE_FIELD_DRIFT_SQL = f"""
     FROM members GROUP BY ALL
 """
 
+RUN_COMPLETENESS_SQL = """
+    SELECT run_ts, count(DISTINCT id) AS n_movies,
+           count(DISTINCT id) FILTER (landed_at <= run_ts + INTERVAL 1 HOUR) / n_movies AS share_1h,
+           count(DISTINCT id) FILTER (landed_at <= run_ts + INTERVAL 6 HOURS) / n_movies AS share_6h,
+           count(DISTINCT id) FILTER (landed_at <= run_ts + INTERVAL 24 HOURS) / n_movies AS share_24h,
+           max(first_landed) AS complete_at
+    FROM (SELECT *, min(landed_at) OVER (PARTITION BY run_ts, id) AS first_landed FROM movie_documents)
+    WHERE id IS NOT NULL GROUP BY run_ts
+"""
+
 LISTING_CHURN_SQL = f"""
     WITH listings AS (
         SELECT run_ts, coalesce(list(DISTINCT movie_id) FILTER (movie_id IS NOT NULL), []) AS ids
@@ -312,6 +330,34 @@ ENRICHMENT_SUMMARY_SQL = f"""
     LEFT JOIN dim_country c ON c.iso_3166_1 = l.iso_3166_1
 """
 
+# The value that stands for "unknown" in each descriptive column of a movie, besides null.
+_UNKNOWN = {
+    **dict.fromkeys(["title", "original_title", "status", "original_language", "homepage", "imdb_id"], "''"),
+    **dict.fromkeys(["budget_usd", "revenue_usd"], "0"),
+    **dict.fromkeys(["release_date", "runtime_minutes", "adult"], "NULL"),
+}
+MOVIE_OVERWRITES_SQL = f"WITH incoming AS (SELECT {MOVIE_COLUMNS} FROM {NEWEST_DOCUMENTS})" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) FILTER (was IS NOT DISTINCT FROM becomes) AS n_kept,
+           count(becomes) FILTER (was IS NULL) AS n_filled, count(*) FILTER (was <> becomes) AS n_changed,
+           count(was) FILTER (becomes IS NULL) AS n_erased
+    FROM (SELECT nullif(m.{name}, {unknown}) AS was, nullif(i.{name}, {unknown}) AS becomes
+          FROM dim_movie m JOIN incoming i USING (movie_id))
+    HAVING count(*) > 0
+    """
+    for name, unknown in _UNKNOWN.items()
+)
+
+NAME_CONFLICTS_SQL = f"""
+    SELECT facet AS dimension, item_key, count(DISTINCT [name]) AS n_spellings,
+           first(name ORDER BY run_ts DESC, fetch_id, entry_pos) AS loaded_name,
+           first(n_movies ORDER BY run_ts DESC, fetch_id, entry_pos) AS loaded_name_movies,
+           first(name ORDER BY n_movies DESC, name NULLS FIRST) AS usual_name, max(n_movies) AS usual_name_movies
+    FROM (SELECT *, count(DISTINCT movie_id) OVER (PARTITION BY facet, item_key, name) AS n_movies
+          FROM {entries_of(SOUND_DOCUMENTS)})
+    GROUP BY facet, item_key HAVING n_spellings > 1
+"""
+
 STALE_LINKS_SQL = f"""
     WITH newest AS {NEWEST_DOCUMENTS}
     SELECT facet AS bridge, movie_id, item_key, run_ts

@@ -42,9 +42,12 @@ SPIKE_ALERTS = Table(
 )
 
 
-def movie_latest(documents: DataFrame) -> StreamJob:
-    """Publish to ``MOVIE_STATE`` the newest state, number of fetches and peak of each movie that a batch touches."""
-    fetches = sound(documents).select(
+def movie_latest(documents: DataFrame, max_delay: str | None = None) -> StreamJob:
+    """Publish to ``MOVIE_STATE`` the newest state, number of fetches and peak of each movie that a batch touches.
+
+    Without a ``max_delay`` the id of every fetch is remembered. With one, only a row per movie is kept for good.
+    """
+    fetches = forget_after(sound(documents), "run_ts", max_delay).select(
         *RECENCY,
         F.col("id").alias("movie_id"),
         text_fallback("title", "name").alias("title"),
@@ -52,7 +55,7 @@ def movie_latest(documents: DataFrame) -> StreamJob:
         utc_day("run_ts").alias("snapshot_date"),
     )
     totals = {"n_fetches": F.count("*"), "peak_popularity": F.max("popularity")}
-    states = last_per_key(fetches.dropDuplicates(["fetch_id"]), ["movie_id"], RECENCY, **totals)
+    states = last_per_key(fetches.dropDuplicates(list(RECENCY)), ["movie_id"], RECENCY, **totals)
     return MOVIE_STATE.fed_by(states)
 
 

@@ -15,13 +15,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A local session in a time zone far from UTC, which no result may depend on."""
+    """A local session that retries a failed task, in a time zone far from UTC, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

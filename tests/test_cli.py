@@ -86,5 +86,17 @@ def test_a_refresh_after_the_lenient_load_counts_each_movie_once(spark, run, tmp
     assert rows(spark.read.parquet(str(tmp_path / "ranking"))) == [(3, 4.0, None, 1)]
 
 
+def test_queries_take_typed_parameters_and_a_mistyped_folder_fails(spark, run, tmp_path, awkward_data, caplog):
+    def query(name, parameter, value):
+        status = run("query", name, "--param", parameter, value, "--output", tmp_path / name, folder=awkward_data)
+        return spark.read.parquet(str(tmp_path / name)) if status == 0 else None
+
+    assert query("top_n_movies", "size", 3).count() == 3
+    assert set(rows(query("top_movies_by_continent", "continent", "Eldmark"), "continent")) == {("Eldmark",)}
+    assert query("prune_calendar", "keep_from", "2022-02-02").count() == 2
+    assert query("genre_freshness", "days", 3) is None and "it takes: fresh_days" in caplog.text
+    assert run("check", folder="mistyped") == cli.FAILED
+
+
 def test_every_named_query_says_what_it_does():
     assert all(query.__doc__ for query in cli.named_queries().values())

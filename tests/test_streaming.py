@@ -83,6 +83,14 @@ def test_movie_state_survives_restarts_and_only_changed_movies_are_published(fee
     assert rows(published, "movie_id", "title", "popularity", "n_fetches", "peak_popularity") == [(1, "New", 2, 2, 8)]
 
 
+def test_a_promised_delay_forgets_fetches_but_never_a_movie(feeder):
+    deliver = feeder(partial(popularity.movie_latest, max_delay="1 day"), schema.MOVIE_DOCUMENTS)
+    first, much_later = document(MORNING, 1, popularity=8), MORNING + timedelta(days=30)
+    deliver([first, document(much_later, 2)])
+    store = deliver([first, document(much_later, 1, popularity=2)])
+    assert rows(popularity.MOVIE_STATE.read(store), "movie_id", "n_fetches", "peak_popularity")[0] == (1, 2, 8)
+
+
 def test_a_batch_repeated_after_a_crash_is_not_applied_twice(feeder, monkeypatch):
     deliver = feeder(popularity.movie_latest, schema.MOVIE_DOCUMENTS)
     commit_batch = StreamJob.commit_batch
