@@ -75,6 +75,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _init(store: TableStore, args: argparse.Namespace) -> None:
     """Create the absent tables and extend the calendar."""
+    if args.buckets is not None:
+        setup.use_buckets(store, args.buckets)
     setup.initialise(store, args.today)
 
 
@@ -234,7 +236,9 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    command(_init).add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    sub = command(_init)
+    sub.add_argument("--today", type=date.fromisoformat, default=datetime.now(UTC).date())
+    sub.add_argument("--buckets", type=int, help="keep movies and links in this many buckets, which saves shuffles")
 
     sub = command(_load, landed)
     source = sub.add_mutually_exclusive_group(required=True)

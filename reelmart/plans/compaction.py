@@ -11,17 +11,25 @@ from reelmart.sources.store import Replace, ReplaceDays, TableStore
 
 
 def compact(store: TableStore, tables: Iterable[Table]) -> None:
-    """Gather what many appends have scattered: a whole table, or of one stored by day only the days concerned."""
+    """Gather what many appends have scattered: a whole table, or of one stored by day only the days concerned.
+
+    A table that is not in the warehouse's present number of buckets is rewritten as well.
+    """
     writes = []
     for table in tables:
         if days := store.scattered_days(table, n_folders=2):
             writes.append(ReplaceDays(table, store.read(table, days), days))
-        elif not table.day_column and len(store.parts(table)) > 1:
+        elif not table.day_column and not _is_tidy(store, table):
             writes.append(Replace(table, store.read(table).hint("rebalance")))
     if writes:
         store.commit(writes)
 
 
+def _is_tidy(store: TableStore, table: Table) -> bool:
+    parts = store.parts(table)
+    return len(parts) <= 1 and all(part.buckets == store.buckets(table) for part in parts)
+
+
 def digest_history(store: TableStore) -> None:
     """Note each movie's newest fact. From then on the views read that and the later days, not the whole history."""
     newest = last_per_key(recent_facts(store), FACT_DIGEST.key, ["date_id"])

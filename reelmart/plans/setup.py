@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.dates import add_years, date_parts
 from reelmart.runtime.scratch import scratch_folder
-from reelmart.schema import DIM_DATE, WAREHOUSE_TABLES
+from reelmart.schema import DIM_DATE, DIM_MOVIE, WAREHOUSE_TABLES
 from reelmart.sources.store import Append, Replace, TableStore, Write
 
 YEARS_BACK = 3
@@ -35,6 +35,18 @@ def initialise(store: TableStore, today: date) -> None:
         store.commit(writes)
 
 
+def use_buckets(store: TableStore, n_buckets: int) -> None:
+    """From now on write movies, links and the digest in so many buckets by movie, or with 0 in none.
+
+    Loads and views then shuffle only new rows, provided that there are at least as many buckets as shuffle
+    partitions. Stored tables stay readable as they are, and ``compaction.compact`` converts them.
+    """
+    if n_buckets < 0:
+        raise ValueError(f"the number of buckets cannot be {n_buckets}")
+    if n_buckets != store.buckets(DIM_MOVIE):
+        store.commit([], buckets=n_buckets)
+
+
 def working_copy(spark: SparkSession, folder: str, today: date | None = None) -> TableStore:
     """A scratch clone of a warehouse on which to try a job, initialised if ``today`` is given."""
     clone = TableStore(spark, folder).clone(scratch_folder(spark, "warehouse"), WAREHOUSE_TABLES)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import MEASURE_COLUMNS, avg_popularity, chart_order, total_votes
 from reelmart.operators.continents import movie_continents
+from reelmart.runtime.frames import union_all
 from reelmart.schema import (
     BRIDGE_MOVIE_COUNTRY,
     BRIDGE_MOVIE_GENRE,
@@ -40,16 +41,31 @@ def latest_facts(facts: DataFrame, *per: str) -> DataFrame:
 
 def recent_facts(store: TableStore) -> DataFrame:
     """Facts that include each movie's newest: the digest and the days written since, or else the whole history."""
-    if not store.has(FACT_DIGEST):
-        return store.read(FACT_MOVIE_DAILY)
+    return union_all(_digest_and_days_since(store)) if store.has(FACT_DIGEST) else store.read(FACT_MOVIE_DAILY)
+
+
+def _digest_and_days_since(store: TableStore) -> tuple[DataFrame, DataFrame]:
     days = store.days_written_since(FACT_MOVIE_DAILY, store.notes["digested_version"])
-    return store.read(FACT_DIGEST).where(~F.col("date_id").isin(days)).union(store.read(FACT_MOVIE_DAILY, days))
+    return store.read(FACT_DIGEST).where(~F.col("date_id").isin(days)), store.read(FACT_MOVIE_DAILY, days)
 
 
 def movie_latest(store: TableStore) -> DataFrame:
     """The newest snapshot of every movie that has one, with its title and release date."""
     movies = store.read(DIM_MOVIE).select("movie_id", "title", "release_date")
-    return movies.join(latest_facts(recent_facts(store)), "movie_id")
+    if not store.has(FACT_DIGEST):
+        return movies.join(latest_facts(store.read(FACT_MOVIE_DAILY)), "movie_id")
+
+    # The two sources are joined one by one, since stacking them would cost the digest its buckets.
+    digest, days_since = _digest_and_days_since(store)
+    digested = digest.select("movie_id", F.struct(F.expr("date_id AS snapshot_date"), *MEASURE_COLUMNS).alias("old"))
+    written = latest_facts(days_since).select("movie_id", F.struct("snapshot_date", *MEASURE_COLUMNS).alias("new"))
+    return (
+        movies.join(digested, "movie_id", "left")
+        .join(written, "movie_id", "left")
+        .withColumn("latest", F.greatest("old", "new"))
+        .where("latest IS NOT NULL")
+        .select(*movies.columns, *(f"latest.{name}" for name in (*MEASURE_COLUMNS, "snapshot_date")))
+    )
 
 
 def genre_popularity(store: TableStore, latest: DataFrame) -> DataFrame:

@@ -40,7 +40,11 @@ class ForeignKey:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's declaration. With a ``day_column`` it is stored in one folder per day."""
+    """A table's declaration.
+
+    With a ``day_column`` it is stored in one folder per day, and with a ``bucket_column`` in buckets if the
+    warehouse has any.
+    """
 
     name: str
     schema: T.StructType
@@ -48,6 +52,7 @@ class Table:
     required: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     day_column: str | None = None
+    bucket_column: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -117,6 +122,7 @@ DIM_MOVIE = Table(
     ),
     key=("movie_id",),
     required=("title",),
+    bucket_column="movie_id",
 )
 DIM_GENRE = Table("dim_genre", record(genre_id=LONG, name=TEXT), key=("genre_id",), required=("name",))
 DIM_COMPANY = Table(
@@ -136,6 +142,7 @@ def _bridge(name: str, dimension: Table) -> Table:
         record(movie_id=LONG, **{item: dimension.schema[item].dataType}),
         key=("movie_id", item),
         foreign_keys=(ForeignKey("movie_id", DIM_MOVIE), ForeignKey(item, dimension)),
+        bucket_column="movie_id",
     )
 
 
@@ -152,7 +159,11 @@ FACT_MOVIE_DAILY = Table(
 )
 # Each movie's newest fact as of the last compaction. Where it exists, the views need only the days written since.
 FACT_DIGEST = Table(
-    "fact_digest", FACT_MOVIE_DAILY.schema, key=("movie_id",), foreign_keys=(ForeignKey("movie_id", DIM_MOVIE),)
+    "fact_digest",
+    FACT_MOVIE_DAILY.schema,
+    key=("movie_id",),
+    foreign_keys=(ForeignKey("movie_id", DIM_MOVIE),),
+    bucket_column="movie_id",
 )
 
 

@@ -25,6 +25,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.runtime.buckets import read_bucketed, write_bucketed
 from reelmart.runtime.files import Folder
 from reelmart.runtime.frames import empty_frame, side_by_side, union_all
 from reelmart.schema import Table
@@ -40,13 +41,14 @@ class ConcurrentWriteError(RuntimeError):
 class Part:
     """A folder holding rows of a table: those of one ``day``, or of any day but ``hidden_days``.
 
-    ``version`` is the commit that wrote it, and 0 for files from elsewhere.
+    ``version`` is the commit that wrote it, and 0 for files from elsewhere. ``buckets`` is 0 if it has none.
     """
 
     path: str
     version: int = 0
     day: str | None = None
     hidden_days: Collection[str] = ()
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -101,6 +103,10 @@ class TableStore:
         self.notes: dict[str, Any] = newest.get("notes", {})
         self._parts = {name: [Part(**part) for part in parts] for name, parts in newest.get("tables", {}).items()}
 
+    def buckets(self, table: Table) -> int:
+        """The number of buckets in which the table is written from now on, or 0."""
+        return self.notes.get("buckets", 0) if table.bucket_column else 0
+
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
         return table.name in self._parts or bool(self.parts(table))
@@ -125,10 +131,12 @@ class TableStore:
         """The table's rows, or with ``days`` only theirs, without listing the files of other days.
 
         A bridge is a set, but files from elsewhere may repeat a link. Repeats are dropped within the shuffle by
-        movie that a join needs in any case.
+        movie that a join needs in any case, or else within the buckets.
         """
         rows = self.read_verbatim(table, days)
-        return rows.repartition(table.key[0]).distinct() if table.columns == list(table.key) else rows
+        if table.columns != list(table.key):
+            return rows
+        return (rows if self.buckets(table) else rows.repartition(table.key[0])).distinct()
 
     def read_verbatim(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """Like ``read``, but exactly the rows in the files, for audits and rewrites."""
@@ -179,25 +187,34 @@ class TableStore:
         return part.path if ":/" in part.path else f"{self.folder.uri}/{part.path}"
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        """One scan for all day folders under a root, so that filters on the day prune partitions."""
+        """One scan for all parts that are laid out alike, so that day filters prune folders and buckets line up."""
         alike = defaultdict(list)
         for part in parts:
-            path = self._locate(part)
-            alike[path.rsplit("/", 2)[0] if part.day else None, tuple(part.hidden_days)].append(path)
-        scans = []
-        for (root, hidden_days), paths in alike.items():
-            reader = self.spark.read.schema(table.schema)
-            scan = (reader.option("basePath", root) if root else reader).parquet(*paths)
-            if hidden_days:
-                scan = scan.where(f"NOT {_is_one_of(table, hidden_days)}")
-            scans.append(scan if scan.columns == table.columns else scan.selectExpr(*table.columns))
+            alike[self._root(part), tuple(part.hidden_days), part.buckets].append(part)
+        scans = [self._scan_alike(table, group) for group in alike.values()]
         return union_all(scans) if scans else empty_frame(self.spark, table.schema)
 
+    def _root(self, part: Part) -> str:
+        return self._locate(part).rsplit("/", 2 if part.day else 1)[0]
+
+    def _scan_alike(self, table: Table, parts: list[Part]) -> DataFrame:
+        layout, paths = parts[0], [self._locate(part) for part in parts]
+        if layout.buckets:
+            return read_bucketed(self.spark, paths, table.schema, table.bucket_column, layout.buckets)
+        reader = self.spark.read.schema(table.schema)
+        scan = (reader.option("basePath", self._root(layout)) if layout.day else reader).parquet(*paths)
+        if layout.hidden_days:
+            scan = scan.where(f"NOT {_is_one_of(table, layout.hidden_days)}")
+        return scan if scan.columns == table.columns else scan.selectExpr(*table.columns)
+
     def _write(self, write: Write) -> tuple[str, list[Part]]:
         table, version = write.table, self.version + 1
         path = f"{table.name}/write_id=v{version}-{uuid.uuid4().hex}"
         rows = write.rows.selectExpr(*table.columns).to(table.schema)
-        if table.day_column is None:
+        if n_buckets := self.buckets(table):
+            write_bucketed(rows, f"{self.folder.uri}/{path}", table.bucket_column, n_buckets)
+            written = [Part(path, version, buckets=n_buckets)]
+        elif table.day_column is None:
             rows.write.parquet(f"{self.folder.uri}/{path}")
             written = [Part(path, version)]
         else:

@@ -276,6 +276,7 @@ def test_after_a_digest_the_views_skip_old_days_and_still_follow_loads_and_delet
     def assert_latest_is_current():
         from_history = views.latest_facts(store.read(schema.FACT_MOVIE_DAILY))
         assert rows(views.latest_facts(views.recent_facts(store))) == rows(from_history)
+        assert rows(views.movie_latest(store), *from_history.columns) == rows(from_history)
 
     compaction.digest_history(store)
     load.load(store, _crawl(spark, crawl_of(at("2024-01-03T20:00"), SEQUEL | {"popularity": None}, {"id": 2, **TWIN})))
