@@ -90,14 +90,25 @@ def _components_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
 def communities(graph: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Label the nodes so that much more ``weight`` lies within labels than by chance. Edges are given both ways.
 
-    In each pass a node picks the neighbour with which it gains most modularity, and merges into it if that one is
-    stronger and stays put. Gains are discounted by the neighbour's strength, or a hub would swallow everyone who
-    ever met it. The last pass is the first that adds less than ``min_gain``.
+    Nodes are first merged into groups. That leaves some on the wrong side, so each then gets to change its group.
     """
-    labellings = []
     total = graph.agg(F.sum("weight")).first()[0] or 1
+    nodes = _with_strength(graph)
+    return _regrouped(graph, nodes, _merged_groups(graph, nodes, total, min_gain), total)
+
+
+def _with_strength(graph: DataFrame) -> KeySummary:
+    return summarise(graph, ["node"], strength=F.sum("weight").cast("double"))
+
+
+def _merged_groups(graph: DataFrame, nodes: KeySummary, total: float, min_gain: float) -> DataFrame:
+    """Each node's ``label`` after passes of merging, the last of which adds less than ``min_gain`` in modularity.
+
+    In each pass a node picks the neighbour with which it gains most, and merges into it if that one is stronger and
+    stays put. Gains are discounted by the neighbour's strength, or a hub would swallow everyone who ever met it.
+    """
+    labellings = []
     while True:
-        nodes = summarise(graph, ["node"], strength=F.sum("weight").cast("double"))
         moves = _moves(graph, nodes, total)
         labels, step = materialise_and_measure(
             nodes.table.join(moves, "node", "left").selectExpr("node", "coalesce(target, node) AS label", "gain"),
@@ -108,6 +119,20 @@ def communities(graph: DataFrame, min_gain: float = 0.01) -> DataFrame:
             return _final_labels(labellings)
         merged = _relabel(graph, labellings[-1], nodes.spread)
         graph = materialise(merged.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
+        nodes = _with_strength(graph)
+
+
+def _regrouped(graph: DataFrame, nodes: KeySummary, labels: DataFrame, total: float) -> DataFrame:
+    """Give each node the label, its own or a neighbour's, to which it is tied most beyond what chance would give."""
+    members = nodes.table.join(labels, "node")
+    groups = summarise(members, ["label"], volume=F.sum("strength"))
+    placed = groups.attach(members.drop("n_rows"))
+    offered = nodes.spread.join(graph, placed).selectExpr("neighbour AS node", "label", "volume", "weight")
+    own = placed.selectExpr("node", "label", "volume - strength", "0")
+    choices = offered.union(own).groupBy("node", "label")
+    ties = choices.agg(F.min("volume").alias("others"), F.sum("weight").alias("tie"))
+    best = F.expr(f"max_by(label, struct(tie - strength * others / {total}, xxhash64(label))) AS label")
+    return materialise(nodes.attach(ties).groupBy("node").agg(best))
 
 
 def _moves(graph: DataFrame, nodes: KeySummary, total: float) -> DataFrame:

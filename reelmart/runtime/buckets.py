@@ -13,6 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.runtime.settings import session_defaults
+
+# Spark would look for a streaming sink's log below a pattern of folders, and print a stack trace on finding none.
+_NOT_A_SINK = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def write_bucketed(rows: DataFrame, folder: str, column: str, n_buckets: int) -> None:
     """Write one file per bucket to a new folder."""
@@ -26,7 +31,7 @@ def read_bucketed(
 ) -> DataFrame:
     """One scan of sibling folders that were all written with these buckets."""
     parent, names = folders[0].rpartition("/")[0], [folder.rpartition("/")[2] for folder in folders]
-    with _borrowed_table_name(spark) as name:
+    with _borrowed_table_name(spark) as name, session_defaults(spark, _NOT_A_SINK):
         spark.sql(
             f"""CREATE TABLE {name} ({schema.toDDL()}) USING parquet
                 CLUSTERED BY ({column}) INTO {n_buckets} BUCKETS LOCATION :pattern""",

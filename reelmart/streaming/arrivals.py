@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from reelmart.runtime.files import Folder
 from reelmart.runtime.frames import SHUFFLE_PARTITIONS, across_all_cores, fixed_partitions, union_all
 from reelmart.runtime.scratch import scratch_folder
+from reelmart.runtime.settings import session_defaults
 from reelmart.sources.store import TableStore
-from reelmart.streaming.sinks import StreamJob, session_defaults
+from reelmart.streaming.sinks import StreamJob
 
 REPLAY_BATCHES = 3
 

@@ -6,17 +6,18 @@ recognised and changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelmart.operators.dedup import last_per_key
 from reelmart.runtime.scratch import staged
+from reelmart.runtime.settings import session_defaults
 from reelmart.schema import LONG, Table, record
 from reelmart.sources.store import Append, Replace, TableStore, Write
 
@@ -105,16 +106,3 @@ class Changelog:
 def forget_after(rows: DataFrame, event_time: str, max_delay: str | None) -> DataFrame:
     """Let Spark drop state, and rows, older than a ``max_delay`` such as "7 days". Without one, no row is too late."""
     return rows if max_delay is None else rows.withWatermark(event_time, max_delay)
-
-
-@contextmanager
-def session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for as long as it takes a starting query to copy them."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

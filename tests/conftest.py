@@ -14,12 +14,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session that retries a failed task, in a time zone far from UTC, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalogue")),
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
