@@ -20,10 +20,9 @@ _NOT_A_SINK = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
 def write_bucketed(rows: DataFrame, folder: str, column: str, n_buckets: int) -> None:
-    """Write one file per bucket to a new folder."""
+    """Write to a new folder. Each task makes a file for every bucket that it has rows of."""
     with _borrowed_table_name(rows.sparkSession) as name:
-        writer = rows.repartition(n_buckets, column).write.bucketBy(n_buckets, column).sortBy(column)
-        writer.saveAsTable(name, format="parquet", path=folder)
+        rows.write.bucketBy(n_buckets, column).sortBy(column).saveAsTable(name, format="parquet", path=folder)
 
 
 def read_bucketed(

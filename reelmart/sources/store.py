@@ -19,7 +19,7 @@ import uuid
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable
 from copy import copy
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.runtime.buckets import read_bucketed, write_bucketed
 from reelmart.runtime.files import Folder
-from reelmart.runtime.frames import empty_frame, side_by_side, union_all
+from reelmart.runtime.frames import SHUFFLE_PARTITIONS, empty_frame, side_by_side, union_all
 from reelmart.schema import Table
 
 _MANIFESTS = "_manifests"
@@ -53,10 +53,14 @@ class Part:
 
 @dataclass(frozen=True)
 class Write:
-    """New rows for a table. The subclasses say what becomes of the stored ones."""
+    """New rows for a table. The subclasses say what becomes of the stored ones.
+
+    Rows that come ``in_buckets``, one bucket to a task, are written without a shuffle.
+    """
 
     table: Table
     rows: DataFrame
+    in_buckets: bool = field(default=False, kw_only=True)
 
     def surviving(self, stored: list[Part]) -> list[Part]:
         raise NotImplementedError
@@ -107,6 +111,13 @@ class TableStore:
         """The number of buckets in which the table is written from now on, or 0."""
         return self.notes.get("buckets", 0) if table.bucket_column else 0
 
+    def joins_by_bucket(self, table: Table) -> bool:
+        """Whether Spark gives each of the table's buckets a task of its own in a join that it cannot broadcast."""
+        n_buckets = self.buckets(table)
+        if not n_buckets or n_buckets < int(self.spark.conf.get(SHUFFLE_PARTITIONS)):
+            return False
+        return [part.buckets for part in self.parts(table)] == [n_buckets]
+
     def has(self, table: Table) -> bool:
         """Whether the table exists, even without rows."""
         return table.name in self._parts or bool(self.parts(table))
@@ -212,7 +223,8 @@ class TableStore:
         path = f"{table.name}/write_id=v{version}-{uuid.uuid4().hex}"
         rows = write.rows.selectExpr(*table.columns).to(table.schema)
         if n_buckets := self.buckets(table):
-            write_bucketed(rows, f"{self.folder.uri}/{path}", table.bucket_column, n_buckets)
+            by_bucket = rows if write.in_buckets else rows.repartition(n_buckets, table.bucket_column)
+            write_bucketed(by_bucket, f"{self.folder.uri}/{path}", table.bucket_column, n_buckets)
             written = [Part(path, version, buckets=n_buckets)]
         elif table.day_column is None:
             rows.write.parquet(f"{self.folder.uri}/{path}")

@@ -71,6 +71,14 @@ def test_a_merge_shuffles_only_its_batch(stores, documents, shuffled_tables):
         assert shuffled_tables(write.rows) == {"movie_documents"}
 
 
+def test_merged_movies_are_written_straight_back_as_one_file_per_bucket(stores, documents, configure):
+    _, bucketed = stores
+    assert merges.merge_movies(bucketed, documents).in_buckets
+    assert len(bucketed.read(schema.DIM_MOVIE).inputFiles()) == N_BUCKETS
+    configure("spark.sql.shuffle.partitions", N_BUCKETS + 1)
+    assert not merges.merge_movies(bucketed, documents).in_buckets
+
+
 def test_the_number_of_buckets_may_change_between_writes(spark, tmp_path):
     store, bridge = TableStore(spark, tmp_path / "the studio's warehouse"), schema.BRIDGE_MOVIE_GENRE
     for genre_id, n_buckets in enumerate([0, 2, 5, 5]):
