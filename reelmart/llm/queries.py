@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.llm import bpe, hamming, simhash_dedup, suffix_dedup
+from reelmart.llm import bpe, decontamination, hamming, sharding, simhash_dedup, suffix_dedup, toxicity, url_filter, warc
+from reelmart.runtime.scratch import materialise, scratch_folder
+
+# A fifth of the documents, whose labels are kept for judging the toxicity model.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+
+# The (verdict, host, path) rules that apply unless others are given.
+DEFAULT_URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +50,49 @@ def token_round_trip(spark: SparkSession, folder: str, ranks_file: str | None =
         "sha2(token_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def shard_assignment(spark: SparkSession, folder: str, n_shards: int = 8, map_folder: str | None = None) -> DataFrame:
+    """Each document's shard, balanced by bytes, and as ``slot`` its position there. The map is kept in ``map_folder``."""
+    checksum = "crc32(coalesce(text, '')) AS text_crc32"
+    records = materialise(sharding.records_of(read_table(spark, folder, "documents"), checksum))
+    slot_map = sharding.rebalance(records, map_folder or scratch_folder(spark, "slot-maps"), n_shards)
+    return sharding.place(records, slot_map).selectExpr(
+        *("doc_id", "size", "text_crc32"),
+        "'bytes' AS law",
+        "shard",
+        "position AS slot",
+        "CAST(NULL AS INT) AS grown_shard",
+        "virtual_slot",
+        f"{slot_map.version} AS map_version",
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model trained on the folder's labels, except those that are held out."""
+    return toxicity.train(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(f"NOT {HELD_OUT}"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and offending spans, and whether its label was held out of training."""
+    scored = toxicity.score(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "INT(score >= 0.5) AS predicted", "spans")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and if so the closest item and where it stands."""
+    return decontamination.report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Write the pages as WARC files to ``archive``, or to scratch space, and list the records read back."""
+    archive = archive or scratch_folder(spark, "warc")
+    warc.write_archive(read_table(spark, folder, "pages"), archive)
+    records = warc.read_archive(spark, archive)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts(spark: SparkSession, folder: str, rules_folder: str | None = None) -> DataFrame:
+    """Each page's verdict under a Parquet table of rules, or the default ones. What no rule fits is allowed."""
+    rules = spark.read.parquet(rules_folder) if rules_folder else url_filter.rule_table(spark, DEFAULT_URL_RULES)
+    return url_filter.judge(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
