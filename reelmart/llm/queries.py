@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.llm import bpe, decontamination, hamming, sharding, simhash_dedup, suffix_dedup, toxicity, url_filter, warc
+from reelmart.llm import bpe, decontamination, sharding, simhash_dedup, suffix_dedup, toxicity, url_filter, warc
+from reelmart.llm.hamming import as_hex
 from reelmart.runtime.scratch import materialise, scratch_folder
 
 # A fifth of the documents, whose labels are kept for judging the toxicity model.
@@ -37,7 +38,7 @@ def repeated_strings(spark: SparkSession, folder: str, min_bytes: int = 400) ->
 def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Each document's SimHash fingerprint and the least document of its group of near duplicates."""
     groups = simhash_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words, max_distance)
-    return groups.selectExpr("doc_id", f"{hamming.as_hex('fingerprint')} AS fingerprint", "component_id")
+    return groups.selectExpr("doc_id", f"{as_hex('fingerprint')} AS fingerprint", "component_id")
 
 
 def token_round_trip(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def token_round_trip(spark: SparkSession, folder: str, ranks_file: str | None =
 
 
 def shard_assignment(spark: SparkSession, folder: str, n_shards: int = 8, map_folder: str | None = None) -> DataFrame:
-    """Each document's shard, balanced by bytes, and as ``slot`` its position there. The map is kept in ``map_folder``."""
+    """Each document's shard, balanced by bytes, and as ``slot`` its position there. ``map_folder`` keeps the map."""
     checksum = "crc32(coalesce(text, '')) AS text_crc32"
     records = materialise(sharding.records_of(read_table(spark, folder, "documents"), checksum))
     slot_map = sharding.rebalance(records, map_folder or scratch_folder(spark, "slot-maps"), n_shards)
@@ -70,7 +71,8 @@ def shard_assignment(spark: SparkSession, folder: str, n_shards: int = 8, map_fo
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """A model trained on the folder's labels, except those that are held out."""
-    return toxicity.train(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(f"NOT {HELD_OUT}"))
+    labels = read_table(spark, folder, "labels").where(f"NOT {HELD_OUT}")
+    return toxicity.train(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,9 +81,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "INT(score >= 0.5) AS predicted", "spans")
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds a copy of a benchmark item, and if so the closest item and where it stands."""
-    return decontamination.report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of a document that copies a benchmark item, with where it stands and how similar it is."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).drop("digest")
 
 
 def archive_round_trip(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ URL_VERDICTS_SQL = """
                ('allow', 'org', '/fr/')),
     tails AS (
         SELECT page_id,
-               split_part(split_part(IF(contains(url, '://'), url[strpos(url, '://') + 3:], ''), '#', 1), '?', 1) AS tail
+               IF(contains(url, '://'), url[strpos(url, '://') + 3:], '') AS rest,
+               split_part(split_part(rest, '#', 1), '?', 1) AS tail
         FROM pages),
     located AS (
         SELECT page_id,

@@ -54,7 +54,8 @@ def test_ranks_in_any_order_and_tokens_that_no_merge_reaches():
     for _ in range(10):
         merged = dict.fromkeys(bytes(random.choices(b"abc", k=random.randint(2, 5))) for _ in range(60))
         tokens = [*(bytes([byte]) for byte in range(256)), *merged]
-        texts = ["".join(random.choices("abc", k=length)) for length in (*range(40), 1500)] + list(map(bytes.decode, merged))
+        texts = ["".join(random.choices("abc", k=length)) for length in (*range(40), 1500)]
+        texts += map(bytes.decode, merged)
         library = _library({token: rank for rank, token in enumerate(tokens)})
         assert bpe.Tokenizer(tokens).encode(texts).to_pylist() == list(map(library.encode_ordinary, texts))
 

@@ -50,13 +50,14 @@ def test_the_mask_covers_exactly_what_the_assistant_says(formatted, tokenizer):
     ]
     (row,) = formatted([(1, turn, *said[turn]) for turn in reversed(range(len(said)))])
     assert TEMPLATE.parse(row.text) == said and _decoded(tokenizer, row.token_ids) == row.text
-    assert [(t.role, TEMPLATE.unescape(_decoded(tokenizer, row.token_ids[t.start : t.stop]))) for t in row.turns] == said
+    spans = [(turn.role, row.token_ids[turn.start : turn.stop]) for turn in row.turns]
+    assert [(role, TEMPLATE.unescape(_decoded(tokenizer, ids))) for role, ids in spans] == said
     trained = [token for token, counts in zip(row.token_ids, row.loss_mask, strict=True) if counts]
     assert TEMPLATE.unescape(_decoded(tokenizer, trained)) == said[2][1] + said[4][1]
 
 
 def test_nulls_ties_repeats_and_no_rows(formatted):
-    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     nameless, first = formatted([*turns, (None, 5, "<|im_sep|>", "x")])
     assert TEMPLATE.parse(first.text) == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]
     assert TEMPLATE.parse(nameless.text) == [("<|im_sep|>", "x")] and not any(first.loss_mask)

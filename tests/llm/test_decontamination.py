@@ -36,11 +36,12 @@ def test_copies_are_found_through_edits_and_clean_documents_are_left_alone(spark
     gapped = " ".join(word if at % 7 else f"{word} added" for at, word in enumerate(items[2].split()) if at % 11)
     leaks = [items[0], edited(random, items[1], 10), gapped, items[3].upper().replace(" ", ",\n"), items[4][:160]]
     lead = prose(random, 90_000)
-    dirty = [(number, f"{lead[: 600_000 // 10**number]} — {leak} — {prose(random, 30)}") for number, leak in enumerate(leaks)]
+    dirty = [(n, f"{lead[: 600_000 // 10**n]} — {leak} — {prose(random, 30)}") for n, leak in enumerate(leaks)]
     shuffled = " ".join(random.sample(items[0].split(), 40))
     clean = [*enumerate([None, "", "too short", shuffled, " ".join(items[5].split()[:5]), prose(random, 900)], 10)]
     docs = documents(spark, [*dirty, *clean, dirty[4], (None, items[5])])
-    benchmark = with_clashes(table(spark, ITEMS, [*enumerate(items), (9, items[0]), (7, None), (8, "too short"), (None, "")]))
+    odd_items = [(9, items[0]), (7, None), (8, "too short"), (None, "")]
+    benchmark = with_clashes(table(spark, ITEMS, [*enumerate(items), *odd_items]))
 
     report = decontamination.report(docs, benchmark)
     assert rows(report.where("contaminated"), "doc_id", "item_id") == [(None, 5), *((n, n) for n in (0, 1, 2, 3, 4, 4))]
@@ -61,11 +62,13 @@ def test_an_item_does_not_hide_by_being_in_a_third_of_all_documents(spark):
 
 def test_empty_tables(spark):
     assert rows(decontamination.report(documents(spark, []), table(spark, ITEMS, [(1, "a b c d e f g")]))) == []
-    assert rows(decontamination.report(documents(spark, [(1, "a b c")]), table(spark, ITEMS, [])), "contaminated") == [(False,)]
+    unchecked = decontamination.report(documents(spark, [(1, "a b c")]), table(spark, ITEMS, []))
+    assert rows(unchecked, "contaminated") == [(False,)]
 
 
 def test_the_query_flags_every_verbatim_copy_and_few_others(spark, generated_data):
     with connect(generated_data) as connection:
-        verbatim = set(connection.sql("SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)").fetchall())
-    flagged = set(rows(queries.benchmark_contamination(spark, generated_data).where("contaminated"), "doc_id"))
+        copies = connection.sql("SELECT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)")
+        verbatim = set(copies.fetchall())
+    flagged = set(rows(queries.benchmark_leaks(spark, generated_data), "doc_id"))
     assert verbatim and verbatim <= flagged and len(flagged) <= 2 * len(verbatim)

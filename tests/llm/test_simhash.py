@@ -56,7 +56,8 @@ def _clustered_fingerprints():
 
 def test_fingerprints_and_components_with_odd_rows(spark):
     random = Random(2)
-    texts = [None, "", " \t\n", "One", "oNE ", "É b", "é b", "a\u00a0b c\x0bd\x0ce\x1cf", "a b c d e", prose(random, 40_000)]
+    texts = [None, "", " \t\n", "One", "oNE ", "É b", "é b", "a\u00a0b c\x0bd\x0ce\x1cf", "a b c d e"]
+    texts.append(prose(random, 40_000))
     for original in (prose(random, 400) for _ in range(5)):
         texts += [original, original, *(edited(random, original, n_edits) for n_edits in (1, 1, 2, 3, 40))]
     docs = [*enumerate(texts, -3), (7, texts[10]), (None, texts[10]), (None, "a text without any id")]
@@ -104,7 +105,8 @@ def test_likeness_falls_with_edits_and_ignores_case_and_punctuation(spark):
     originals = [prose(random, 300) for _ in range(20)]
     pairs = [(n_edits, text, edited(random, text, n_edits)) for text in originals for n_edits in (3, 60, 300)]
     long = prose(random, 150_000)
-    pairs += [(0, text, text.upper().replace(" ", ", ")) for text in (*originals, long)] + [(0, None, "?!"), (0, "", None)]
+    pairs += [(0, text, text.upper().replace(" ", ", ")) for text in (*originals, long)]
+    pairs += [(0, None, "?!"), (0, "", None)]
     likeness = fingerprints.likeness(*(fingerprints.fingerprint(F.col(name)) for name in "ab"))
     means = dict(table(spark, "edits int, a string, b string", pairs).groupBy("edits").agg(F.avg(likeness)).collect())
     assert 1 == means[0] > means[3] > 0.9 > means[60] > 0.65 and means[300] == pytest.approx(0.5, abs=0.06)
@@ -119,4 +121,5 @@ def test_a_frequent_term_outvotes_a_rare_one(spark):
 def test_empty_tables(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert rows(queries.near_duplicates(spark, str(tmp_path))) == []
-    assert rows(fingerprints.count_neighbours(documents(spark, []).select(fingerprints.fingerprint(F.col("text")).alias("fingerprint")))) == []
+    signed = documents(spark, []).select(fingerprints.fingerprint(F.col("text")).alias("fingerprint"))
+    assert rows(fingerprints.count_neighbours(signed)) == []

@@ -48,10 +48,12 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_all_rotations(t
 
 def test_odd_rows_and_the_exact_length_of_a_repeat(spark):
     random = Random(1)
-    passage, short, long, twice = "".join(random.choices("abc", k=400)), "".join(random.choices("xyz", k=399)), prose(random, 9000), prose(random, 90)
+    passage, short = "".join(random.choices("abc", k=400)), "".join(random.choices("xyz", k=399))
+    long, twice = prose(random, 9000), prose(random, 90)
     docs = [
         *enumerate([None, "", "a" * 400, "é" * 201, f"1{passage}2", f"3{passage}4", f"1{short}2", f"3{short}4"]),
-        *enumerate([long, long[8000:8700] + "!" + long[30_000:50_000], "\0\1" * 30_000, passage[:200], passage[200:]], 10),
+        *enumerate([long, long[8000:8700] + "!" + long[30_000:50_000], "\0\1" * 30_000], 10),
+        *enumerate([passage[:200], passage[200:]], 13),
         *[(20, twice), (20, twice), (None, passage), (21, prose(random, 200)), (21, "other")],
     ]
     assert _found(spark, docs) == _by_counting(docs, 400)

@@ -55,7 +55,8 @@ def test_a_tagger_learns_from_marked_spans_that_toxic_words_come_in_runs(spark):
     for _ in range(200):
         before, insult = prose(random, 10), "grubnik " + prose(random, 4)
         marked.append((f"{before} {insult} {prose(random, 10)}", [(len(before) + 1, len(before) + 1 + len(insult))]))
-    assert toxicity.train_tagger(table(spark, "text string, spans array<struct<start: int, stop: int>>", marked)).coupling > 2
+    tagger = toxicity.train_tagger(table(spark, "text string, spans array<struct<start: int, stop: int>>", marked))
+    assert tagger.coupling > 2
 
 
 def test_scores_and_offsets_of_unseen_and_odd_texts(spark, model):
@@ -79,6 +80,7 @@ def test_without_documents_or_labels_nothing_is_rejected(spark):
 
 def test_held_out_documents_are_classified_well(spark, generated_data):
     scored = queries.toxicity_scores(spark, generated_data).where("held_out")
-    judged = np.array(rows(scored.join(queries.read_table(spark, generated_data, "labels"), "doc_id"), "toxic", "predicted"))
+    labels = queries.read_table(spark, generated_data, "labels")
+    judged = np.array(rows(scored.join(labels, "doc_id"), "toxic", "predicted"))
     toxic = judged[:, 0] == 1
     assert judged[toxic, 1].mean() >= 0.8 and judged[~toxic, 1].mean() <= 0.03

@@ -10,7 +10,8 @@ from tests.llm.corpus import table, with_clashes
 
 PAGES = "page_id long, url string"
 ODD_URLS = [
-    *(None, "", "example.net/en/", "://", "http://NET", "http://net/", "x://a.Example.NET/en/?q#f", "http://É.net/a\nb"),
+    *(None, "", "example.net/en/", "://", "http://NET", "http://net/"),
+    *("x://a.Example.NET/en/?q#f", "http://É.net/a\nb"),
     *("http://notexample.net/en/", "http://example.net/EN/", "http://example.net:80/en/", "http://a.org?x=/fr/"),
     *("/go?to=http://example.com/de/x://y", "http://a..org/fr/", "http://.net/", "http://example.com/de"),
     "http://" + "a." * 50_000 + "org/fr/" + "b/" * 50_000,
@@ -24,7 +25,8 @@ def test_the_query_matches_its_sql(spark, tmp_path, urls):
 
 
 def test_the_query_matches_its_sql_on_generated_pages(spark, generated_data):
-    assert_matches_sql(queries.url_verdicts(spark, generated_data).toArrow(), generated_data, queries_sql.URL_VERDICTS_SQL)
+    verdicts = queries.url_verdicts(spark, generated_data).toArrow()
+    assert_matches_sql(verdicts, generated_data, queries_sql.URL_VERDICTS_SQL)
 
 
 def test_many_overlapping_rules_without_a_broadcast(spark, configure):
@@ -38,10 +40,12 @@ def test_many_overlapping_rules_without_a_broadcast(spark, configure):
     rules, places = [(random.choice(url_filter.VERDICTS), *place()) for _ in range(80)], [place() for _ in range(500)]
     expected = []
     for number, (host, path) in enumerate(places):
-        fitting = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}")]
+        fitting = [(len(h + p), len(h), verdict, h + p) for verdict, h, p in on_host if path.startswith(p)]
         expected.append((number, *max(fitting, default=(0, 0, "block", None))[2:]))
     pages = table(spark, PAGES, enumerate(f"https://{host}{path}" for host, path in places))
-    assert rows(url_filter.judge(pages, url_filter.rule_table(spark, rules), "block"), "page_id", "verdict", "rule") == expected
+    judged = url_filter.judge(pages, url_filter.rule_table(spark, rules), "block")
+    assert rows(judged, "page_id", "verdict", "rule") == expected
 
 
 def test_a_shared_hash_prefix_is_not_a_match(spark):
@@ -54,10 +58,12 @@ def test_a_shared_hash_prefix_is_not_a_match(spark):
 
 
 def test_odd_rules_repeated_rows_and_clashing_columns(spark):
-    pages = with_clashes(table(spark, f"{PAGES}, host string", [(None, "http://a.b/c", "mine")] * 2 + [(1, "http://c", "mine")]))
+    given = [(None, "http://a.b/c", "mine")] * 2 + [(1, "http://c", "mine")]
+    pages = with_clashes(table(spark, f"{PAGES}, host string", given))
     rules = url_filter.rule_table(spark, [("block", "C", None), (None, "b", ""), ("block", None, "/"), ("block", "", "")])
     kept = url_filter.drop_blocked(pages, rules)
     assert kept.columns == pages.columns and rows(kept, "page_id", "host") == [(None, "mine")] * 2
-    assert rows(url_filter.judge(pages, url_filter.rule_table(spark, [])), "host", "rule") == [*[("a.b", None)] * 2, ("c", None)]
+    unruled = url_filter.judge(pages, url_filter.rule_table(spark, []))
+    assert rows(unruled, "host", "rule") == [("a.b", None), ("a.b", None), ("c", None)]
     with pytest.raises(ValueError, match="verdict"):
         url_filter.judge(pages, url_filter.rule_table(spark, [("deny", "b", "/")]))

@@ -35,7 +35,8 @@ def test_files_are_sorted_rolled_and_the_same_however_the_input_lies(spark, tmp_
     files = _files(first)
     assert files == _files(second) and max(map(len, files.values())) <= SMALL.file_bytes
     assert 2 < len({name.split("-")[1] for name in files}) < len(files)
-    assert {entry.file: entry.sha256 for entry in manifest} == {n: hashlib.sha256(b).hexdigest() for n, b in files.items()}
+    checksums = {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
+    assert {entry.file: entry.sha256 for entry in manifest} == checksums
     assert {path.name for path in first.iterdir()} == {*files, warc.MANIFEST}
 
     plain = gzip.decompress(b"".join(files.values()))
@@ -56,7 +57,7 @@ def test_files_are_sorted_rolled_and_the_same_however_the_input_lies(spark, tmp_
 def test_odd_rows_cannot_forge_a_header_or_a_record(spark, tmp_path):
     # The forged header and record are made up for the test.
     forged, long = "\r\n\r\nWARC/1.1\r\nWARC-Type: revisit\r\n\r\n", "y" * 3_000_000
-    pages = [(None, None, long), (1, "http://a/é b\r\nPage-ID: 9", forged), (2, "", long), (2, "", long), (3, "u", None)]
+    pages = [(None, None, long), (1, "http://a/é b\r\nPage-ID: 9", forged), *[(2, "", long)] * 2, (3, "u", None)]
     warc.write_archive(with_clashes(table(spark, PAGES, pages)), str(tmp_path), SMALL)
     records = warc.read_archive(spark, str(tmp_path))
     assert len(set(rows(records, "record_id"))) == 5
@@ -95,4 +96,5 @@ def test_a_changed_payload_is_noticed(spark, tmp_path):
 @pytest.mark.parametrize("pages", [_pages(), []], ids=["copies", "empty"])
 def test_the_query_matches_its_sql(spark, tmp_path, pages):
     table(spark, PAGES, pages).write.parquet(str(tmp_path / "pages.parquet"))
-    assert_matches_sql(queries.archive_round_trip(spark, str(tmp_path)).toArrow(), tmp_path, queries_sql.ARCHIVE_RECORDS_SQL)
+    records = queries.archive_round_trip(spark, str(tmp_path)).toArrow()
+    assert_matches_sql(records, tmp_path, queries_sql.ARCHIVE_RECORDS_SQL)
