@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import Spread
-from reelmart.runtime.scratch import materialise_and_measure
+from reelmart.runtime.scratch import materialise_and_measure, release
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,12 @@ def solve(equations: DataFrame, off_diagonal: DataFrame, spread: Spread, toleran
         "curvature": F.expr("sum(residual_image * residual)"),
         "unsettled": F.expr(f"count_if(abs(residual) > {tolerance} * abs(x))"),
     }
-    norm, step = math.inf, 1.0
+    norm, step, written = math.inf, 1.0, state
     try:
         for passes in range(_MAX_PASSES):
             state, sums = materialise_and_measure(_with_residual_image(spread.join_dealt(matrix, state)), **measures)
+            release(written)
+            written = state
             if not sums["unsettled"]:
                 log.info("converged after %d passes", passes)
                 return state.select("node", "x")

@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The locations that this process has named for its own new files. Nothing outside them is ever removed.
+_own_locations: set[str] = set()
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
@@ -35,6 +38,31 @@ class Folder:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def data_files(self, location: str) -> dict[str, int]:
+        """The size of every file at or below a full location, apart from markers and checksums."""
+        sizes, path = {}, self._hadoop_path(location)
+        storage, pending = path.getFileSystem(self._fs.getConf()), [path]
+        while pending:
+            for status in storage.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                elif not (found := status.getPath().toString()).rpartition("/")[2].startswith(("_", ".")):
+                    sizes[found] = status.getLen()
+        return sizes
+
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has yet. What this process writes under it is its own."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        _own_locations.add(f"{self.uri}/{name}")
+        return name
+
+    def remove_own(self, name: str) -> bool:
+        """Remove what this process wrote under a ``new_name``, or one subfolder of that, and nothing else."""
+        location = f"{self.uri}/{name}"
+        own = location in _own_locations or location.rpartition("/")[0] in _own_locations
+        _own_locations.discard(location)
+        return own and self._fs.delete(self._path(name), True)
+
     def make(self, name: str) -> None:
         self._fs.mkdirs(self._path(name))
 
@@ -69,8 +97,8 @@ class Folder:
     @contextmanager
     def borrowed_location(self, prefix: str) -> Iterator[str]:
         """The location of a subfolder with a new name. What the block writes there is removed when it ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = self.new_name(prefix)
         try:
             yield f"{self.uri}/{name}"
         finally:
-            self._fs.delete(self._path(name), True)
+            self.remove_own(name)

@@ -10,7 +10,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -19,7 +21,9 @@ from reelmart.runtime.files import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The subfolder that this process has made in each shared folder.
-_own_folders: dict[str, str] = {}
+_own_folders: dict[str, Folder] = {}
+# Where each materialised frame lies: one of those subfolders, and a name within it.
+_steps: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,28 +34,41 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmart-"))
-    return context.getCheckpointDir()
+    return f"file://{_local_folder().name}"
 
 
-def _own_folder(spark: SparkSession) -> str:
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="reelmart-", ignore_cleanup_errors=True)
+
+
+def _own_folder(spark: SparkSession) -> Folder:
     shared = shared_folder(spark)
     if shared not in _own_folders:
-        _own_folders[shared] = Folder(spark, shared).make_temporary("reelmart")
+        _own_folders[shared] = Folder(spark, Folder(spark, shared).make_temporary("reelmart"))
     return _own_folders[shared]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused location that lasts as long as the application."""
-    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark).uri}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a written table, without their lineage."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _own_folder(spark)
+    name = folder.new_name("step")
+    rows.write.parquet(f"{folder.uri}/{name}")
+    written = spark.read.schema(rows.schema).parquet(f"{folder.uri}/{name}")
+    _steps[written] = folder, name
+    return written
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the files of frames that ``materialise`` returned and nothing will read again. Other frames are ignored."""
+    for folder, name in filter(None, (_steps.pop(frame, None) for frame in frames)):
+        folder.remove_own(name)
 
 
 def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -64,6 +81,6 @@ def materialise_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[D
 @contextmanager
 def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialise``, but only for the length of a block, so that a job that never ends piles nothing up."""
-    with Folder(spark, _own_folder(spark)).borrowed_location("batch") as folder:
+    with _own_folder(spark).borrowed_location("batch") as folder:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# Settings are shared by all threads of a session, so one must not take back what another still needs.
-_CHANGING = RLock()
+# Settings are shared by all threads of a session, so one is taken back only when the last block that needs it ends.
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_CHANGING = Lock()
 
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not made, for the length of a short block such as starting a query."""
+    """Apply the settings that the user has not made, for the length of a block."""
     with _CHANGING:
-        unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+        ours = [name for name in defaults if _users[spark, name] or spark.conf.get(name, None) is None]
+        for name in ours:
+            spark.conf.set(name, defaults[name])
+            _users[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _CHANGING:
+            for name in ours:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    del _users[spark, name]
+                    spark.conf.unset(name)
