@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.runtime.scratch import materialise_and_measure
+from reelmart.runtime.scratch import materialise, materialise_and_measure
+from reelmart.schema import MEASURE
 
 # 2^13 registers give a HyperLogLog sketch a standard error of about 1.1%.
 _SKETCH_LOG_SIZE = 13
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2000
+# With six decimal places, measures up to this have 15 digits and so survive the trip through a double.
+_EXACT_IN_DOUBLES = 10**9
 
 
 def active_movies(facts: DataFrame, links: DataFrame, window_days: int = 28) -> DataFrame:
@@ -42,15 +45,24 @@ def active_movies(facts: DataFrame, links: DataFrame, window_days: int = 28) ->
 
 
 def popularity_quantiles(facts: DataFrame, links: DataFrame) -> DataFrame:
-    """Per genre and month, the number of popularity values and estimates of their p50, p90 and p99."""
-    quantiles = F.percentile_approx("popularity", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
-    return (
-        facts.where("popularity IS NOT NULL")
-        .join(links, "movie_id")
-        .groupBy("genre_id", F.trunc("date_id", "month").alias("month_start"))
-        .agg(F.count("*").alias("n_values"), quantiles.alias("q"))
-        .selectExpr("genre_id", "month_start", "n_values", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
-    )
+    """Per genre and month, the number of popularity values and estimates of their p50, p90 and p99.
+
+    Each estimate is a value of its group. The sketch holds doubles, so an estimate with more digits than those have
+    is looked up again among the group's largest values, which Parquet's statistics find without a second full read.
+    """
+    group, shares = ["genre_id", "month_start"], {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    dated = facts.where("popularity IS NOT NULL").withColumn("month_start", F.trunc("date_id", "month"))
+    values = dated.join(links, "movie_id")
+    sketch = F.percentile_approx(F.col("popularity").cast("double"), list(shares.values()), _QUANTILE_ACCURACY)
+    estimates = materialise(values.groupBy(*group).agg(F.count("*").alias("n_values"), sketch.alias("q")))
+    large = values.where(~F.col("popularity").between(-_EXACT_IN_DOUBLES, _EXACT_IN_DOUBLES))
+    snapped = [
+        F.coalesce(
+            F.expr(f"min(popularity) FILTER (WHERE double(popularity) = q[{nth}])"), F.col("q")[nth].try_cast(MEASURE)
+        ).alias(name)
+        for nth, name in enumerate(shares)
+    ]
+    return estimates.join(large, group, "left").groupBy(*estimates.columns).agg(*snapped).drop("q")
 
 
 def frequent_companies(facts: DataFrame, links: DataFrame, one_in: int = 200) -> DataFrame:
