@@ -41,12 +41,13 @@ _SIGNALS = {
 _IMPOSSIBLE = "popularity < 0 OR vote_count < 0 OR vote_average NOT BETWEEN 0 AND 10"
 _SNAPSHOT = ("date_id", "movie_id", *MEASURE_COLUMNS)
 _PEERS = ["signal", "gap_class", "audience_class", "near_release"]
-_ENOUGH_PEERS = 100
+# What is known of a signal as a whole weighs like this many steps of a class's own.
+_PRIOR_STEPS = 30
 _NEAR_RELEASE_DAYS = 60
 # Quantiles are read from a histogram of the steps, whose size does not depend on the number of facts.
 _BIN_WIDTH = 0.005
-# The middle 90% of a normal distribution span this many standard deviations.
-_NORMAL_SPAN = 3.29
+# The middle 90% and the middle half of a normal distribution span this many standard deviations.
+_NORMAL_SPAN, _QUARTILE_SPAN = 3.29, 1.349
 
 
 def popularity_anomalies(facts: DataFrame, movies: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -111,22 +112,26 @@ def _steps(histories: DataFrame) -> DataFrame:
 
 
 def _norms(steps: DataFrame) -> DataFrame:
-    """The ``usual`` step and its ``spread`` per class of peers.
+    """The ``usual`` step and its ``spread`` per class of peers, so that every step is judged.
 
-    A class too small to learn from expects no change, with the widest spread of the large classes whose gap is no
-    longer, stretched to its own gap. Without any such class it has no spread, and its steps are not judged.
+    Each class is shrunk, the more the fewer steps it has, towards no change and the signal's pooled spread stretched
+    to its gap. The pooled spread comes from quartiles, which even a tiny history's anomalies do not move.
     """
-    so_far = "OVER (PARTITION BY signal ORDER BY gap_class)"
-    stretch = f"pow(2, gap_class - max(IF(large, gap_class, NULL)) {so_far})"
-    widest = f"max(IF(large, spread, NULL)) {so_far} * {stretch}"
+    binned = F.expr(f"rint(step / {_BIN_WIDTH}d) * {_BIN_WIDTH}d AS bin")
+    histogram = materialise(steps.groupBy(*_PEERS, "least_spread", binned).count())
+    pooled = histogram.groupBy("signal").agg(
+        F.percentile("bin", [0.25, 0.75], F.col("count")).alias("quartiles"),
+        F.percentile("gap_class", 0.5, F.col("count")).alias("usual_gap"),
+    )
+    own = f"greatest((q[2] - q[0]) / {_NORMAL_SPAN}, least_spread)"
+    stretch = "pow(2, greatest(gap_class - usual_gap, 0))"
+    prior = f"greatest((quartiles[1] - quartiles[0]) / {_QUARTILE_SPAN}, least_spread) * {stretch}"
     return (
-        steps.groupBy(*_PEERS, "least_spread", F.expr(f"rint(step / {_BIN_WIDTH}d) * {_BIN_WIDTH}d AS bin"))
-        .count()
-        .groupBy(*_PEERS, "least_spread")
+        histogram.groupBy(*_PEERS, "least_spread")
         .agg(
-            (F.sum("count") >= _ENOUGH_PEERS).alias("large"),
+            F.expr(f"sum(count) / (sum(count) + {_PRIOR_STEPS}) AS trust"),
             F.percentile("bin", [0.05, 0.5, 0.95], F.col("count")).alias("q"),
         )
-        .withColumn("spread", F.expr(f"greatest((q[2] - q[0]) / {_NORMAL_SPAN}, least_spread)"))
-        .selectExpr(*_PEERS, "IF(large, q[1], 0) AS usual", f"IF(large, spread, {widest}) AS spread")
+        .join(pooled, "signal")
+        .selectExpr(*_PEERS, "trust * q[1] AS usual", f"pow({own}, trust) * pow({prior}, 1 - trust) AS spread")
     )

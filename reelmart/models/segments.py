@@ -17,10 +17,6 @@ log = logging.getLogger(__name__)
 
 N_SEGMENTS = 6
 _AXES = {"reach": "log1p(popularity)", "rating": "double(vote_average)", "votes": "log1p(vote_count)"}
-# K-means passes many times over its input. It gets the occupied cells of a grid with this many to a standard
-# deviation, whose number hardly grows with the catalogue, unless there are too few to tell the movies apart.
-_CELLS_PER_DEVIATION = 10
-_ENOUGH_CELLS = 200
 
 
 @dataclass(frozen=True)
@@ -69,18 +65,12 @@ def _standardised_points(facts: DataFrame) -> DataFrame:
 
 
 def _centres(points: DataFrame, n_segments: int) -> list[tuple[float, ...]]:
-    def pooled(cell: list[Column]) -> tuple[DataFrame, int]:
-        means = points.groupBy(*cell).agg(F.array(*map(F.avg, _AXES)).alias("point"), F.count("*").alias("weight"))
-        written, measured = materialise_and_measure(means.select("point", "weight"), cells=F.count("*"))
-        return written, measured["cells"]
-
-    cells, n_cells = pooled([F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES])
-    if n_cells < _ENOUGH_CELLS:
-        cells, n_cells = pooled([F.col(axis) for axis in _AXES])
-    if n_cells < 2:
+    """K-means over all distinct points, each weighted by its number of movies."""
+    distinct, measured = materialise_and_measure(points.groupBy(*_AXES).count(), n_points=F.count("*"))
+    if measured["n_points"] < 2:
         return [(0.0,) * len(_AXES)]
-    k_means = KMeans(k=n_segments, weightCol="weight", maxIter=30, tol=0.01, seed=1)
-    model = k_means.fit(cells.withColumn("features", array_to_vector("point")))
+    k_means = KMeans(k=n_segments, weightCol="count", maxIter=30, tol=0.01, seed=1)
+    model = k_means.fit(distinct.withColumn("features", array_to_vector(F.array(*_AXES))))
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 

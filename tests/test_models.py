@@ -145,6 +145,18 @@ def test_planted_errors_are_flagged_but_not_the_return_to_normal(spark):
     }
 
 
+@pytest.mark.parametrize(("n_movies", "n_days"), [(3, 30), (1, 12)])
+def test_a_spike_is_flagged_however_small_the_history(spark, n_movies, n_days):
+    random, start = Random(3), date(2025, 1, 1)
+    history = [
+        (start + timedelta(day), movie_id, random.randint(45, 55) * (1000 if (day, movie_id) == (8, 0) else 1), 7, 100)
+        for day in range(n_days)
+        for movie_id in range(n_movies)
+    ]
+    flagged = popularity_anomalies(frame(spark, schema.FACT_MOVIE_DAILY, history), frame(spark, schema.DIM_MOVIE, []))
+    assert rows(flagged, "date_id", "movie_id", "reason") == [(start + timedelta(8), 0, "popularity_spike")]
+
+
 def test_anomalies_are_rare_in_an_ordinary_history(spark, generated_data, empty_data, tables):
     assert 0 < queries.popularity_anomalies(spark, generated_data).count() < 0.02 * tables[-1].count()
     assert queries.popularity_anomalies(spark, empty_data).isEmpty()
