@@ -7,6 +7,7 @@ and spread over many tasks in each join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.skew import KeySummary, Spread, summarise
-from reelmart.runtime.scratch import materialise, materialise_and_measure
+from reelmart.runtime.scratch import materialise, materialise_and_measure, release
 
 # What a task holds in memory at once, a few hundred megabytes.
 _CHUNK_EDGES = 2_000_000
+_ROUNDING = 1e-12
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -48,7 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         nodes = summarise(offers, ["node"], n_rows=F.sum("degree"), label=F.min_by("label", "label_hash"))
         labellings.append(nodes.table.select("node", "label"))
         contracted = _relabel(graph, labellings[-1], nodes.spread).where("node != neighbour").distinct()
-        graph, left = materialise_and_measure(contracted, edges=F.count("*"))
+        smaller, left = materialise_and_measure(contracted, edges=F.count("*"))
+        release(graph)
+        graph = smaller
         if not left["edges"]:
             return named_by_least_member(_final_labels(labellings)).toDF("node", "component", "size")
 
@@ -87,22 +91,30 @@ def _components_within_chunks(edges: DataFrame, seed: int) -> DataFrame:
     return hashed.mapInArrow(label_chunks, "node long, degree long, label long, label_hash long")
 
 
-def communities(graph: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def communities(graph: DataFrame) -> DataFrame:
     """Label the nodes so that much more ``weight`` lies within labels than by chance. Edges are given both ways.
 
-    Nodes are first merged into groups. That leaves some on the wrong side, so each then gets to change its group.
+    Nodes are merged into groups until no merge adds to the modularity. That leaves some on the wrong side, so they
+    then change their groups for as long as that adds to it.
     """
     total = graph.agg(F.sum("weight")).first()[0] or 1
     nodes = _with_strength(graph)
-    return _regrouped(graph, nodes, _merged_groups(graph, nodes, total, min_gain), total)
+    labels, best, modularity = _merged_groups(graph, nodes, total), None, -math.inf
+    while True:
+        proposed, measured = _regrouped(graph, nodes, labels, total)
+        if not measured["movers"] and (measured["modularity"] or 0) > modularity:
+            return labels
+        if measured["modularity"] <= modularity + _ROUNDING:
+            return best
+        best, modularity, labels = labels, measured["modularity"], proposed.select("node", "label")
 
 
 def _with_strength(graph: DataFrame) -> KeySummary:
     return summarise(graph, ["node"], strength=F.sum("weight").cast("double"))
 
 
-def _merged_groups(graph: DataFrame, nodes: KeySummary, total: float, min_gain: float) -> DataFrame:
-    """Each node's ``label`` after passes of merging, the last of which adds less than ``min_gain`` in modularity.
+def _merged_groups(graph: DataFrame, nodes: KeySummary, total: float) -> DataFrame:
+    """Each node's ``label`` once no merge of two groups gains anything.
 
     In each pass a node picks the neighbour with which it gains most, and merges into it if that one is stronger and
     stays put. Gains are discounted by the neighbour's strength, or a hub would swallow everyone who ever met it.
@@ -112,27 +124,35 @@ def _merged_groups(graph: DataFrame, nodes: KeySummary, total: float, min_gain:
         moves = _moves(graph, nodes, total)
         labels, step = materialise_and_measure(
             nodes.table.join(moves, "node", "left").selectExpr("node", "coalesce(target, node) AS label", "gain"),
-            gain=F.sum("gain"),
+            merges=F.count("gain"),
         )
+        if not step["merges"]:
+            return _final_labels(labellings or [labels.drop("gain")])
         labellings.append(labels.drop("gain"))
-        if (step["gain"] or 0) < min_gain:
-            return _final_labels(labellings)
         merged = _relabel(graph, labellings[-1], nodes.spread)
-        graph = materialise(merged.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
-        nodes = _with_strength(graph)
+        smaller = materialise(merged.groupBy("node", "neighbour").agg(F.expr("sum(weight) AS weight")))
+        if len(labellings) > 1:
+            release(graph, nodes.table)
+        graph, nodes = smaller, _with_strength(smaller)
+
 
+def _regrouped(graph: DataFrame, nodes: KeySummary, labels: DataFrame, total: float) -> tuple[DataFrame, dict]:
+    """Give each node the label, its own or a neighbour's, to which it is tied most beyond what chance would give.
 
-def _regrouped(graph: DataFrame, nodes: KeySummary, labels: DataFrame, total: float) -> DataFrame:
-    """Give each node the label, its own or a neighbour's, to which it is tied most beyond what chance would give."""
+    Also measures the number of ``movers``, and the ``modularity`` before they move, up to a constant.
+    """
     members = nodes.table.join(labels, "node")
     groups = summarise(members, ["label"], volume=F.sum("strength"))
     placed = groups.attach(members.drop("n_rows"))
     offered = nodes.spread.join(graph, placed).selectExpr("neighbour AS node", "label", "volume", "weight")
-    own = placed.selectExpr("node", "label", "volume - strength", "0")
-    choices = offered.union(own).groupBy("node", "label")
-    ties = choices.agg(F.min("volume").alias("others"), F.sum("weight").alias("tie"))
-    best = F.expr(f"max_by(label, struct(tie - strength * others / {total}, xxhash64(label))) AS label")
-    return materialise(nodes.attach(ties).groupBy("node").agg(best))
+    staying = placed.selectExpr("node", "label", "volume - strength", "0", "true")
+    choices = offered.withColumn("own", F.lit(False)).union(staying).groupBy("node", "label")
+    ties = choices.agg(F.min("volume").alias("others"), F.sum("weight").alias("tie"), F.bool_or("own").alias("own"))
+    surplus = f"(tie - strength * others / {total})"
+    best = F.expr(f"max(struct({surplus}, own, xxhash64(label), label)) AS best")
+    chosen = nodes.attach(ties).groupBy("node").agg(best, F.expr(f"sum(IF(own, {surplus}, 0)) / {total} AS share"))
+    measures = {"movers": F.expr("count_if(NOT own)"), "modularity": F.sum("share")}
+    return materialise_and_measure(chosen.select("node", "best.label", "best.own", "share"), **measures)
 
 
 def _moves(graph: DataFrame, nodes: KeySummary, total: float) -> DataFrame:

@@ -8,19 +8,24 @@ keep the work in proportion to the input even where one anchor is on a third of
 * Of the items whose tails overlap a given one equally, the smallest are the most similar.
 * Hence a large group of tails with some features in common needs only its smallest items as candidates for all.
   Tails that share more meet again when the group is split by each further feature.
+
+Very long tails cannot be split like that. Those of one anchor are dealt into blocks, and each pair of blocks is one
+matrix product, which passes on only the neighbours that are not beaten in both overlap and size.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.planning import evaluate_once
 from reelmart.operators.ranking import top_per_group
 from reelmart.operators.skew import Spread, find_spread, summarise
-from reelmart.runtime.frames import union_all
+from reelmart.runtime.frames import fixed_partitions, union_all
 from reelmart.runtime.scratch import materialise, materialise_and_measure
 
 
@@ -33,8 +38,9 @@ class Effort:
     # Splitting ends altogether once direct comparison takes no more than this many pairs per tail.
     pairs_per_tail: int = 24
     # A longer tail never causes a split, since a few alike would cause exponentially many. It follows the others
-    # through their groups and meets other wide tails directly.
+    # through their groups and meets other wide tails in blocks of the second size.
     wide_tail: int = 16
+    wide_block: int = 2048
     # An item with more anchors gets no tails, as they would grow with the square of its size.
     vast_item: int = 500
 
@@ -69,20 +75,16 @@ def _items(anchors: DataFrame, traits: DataFrame) -> DataFrame:
 
 
 def _scored_against_vast_items(items: DataFrame) -> DataFrame:
-    """All neighbours of the few vast items, in both directions, by counting their matches feature by feature."""
-    features = items.selectExpr("*", "posexplode(anchors || traits) AS (pos, feature)").selectExpr(
-        "item", "length", "vast", "feature", "pos < size(anchors) AS is_anchor"
-    )
-    of_vast = features.where("vast").selectExpr("feature", "item AS neighbour", "length AS other_length")
+    """All neighbours of the few vast items, in both directions. They meet by anchor, and only then compare traits."""
+    anchored = items.selectExpr("item", "length", "vast", "traits", "explode(anchors) AS feature")
+    of_vast = anchored.where("vast").toDF("neighbour", "other_length", "vast", "other_traits", "feature").drop("vast")
     scored = (
-        find_spread(features, ["feature"])
-        .join(features, of_vast)
-        .groupBy("item", "neighbour", "vast")
-        .agg(
-            F.expr("count(*) / (max(length + other_length) - count(*)) AS similarity"),
-            F.bool_or("is_anchor").alias("anchored"),
-        )
-        .where("anchored AND item != neighbour")
+        find_spread(anchored, ["feature"])
+        .join(anchored, of_vast)
+        .where("item != neighbour")
+        .groupBy("item", "neighbour", "vast", F.expr("length + other_length AS both_lengths"))
+        .agg(F.expr("count(*) + max(size(array_intersect(traits, other_traits))) AS shared"))
+        .withColumn("similarity", F.expr("shared / (both_lengths - shared)"))
     )
     reverse = scored.where("NOT vast").select("neighbour", "item", "similarity")
     return scored.select("item", "neighbour", "similarity").union(reverse)
@@ -132,9 +134,6 @@ def _overlaps(tails: DataFrame, kept: int, effort: Effort, pair_budget: int) ->
     Two tails may meet in many groups. They count in just one: the last on the path of the features that they share.
     """
     members, spread = _group_members(tails, effort, pair_budget)
-    # The wide tails of an anchor meet in a group of their own, and nowhere else.
-    own_group = {"group": F.xxhash64("group", "wide"), "split": F.lit(False), "wide": F.lit(False)}
-    members = members.union(members.where("wide AND depth = 1").withColumns(own_group))
     offers = (
         top_per_group(members.where("split"), ["group"], ["smallest"], kept)
         .drop("position")
@@ -147,9 +146,56 @@ def _overlaps(tails: DataFrame, kept: int, effort: Effort, pair_budget: int) ->
         .selectExpr("*", evaluate_once(["array_intersect(tail, other_tail) AS shared"]))
         .where("get(shared, depth - 1) = tail[last] AND (NOT split OR size(shared) = depth)")
         .selectExpr("tail_id", "size(shared) AS overlap", "inline(smallest)")
+        .union(_overlaps_of_wide(tails.where(F.size("tail") > effort.wide_tail), kept, effort.wide_block))
+    )
+
+
+def wide_tiles(tails: DataFrame, block_size: int) -> DataFrame:
+    """Each tail in every ``tile`` where its block ``asks`` or offers. A tile has about ``block_size`` squared pairs."""
+    anchored = tails.withColumn("anchor", F.col("tail")[0])
+    roles = "array(struct(block AS a, other AS b, true AS asks), struct(other AS a, block AS b, false AS asks))"
+    return (
+        summarise(anchored, ["anchor"], n_blocks=F.ceil(F.count("*") / block_size))
+        .attach(anchored)
+        .selectExpr("*", "pmod(xxhash64(tail), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS other")
+        .selectExpr("*", f"inline({roles})")
+        .withColumn("smallest", F.expr("IF(asks, array(), smallest)"))
+        .selectExpr("xxhash64(anchor, a, b) AS tile", "asks", "tail_id", "tail", "smallest")
     )
 
 
+def _overlaps_of_wide(tails: DataFrame, kept: int, block_size: int) -> DataFrame:
+    # Nested, so that it is shipped by value and executors need not have this package installed.
+    def compare(tile: pa.Table) -> pa.Table:
+        features, smallest = tile["tail"].combine_chunks(), tile["smallest"].combine_chunks()
+        asking, items = np.flatnonzero(tile["asks"].to_numpy()), smallest.flatten()
+        by_size = np.lexsort([items.field("item"), items.field("length")])
+        offering = smallest.value_parent_indices().to_numpy()[by_size]
+
+        rows = features.value_parent_indices().to_numpy()
+        _, columns = np.unique(features.flatten(), return_inverse=True)
+        overlap = np.zeros((len(asking), len(offering)), np.float32)
+        for first in range(0, columns.max() + 1, 1024):
+            within = (columns >= first) & (columns < first + 1024)
+            has = np.zeros((len(tile), columns[within].max() - first + 1), np.float32)
+            has[rows[within], columns[within] - first] = 1
+            overlap += has[asking] @ has[offering].T
+
+        # An item matters only if fewer than ``kept`` smaller ones overlap as much, so peel off that many records.
+        left, matters = overlap.astype(np.int32), np.zeros(overlap.shape, bool)
+        for _ in range(kept):
+            records = np.diff(np.maximum.accumulate(left, axis=1), axis=1, prepend=np.int32(0)) > 0
+            matters |= records
+            left[records] = 0
+        asker, offer = np.nonzero(matters)
+        found = items.take(by_size[offer]).flatten()
+        columns = [tile["tail_id"].take(asking[asker]), overlap[asker, offer].astype(np.int32), *found]
+        return pa.table(columns, ["tail_id", "overlap", "length", "item"])
+
+    tiles = wide_tiles(tails, block_size).repartition(fixed_partitions(tails.sparkSession), "tile")
+    return tiles.groupBy("tile").applyInArrow(compare, "tail_id long, overlap int, length int, item long")
+
+
 def _group_members(tails: DataFrame, effort: Effort, pair_budget: int) -> tuple[DataFrame, Spread]:
     """Every tail in every group that it falls into, and whether that group was ``split`` further.
 

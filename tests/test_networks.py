@@ -5,12 +5,13 @@ from itertools import permutations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmart.networks import companies, queries
 from reelmart.networks.influence import influence
 from reelmart.operators.graph import connected_components
-from reelmart.operators.similarity import Effort, nearest_items
+from reelmart.operators.similarity import Effort, nearest_items, wide_tiles
 from reelmart.operators.skew import HOT_ROWS_SETTING
 from reelmart.schema import BRIDGE_MOVIE_COMPANY, DIM_COMPANY
 from reelmart.sources.store import read_tables
@@ -65,12 +66,13 @@ def test_influence_with_a_hub_and_vast_overlapping_casts(spark, as_if_large):
     _assert_influence_solves_pagerank(*_network(spark, casts, 90))
 
 
-def test_partners_are_exact_where_more_large_casts_overlap_than_get_a_mark(spark, as_if_large):
+@pytest.mark.parametrize("listed_cast", [0, 11, companies.LISTED_CAST])
+def test_partners_are_exact_whichever_casts_become_bitmaps(spark, as_if_large, listed_cast):
     random = Random(4)
     casts = [random.sample(range(300), size) for size in [*range(9, 25), 12, 12, 12, *[2, 3, 4] * 40]]
     links, known = _network(spark, casts, 300)
     expected = [(company_id, n) for company_id, n in enumerate((_weights(links, known) > 0).sum(axis=0)) if n]
-    assert rows(companies.partner_counts(companies.coproductions(links, known))) == expected
+    assert rows(companies.partner_counts(companies.coproductions(links, known), listed_cast)) == expected
 
 
 def test_billions_of_partnerships_on_overlapping_casts_are_counted_without_listing_them(spark):
@@ -80,6 +82,18 @@ def test_billions_of_partnerships_on_overlapping_casts_are_counted_without_listi
     assert rows(counts.where("company_id IN (2, 6, 7, 30)")) == [(2, 59_999), (6, 79_999), (30, 87_999)]
 
 
+def test_partners_on_thirty_overlapping_casts_of_twenty_thousand(spark):
+    known = spark.range(200_000).toDF("company_id")
+    links = known.selectExpr("explode(sequence(0L, 29L)) AS movie_id", "company_id")
+    links = links.where("pmod(xxhash64(movie_id, company_id), 10) = 0")
+    on_cast = np.zeros((30, 200_000), bool)
+    on_cast[tuple(column.to_numpy() for column in links.toArrow().columns)] = True
+    counts = dict(rows(companies.partner_counts(companies.coproductions(links, known))))
+    assert len(counts) == on_cast.any(axis=0).sum()
+    for company_id in list(counts)[::1000]:
+        assert counts[company_id] == on_cast[on_cast[:, company_id]].any(axis=0).sum() - 1
+
+
 def test_long_chains_and_a_hub_are_connected_across_file_splits(spark, as_if_large, configure):
     configure("spark.sql.files.maxRecordsPerFile", 100)
     edges = [(i, i + 1) for i in range(1200) if i != 700] + [(-5, leaf) for leaf in range(2000, 2300)]
@@ -105,6 +119,10 @@ def test_circles_split_the_huge_network_and_hold_most_of_its_weight(spark, gener
     assert shares[together].sum() > 0.5
     assert (shares - by_chance)[together].sum() > 0.3
     assert max(Counter(labels).values()) < len(labels) / 2
+    reached = (weights > 0) & together | np.eye(len(labels), dtype=bool)
+    for _ in range(len(labels).bit_length()):
+        reached = reached.astype(np.float32) @ reached > 0
+    assert (reached == together).all()
 
 
 def test_circles_of_no_companies(spark, empty_data):
@@ -134,3 +152,18 @@ def test_nearest_items_are_exact_whatever_the_effort(spark, as_if_large, effort)
         return spark.createDataFrame([(item, each) for item in sets for each in sets[item]], "item long, feature long")
 
     assert rows(nearest_items(table(anchors), table(traits), 5, effort)) == expected
+
+
+def test_twenty_thousand_wide_items_of_one_anchor_are_exact_and_spread_over_many_tiles(spark):
+    n_items, n_traits = 20_000, 60
+    has = np.random.default_rng(1).random((n_items, n_traits)).argsort(axis=1) < 21
+    anchors = spark.range(n_items).selectExpr("id AS item", "-1L AS feature")
+    traits = spark.createDataFrame(pa.table(dict(zip(["item", "feature"], np.nonzero(has)))))
+    found = rows(nearest_items(anchors, traits, 5), "item", "position", "neighbour")
+    for item in range(0, n_items, 500):
+        ranked = [other for other in np.argsort(-(has & has[item]).sum(axis=1), kind="stable")[:6] if other != item]
+        assert [neighbour for *_, neighbour in found[5 * item : 5 * item + 5]] == ranked[:5]
+
+    tails = anchors.selectExpr("item AS tail_id", "array(feature, item) AS tail", "array(item) AS smallest")
+    tiles = rows(wide_tiles(tails, Effort().wide_block).groupBy("tile").count(), "count")
+    assert max((size / 2) ** 2 for (size,) in tiles) < 0.02 * n_items**2
