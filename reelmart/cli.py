@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 from reelmart import schema
 from reelmart.models import queries as model_queries
 from reelmart.networks import queries as network_queries
-from reelmart.plans import compaction, deletes, export, incremental, load, quarantine, scheduled, setup
+from reelmart.plans import (
+    archive,
+    compaction,
+    deletes,
+    export,
+    incremental,
+    journal,
+    load,
+    quarantine,
+    scheduled,
+    setup,
+)
 from reelmart.plans import queries as job_queries
 from reelmart.plans.enrich import enrich
 from reelmart.reports import dashboard, integrity, views
@@ -65,7 +76,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         store = TableStore(spark or build_session(), args.folder)
         # Absent tables read as empty, so a mistyped folder would otherwise pass for an empty warehouse.
-        if args.run not in (_init, _load_sound, _dashboard, _stream) and not store.folder.exists():
+        if args.run not in (_init, _dashboard, _stream) and not store.folder.exists():
             raise FileNotFoundError(f"{args.folder} does not exist; run 'init' first")
         return args.run(store, args) or 0
     except (FileNotFoundError, ValueError, ConcurrentWriteError) as error:
@@ -81,18 +92,21 @@ def _init(store: TableStore, args: argparse.Namespace) -> None:
 
 
 def _load(store: TableStore, args: argparse.Namespace) -> int:
-    """Load the pending runs, each all or nothing. Fails if one is rejected."""
-    if not store.has(schema.DIM_DATE):
-        raise ValueError(f"{args.folder} has no calendar; run 'init' first")
+    """Load the runs that are new or have late rows, each all or nothing. Fails if one is rejected."""
+    _require_calendar(store)
     crawl = _crawl(store.spark, args)
-    reload_from = load.oldest_unseen_run(store, crawl) if args.late_rows else args.reload_from
     if args.continents:
-        runs = [each.run for each in scheduled.load_then_enrich(store, crawl, args.continents, reload_from)]
+        runs = [each.run for each in scheduled.load_then_enrich(store, crawl, args.continents, args.reload_from)]
     else:
-        runs = load.load(store, crawl, reload_from).runs
+        runs = load.load(store, crawl, args.reload_from).runs
     return 0 if all(run.committed for run in runs) else FAILED
 
 
+def _require_calendar(store: TableStore) -> None:
+    if not store.has(schema.DIM_DATE):
+        raise ValueError(f"{store.folder.uri} has no calendar; run 'init' first")
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> Crawl:
     if args.ingested:
         return ingest.ingested_crawl(TableStore(spark, args.ingested), args.max_pages)
@@ -104,10 +118,18 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> Crawl:
     return Crawl.from_decoded(pages, documents, args.max_pages)
 
 
-def _load_sound(store: TableStore, args: argparse.Namespace) -> None:
-    """Load all sound documents and quarantine the faulty ones."""
-    documents = read_files(store.spark, args.documents, schema.MOVIE_DOCUMENTS, args.format)
-    _emit(quarantine.load_sound_documents(store, documents), args)
+def _load_sound(store: TableStore, args: argparse.Namespace) -> int:
+    """Load all sound documents and quarantine the faulty ones. Fails if a run lies outside the calendar."""
+    _require_calendar(store)
+    documents, before = read_files(store.spark, args.documents, schema.MOVIE_DOCUMENTS, args.format), store.snapshot()
+    refused = quarantine.load_within_calendar(store, documents)
+    _emit(quarantine.effect(before, store, documents.where(~F.col("run_ts").isin(refused))), args)
+    return FAILED if refused else 0
+
+
+def _gaps(store: TableStore, args: argparse.Namespace) -> None:
+    """List the pages and movies that loads lacked and that still need a new fetch."""
+    _emit(load.refetch_queue(store).where("filled_at IS NULL"), args)
 
 
 def _enrich(store: TableStore, args: argparse.Namespace) -> None:
@@ -177,14 +199,27 @@ def _export(store: TableStore, args: argparse.Namespace) -> None:
     export.export_catalogue(store, args.target)
 
 
+def _archive(store: TableStore, args: argparse.Namespace) -> None:
+    """Move old facts to the archive, except each movie's newest."""
+    archive.archive_old_facts(store, args.keep_days)
+
+
 def _compact(store: TableStore, args: argparse.Namespace) -> None:
-    """Gather scattered files, digest the history, and print the folders that are no longer in use."""
+    """Gather small files, digest the history, and print the folders that are no longer in use."""
     streamed = (ingest.PAGES, ingest.DOCUMENTS, ingest.SET_ASIDE)
-    compaction.compact(store, [*schema.WAREHOUSE_TABLES, quarantine.QUARANTINE, incremental.TALLIED_LINKS, *streamed])
+    beside = (schema.FACT_ARCHIVE, quarantine.QUARANTINE, incremental.TALLIED_LINKS, *journal.TABLES)
+    written = [table for table in streamed if None not in store.parts_by_day(table)]
+    compaction.compact(store, [*schema.WAREHOUSE_TABLES, *beside, *written])
     if store.has(schema.FACT_MOVIE_DAILY):
         compaction.digest_history(store)
-    for folder in store.superseded_folders():
-        print(folder)
+    for name in store.superseded_folders():
+        print(f"{store.folder.uri}/{name}")
+
+
+def _vacuum(store: TableStore, args: argparse.Namespace) -> None:
+    """Free the superseded folders that this process wrote, and print the bytes and names of those of earlier jobs."""
+    for folder, n_bytes in compaction.vacuum(store).left.items():
+        print(n_bytes, folder, sep="\t")
 
 
 def _stream(store: TableStore, args: argparse.Namespace) -> None:
@@ -247,9 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--ingested", help="the output of the 'ingest' stream")
     sub.add_argument("--continents", help="a CSV file to apply after each committed run")
     sub.add_argument("--max-pages", type=int, help="use only this many listing pages of each run")
-    again = sub.add_mutually_exclusive_group()
-    again.add_argument("--reload-from", type=_instant, help="load the runs from this instant on again")
-    again.add_argument("--late-rows", action="store_true", help="load again from the oldest run that has new rows")
+    sub.add_argument("--reload-from", type=_instant, help="load the runs from this instant on again, even if unchanged")
 
     command(_load_sound, landed, result).add_argument("documents")
     command(_enrich).add_argument("continents")
@@ -267,7 +300,10 @@ def _parser() -> argparse.ArgumentParser:
     command(_prune_calendar, result).add_argument("before", type=date.fromisoformat)
     command(_refresh, landed, result).add_argument("documents")
     command(_export).add_argument("target")
+    command(_gaps, result)
+    command(_archive).add_argument("--keep-days", type=int, default=30, help="days of history that stay")
     command(_compact)
+    command(_vacuum)
 
     sub = command(_stream, landed)
     sub.add_argument("job", choices=_STREAMS)

@@ -1,6 +1,8 @@
 """Date expressions whose results depend neither on the session's time zone nor on ANSI mode."""
 
-from pyspark.sql import Column
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
@@ -37,3 +39,13 @@ def date_parts(day: Column | str) -> dict[str, Column]:
         "week": F.weekofyear(day),
         "dow": F.dayofweek(day) - 1,
     }
+
+
+def instant(micros: int | None) -> datetime | None:
+    """Timestamps are collected as numbers, since Spark would hand them over in the machine's zone."""
+    return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+
+
+def distinct_instants(rows: DataFrame, column: str) -> list[datetime]:
+    """The few different values of a timestamp column, such as the runs of a batch, in order."""
+    return sorted(instant(micros) for (micros,) in rows.select(F.unix_micros(column)).distinct().collect())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.dedup import Order, first_per_key
+from reelmart.operators.dedup import first_per_key
 
 # The order of a run's listing. A page without a number comes last.
 LISTING_ORDER = ("unnumbered", "page", "listing_id", "pos")
@@ -29,7 +29,7 @@ def first_listings(pages: DataFrame) -> DataFrame:
     return first_per_key(ids, _MOVIE_IN_RUN, LISTING_ORDER, times_listed=F.count("*"))
 
 
-def resolve(pages: DataFrame, documents: DataFrame, order: Order = ("fetch_id",)) -> DataFrame:
-    """``first_listings`` with each movie's first document of the run, in ``order``; else ``fetch_id`` is null."""
+def resolve(pages: DataFrame, documents: DataFrame) -> DataFrame:
+    """``first_listings`` with each movie's first document of the run; else ``fetch_id`` is null."""
     identified = documents.where("id IS NOT NULL").withColumn("movie_id", F.col("id"))
-    return first_listings(pages).join(first_per_key(identified, _MOVIE_IN_RUN, order), _MOVIE_IN_RUN, "left")
+    return first_listings(pages).join(first_per_key(identified, _MOVIE_IN_RUN, ["fetch_id"]), _MOVIE_IN_RUN, "left")

@@ -7,11 +7,17 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Collection[str] = ()) -> DataFrame:
+def upsert(
+    target: DataFrame, source: DataFrame, key: Sequence[str], insert_only: Collection[str] = (), in_place: bool = False
+) -> DataFrame:
     """``target`` with the new keys of ``source`` inserted and its known keys overwritten.
 
     A match overwrites exactly the columns that ``source`` supplies, also with nulls. The other columns and those
     in ``insert_only`` keep their stored value. ``source`` must hold each key once; see ``last_per_key``.
+
+    Only the keys of ``source`` meet all of ``target``, so it is not shuffled as long as Spark finds them small enough
+    to broadcast. ``in_place`` makes one full join instead, for a target that is in buckets by the key
+    or no larger than the source.
     """
 
     def merged(name: str) -> str:
@@ -22,9 +28,13 @@ def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], insert_only
         takes_new = "old._present IS NULL" if name in insert_only else "new._present IS NOT NULL"
         return f"IF({takes_new}, new.{name}, old.{name}) AS {name}"
 
-    old = target.selectExpr("*", "true AS _present").alias("old")
+    old = target.selectExpr("*", "true AS _present")
     new = source.selectExpr("*", "true AS _present").alias("new")
-    return old.join(new, list(key), "full").selectExpr(*map(merged, target.columns))
+    if in_place:
+        return old.alias("old").join(new, list(key), "full").selectExpr(*map(merged, target.columns))
+    keys = source.select(*key)
+    touched = new.join(old.join(keys, list(key), "left_semi").alias("old"), list(key), "left")
+    return touched.selectExpr(*map(merged, target.columns)).unionByName(target.join(keys, list(key), "left_anti"))
 
 
 def absent_rows(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

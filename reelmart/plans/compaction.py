@@ -1,36 +1,94 @@
-"""Keeping reads cheap as loads pile up. Neither step changes any result, so they may run as seldom as one likes."""
+"""Keeping storage in shape as loads pile up. No step changes a result, so they may run as seldom as one likes."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import functions as F
 
 from reelmart.operators.dedup import last_per_key
 from reelmart.reports.views import recent_facts
+from reelmart.runtime.frames import side_by_side
 from reelmart.schema import FACT_DIGEST, Table
-from reelmart.sources.store import Replace, ReplaceDays, TableStore
+from reelmart.sources.store import Replace, ReplaceParts, TableStore, Write, distinct_days
+
+log = logging.getLogger(__name__)
+
+# A table or day is compact if it has one file, and at most one more for each of so many bytes.
+SMALL_FILE_BYTES = 16 << 20
+TARGET_FILE_BYTES = 128 << 20
+
+
+@dataclass(frozen=True)
+class Freed:
+    """What a vacuum removed, and the bytes in each superseded folder that it left for an operator to remove."""
+
+    n_files: int
+    n_bytes: int
+    left: dict[str, int]
 
 
 def compact(store: TableStore, tables: Iterable[Table]) -> None:
-    """Gather what many appends have scattered: a whole table, or of one stored by day only the days concerned.
+    """Gather small files in one commit: a whole table's, or of one stored by day only the days concerned.
 
     A table that is not in the warehouse's present number of buckets is rewritten as well.
     """
-    writes = []
-    for table in tables:
-        if days := store.scattered_days(table, n_folders=2):
-            writes.append(ReplaceDays(table, store.read(table, days), days))
-        elif not table.day_column and not _is_tidy(store, table):
-            writes.append(Replace(table, store.read(table).hint("rebalance")))
-    if writes:
+
+    def plan(table: Table) -> Write | None:
+        return _gathered_days(store, table) if table.day_column else _gathered(store, table)
+
+    if writes := list(filter(None, side_by_side(store.spark, plan, tables))):
         store.commit(writes)
 
 
-def _is_tidy(store: TableStore, table: Table) -> bool:
-    parts = store.parts(table)
-    return len(parts) <= 1 and all(part.buckets == store.buckets(table) for part in parts)
+def vacuum(store: TableStore) -> Freed:
+    """Free the folders of deleted and overwritten rows and of interrupted writes. No other job may use the warehouse.
+
+    Only folders that this very process wrote are removed; those of earlier ones are reported. Files in use and files
+    from elsewhere are never touched, so a vacuum may be interrupted at any point.
+    """
+    n_files, n_bytes, left = 0, 0, {}
+    for name in store.superseded_folders():
+        sizes = store.folder.data_files(location := f"{store.folder.uri}/{name}").values()
+        if store.folder.remove_own(name):
+            n_files, n_bytes = n_files + len(sizes), n_bytes + sum(sizes)
+        else:
+            left[location] = sum(sizes)
+    log.info("freed %d files of %d bytes; %d bytes of earlier jobs can go too", n_files, n_bytes, sum(left.values()))
+    return Freed(n_files, n_bytes, left)
 
 
 def digest_history(store: TableStore) -> None:
     """Note each movie's newest fact. From then on the views read that and the later days, not the whole history."""
     newest = last_per_key(recent_facts(store), FACT_DIGEST.key, ["date_id"])
     store.commit([Replace(FACT_DIGEST, newest)], digested_version=store.version)
+
+
+def _gathered(store: TableStore, table: Table) -> Write | None:
+    parts, n_buckets = store.parts(table), store.buckets(table)
+    sizes = store.files(parts).values()
+    few_files = len(parts) <= 1 if n_buckets else len(sizes) <= 1 + sum(sizes) // SMALL_FILE_BYTES
+    if few_files and all(part.buckets == n_buckets for part in parts):
+        return None
+    return Replace(table, store.read(table).repartition(1 + sum(sizes) // TARGET_FILE_BYTES))
+
+
+def _gathered_days(store: TableStore, table: Table) -> Write | None:
+    """Files that mix days are split by day only if that makes fewer of them."""
+    by_day, scattered, n_files = store.parts_by_day(table), [], {}
+    if mixed := by_day.pop(None, []):
+        sizes, days = store.files(mixed).values(), distinct_days(store.read_parts(table, mixed), table.day_column)
+        if len(sizes) > len(days) + sum(sizes) // SMALL_FILE_BYTES:
+            scattered, n_files = mixed, {str(day): 1 + sum(sizes) // len(days) // TARGET_FILE_BYTES for day in days}
+    for day, parts in by_day.items():
+        sizes = store.files(parts).values()
+        if day in n_files or len(sizes) > 1 + sum(sizes) // SMALL_FILE_BYTES:
+            scattered, n_files[day] = scattered + parts, n_files.get(day, 1) + sum(sizes) // TARGET_FILE_BYTES
+    if not scattered:
+        return None
+    wanted = ", ".join(f"'{day}', {count}" for day, count in n_files.items()) or "'', 1"
+    file_number = F.expr(f"pmod(xxhash64({', '.join(table.key)}), map({wanted})[string({table.day_column})])")
+    rows = store.read_parts(table, scattered).repartition(max(1, sum(n_files.values())), table.day_column, file_number)
+    return ReplaceParts(table, rows, scattered, arranged=True)

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.plans import journal
 from reelmart.runtime.frames import side_by_side, union_all
 from reelmart.runtime.scratch import materialise
-from reelmart.schema import DIM_DATE, FACT_DIGEST, FACT_MOVIE_DAILY, WAREHOUSE_TABLES, Table
-from reelmart.sources.store import Replace, ReplaceDays, TableStore, Write, distinct_days
+from reelmart.schema import DIM_DATE, FACT_ARCHIVE, FACT_DIGEST, FACT_MOVIE_DAILY, WAREHOUSE_TABLES, Table
+from reelmart.sources.store import Replace, ReplaceParts, TableStore, Write, distinct_days
 
 
-def cascade_delete(store: TableStore, doomed: Mapping[Table, DataFrame]) -> None:
+def cascade_delete(store: TableStore, doomed: Mapping[Table, DataFrame], deleted_at: datetime | None = None) -> None:
     """Delete keys from dimensions, with all links and facts that hold them, in one commit.
 
     ``doomed`` maps a dimension to rows that have its key column. Null, unknown and repeated keys do no harm.
+    Only a run that starts after ``deleted_at``, by default now, can bring a key back. Afterwards no file in use holds a
+    deleted row, and ``compaction.vacuum`` deals with the others.
     """
-    tables = (*WAREHOUSE_TABLES, FACT_DIGEST)
+    tables = (*WAREHOUSE_TABLES, FACT_DIGEST, FACT_ARCHIVE, *journal.TABLES)
     foreign_keys = [(table, link) for table in tables for link in table.foreign_keys if link.parent in doomed]
     for table, link in foreign_keys:
         if not link.cascade:
@@ -29,13 +33,17 @@ def cascade_delete(store: TableStore, doomed: Mapping[Table, DataFrame]) -> None
     affected = {table: [keys[table]] for table in doomed}
     for table, link in foreign_keys:
         affected.setdefault(table, []).append(keys[link.parent])
-    store.commit([_without(store, table, key_sets) for table, key_sets in affected.items() if store.has(table)])
+    stored = filter(store.has, affected)
+    writes = side_by_side(store.spark, lambda table: _without(store, table, affected[table]), stored)
+    recorded = journal.record_deletes(store, keys, deleted_at or datetime.now(UTC))
+    store.commit(writes + recorded.writes, **recorded.notes)
 
 
 def prune_calendar(store: TableStore, days: DataFrame) -> DataFrame:
     """Delete the requested calendar days that no fact refers to. Returns date_id, n_facts and deleted for each."""
     calendar = store.read(DIM_DATE)
-    usage = store.read(FACT_MOVIE_DAILY).groupBy("date_id").agg(F.count("*").alias("n_facts"))
+    facts = store.read(FACT_MOVIE_DAILY).union(store.read(FACT_ARCHIVE))
+    usage = facts.groupBy("date_id").agg(F.count("*").alias("n_facts"))
     verdicts = materialise(
         calendar.join(days, "date_id", "left_semi")
         .join(usage, "date_id", "left")
@@ -46,12 +54,13 @@ def prune_calendar(store: TableStore, days: DataFrame) -> DataFrame:
 
 
 def _without(store: TableStore, table: Table, key_sets: list[DataFrame]) -> Write:
-    """Rewrite a table without the rows that match any key set; of the history, only the days that have some."""
-    days = None
+    """Rewrite a table without the rows that match any key set; of the history, only the folders that have some."""
+    parts = store.parts(table)
     if table.day_column:
         hits = union_all(store.read(table).join(keys, keys.columns, "left_semi") for keys in key_sets)
-        days = distinct_days(hits, table.day_column)
-    rows = store.read_verbatim(table, days)
+        parts = store.parts_holding(table, distinct_days(hits, table.day_column))
+        parts += [part for part in store.parts(table) if part.hidden_days and part not in parts]
+    rows = store.read_parts(table, parts)
     for keys in key_sets:
         rows = rows.join(keys, keys.columns, "left_anti")
-    return Replace(table, rows) if days is None else ReplaceDays(table, rows, days)
+    return ReplaceParts(table, rows, parts, repeats=any(part.repeats for part in parts))

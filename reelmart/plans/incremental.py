@@ -1,7 +1,8 @@
 """Keeping the latest snapshots and the genre ranking current without reading the history again.
 
 Each movie's latest snapshot and each genre's tally stand in for it. A refresh works out what the new runs change
-for the movies that they touch, and adds those changes to the tallies.
+for the movies that they touch, and adds those changes to the tallies. A run counts as new again whenever rows land
+for it. A snapshot remembers its run and fetch, so a late or repeated document is simply weighed against it.
 """
 
 from __future__ import annotations
@@ -9,32 +10,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import distinct_instants
 from reelmart.functions.measures import TALLY, add_tallies, tally, tally_figures
 from reelmart.operators.dedup import last_per_key
 from reelmart.operators.merge import absent_rows
 from reelmart.operators.normalise import fact_rows
 from reelmart.operators.validation import sound
+from reelmart.plans.journal import without_deleted
 from reelmart.reports.views import latest_facts, recent_facts
-from reelmart.runtime.frames import union_all
+from reelmart.runtime.frames import empty_frame, union_all
 from reelmart.runtime.scratch import materialise, materialise_and_measure
-from reelmart.schema import BRIDGE_MOVIE_GENRE, DATE, LONG, MEASURES, Table, record
+from reelmart.schema import BRIDGE_MOVIE_GENRE, DATE, LONG, MEASURES, TIMESTAMP, Table, record
+from reelmart.sources.landed import arrivals_of
 from reelmart.sources.store import Append, Replace, TableStore
 
-LATEST_SNAPSHOT = Table("latest_snapshot", record(record(movie_id=LONG), MEASURES, snapshot_date=DATE), ("movie_id",))
+LATEST_SNAPSHOT = Table(
+    "latest_snapshot",
+    record(record(movie_id=LONG), MEASURES, snapshot_date=DATE, from_run=LONG, fetch_id=LONG),
+    ("movie_id",),
+)
+TALLIED_RUNS = Table("tallied_runs", record(run_ts=TIMESTAMP, n_landed=LONG, landed_through=TIMESTAMP), ("run_ts",))
 GENRE_TALLY = Table("genre_tally", record(record(genre_id=LONG), TALLY), ("genre_id",))
 # The links that the tallies cover. The bridge itself will not do, since a load may have moved it ahead.
 TALLIED_LINKS = Table("tallied_links", BRIDGE_MOVIE_GENRE.schema, BRIDGE_MOVIE_GENRE.key)
 
 # Runs are numbered by their start in microseconds; the stored state comes before all of them.
 _STORED = -(2**63)
+_RECENCY = ("snapshot_date", "from_run", "fetch_id")
 
 
 def rebuild(store: TableStore) -> None:
-    """Compute the tables from the stored facts and links: needed once, and again after a delete."""
+    """Compute the tables from the stored facts and links: needed once, and again after a delete.
+
+    The next refresh applies all runs again, since the facts need not hold those that were tallied before.
+    """
     latest = materialise(latest_facts(recent_facts(store)))
     links = store.read(BRIDGE_MOVIE_GENRE)
     tallies = latest.join(links, "movie_id").groupBy("genre_id").agg(*tally(F.lit(1)))
-    store.commit([Replace(LATEST_SNAPSHOT, latest), Replace(TALLIED_LINKS, links), Replace(GENRE_TALLY, tallies)])
+    store.commit(
+        [
+            Replace(LATEST_SNAPSHOT, latest.to(LATEST_SNAPSHOT.schema)),
+            Replace(TALLIED_LINKS, links),
+            Replace(GENRE_TALLY, tallies),
+            Replace(TALLIED_RUNS, empty_frame(store.spark, TALLIED_RUNS.schema)),
+        ]
+    )
 
 
 def genre_ranking(store: TableStore) -> DataFrame:
@@ -43,12 +63,15 @@ def genre_ranking(store: TableStore) -> DataFrame:
 
 
 def refresh(store: TableStore, documents: DataFrame) -> DataFrame:
-    """Apply the runs not applied yet, and return the genre figures after each that has a sound document."""
+    """Apply the runs that have new rows, and return the genre figures after each that has a sound document."""
     if not store.has(GENRE_TALLY):
         rebuild(store)
-    applied = store.notes.get("tallied_through")
-    incoming, runs = _new_runs(documents, applied)
-    snapshots = last_per_key(incoming.drop("genre_ids"), ["movie_id", "run"], ["fetch_id"]).drop("fetch_id")
+    applied = store.read(TALLIED_RUNS)
+    pending = materialise(arrivals_of(documents).subtract(applied))
+    offered = documents.where(F.col("run_ts").isin(distinct_instants(pending, "run_ts")))
+    incoming, runs = _incoming(without_deleted(store, sound(offered)))
+    snapshots = last_per_key(incoming.drop("genre_ids"), ["movie_id", "run"], ["fetch_id"])
+    snapshots = snapshots.withColumn("from_run", F.col("run"))
     links = incoming.selectExpr("movie_id", "explode(genre_ids) AS genre_id", "run")
     old_snapshots, old_links, old_tallies = (
         store.read_verbatim(table).withColumn("run", F.lit(_STORED))
@@ -59,24 +82,22 @@ def refresh(store: TableStore, documents: DataFrame) -> DataFrame:
     versions = _versions(snapshots.unionByName(old_snapshots.join(touched, "movie_id")))
     changes = _tally_changes(versions, links.unionByName(old_links.join(touched, "movie_id")))
     tallies = materialise(changes.unionByName(old_tallies))
-    latest = last_per_key(snapshots.unionByName(old_snapshots), LATEST_SNAPSHOT.key, ["snapshot_date", "run"])
+    latest = last_per_key(snapshots.unionByName(old_snapshots), LATEST_SNAPSHOT.key, _RECENCY)
     store.commit(
         [
             Replace(LATEST_SNAPSHOT, latest),
             Append(TALLIED_LINKS, absent_rows(old_links, links, TALLIED_LINKS.key)),
             Replace(GENRE_TALLY, tallies.groupBy("genre_id").agg(*add_tallies())),
-        ],
-        tallied_through=max(runs, default=applied),
+            Replace(TALLIED_RUNS, applied.join(pending, "run_ts", "left_anti").union(pending).hint("rebalance")),
+        ]
     )
     return _figures_after_each(runs, tallies)
 
 
-def _new_runs(documents: DataFrame, applied: int | None) -> tuple[DataFrame, list[int]]:
-    """The snapshot and genres of each sound document after the ``applied`` run, and the runs that have any."""
-    if applied is not None:
-        documents = documents.where(F.col("run_ts") > F.timestamp_micros(F.lit(applied)))
+def _incoming(documents: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The snapshot and genres of each document, and the runs that have any."""
     carried = (F.unix_micros("run_ts").alias("run"), "fetch_id", F.expr("genres.id AS genre_ids"))
-    incoming = fact_rows(sound(documents), *carried).withColumnRenamed("date_id", "snapshot_date")
+    incoming = fact_rows(documents, *carried).withColumnRenamed("date_id", "snapshot_date")
     written, seen = materialise_and_measure(incoming, runs=F.collect_set("run"))
     return written, sorted(seen["runs"])
 
@@ -85,8 +106,8 @@ def _versions(snapshots: DataFrame) -> DataFrame:
     """The snapshots that were at some time a movie's latest, each holding from ``run`` until ``next_run``."""
     in_order = Window.partitionBy("movie_id").orderBy("run")
     return (
-        snapshots.withColumn("newest_day", F.max("snapshot_date").over(in_order))
-        .where("snapshot_date = newest_day")
+        snapshots.withColumn("newest", F.max(F.struct(*_RECENCY)).over(in_order))
+        .where(F.struct(*_RECENCY) == F.col("newest"))
         .withColumn("next_run", F.lead("run").over(in_order))
     )
 

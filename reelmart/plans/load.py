@@ -2,7 +2,7 @@
 
 The listed documents of all pending runs are decoded, checked and written to scratch space once. Whether a run
 commits depends on that run alone, so the committing ones are then merged together: a backlog of a hundred runs
-rewrites each table once, not a hundred times.
+rewrites each table once, not a hundred times. A run is pending whenever it is new or has gained rows, however old.
 """
 
 from __future__ import annotations
@@ -11,18 +11,18 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import utc_day
-from reelmart.operators.listing import LISTING_ORDER, resolve
+from reelmart.functions.dates import instant, utc_day
+from reelmart.operators.listing import resolve
 from reelmart.operators.normalise import staged_rows
-from reelmart.operators.validation import is_faulty, with_faults
-from reelmart.plans.merges import merge_all
-from reelmart.runtime.frames import report_frame, union_all
-from reelmart.runtime.scratch import materialise
+from reelmart.operators.validation import with_faults
+from reelmart.plans import journal
+from reelmart.runtime.frames import report_frame, side_by_side, union_all
+from reelmart.runtime.scratch import materialise, release
 from reelmart.schema import (
     BOOLEAN,
     BRIDGES,
@@ -31,21 +31,22 @@ from reelmart.schema import (
     DIM_MOVIE,
     FACETS,
     FACT_MOVIE_DAILY,
+    INT,
     LONG,
     TEXT,
     TIMESTAMP,
     Table,
     record,
 )
-from reelmart.sources.landed import Crawl
+from reelmart.sources.landed import LISTING_ENDPOINT, LOOKUP_ENDPOINT, Crawl, failure_reason
 from reelmart.sources.store import Replace, ReplaceDays, TableStore, Write
 
 log = logging.getLogger(__name__)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_OUTSIDE_CALENDAR = "day outside the calendar"
 _BATCH_COUNTS = ("n_movies", "n_faulty", "n_skipped", *(f"n_{facet.plural}" for facet in FACETS))
 
-# The audit trail beside the warehouse: one row per run, and one per skipped id or broken rule.
+# The audit trail beside the warehouse: one row per run, and one for each thing that a run lacked or did wrong.
 LOAD_LOG = Table(
     "load_log",
     record(
@@ -54,13 +55,18 @@ LOAD_LOG = Table(
         **dict.fromkeys(_BATCH_COUNTS, LONG),
         rejection=TEXT,
         landed_through=TIMESTAMP,
+        n_landed=LONG,
+        outcome=TEXT,
     ),
     key=("run_ts",),
 )
 LOAD_PROBLEMS = Table(
     "load_problems",
-    record(run_ts=TIMESTAMP, movie_id=LONG, problem=TEXT, fetch_id=LONG, run_day=DATE),
-    key=("run_ts", "movie_id", "problem"),
+    record(
+        record(run_ts=TIMESTAMP, movie_id=LONG, page=LONG, problem=TEXT, fetch_id=LONG),
+        record(n_attempts=LONG, last_status=INT, reason=TEXT, run_day=DATE),
+    ),
+    key=("run_ts", "movie_id", "page", "problem"),
     day_column="run_day",
 )
 
@@ -71,6 +77,7 @@ class RunReport:
 
     run_ts: datetime
     landed_through: datetime
+    n_landed: int
     in_calendar: bool
     committed_before: bool
     n_missing_pages: int = 0
@@ -92,13 +99,11 @@ class RunReport:
 
         These tests cover all constraints of the warehouse. Sound documents have complete keys and required values,
         the merges keep keys unique, and every parent but the calendar day comes with the run itself.
-
-        A commit cannot be taken back, so bad rows that land after it are reported but do not reject the run.
         """
         reasons = {
-            f"missing pages: {self.n_missing_pages}": self.n_missing_pages and not self.committed_before,
-            f"faulty documents: {self.n_faulty}": self.n_faulty and not self.committed_before,
-            "day outside the calendar": not self.in_calendar,
+            f"missing pages: {self.n_missing_pages}": self.n_missing_pages,
+            f"faulty documents: {self.n_faulty}": self.n_faulty,
+            _OUTSIDE_CALENDAR: not self.in_calendar,
         }
         return "; ".join(reason for reason, applies in reasons.items() if applies) or None
 
@@ -106,17 +111,27 @@ class RunReport:
     def committed(self) -> bool:
         return self.rejection is None
 
+    @property
+    def outcome(self) -> str:
+        if self.committed:
+            return "loaded again" if self.committed_before else "loaded"
+        return "undone" if self.committed_before else "rejected"
+
 
 @dataclass(frozen=True)
 class Backlog:
-    """Checked runs, oldest first, and one row per run and listed movie with its document and ``faults``."""
+    """Checked runs, oldest first, with their pages and one row per run and listed movie.
+
+    That row has the movie's document and ``faults``, or else what became of the attempts to fetch it.
+    """
 
     runs: Sequence[RunReport]
+    pages: DataFrame
     listed: DataFrame
 
     def only(self, runs: Sequence[RunReport]) -> Backlog:
         """The part of the backlog that belongs to some of its runs."""
-        return replace(self, runs=runs, listed=self.listed.where(_belongs_to(runs)))
+        return Backlog(runs, self.pages.where(_belongs_to(runs)), self.listed.where(_belongs_to(runs)))
 
     @property
     def committing(self) -> list[RunReport]:
@@ -132,67 +147,96 @@ class Backlog:
         return report_frame(self.listed.sparkSession, rows, LOAD_LOG.schema)
 
     def problems(self) -> DataFrame:
-        """The skipped ids, as 'no_document', and the rules that taken documents break."""
-        problem = F.expr("explode(IF(fetch_id IS NULL, array('no_document'), faults.rule)) AS problem")
-        return self.listed.select("run_ts", "movie_id", problem, "fetch_id", utc_day("run_ts").alias("run_day"))
+        """Each 'missing_page', each id with 'no_document', each broken rule, and 'outside_calendar' for a whole run."""
+        outside = [{"run_ts": run.run_ts, "problem": "outside_calendar"} for run in self.runs if not run.in_calendar]
+        attempts, cause = ("n_attempts", "last_status"), failure_reason("last_status")
+        why_skipped = f"CASE WHEN n_attempts = 0 THEN 'not_asked' WHEN answered THEN 'other_id' ELSE {cause} END"
+        missing, skipped = self.pages.where("missing"), self.listed.where("fetch_id IS NULL")
+        found = [
+            report_frame(self.listed.sparkSession, outside, LOAD_PROBLEMS.schema),
+            missing.selectExpr("run_ts", "page", "'missing_page' AS problem", *attempts, f"{cause} AS reason"),
+            skipped.selectExpr("run_ts", "movie_id", "'no_document' AS problem", *attempts, f"{why_skipped} AS reason"),
+            self.listed.where("fetch_id IS NOT NULL").selectExpr(
+                "run_ts", "movie_id", "explode(faults.rule) AS problem", "fetch_id"
+            ),
+        ]
+        return union_all(found).withColumn("run_day", utc_day("run_ts"))
 
 
 def load(store: TableStore, crawl: Crawl, reload_from: datetime | None = None) -> Backlog:
-    """Check and merge the pending runs of an initialised warehouse. A rejected run does not hold up later ones."""
+    """Check and merge the pending runs of an initialised warehouse. A rejected run does not hold up later ones.
+
+    The tables end as if all rows had come on time: an older run never overwrites a newer one, and a committed run
+    that late rows get rejected is undone.
+    """
     backlog = check_pending(store, crawl, reload_from)
     commit(store, backlog)
     return backlog
 
 
 def check_pending(store: TableStore, crawl: Crawl, reload_from: datetime | None = None) -> Backlog:
-    """Resolve and check the runs newer than the last committed one, without changing the warehouse.
+    """Resolve and check the pending runs, and all from ``reload_from`` on, without changing the warehouse.
 
-    An older run would overwrite newer values. To pick up its late rows, name it in ``reload_from``: it is then
-    loaded again together with all runs after it. ``oldest_unseen_run`` finds where to begin.
+    The crawl must hold all rows of a pending run, and need not hold any other run.
     """
-    pending = F.lit(True)
-    if "loaded_through" in store.notes:
-        pending = F.col("run_ts") > datetime.fromisoformat(store.notes["loaded_through"])
-    if reload_from is not None:
-        pending |= F.col("run_ts") >= reload_from
-    crawl, reloaded = crawl.where(pending), _committed_runs(store, pending)
-    # A late faulty document must not displace the sound one with which its run has committed.
-    order = [F.col("run_ts").isin(reloaded) & is_faulty(), "fetch_id"] if reloaded else ["fetch_id"]
-    pages = materialise(crawl.pages)
-    listed = materialise(with_faults(resolve(pages, crawl.documents.drop("fetched_at", "landed_at"), order)))
-    counts = _counts_per_run(crawl.arrivals, pages, listed)
-    return Backlog(_run_reports(counts, store.read(DIM_DATE), reloaded), listed)
-
-
-def oldest_unseen_run(store: TableStore, crawl: Crawl) -> datetime | None:
-    """The oldest run that no load has checked, or that has had rows land since."""
-    unseen = (
-        crawl.arrivals.groupBy("run_ts")
-        .agg(F.max("landed_at").alias("landed_at"))
-        .join(store.read(LOAD_LOG), "run_ts", "left")
-        .where("landed_through IS NULL OR landed_at > landed_through")
+    runs = _pending_runs(store, crawl, reload_from)
+    crawl = crawl.where(_belongs_to(runs))
+    decoded = crawl.pages, crawl.lookups.drop("fetched_at", "landed_at")
+    pages, lookups = side_by_side(store.spark, materialise, decoded)
+    attempts = lookups.groupBy("run_ts", F.col("asked_id").alias("movie_id")).agg(
+        F.count_distinct("fetch_id").alias("n_attempts"),
+        F.max_by("http_status", "fetch_id").alias("last_status"),
+        F.bool_or("usable").alias("answered"),
     )
-    return _instant(unseen.agg(F.unix_micros(F.min("run_ts"))).first()[0])
+    resolved = resolve(pages, lookups.where("usable").drop("asked_id", "http_status", "usable"))
+    listed = materialise(with_faults(resolved).join(attempts, ["movie_id", "run_ts"], "left").fillna({"n_attempts": 0}))
+    release(lookups)
 
+    counts = defaultdict(dict)
+    for started, name, n in _counts_per_run(pages, listed).collect():
+        counts[instant(started)][name] = n
+    return Backlog([replace(run, **counts[run.run_ts]) for run in runs], pages, listed)
 
-def warehouse_writes(store: TableStore, backlog: Backlog) -> list[Write]:
-    """The merges of the committing runs into the ten tables; none if all runs are rejected."""
-    days = {run.day for run in backlog.committing}
-    return merge_all(store, backlog.accepted_documents(), days, LISTING_ORDER) if days else []
+
+def warehouse_change(store: TableStore, backlog: Backlog) -> journal.Change:
+    """What the runs do to the ten tables and their journal; nothing if all are rejected and none was committed."""
+    runs = [run.run_ts for run in backlog.runs if run.committed or run.committed_before]
+    return journal.apply_runs(store, backlog.accepted_documents(), runs, replacing=runs)
 
 
 def commit(store: TableStore, backlog: Backlog) -> None:
     """Merge the committing runs and record all runs in the audit trail, in one atomic step."""
     if not backlog.runs:
         return
-    progress = {"loaded_through": backlog.committing[-1].run_ts.isoformat()} if backlog.committing else {}
-    store.commit(warehouse_writes(store, backlog) + _audit_writes(store, backlog), **progress)
+    change = warehouse_change(store, backlog)
+    store.commit(change.writes + _audit_writes(store, backlog), **change.notes)
     for run in backlog.runs:
         counts = ", ".join(f"{name}={getattr(run, name)}" for name in _BATCH_COUNTS)
         if run.committed:
-            log.info("run %s loaded, any skipped ids are in %s: %s", run.run_ts, LOAD_PROBLEMS.name, counts)
+            log.info("run %s %s, any skipped ids are in %s: %s", run.run_ts, run.outcome, LOAD_PROBLEMS.name, counts)
         else:
-            log.error("run %s rejected (%s), see %s: %s", run.run_ts, run.rejection, LOAD_PROBLEMS.name, counts)
+            why = run.rejection + _named_pages(backlog.only([run]))
+            log.error("run %s %s (%s), see %s: %s", run.run_ts, run.outcome, why, LOAD_PROBLEMS.name, counts)
+
+
+def refetch_queue(store: TableStore) -> DataFrame:
+    """The logged pages and movies that runs lacked, with the cause and the later run, if any, that filled the gap."""
+    gaps = store.read(LOAD_PROBLEMS).where("problem IN ('missing_page', 'no_document')")
+    loads = store.read(journal.LOADED_DOCUMENTS).selectExpr("movie_id", "run_ts", "run_ts AS loaded_at")
+    skipped = gaps.where("movie_id IS NOT NULL")
+    later = "OVER (PARTITION BY movie_id ORDER BY run_ts DESC, loaded_at ROWS UNBOUNDED PRECEDING)"
+    timeline = union_all([skipped, loads.join(skipped, "movie_id", "left_semi").distinct()])
+    movies = timeline.selectExpr("*", f"min(loaded_at) {later} AS filled_at").where("problem IS NOT NULL")
+    return (
+        union_all([movies, gaps.where("movie_id IS NULL")])
+        .join(store.read(LOAD_LOG), "run_ts")
+        .selectExpr(
+            "run_ts",
+            f"nvl2(movie_id, '{LOOKUP_ENDPOINT}', '{LISTING_ENDPOINT}') AS endpoint",
+            "coalesce(string(movie_id), string(page), '') AS item_key",
+            *("n_attempts", "last_status", "reason", "committed", "filled_at"),
+        )
+    )
 
 
 def report_with_sizes(store: TableStore, backlog: Backlog) -> DataFrame:
@@ -220,20 +264,43 @@ def _belongs_to(runs: Sequence[RunReport]) -> Column:
     return F.col("run_ts").isin([run.run_ts for run in runs])
 
 
-def _instant(micros: int | None) -> datetime | None:
-    """Timestamps are collected as numbers, since Spark would hand them over in the machine's zone."""
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+def _pending_runs(store: TableStore, crawl: Crawl, reload_from: datetime | None) -> list[RunReport]:
+    """The runs that are new, have gained rows or wait for the calendar, as yet without their counts."""
+    logged = store.read(LOAD_LOG).selectExpr(
+        "run_ts", "committed", "rejection", "n_landed AS n_seen", "landed_through AS seen_through"
+    )
+    pending = F.expr("n_landed > coalesce(n_seen, 0)") | F.col("rejection").contains(_OUTSIDE_CALENDAR)
+    if reload_from is not None:
+        pending |= F.col("run_ts") >= reload_from
+    found = (
+        crawl.arrivals.join(logged, "run_ts", "left")
+        .join(store.read(DIM_DATE), utc_day("run_ts") == F.col("date_id"), "left")
+        .withColumn("pending", pending)
+        .where("pending OR landed_through > seen_through")
+        .selectExpr(
+            *("unix_micros(run_ts)", "unix_micros(landed_through)", "n_landed"),
+            *("date_id IS NOT NULL", "committed IS TRUE", "pending"),
+        )
+    )
+    runs = []
+    for started, landed, *details, is_pending in sorted(found.collect()):
+        if not is_pending:
+            raise ValueError(f"run {instant(started)} has late rows but lacks earlier ones; offer all its rows or none")
+        runs.append(RunReport(instant(started), instant(landed), *details))
+    return runs
 
 
-def _committed_runs(store: TableStore, condition: Column) -> list[datetime]:
-    if not store.has(LOAD_LOG):
-        return []
-    committed = store.read(LOAD_LOG).where(condition & F.col("committed"))
-    return [_instant(micros) for (micros,) in committed.select(F.unix_micros("run_ts")).collect()]
+def _named_pages(backlog: Backlog, most: int = 20) -> str:
+    """The first missing pages, for a message. The audit trail has them all."""
+    if not any(run.n_missing_pages for run in backlog.runs):
+        return ""
+    pages = backlog.pages.where("missing").select("page").orderBy("page").take(most)
+    names = ("the unnumbered page" if page is None else f"page {page}" for (page,) in pages)
+    return f"; fetch again: {', '.join(names)}"
 
 
-def _counts_per_run(arrivals: DataFrame, pages: DataFrame, listed: DataFrame) -> DataFrame:
-    """All counts in one aggregation over (run_ts, name). The rows named 'arrivals' carry the last ``landed_at``."""
+def _counts_per_run(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """All counts in one aggregation, fewer than ten rows per run: its start in microseconds, a name and a number."""
     outcomes = """
         CASE WHEN fetch_id IS NULL THEN array('n_skipped')
              WHEN faults IS NULL THEN array('n_movies')
@@ -247,27 +314,11 @@ def _counts_per_run(arrivals: DataFrame, pages: DataFrame, listed: DataFrame) ->
         for facet in FACETS
     )
     counted = [
-        arrivals.selectExpr("*", "'arrivals' AS name"),
         pages.where("missing").selectExpr("run_ts", "'n_missing_pages' AS name"),
         listed.selectExpr("run_ts", f"explode({outcomes}) AS name"),
         entry_keys.dropna().distinct(),
     ]
-    totals = [F.count("*").alias("n"), F.max("landed_at").alias("landed_at")]
-    return union_all(counted).groupBy("run_ts", "name").agg(*totals)
-
-
-def _run_reports(counts: DataFrame, calendar: DataFrame, reloaded: Sequence[datetime]) -> list[RunReport]:
-    """Collect the counts, fewer than ten rows per run, into reports in the order of the runs."""
-    rows = (
-        counts.join(calendar, utc_day("run_ts") == F.col("date_id"), "left")
-        .selectExpr("unix_micros(run_ts)", "unix_micros(landed_at)", "date_id IS NOT NULL", "name", "n")
-        .collect()
-    )
-    fields = defaultdict(dict)
-    for started, landed, in_calendar, name, n in rows:
-        about_run = {"landed_through": _instant(landed), "in_calendar": in_calendar}
-        fields[_instant(started)] |= about_run if name == "arrivals" else {name: n}
-    return [RunReport(run, committed_before=run in reloaded, **fields[run]) for run in sorted(fields)]
+    return union_all(counted).groupBy(F.unix_micros("run_ts"), "name").count()
 
 
 def _audit_writes(store: TableStore, backlog: Backlog) -> list[Write]:

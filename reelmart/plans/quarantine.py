@@ -2,40 +2,90 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import distinct_instants, utc_day
 from reelmart.operators.merge import absent_rows
 from reelmart.operators.normalise import staged_rows
-from reelmart.operators.validation import FAULTS, with_faults
-from reelmart.plans.merges import merge_all, run_days
+from reelmart.operators.validation import FAULTS, is_faulty, sound, with_faults
+from reelmart.plans import journal
 from reelmart.runtime.frames import count_rows
-from reelmart.runtime.scratch import materialise
-from reelmart.schema import LOADED_TABLES, MOVIE_DOCUMENTS, Table, record
+from reelmart.runtime.scratch import staged
+from reelmart.schema import DIM_DATE, DIM_MOVIE, FACT_MOVIE_DAILY, LOADED_TABLES, MOVIE_DOCUMENTS, Table, record
 from reelmart.sources.store import Append, TableStore
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = Table("quarantine", record(MOVIE_DOCUMENTS.schema, faults=FAULTS), key=("fetch_id",))
 
 
-def load_sound_documents(store: TableStore, documents: DataFrame) -> DataFrame:
-    """Merge all sound documents, listed or not, and keep the faulty ones whole, with their faults, in quarantine.
+def load_within_calendar(store: TableStore, documents: DataFrame) -> list[datetime]:
+    """Merge the runs whose day is in the calendar, and return the others, which change no table at all."""
+    runs = distinct_instants(documents, "run_ts")
+    calendar = store.read(DIM_DATE).where(F.col("date_id").isin([run.date() for run in runs]))
+    days = {day for (day,) in calendar.select("date_id").collect()}
+    refused = [run for run in runs if run.date() not in days]
+    for run in refused:
+        log.error("run %s refused: the calendar lacks %s; extend it and offer the run again", run, run.date())
+    merge_runs(store, documents, [run for run in runs if run.date() in days])
+    return refused
 
-    Returns one row per table: rows_before, the supplied keys that were inserted or matched, and rows_after.
+
+def merge_runs(store: TableStore, documents: DataFrame, runs: Collection[datetime]) -> None:
+    """Merge these runs' sound documents, listed or not, and keep the faulty ones whole, with their faults, aside.
+
+    The runs may be older than loaded ones or be offered in pieces; the outcome is that of one merge of everything.
     """
-    checked = materialise(with_faults(documents))
-    sound, faulty = checked.where("faults IS NULL"), checked.where("faults IS NOT NULL")
-    supplied = {table: staged_rows(sound, table) for table in LOADED_TABLES} | {QUARANTINE: faulty}
-    before = {table: store.read_verbatim(table) for table in supplied}
+    if not runs:
+        return
+    with staged(store.spark, with_faults(documents.where(F.col("run_ts").isin(*runs)))) as checked:
+        change = journal.apply_runs(store, checked.where("faults IS NULL"), runs)
+        faulty = absent_rows(store.read(QUARANTINE), checked.where("faults IS NOT NULL"), QUARANTINE.key)
+        store.commit([*change.writes, Append(QUARANTINE, faulty)], **change.notes)
 
-    set_aside = Append(QUARANTINE, absent_rows(before[QUARANTINE], faulty, QUARANTINE.key))
-    store.commit([*merge_all(store, sound, run_days(sound)), set_aside])
 
+def load_sound_documents(store: TableStore, documents: DataFrame) -> DataFrame:
+    """Merge all runs without consulting the calendar, and return their ``effect``."""
+    before = store.snapshot()
+    merge_runs(store, documents, distinct_instants(documents, "run_ts"))
+    return effect(before, store, documents)
+
+
+def effect(before: TableStore, after: TableStore, documents: DataFrame) -> DataFrame:
+    """One row per table: rows_before, the supplied keys that were inserted or matched, and rows_after."""
+    supplied = {table: staged_rows(sound(documents), table) for table in LOADED_TABLES}
+    supplied[QUARANTINE] = documents.where(is_faulty())
     counts = count_rows(
         "table_name",
-        rows_before={table.name: rows for table, rows in before.items()},
+        rows_before={table.name: before.read_verbatim(table) for table in supplied},
         rows_supplied={table.name: rows.select(*table.key).distinct() for table, rows in supplied.items()},
-        rows_after={table.name: store.read_verbatim(table) for table in supplied},
+        rows_after={table.name: after.read_verbatim(table) for table in supplied},
     )
     return counts.withColumn("rows_inserted", F.expr("rows_after - rows_before")).selectExpr(
         "table_name", "rows_before", "rows_inserted", "rows_supplied - rows_inserted AS rows_matched", "rows_after"
     )
+
+
+def traces_of_runs(store: TableStore, documents: DataFrame) -> DataFrame:
+    """Per run of the documents: whether the calendar has its day, and its movies, facts and quarantined documents."""
+    calendar = store.read(DIM_DATE)
+    movies = store.read(DIM_MOVIE).groupBy(F.col("updated_at").alias("run_ts")).agg(F.count("*").alias("n_movies"))
+    facts = store.read(FACT_MOVIE_DAILY).groupBy("date_id").agg(F.count("*").alias("n_facts"))
+    set_aside = store.read(QUARANTINE).groupBy("run_ts").agg(F.count("*").alias("n_quarantined"))
+    return (
+        documents.select("run_ts", utc_day("run_ts").alias("date_id"))
+        .distinct()
+        .join(calendar.selectExpr("date_id", "true AS accepted"), "date_id", "left")
+        .join(movies, "run_ts", "left")
+        .join(facts, "date_id", "left")
+        .join(set_aside, "run_ts", "left")
+        .fillna(0)
+        .fillna(False)
+        .drop("date_id")
+        .withColumn("calendar_end", calendar.agg(F.max("date_id")).scalar())
+    )

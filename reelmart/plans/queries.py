@@ -11,10 +11,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.dates import distinct_instants
 from reelmart.functions.text import is_blank
 from reelmart.operators.normalise import with_item_key
 from reelmart.operators.validation import sound
-from reelmart.plans import deletes, export, incremental, load, merges, quarantine, recovery, scheduled, setup
+from reelmart.plans import (
+    archive,
+    compaction,
+    deletes,
+    export,
+    incremental,
+    load,
+    merges,
+    quarantine,
+    recovery,
+    scheduled,
+    setup,
+)
 from reelmart.plans.enrich import enrich
 from reelmart.reports import crawl, integrity, inventory
 from reelmart.runtime.frames import count_rows, union_all
@@ -30,14 +43,16 @@ from reelmart.schema import (
     DIM_MOVIE,
     DISCOVERY_PAGES,
     FACETS,
+    FACT_ARCHIVE,
     FACT_MOVIE_DAILY,
+    LOADED_TABLES,
     MOVIE_DOCUMENTS,
 )
 from reelmart.sources.continent_file import write_lines
 from reelmart.sources.landed import Crawl, read_landed
 from reelmart.sources.store import TableStore
 
-# The day on which the warehouse is set up, unless another is given. Its calendar spans 2022-01-31 to 2027-01-31.
+# A folder without a calendar gets that around this day, 2022-01-31 to 2027-01-31, unless another is given.
 SETUP_DAY = date(2025, 1, 31)
 
 
@@ -57,7 +72,8 @@ def _continent_file(spark: SparkSession, folder: str) -> str:
 
 def init_warehouse(spark: SparkSession, folder: str, today: date = SETUP_DAY) -> DataFrame:
     """Set the warehouse up, twice to no further effect, and count the rows of each table and view."""
-    store = setup.working_copy(spark, folder, today)
+    store = setup.working_copy(spark, folder)
+    setup.initialise(store, today)
     setup.initialise(store, today)
     return inventory.object_sizes(store)
 
@@ -91,9 +107,17 @@ def load_summary(spark: SparkSession, folder: str, today: date = SETUP_DAY) -> D
     return load.check_pending(setup.working_copy(spark, folder, today), _raw_crawl(spark, folder)).report()
 
 
-def load_problems(spark: SparkSession, folder: str) -> DataFrame:
-    """The listed movies that each pending run of raw replies would skip, and those that would get it rejected."""
-    return load.check_pending(TableStore(spark, folder), _raw_crawl(spark, folder)).problems().drop("run_day")
+def load_problems(spark: SparkSession, folder: str, today: date = SETUP_DAY) -> DataFrame:
+    """The listed movies that each pending run of raw replies would skip, and all that would get it rejected."""
+    backlog = load.check_pending(setup.working_copy(spark, folder, today), _raw_crawl(spark, folder))
+    return backlog.problems().drop("run_day")
+
+
+def refetch_queue(spark: SparkSession, folder: str, today: date = SETUP_DAY) -> DataFrame:
+    """Load the raw replies, and list from the log what each run lacked, why, and which later run made up for it."""
+    store = setup.working_copy(spark, folder, today)
+    load.load(store, _raw_crawl(spark, folder))
+    return load.refetch_queue(store)
 
 
 def enrich_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +153,7 @@ def backfill_runs(spark: SparkSession, folder: str, today: date = SETUP_DAY) ->
     backlog = load.check_pending(store, Crawl.from_decoded(pages, documents))
     report = load.report_with_sizes(store, backlog)
     load.commit(store, backlog)
-    return report.drop("rejection", "landed_through")
+    return report.drop("rejection", "landed_through", "n_landed", "outcome")
 
 
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,6 +162,20 @@ def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.load_sound_documents(store, read_landed(spark, folder, MOVIE_DOCUMENTS))
 
 
+def recover_expired_calendar(spark: SparkSession, folder: str, calendar_day: date = date(2023, 2, 8)) -> DataFrame:
+    """Load documents under a calendar last extended on ``calendar_day``, then extend it and load the refused runs."""
+    store, documents = setup.working_copy(spark, folder, calendar_day), read_landed(spark, folder, MOVIE_DOCUMENTS)
+    refused = quarantine.load_within_calendar(store, documents)
+    expired = store.snapshot()
+    if days := merges.run_days(documents):
+        setup.extend_calendar(store, days[-1])
+    quarantine.load_within_calendar(store, documents.where(F.col("run_ts").isin(refused)))
+    return union_all(
+        quarantine.traces_of_runs(state, documents).selectExpr(f"{stage} AS stage", "*")
+        for stage, state in enumerate((expired, store), start=1)
+    )
+
+
 def upsert_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the sound documents into the movie table and return it."""
     store = setup.working_copy(spark, folder)
@@ -182,6 +220,7 @@ def cascade_delete_movies(spark: SparkSession, folder: str) -> DataFrame:
     tables = [DIM_MOVIE, *(facet.bridge for facet in CATALOGUE_FACETS), FACT_MOVIE_DAILY]
     before = {table.name: store.read_verbatim(table) for table in tables}
     deletes.cascade_delete(store, {DIM_MOVIE: crawl.withdrawn_movies(read_landed(spark, folder, API_RESPONSES))})
+    compaction.vacuum(store)
     after = {table.name: store.read_verbatim(table) for table in tables}
     movies = {name: rows.select("movie_id").distinct() for name, rows in after.items()}
     return count_rows("table_name", rows_before=before, rows_after=after, movies_after=movies).selectExpr(
@@ -211,6 +250,38 @@ def prune_calendar(
     return deletes.prune_calendar(store, store.read(DIM_DATE).where(F.col("date_id") < keep_from))
 
 
+def archive_old_facts(spark: SparkSession, folder: str, keep_days: int = 30) -> DataFrame:
+    """Move old history to the archive, and return the facts of both tables, marking the ``archived`` ones."""
+    store = setup.working_copy(spark, folder)
+    archive.archive_old_facts(store, keep_days)
+    tables = (FACT_MOVIE_DAILY, FACT_ARCHIVE)
+    return union_all(store.read(table).withColumn("archived", F.lit(table is FACT_ARCHIVE)) for table in tables)
+
+
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the documents run by run, compact the result, and give each table's rows, checksum and files."""
+    store, documents = setup.working_copy(spark, folder), read_landed(spark, folder, MOVIE_DOCUMENTS)
+    for run in distinct_instants(documents, "run_ts"):
+        quarantine.merge_runs(store, documents, [run])
+    scattered = store.snapshot()
+    compaction.compact(store, LOADED_TABLES)
+    files = inventory.files_in_use(scattered, store, LOADED_TABLES)
+    return inventory.checksums(store, LOADED_TABLES).join(files, "table_name")
+
+
+def vacuum_warehouse(spark: SparkSession, folder: str, today: date = SETUP_DAY) -> DataFrame:
+    """Load the raw replies into a copy, delete the withdrawn movies, free the storage and count what is left on it."""
+    store = setup.own_copy(spark, folder, scratch_folder(spark, "warehouse"))
+    if not store.has(DIM_DATE):
+        setup.extend_calendar(store, today)
+    landed = _raw_crawl(spark, folder)
+    load.load(store, landed)
+    deletes.cascade_delete(store, {DIM_MOVIE: crawl.withdrawn_movies(read_landed(spark, folder, API_RESPONSES))})
+    compaction.vacuum(store)
+    load.load(store, landed)
+    return inventory.rows_on_storage(store, LOADED_TABLES)
+
+
 def movie_catalogue_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the catalogue, read it back and flatten each record into one line."""
     target = scratch_folder(spark, "catalogue")

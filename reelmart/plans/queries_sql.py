@@ -152,14 +152,58 @@ LOAD_SUMMARY_SQL = f"""
            nullif(concat_ws('; ', 'missing pages: ' || nullif(n_missing_pages, 0),
                             'faulty documents: ' || nullif(n_faulty, 0),
                             IF(in_calendar, NULL, 'day outside the calendar')), '') AS rejection,
-           (SELECT max(landed_at) FROM api_responses a WHERE a.run_ts = runs.run_ts) AS landed_through
+           (SELECT max(landed_at) FROM api_responses a WHERE a.run_ts = runs.run_ts) AS landed_through,
+           (SELECT count(DISTINCT response_id) FROM api_responses a WHERE a.run_ts = runs.run_ts) AS n_landed,
+           IF(committed, 'loaded', 'rejected') AS outcome
     FROM runs
 """
 
+_GAPS = f"""(
+    SELECT * EXCLUDE (answered),
+           CASE WHEN n_attempts = 0 THEN 'not_asked' WHEN answered THEN 'other_id'
+                WHEN last_status IS NULL THEN 'no_reply' WHEN last_status = 404 THEN 'not_found'
+                WHEN last_status = 200 THEN 'bad_body' ELSE 'http_error' END AS reason
+    FROM (SELECT run_ts, page, 'missing_page' AS problem, count(*) AS n_attempts,
+                 last(http_status ORDER BY response_id) AS last_status, bool_or(usable) AS answered
+          FROM {DECODED_PAGES} GROUP BY run_ts, page HAVING NOT answered
+          UNION ALL BY NAME
+          SELECT run_ts, movie_id, 'no_document' AS problem, count(response_id) AS n_attempts,
+                 last(http_status ORDER BY response_id) AS last_status, bool_or(usable) AS answered
+          FROM (SELECT run_ts, id AS movie_id FROM listed ANTI JOIN taken USING (run_ts, id))
+          LEFT JOIN {DECODED_LOOKUPS} USING (run_ts, movie_id) GROUP BY run_ts, movie_id)
+)"""
+
 LOAD_PROBLEMS_SQL = f"""
     WITH {_RAW_LOAD}, movie_documents AS (FROM taken)
-    SELECT run_ts, movie_id, rule AS problem, fetch_id FROM ({CHECK_DOCUMENTS_SQL}) JOIN taken USING (fetch_id)
-    UNION ALL SELECT run_ts, id, 'no_document', NULL FROM listed ANTI JOIN taken USING (run_ts, id)
+    SELECT run_ts, movie_id, page, problem, fetch_id, n_attempts, last_status, reason FROM (
+        SELECT run_ts, movie_id, rule AS problem, fetch_id FROM ({CHECK_DOCUMENTS_SQL}) JOIN taken USING (fetch_id)
+        UNION ALL BY NAME FROM {_GAPS}
+        UNION ALL BY NAME SELECT run_ts, 'outside_calendar' AS problem FROM runs WHERE NOT in_calendar)
+"""
+
+REFETCH_QUEUE_SQL = f"""
+    WITH {_RAW_LOAD}
+    SELECT run_ts, IF(problem = 'missing_page', 'discover', 'movie') AS endpoint, concat(page, movie_id) AS item_key,
+           n_attempts, last_status, reason, committed,
+           (SELECT min(a.run_ts) FROM accepted a WHERE a.id = g.movie_id AND a.run_ts > g.run_ts) AS filled_at
+    FROM {_GAPS} g JOIN runs USING (run_ts)
+"""
+
+MOVIE_STAMPS_AFTER_LOAD_SQL = f"""
+    WITH {_RAW_LOAD}
+    SELECT movie_id, title, inserted_at, updated_at, coalesce(n_links, 0) AS n_links, coalesce(n_facts, 0) AS n_facts,
+           popularity, fact_inserted_at
+    FROM (SELECT movie_id, last(title ORDER BY run_ts NULLS FIRST) AS title,
+                 first(inserted_at ORDER BY run_ts NULLS FIRST) AS inserted_at,
+                 last(updated_at ORDER BY run_ts NULLS FIRST) AS updated_at
+          FROM (SELECT {MOVIE_COLUMNS}, run_ts AS inserted_at, run_ts AS updated_at, run_ts FROM accepted
+                UNION ALL BY NAME FROM dim_movie) GROUP BY movie_id)
+    LEFT JOIN (SELECT movie_id, count(*) AS n_links
+               FROM (FROM {STORED_LINKS} UNION SELECT facet, movie_id, item_key FROM entries)
+               GROUP BY 1) USING (movie_id)
+    LEFT JOIN (SELECT movie_id, count(*) AS n_facts, last(popularity ORDER BY date_id) AS popularity,
+                      last(inserted_at ORDER BY date_id) AS fact_inserted_at
+               FROM ({_merged_facts("accepted")}) GROUP BY 1) USING (movie_id)
 """
 
 _LINKS_PER_FACET = ", ".join(
@@ -355,3 +399,63 @@ MOVIE_CATALOGUE_EXPORT_SQL = f"""
            snapshot_date, popularity
     FROM dim_movie m LEFT JOIN ({MOVIE_LATEST_SQL}) l ON l.movie_id = m.movie_id
 """
+
+ARCHIVE_OLD_FACTS_SQL = """
+    SELECT *, date_id < max(date_id) OVER () - 30 AND date_id < max(date_id) OVER (PARTITION BY movie_id) AS archived
+    FROM fact_movie_daily
+"""
+
+RECOVER_EXPIRED_CALENDAR_SQL = f"""
+    WITH runs AS (SELECT DISTINCT run_ts, {RUN_DAY} AS day FROM movie_documents), sound AS {SOUND_DOCUMENTS},
+    stages AS (
+        SELECT stage, run_ts, day,
+               day BETWEEN DATE '2020-02-08' AND DATE '2025-02-08'
+                   OR stage = 2 AND day >= max(day) OVER () - INTERVAL 3 YEAR AS accepted,
+               greatest(DATE '2025-02-08', IF(stage = 2, CAST(max(day) OVER () + INTERVAL 2 YEAR AS DATE), NULL))
+                   AS calendar_end
+        FROM runs, (SELECT unnest([1, 2]) AS stage)
+    ), loaded AS (SELECT stage, run_ts, day, id FROM sound JOIN stages USING (run_ts) WHERE accepted)
+    SELECT stage, run_ts, accepted,
+           (SELECT count(*) FROM (SELECT max(run_ts) AS last_run FROM loaded l WHERE l.stage = s.stage GROUP BY id)
+            WHERE last_run = s.run_ts) AS n_movies,
+           (SELECT count(*) FROM (SELECT movie_id FROM fact_movie_daily WHERE date_id = s.day
+                                  UNION SELECT id FROM loaded l WHERE l.stage = s.stage AND l.day = s.day)) AS n_facts,
+           (SELECT count(DISTINCT fetch_id) FROM movie_documents d
+            WHERE d.run_ts = s.run_ts AND s.accepted AND fetch_id NOT IN (SELECT fetch_id FROM sound)) AS n_quarantined,
+           calendar_end
+    FROM stages s
+"""
+
+ROWS_LEFT_AFTER_DELETES_SQL = f"""
+    WITH {_RAW_LOAD}, withdrawn AS (
+        SELECT movie_id FROM api_responses WHERE endpoint = 'movie'
+        GROUP BY movie_id HAVING last(http_status ORDER BY run_ts, response_id) = 404
+    ), live (table_name, day, movie_id, item_key) AS (
+        SELECT 'dim_movie', '', movie_id, '' FROM (SELECT movie_id FROM dim_movie UNION SELECT id FROM accepted)
+        UNION SELECT 'dim_' || facet, '', NULL, item_key FROM (FROM {STORED_ITEMS} UNION ALL BY NAME FROM entries)
+        UNION SELECT 'bridge_movie_' || facet, '', movie_id, item_key
+              FROM (FROM {STORED_LINKS} UNION ALL BY NAME FROM entries)
+        UNION SELECT 'fact_movie_daily', CAST(date_id AS VARCHAR), movie_id, '' FROM ({_merged_facts("accepted")})
+    )
+    SELECT table_name, day, count(*) AS n_rows, nullif(count(DISTINCT movie_id), 0) AS n_movies
+    FROM live ANTI JOIN withdrawn USING (movie_id) GROUP BY table_name, day
+"""
+
+MERGED_TABLE_CHECKSUMS_SQL = f"""
+    WITH lines (table_name, line) AS (
+        SELECT 'dim_movie', concat_ws('|', movie_id, title, original_title, release_date - DATE '1970-01-01', status,
+                                      original_language, runtime_minutes, budget_usd, revenue_usd, adult, homepage,
+                                      imdb_id, epoch_us(inserted_at), epoch_us(updated_at))
+        FROM ({UPSERT_MOVIES_SQL})
+        UNION ALL SELECT 'dim_' || dimension, concat_ws('|', item_key, name, origin_country, continent)
+        FROM ({UPSERT_DIMENSIONS_SQL})
+        UNION ALL SELECT 'bridge_movie_' || bridge, concat_ws('|', movie_id, item_key) FROM ({APPEND_MOVIE_LINKS_SQL})
+        UNION ALL SELECT 'fact_movie_daily', concat_ws('|', date_id - DATE '1970-01-01', movie_id, popularity,
+                                                       vote_average, vote_count, epoch_us(inserted_at))
+        FROM ({UPSERT_DAILY_FACTS_SQL})
+    )
+    SELECT table_name, count(line) AS n_rows,
+           CAST(coalesce(sum(CAST('0x' || md5(line)[:8] AS BIGINT)), 0) AS BIGINT) AS checksum
+    FROM (SELECT unnest({[*_STORED_TABLES, "dim_language", "bridge_movie_language"]}) AS table_name)
+    LEFT JOIN lines USING (table_name) GROUP BY table_name
+"""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.dates import add_years, date_parts
+from reelmart.plans import journal
+from reelmart.plans.load import LOAD_LOG, LOAD_PROBLEMS
 from reelmart.runtime.scratch import scratch_folder
-from reelmart.schema import DIM_DATE, DIM_MOVIE, WAREHOUSE_TABLES
+from reelmart.schema import DIM_DATE, DIM_MOVIE, FACT_ARCHIVE, WAREHOUSE_TABLES
 from reelmart.sources.store import Append, Replace, TableStore, Write
 
 YEARS_BACK = 3
@@ -48,13 +50,23 @@ def use_buckets(store: TableStore, n_buckets: int) -> None:
 
 
 def working_copy(spark: SparkSession, folder: str, today: date | None = None) -> TableStore:
-    """A scratch clone of a warehouse on which to try a job, initialised if ``today`` is given."""
-    clone = TableStore(spark, folder).clone(scratch_folder(spark, "warehouse"), WAREHOUSE_TABLES)
-    if today is not None:
-        initialise(clone, today)
+    """A scratch clone of a warehouse on which to try a job. One without a calendar gets that around ``today``."""
+    tables = (*WAREHOUSE_TABLES, FACT_ARCHIVE, LOAD_LOG, LOAD_PROBLEMS, *journal.TABLES)
+    clone = TableStore(spark, folder).clone(scratch_folder(spark, "warehouse"), tables)
+    if today is not None and not clone.has(DIM_DATE):
+        extend_calendar(clone, today)
     return clone
 
 
+def own_copy(spark: SparkSession, folder: str, target: str) -> TableStore:
+    """A new warehouse with a copy of the folder's tables, a repeated row once, that shares no file with it."""
+    source, store = TableStore(spark, folder), TableStore(spark, target)
+    if store.version:
+        raise FileExistsError(f"{target} holds a store already")
+    store.commit([Replace(table, source.read(table).distinct()) for table in filter(source.has, WAREHOUSE_TABLES)])
+    return store
+
+
 def _calendar_writes(store: TableStore, today: date) -> list[Write]:
     days = calendar_around(store.spark, today)
     if not store.has(DIM_DATE):

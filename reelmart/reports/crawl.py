@@ -12,20 +12,13 @@ from reelmart.operators.listing import listed_ids
 from reelmart.operators.strict_json import field_types
 from reelmart.runtime.frames import across_all_cores
 from reelmart.schema import MOVIE_BODY
-from reelmart.sources.landed import LOOKUP_ENDPOINT, NOT_FOUND, OK, answered, decode_replies, replies_of
+from reelmart.sources.landed import LOOKUP_ENDPOINT, NOT_FOUND, answered, decode_replies, failure_reason, replies_of
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
 def failed_lookups(responses: DataFrame) -> DataFrame:
     """Per run, the movies for which no attempt brought a usable body, with the cause of the last failure."""
-    reason = f"""
-        CASE WHEN last_status IS NULL THEN 'no_reply'
-             WHEN last_status = {NOT_FOUND} THEN 'not_found'
-             WHEN last_status = {OK} THEN 'bad_body'
-             ELSE 'http_error'
-        END
-    """
     return (
         decode_replies(responses.where("movie_id IS NOT NULL"), LOOKUP_ENDPOINT)
         .groupBy("run_ts", "movie_id")
@@ -35,7 +28,7 @@ def failed_lookups(responses: DataFrame) -> DataFrame:
             F.max_by("http_status", "response_id").alias("last_status"),
         )
         .where("NOT succeeded")
-        .selectExpr("run_ts", "movie_id", "n_attempts", "last_status", f"{reason} AS reason")
+        .selectExpr("run_ts", "movie_id", "n_attempts", "last_status", f"{failure_reason('last_status')} AS reason")
     )
 
 
@@ -66,19 +59,27 @@ def field_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_completeness(documents: DataFrame, hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
-    """Per run, the share of its movies with a document so many ``hours`` after its start, and when the last had one.
+def run_completeness(pages: DataFrame, documents: DataFrame, hours: Sequence[int] = (1, 6, 24)) -> DataFrame:
+    """Per run, the share of its listed movies with a document so many ``hours`` after its start, and those missing.
 
     A load skips the movies whose document has not landed, so this tells how long to wait and when to load again.
+    ``complete_at`` is when the last of them had one, and null while any is missing.
     """
     waited = F.unix_micros("landed_at") - F.unix_micros("run_ts")
-    shares = [F.avg((waited <= limit * _MICROS_PER_HOUR).cast("int")).alias(f"share_{limit}h") for limit in hours]
+    shares = [F.avg(F.when(waited <= n * _MICROS_PER_HOUR, 1).otherwise(0)).alias(f"share_{n}h") for n in hours]
+    arrived = documents.groupBy("run_ts", F.col("id").alias("movie_id")).agg(F.min("landed_at").alias("landed_at"))
     return (
-        documents.where("id IS NOT NULL")
-        .groupBy("run_ts", "id")
-        .agg(F.min("landed_at").alias("landed_at"))
+        listed_ids(pages)
+        .select("run_ts", "movie_id")
+        .distinct()
+        .join(arrived, ["run_ts", "movie_id"], "left")
         .groupBy("run_ts")
-        .agg(F.count("*").alias("n_movies"), *shares, F.max("landed_at").alias("complete_at"))
+        .agg(
+            F.count("*").alias("n_listed"),
+            F.count_if(F.isnull("landed_at")).alias("n_missing"),
+            *shares,
+            F.expr("IF(every(landed_at IS NOT NULL), max(landed_at), NULL) AS complete_at"),
+        )
     )
 
 

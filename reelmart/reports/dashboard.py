@@ -11,7 +11,7 @@ from reelmart.functions.measures import MEASURE_COLUMNS, chart_order, mean, sum_
 from reelmart.operators.ranking import numbered, top, top_per_group
 from reelmart.reports import views
 from reelmart.runtime.frames import empty_frame, union_all
-from reelmart.runtime.scratch import materialise
+from reelmart.runtime.scratch import materialise, staged
 from reelmart.schema import DIM_MOVIE, DOUBLE, INT, LONG, TEXT, record
 from reelmart.sources.store import TableStore
 
@@ -56,7 +56,9 @@ def movie_chart(latest: DataFrame) -> DataFrame:
 
 def top_n_movies(latest: DataFrame, size: int = DEFAULT_MOVIE_LIST) -> DataFrame:
     """The head of the chart, as titles and measures."""
-    return top(latest, chart_order(), min(size, views.CHART_SIZE)).select("position", "title", *MEASURE_COLUMNS)
+    if not 0 < size <= views.CHART_SIZE:
+        raise ValueError(f"the chart holds 1 to {views.CHART_SIZE} movies, not {size}")
+    return top(latest, chart_order(), size).select("position", "title", *MEASURE_COLUMNS)
 
 
 def continent_ranking(store: TableStore, latest: DataFrame) -> DataFrame:
@@ -86,7 +88,11 @@ def refresh(store: TableStore, n_top_movies: int = DEFAULT_MOVIE_LIST) -> DataFr
     if not has_data(store):
         log.warning("no data yet: %s holds no movie", store.folder.uri)
         return empty_frame(store.spark, PANELS)
-    latest = materialise(views.movie_latest(store))
+    with staged(store.spark, views.movie_latest(store)) as latest:
+        return materialise(_panels(store, latest, n_top_movies))
+
+
+def _panels(store: TableStore, latest: DataFrame, n_top_movies: int) -> DataFrame:
     headline = {"position": "1", "rating": "mean_rating", "votes": "total_votes", "n_movies": "n_movies"}
     group = {"popularity": "avg_popularity", "votes": "total_votes"}
     movie = {"label": "title", "popularity": "popularity", "rating": "vote_average", "votes": "vote_count"}

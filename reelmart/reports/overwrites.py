@@ -50,7 +50,8 @@ def _known(side: str, name: str) -> Column:
 def name_conflicts(documents: DataFrame) -> DataFrame:
     """The genres, companies, countries and languages that sound documents spell in several ways, null being one.
 
-    Each comes with the name that a load would store and the one that most movies use, ties going to the least.
+    Each comes with the name that the lenient load (``load-sound``) would store, and the one that most movies use,
+    ties going to the least. The strict load takes only listed documents of committed runs, and may store another.
     Movies are counted and not mentions, or one that is polled all the time would outvote the rest.
     """
     return union_all(with_item_key(_conflicts(sound(documents), facet), facet, "dimension") for facet in FACETS)
@@ -65,8 +66,8 @@ def _conflicts(documents: DataFrame, facet: Facet) -> DataFrame:
         .groupBy(facet.key)
         .agg(
             F.count("*").alias("n_spellings"),
-            F.min_by("name", "precedence").alias("loaded_name"),
-            F.min_by("n_movies", "precedence").alias("loaded_name_movies"),
+            F.min_by("name", "precedence").alias("lenient_load_name"),
+            F.min_by("n_movies", "precedence").alias("lenient_load_name_movies"),
             F.min_by("name", F.struct(F.negative("n_movies"), "name")).alias("usual_name"),
             F.max("n_movies").alias("usual_name_movies"),
         )

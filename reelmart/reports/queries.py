@@ -216,8 +216,8 @@ def response_field_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run, how soon its movies had their documents."""
-    return crawl.run_completeness(read_landed(spark, folder, MOVIE_DOCUMENTS))
+    """Per run, how soon its listed movies had their documents, and how many never did."""
+    return crawl.run_completeness(*(read_landed(spark, folder, table) for table in (DISCOVERY_PAGES, MOVIE_DOCUMENTS)))
 
 
 def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,7 +238,7 @@ def movie_overwrites(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The dimension keys with several spellings: the one that a load would store, and the usual one."""
+    """The dimension keys with several spellings: the one that the lenient load would store, and the usual one."""
     return overwrites.name_conflicts(read_landed(spark, folder, MOVIE_DOCUMENTS))
 
 

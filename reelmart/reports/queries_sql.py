@@ -295,14 +295,16 @@ RESPONSE_FIELD_DRIFT_SQL = f"""
     FROM members GROUP BY ALL
 """
 
-RUN_COMPLETENESS_SQL = """
-    SELECT run_ts, count(DISTINCT id) AS n_movies,
-           count(DISTINCT id) FILTER (landed_at <= run_ts + INTERVAL 1 HOUR) / n_movies AS share_1h,
-           count(DISTINCT id) FILTER (landed_at <= run_ts + INTERVAL 6 HOURS) / n_movies AS share_6h,
-           count(DISTINCT id) FILTER (landed_at <= run_ts + INTERVAL 24 HOURS) / n_movies AS share_24h,
-           max(first_landed) AS complete_at
-    FROM (SELECT *, min(landed_at) OVER (PARTITION BY run_ts, id) AS first_landed FROM movie_documents)
-    WHERE id IS NOT NULL GROUP BY run_ts
+RUN_COMPLETENESS_SQL = f"""
+    SELECT run_ts, count(*) AS n_listed, count(*) - count(landed) AS n_missing,
+           count(*) FILTER (landed <= run_ts + INTERVAL 1 HOUR) / n_listed AS share_1h,
+           count(*) FILTER (landed <= run_ts + INTERVAL 6 HOURS) / n_listed AS share_6h,
+           count(*) FILTER (landed <= run_ts + INTERVAL 24 HOURS) / n_listed AS share_24h,
+           IF(n_missing = 0, max(landed), NULL) AS complete_at
+    FROM (SELECT l.run_ts, min(landed_at) AS landed
+          FROM {LISTED_IDS} l LEFT JOIN movie_documents d ON d.run_ts = l.run_ts AND id = movie_id
+          GROUP BY l.run_ts, movie_id)
+    GROUP BY run_ts
 """
 
 LISTING_CHURN_SQL = f"""
@@ -350,8 +352,8 @@ MOVIE_OVERWRITES_SQL = f"WITH incoming AS (SELECT {MOVIE_COLUMNS} FROM {NEWEST_D
 
 NAME_CONFLICTS_SQL = f"""
     SELECT facet AS dimension, item_key, count(DISTINCT [name]) AS n_spellings,
-           first(name ORDER BY run_ts DESC, fetch_id, entry_pos) AS loaded_name,
-           first(n_movies ORDER BY run_ts DESC, fetch_id, entry_pos) AS loaded_name_movies,
+           first(name ORDER BY run_ts DESC, fetch_id, entry_pos) AS lenient_load_name,
+           first(n_movies ORDER BY run_ts DESC, fetch_id, entry_pos) AS lenient_load_name_movies,
            first(name ORDER BY n_movies DESC, name NULLS FIRST) AS usual_name, max(n_movies) AS usual_name_movies
     FROM (SELECT *, count(DISTINCT movie_id) OVER (PARTITION BY facet, item_key, name) AS n_movies
           FROM {entries_of(SOUND_DOCUMENTS)})

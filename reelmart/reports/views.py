@@ -41,7 +41,12 @@ def latest_facts(facts: DataFrame, *per: str) -> DataFrame:
 
 def recent_facts(store: TableStore) -> DataFrame:
     """Facts that include each movie's newest: the digest and the days written since, or else the whole history."""
-    return union_all(_digest_and_days_since(store)) if store.has(FACT_DIGEST) else store.read(FACT_MOVIE_DAILY)
+    return union_all(_digest_and_days_since(store)) if _has_digest(store) else store.read(FACT_MOVIE_DAILY)
+
+
+def _has_digest(store: TableStore) -> bool:
+    """A job that withdraws facts clears the note, since a movie's newest fact may then be an older one again."""
+    return store.notes.get("digested_version") is not None and store.has(FACT_DIGEST)
 
 
 def _digest_and_days_since(store: TableStore) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +57,7 @@ def _digest_and_days_since(store: TableStore) -> tuple[DataFrame, DataFrame]:
 def movie_latest(store: TableStore) -> DataFrame:
     """The newest snapshot of every movie that has one, with its title and release date."""
     movies = store.read(DIM_MOVIE).select("movie_id", "title", "release_date")
-    if not store.has(FACT_DIGEST):
+    if not _has_digest(store):
         return movies.join(latest_facts(store.read(FACT_MOVIE_DAILY)), "movie_id")
 
     # The two sources are joined one by one, since stacking them would cost the digest its buckets.

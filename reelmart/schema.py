@@ -5,7 +5,7 @@ Storage, merges, checks and deletes are all steered by these declarations.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
@@ -165,6 +165,8 @@ FACT_DIGEST = Table(
     foreign_keys=(ForeignKey("movie_id", DIM_MOVIE),),
     bucket_column="movie_id",
 )
+# Old facts that were moved out of the way. None of them is its movie's newest.
+FACT_ARCHIVE = replace(FACT_MOVIE_DAILY, name="fact_archive")
 
 
 @dataclass(frozen=True)

@@ -57,46 +57,76 @@ def usable_documents(decoded: DataFrame) -> DataFrame:
     return decoded.where("usable").selectExpr("response_id AS fetch_id", *MOVIE_DOCUMENTS.columns[1:])
 
 
+def failure_reason(status: str) -> str:
+    """SQL for why a request brought nothing usable, from the status of its last attempt."""
+    return f"""
+        CASE WHEN {status} IS NULL THEN 'no_reply'
+             WHEN {status} = {NOT_FOUND} THEN 'not_found'
+             WHEN {status} = {OK} THEN 'bad_body'
+             ELSE 'http_error'
+        END
+    """
+
+
 def arrivals_of(*landed: DataFrame) -> DataFrame:
-    """The (run_ts, landed_at) of every row of the landed tables."""
-    return union_all(rows.select("run_ts", "landed_at") for rows in landed)
+    """Per run of landed tables that begin with their id, ``n_landed`` distinct rows and when the last one came."""
+    tagged = (
+        rows.selectExpr("run_ts", "landed_at", f"{number} AS source", f"{rows.columns[0]} AS id")
+        for number, rows in enumerate(landed)
+    )
+    totals = F.count_distinct("source", "id").alias("n_landed"), F.max("landed_at").alias("landed_through")
+    return union_all(tagged).groupBy("run_ts").agg(*totals)
+
+
+def answered_lookups(documents: DataFrame) -> DataFrame:
+    """Decoded documents as the lookups that brought them."""
+    return documents.selectExpr(*MOVIE_DOCUMENTS.columns, "id AS asked_id", f"{OK} AS http_status", "true AS usable")
 
 
 @dataclass(frozen=True)
 class Crawl:
     """Landed runs in the form that the load takes.
 
-    ``arrivals`` says when each run's rows landed. A page that was asked for but never came is ``missing``.
+    ``arrivals`` has one row per run. A page that was asked for but never came is ``missing``, and has ``n_attempts``
+    and a ``last_status``. ``lookups`` are all attempts at a movie's ``asked_id``, with the document if ``usable``.
     """
 
     arrivals: DataFrame
     pages: DataFrame
-    documents: DataFrame
+    lookups: DataFrame
 
     @classmethod
     def from_responses(cls, responses: DataFrame, max_pages: int | None = None) -> Crawl:
         """From raw replies."""
         attempts = decode_replies(responses, LISTING_ENDPOINT).selectExpr(
-            "run_ts", "page", "response_id AS listing_id", "results", "NOT usable AS missing"
+            "run_ts", "page", "response_id AS listing_id", "results", "http_status", "NOT usable AS missing"
+        )
+        lookups = decode_replies(responses, LOOKUP_ENDPOINT).selectExpr(
+            "response_id AS fetch_id", *MOVIE_DOCUMENTS.columns[1:], "movie_id AS asked_id", "http_status", "usable"
         )
-        documents = usable_documents(decode_replies(responses, LOOKUP_ENDPOINT))
-        return cls.from_attempts(arrivals_of(responses), attempts, documents, max_pages)
+        return cls.from_attempts(arrivals_of(responses), attempts, lookups, max_pages)
 
     @classmethod
     def from_attempts(
-        cls, arrivals: DataFrame, attempts: DataFrame, documents: DataFrame, max_pages: int | None
+        cls, arrivals: DataFrame, attempts: DataFrame, lookups: DataFrame, max_pages: int | None
     ) -> Crawl:
         """From all attempts at each page, of which the first that is not ``missing`` counts."""
-        pages = first_per_key(leading_pages(attempts, max_pages), ["run_ts", "page"], ["missing", "listing_id"])
-        return cls(arrivals, pages, documents)
+        pages = first_per_key(
+            leading_pages(attempts, max_pages),
+            ["run_ts", "page"],
+            ["missing", "listing_id"],
+            n_attempts=F.expr("count(DISTINCT IF(missing, listing_id, NULL))"),
+            last_status=F.max_by("http_status", "listing_id"),
+        )
+        return cls(arrivals, pages, lookups)
 
     @classmethod
     def from_decoded(cls, pages: DataFrame, documents: DataFrame, max_pages: int | None = None) -> Crawl:
         """From pages and documents that are decoded already. Every fetch of a page counts, and a run needs one."""
-        listing = leading_pages(pages, max_pages).selectExpr("*", "false AS missing")
-        last_arrivals = arrivals_of(pages, documents).groupBy("run_ts").agg(F.max("landed_at").alias("landed_at"))
-        return cls(last_arrivals.join(pages.select("run_ts").distinct(), "run_ts"), listing, documents)
+        fetched = ("false AS missing", "1L AS n_attempts", f"{OK} AS last_status")
+        arrivals = arrivals_of(pages, documents).join(pages.select("run_ts").distinct(), "run_ts")
+        return cls(arrivals, leading_pages(pages, max_pages).selectExpr("*", *fetched), answered_lookups(documents))
 
     def where(self, condition: Column) -> Crawl:
         """The runs that meet a condition on ``run_ts``."""
-        return Crawl(self.arrivals.where(condition), self.pages.where(condition), self.documents.where(condition))
+        return Crawl(self.arrivals.where(condition), self.pages.where(condition), self.lookups.where(condition))

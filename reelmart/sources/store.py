@@ -9,14 +9,15 @@ to a new folder, and a numbered manifest then names the folders that make up eac
 
 Readers see the old manifest or the new one, and a job that dies in between leaves only unlisted files. A table
 that no manifest names is read from ``<folder>/<name>.parquet`` if that exists and is empty otherwise, so a
-folder of ordinary Parquet tables is a store already. One job writes at a time. Nothing is ever deleted.
+folder of ordinary Parquet tables is a store already. One job writes at a time, and a commit deletes nothing.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
@@ -31,6 +32,7 @@ from reelmart.runtime.frames import SHUFFLE_PARTITIONS, empty_frame, side_by_sid
 from reelmart.schema import Table
 
 _MANIFESTS = "_manifests"
+_WRITTEN = re.compile(r"\w+/write_id=v\d+-[0-9a-f]{32}(/\w+=[^/]+)?")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -42,6 +44,7 @@ class Part:
     """A folder holding rows of a table: those of one ``day``, or of any day but ``hidden_days``.
 
     ``version`` is the commit that wrote it, and 0 for files from elsewhere. ``buckets`` is 0 if it has none.
+    Only rows that stem from elsewhere may have ``repeats``.
     """
 
     path: str
@@ -49,18 +52,20 @@ class Part:
     day: str | None = None
     hidden_days: Collection[str] = ()
     buckets: int = 0
+    repeats: bool = True
 
 
 @dataclass(frozen=True)
 class Write:
     """New rows for a table. The subclasses say what becomes of the stored ones.
 
-    Rows that come ``in_buckets``, one bucket to a task, are written without a shuffle.
+    Rows that come ``arranged`` as their files should be, such as one bucket to a task, are written without a shuffle.
     """
 
     table: Table
     rows: DataFrame
-    in_buckets: bool = field(default=False, kw_only=True)
+    arranged: bool = field(default=False, kw_only=True)
+    repeats: bool = field(default=False, kw_only=True)
 
     def surviving(self, stored: list[Part]) -> list[Part]:
         raise NotImplementedError
@@ -95,6 +100,17 @@ class ReplaceDays(Write):
         ]
 
 
+@dataclass(frozen=True)
+class ReplaceParts(Write):
+    """The rows are added, and these folders go."""
+
+    parts: Collection[Part]
+
+    def surviving(self, stored: list[Part]) -> list[Part]:
+        paths = {part.path for part in self.parts}
+        return [part for part in stored if part.path not in paths]
+
+
 class TableStore:
     """One state of a folder's tables. It moves on only through this object's own commits."""
 
@@ -133,10 +149,17 @@ class TableStore:
         """The days that commits after ``version`` have given rows."""
         return sorted({date.fromisoformat(part.day) for part in self.parts(table) if part.version > version})
 
-    def scattered_days(self, table: Table, n_folders: int) -> list[date]:
-        """The days whose rows lie in at least so many folders."""
-        folders = Counter(part.day for part in self.parts(table) if part.day)
-        return [date.fromisoformat(day) for day, count in folders.items() if count >= n_folders]
+    def parts_by_day(self, table: Table) -> dict[str | None, list[Part]]:
+        """The table's folders by the day that they hold, and under None those that are not confined to one."""
+        found = defaultdict(list)
+        for part in self.parts(table):
+            found[part.day].append(part)
+        return dict(found)
+
+    def parts_holding(self, table: Table, days: Collection[date]) -> list[Part]:
+        """The folders that may have rows of these days."""
+        wanted = set(map(str, days))
+        return [part for part in self.parts(table) if part.day in wanted or wanted and part.day is None]
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The table's rows, or with ``days`` only theirs, without listing the files of other days.
@@ -145,17 +168,19 @@ class TableStore:
         movie that a join needs in any case, or else within the buckets.
         """
         rows = self.read_verbatim(table, days)
-        if table.columns != list(table.key):
+        if table.columns != list(table.key) or not any(part.repeats for part in self.parts(table)):
             return rows
         return (rows if self.buckets(table) else rows.repartition(table.key[0])).distinct()
 
     def read_verbatim(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """Like ``read``, but exactly the rows in the files, for audits and rewrites."""
         if days is None:
-            return self._scan(table, self.parts(table))
-        wanted = {day.isoformat() for day in days}
-        parts = [part for part in self.parts(table) if part.day is None or part.day in wanted]
-        return self._scan(table, parts).where(_is_one_of(table, wanted))
+            return self.read_parts(table, self.parts(table))
+        return self.read_parts(table, self.parts_holding(table, days)).where(_is_one_of(table, set(map(str, days))))
+
+    def files(self, parts: Iterable[Part]) -> dict[str, int]:
+        """The size of each data file in these folders."""
+        return {file: size for part in parts for file, size in self.folder.data_files(self._locate(part)).items()}
 
     def snapshot(self) -> TableStore:
         """The present state, which later commits through this object leave as it is."""
@@ -163,7 +188,7 @@ class TableStore:
 
     def read_since(self, earlier: TableStore, table: Table) -> DataFrame:
         """The rows written after an ``earlier`` snapshot. In a table that only grows, those are the new ones."""
-        return self._scan(table, [part for part in self.parts(table) if part.version > earlier.version])
+        return self.read_parts(table, [part for part in self.parts(table) if part.version > earlier.version])
 
     def commit(self, writes: Iterable[Write], **notes: Any) -> None:
         """Carry out the writes, at most one per table, and make them and ``notes`` visible at once."""
@@ -187,18 +212,18 @@ class TableStore:
         return clone
 
     def superseded_folders(self) -> list[str]:
-        """Written folders that this state no longer uses. They may go once no reader or clone needs them."""
+        """The written folders, by relative name, that this state does not use. Older readers and clones still may."""
         in_use = {part.path for parts in self._parts.values() for part in parts}
         partly_in_use = {path.rpartition("/")[0] for path in in_use if ":/" not in path}
-        parents = sorted({*self._parts, *partly_in_use} - {""})
-        found = (f"{parent}/{name}" for parent in parents for name in self.folder.names(parent) if "=" in name)
-        return [f"{self.folder.uri}/{path}" for path in found if path not in in_use and path not in partly_in_use]
+        parents = sorted({*filter(str.isidentifier, self.folder.names()), *partly_in_use} - {""})
+        found = (f"{parent}/{name}" for parent in parents for name in self.folder.names(parent))
+        return [path for path in found if _WRITTEN.fullmatch(path) and path not in in_use | partly_in_use]
 
     def _locate(self, part: Part) -> str:
         return part.path if ":/" in part.path else f"{self.folder.uri}/{part.path}"
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        """One scan for all parts that are laid out alike, so that day filters prune folders and buckets line up."""
+    def read_parts(self, table: Table, parts: list[Part]) -> DataFrame:
+        """Their rows, in one scan for all that are laid out alike, so that filters prune days and buckets line up."""
         alike = defaultdict(list)
         for part in parts:
             alike[self._root(part), tuple(part.hidden_days), part.buckets].append(part)
@@ -220,10 +245,10 @@ class TableStore:
 
     def _write(self, write: Write) -> tuple[str, list[Part]]:
         table, version = write.table, self.version + 1
-        path = f"{table.name}/write_id=v{version}-{uuid.uuid4().hex}"
+        path = self.folder.new_name(f"{table.name}/write_id=v{version}")
         rows = write.rows.selectExpr(*table.columns).to(table.schema)
         if n_buckets := self.buckets(table):
-            by_bucket = rows if write.in_buckets else rows.repartition(n_buckets, table.bucket_column)
+            by_bucket = rows if write.arranged else rows.repartition(n_buckets, table.bucket_column)
             write_bucketed(by_bucket, f"{self.folder.uri}/{path}", table.bucket_column, n_buckets)
             written = [Part(path, version, buckets=n_buckets)]
         elif table.day_column is None:
@@ -231,11 +256,11 @@ class TableStore:
             written = [Part(path, version)]
         else:
             # Rebalancing gathers a small day into one file and splits a large one over many tasks.
-            by_day = rows.hint("rebalance", table.day_column).write.partitionBy(table.day_column)
-            by_day.parquet(f"{self.folder.uri}/{path}")
+            by_day = rows if write.arranged else rows.hint("rebalance", table.day_column)
+            by_day.write.partitionBy(table.day_column).parquet(f"{self.folder.uri}/{path}")
             folders = [name for name in self.folder.names(path) if name.startswith(f"{table.day_column}=")]
             written = [Part(f"{path}/{name}", version, day=name.partition("=")[2]) for name in folders]
-        return table.name, write.surviving(self.parts(table)) + written
+        return table.name, write.surviving(self.parts(table)) + [replace(new, repeats=write.repeats) for new in written]
 
     def _publish(self, changed: dict[str, list[Part]], notes: dict[str, Any]) -> None:
         version, parts, notes = self.version + 1, self._parts | changed, self.notes | notes
@@ -261,5 +286,6 @@ def distinct_days(rows: DataFrame, column: str) -> list[date]:
 
 
 def _is_one_of(table: Table, days: Collection[str]) -> str:
-    literals = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    kind = table.schema[table.day_column].dataType.simpleString()
+    literals = ", ".join(f"CAST('{day}' AS {kind})" for day in sorted(days))
     return f"{table.day_column} IN ({literals})" if days else "false"

@@ -1,13 +1,11 @@
 """Streams that fill tables partitioned by run day.
 
-They keep no streaming state. A micro-batch is compared with the stored rows of its own days, so a copy or a late
-row is handled correctly whenever it comes, and the cost of a batch does not grow with the history.
+They keep no streaming state. A micro-batch is appended, and at most compared with the stored ids of its own days and
+range. So a copy or a late row is handled correctly whenever it comes, and a batch costs what it holds.
 """
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +29,17 @@ from reelmart.schema import (
     record,
 )
 from reelmart.sources import landed
-from reelmart.sources.store import Append, ReplaceDays, TableStore, Write, distinct_days
-from reelmart.streaming.sinks import COMPACT_AFTER, StreamJob
+from reelmart.sources.store import ReplaceParts, TableStore, Write
+from reelmart.streaming.sinks import COMPACT_AFTER, StreamJob, small_parts
 
 PAGES = Table("discovery_pages", record(DISCOVERY_PAGES.schema, run_day=DATE), ("listing_id",), day_column="run_day")
 DOCUMENTS = Table("movie_documents", record(MOVIE_DOCUMENTS.schema, run_day=DATE), ("fetch_id",), day_column="run_day")
 SET_ASIDE = Table(
     "set_aside", record(API_RESPONSES.schema, outcome=TEXT, run_day=DATE), ("response_id",), day_column="run_day"
 )
-# The facts with the run and fetch that they came from, against which a late document is weighed.
+# Facts with the run and fetch that they came from. A key has one row in each folder, and the newest stands.
 TRACED_FACTS = Table(
-    FACT_MOVIE_DAILY.name,
+    "traced_facts",
     record(FACT_MOVIE_DAILY.schema, run_ts=TIMESTAMP, fetch_id=LONG),
     FACT_MOVIE_DAILY.key,
     day_column="date_id",
@@ -69,20 +67,20 @@ def ingest_responses(responses: DataFrame) -> StreamJob:
 
 
 def _store_replies(store: TableStore, replies: DataFrame) -> list[Write]:
-    days = distinct_days(replies, "run_day")
+    reach = replies.selectExpr("collect_set(run_day)", "min(response_id)", "max(response_id)").first()
     arrivals = {
         PAGES: landed.usable_pages(landed.replies_of(replies, landed.LISTING_ENDPOINT)),
         DOCUMENTS: landed.usable_documents(landed.replies_of(replies, landed.LOOKUP_ENDPOINT)),
         SET_ASIDE: replies.where("NOT usable"),
     }
-    return side_by_side(store.spark, lambda table: _add_absent(store, table, arrivals[table], days), arrivals)
+    return side_by_side(store.spark, lambda table: _add_absent(store, table, arrivals[table], *reach), arrivals)
 
 
-def _add_absent(store: TableStore, table: Table, rows: DataFrame, days: list[date]) -> Write:
-    new = absent_rows(store.read(table, days), rows, table.key).withColumn("run_day", utc_day("run_ts"))
-    if crowded := store.scattered_days(table, COMPACT_AFTER):
-        return ReplaceDays(table, store.read(table, crowded).unionByName(new.select(table.columns)), crowded)
-    return Append(table, new)
+def _add_absent(store: TableStore, table: Table, rows: DataFrame, days: list, least_id: int, greatest_id: int) -> Write:
+    known = store.read(table, days).where(F.col(table.key[0]).between(F.lit(least_id), F.lit(greatest_id)))
+    new = absent_rows(known, rows, table.key).withColumn("run_day", utc_day("run_ts"))
+    small = small_parts(store, table, COMPACT_AFTER)
+    return ReplaceParts(table, store.read_parts(table, small).unionByName(new.select(table.columns)), small)
 
 
 def ingested_crawl(store: TableStore, max_pages: int | None = None) -> landed.Crawl:
@@ -91,10 +89,14 @@ def ingested_crawl(store: TableStore, max_pages: int | None = None) -> landed.Cr
     failures = landed.replies_of(set_aside, landed.LISTING_ENDPOINT)
     attempts = [
         pages.selectExpr("run_ts", "page", "listing_id", "results", "false AS missing"),
-        failures.selectExpr("run_ts", "page", "response_id AS listing_id", "true AS missing"),
+        failures.selectExpr("run_ts", "page", "response_id AS listing_id", "http_status", "true AS missing"),
     ]
+    failed_lookups = landed.replies_of(set_aside, landed.LOOKUP_ENDPOINT).selectExpr(
+        "response_id AS fetch_id", "run_ts", "movie_id AS asked_id", "http_status", "false AS usable"
+    )
+    lookups = union_all([landed.answered_lookups(documents), failed_lookups])
     arrivals = landed.arrivals_of(pages, documents, set_aside)
-    return landed.Crawl.from_attempts(arrivals, union_all(attempts), documents.drop("run_day"), max_pages)
+    return landed.Crawl.from_attempts(arrivals, union_all(attempts), lookups, max_pages)
 
 
 def ingest_totals(store: TableStore) -> DataFrame:
@@ -114,12 +116,20 @@ def ingest_totals(store: TableStore) -> DataFrame:
 
 
 def daily_facts(documents: DataFrame) -> StreamJob:
-    """Keep ``fact_movie_daily`` current. A fact is only ever replaced by that of a newer document."""
-    return StreamJob(fact_rows(sound(documents), *RECENCY).withColumn("inserted_at", F.col("run_ts")), _merge_facts)
+    """Keep the daily facts current; read them with ``current_facts``. Only a newer document replaces a fact."""
+    facts = fact_rows(sound(documents), *RECENCY).withColumn("inserted_at", F.col("run_ts"))
+    return StreamJob(facts, _merge_facts, reads_once=True)
+
+
+def current_facts(store: TableStore) -> DataFrame:
+    """The stream's output in the shape of ``fact_movie_daily``."""
+    return _newest(store.read(TRACED_FACTS)).select(FACT_MOVIE_DAILY.columns)
 
 
 def _merge_facts(store: TableStore, facts: DataFrame) -> list[Write]:
-    days = distinct_days(facts, "date_id")
-    contenders = store.read(TRACED_FACTS, days).unionByName(facts)
-    merged = last_per_key(contenders, FACT_KEY, RECENCY, inserted_at=F.min("inserted_at"))
-    return [ReplaceDays(TRACED_FACTS, merged, days)]
+    small = small_parts(store, TRACED_FACTS, COMPACT_AFTER)
+    return [ReplaceParts(TRACED_FACTS, _newest(store.read_parts(TRACED_FACTS, small).unionByName(facts)), small)]
+
+
+def _newest(facts: DataFrame) -> DataFrame:
+    return last_per_key(facts, FACT_KEY, RECENCY, inserted_at=F.min("inserted_at"))

@@ -6,6 +6,9 @@ is therefore simply one more update, and no watermark has to drop it.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +19,27 @@ from reelmart.operators.continents import movie_continents
 from reelmart.operators.dedup import last_per_key
 from reelmart.operators.normalise import RECENCY
 from reelmart.operators.validation import sound
-from reelmart.schema import DATE, DOUBLE, LONG, MEASURE, MEASURES, TEXT, Table, list_of, record
+from reelmart.schema import DATE, DOUBLE, INT, LONG, MEASURE, MEASURES, TEXT, Table, list_of, record
 from reelmart.sources.store import Replace, ReplaceDays, TableStore, Write, distinct_days
-from reelmart.streaming.sinks import Changelog, StreamJob, forget_after
+from reelmart.streaming.sinks import SLICE, Changelog, StreamJob, forget_after, sliced
 
 MOVIE_STATE = Changelog(
     "movie_state",
     record(record(movie_id=LONG, title=TEXT), MEASURES, snapshot_date=DATE, n_fetches=LONG, peak_popularity=MEASURE),
     key=("movie_id",),
 )
+_N_SLICES = 16
+_CONTINENTS = list_of(continent=TEXT, n_countries=LONG)
+# The stored links by movie, in slices, so that a small batch need not read them all.
+PLACEMENTS = Table(
+    "continent_placements", record(movie_id=LONG, continents=_CONTINENTS, slice=INT), ("movie_id",), day_column=SLICE
+)
 # What each movie has put into the ranking, so that exactly this can be taken out again.
 CONTRIBUTIONS = Changelog(
     "continent_contributions",
-    record(movie_id=LONG, popularity=MEASURE, vote_count=LONG, continents=list_of(continent=TEXT, n_countries=LONG)),
+    record(movie_id=LONG, popularity=MEASURE, vote_count=LONG, continents=_CONTINENTS),
     key=("movie_id",),
+    n_slices=_N_SLICES,
 )
 CONTINENT_RANKING = Table(
     "continent_ranking", record(record(continent=TEXT, avg_popularity=DOUBLE, total_votes=LONG), TALLY), ("continent",)
@@ -62,21 +72,30 @@ def movie_latest(documents: DataFrame, max_delay: str | None = None) -> StreamJo
 def continent_popularity(documents: DataFrame, links: DataFrame, countries: DataFrame) -> StreamJob:
     """Keep ``CONTINENT_RANKING`` current: a changed movie's old contribution leaves the tallies as its new one enters.
 
-    A movie's countries come from the stored ``links`` and ``countries``, not from its documents.
+    A movie's countries come from the stored ``links`` and ``countries``, not from its documents. They are laid out
+    by movie once, and again only if the job is restarted with other files.
     """
     measures = sound(documents).selectExpr("id AS movie_id", *RECENCY, "popularity", "vote_count")
 
+    files = [sorted(rows.inputFiles()) or uuid.uuid4() for rows in (links, countries)]
+    source = hashlib.sha256(repr(files).encode()).hexdigest()
+
+    def with_continents(store: TableStore, changed: DataFrame) -> DataFrame:
+        if store.notes.get("placements_from") != source:
+            placements = (
+                movie_continents(links, countries)
+                .groupBy("movie_id", "continent")
+                .agg(F.count("*").alias("n_countries"))
+                .groupBy("movie_id")
+                .agg(F.collect_list(F.struct("continent", "n_countries")).alias("continents"))
+            )
+            store.commit([Replace(PLACEMENTS, sliced(placements, PLACEMENTS.key, _N_SLICES))], placements_from=source)
+        nearby = store.read(PLACEMENTS, distinct_days(sliced(changed, PLACEMENTS.key, _N_SLICES), SLICE)).drop(SLICE)
+        return changed.drop(*RECENCY).join(nearby.join(changed, "movie_id", "left_semi"), "movie_id", "left")
+
     def publish(store: TableStore, changed: DataFrame) -> list[Write]:
-        movies = changed.select("movie_id")
-        continents = (
-            movie_continents(links.join(movies, "movie_id", "left_semi"), countries)
-            .groupBy("movie_id", "continent")
-            .agg(F.count("*").alias("n_countries"))
-            .groupBy("movie_id")
-            .agg(F.collect_list(F.struct("continent", "n_countries")).alias("continents"))
-        )
-        entering = changed.drop(*RECENCY).join(continents, "movie_id", "left").withColumn("sign", F.lit(1))
-        leaving = CONTRIBUTIONS.read(store, movies).withColumn("sign", F.lit(-1))
+        entering = changed.withColumn("sign", F.lit(1))
+        leaving = CONTRIBUTIONS.read(store, changed.select("movie_id")).withColumn("sign", F.lit(-1))
         ranking = (
             entering.unionByName(leaving)
             .select("*", F.inline("continents"))
@@ -90,7 +109,7 @@ def continent_popularity(documents: DataFrame, links: DataFrame, countries: Data
         )
         return [*CONTRIBUTIONS.publish(store, entering), Replace(CONTINENT_RANKING, ranking)]
 
-    return StreamJob(last_per_key(measures, ["movie_id"], RECENCY), publish)
+    return StreamJob(last_per_key(measures, ["movie_id"], RECENCY), publish, prepare=with_continents)
 
 
 def popularity_spikes(documents: DataFrame, factor: int = 2, max_delay: str | None = None) -> StreamJob:

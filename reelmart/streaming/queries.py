@@ -6,14 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.schema import (
-    API_RESPONSES,
-    BRIDGE_MOVIE_COUNTRY,
-    DIM_COUNTRY,
-    DISCOVERY_PAGES,
-    FACT_MOVIE_DAILY,
-    MOVIE_DOCUMENTS,
-)
+from reelmart.schema import API_RESPONSES, BRIDGE_MOVIE_COUNTRY, DIM_COUNTRY, DISCOVERY_PAGES, MOVIE_DOCUMENTS
 from reelmart.sources.landed import read_landed
 from reelmart.sources.store import read_tables
 from reelmart.streaming import ingest, monitoring, popularity
@@ -34,7 +27,7 @@ def stream_ingest_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The daily snapshots that the documents add up to."""
-    return replay(ingest.daily_facts, _documents(spark, folder)).read(FACT_MOVIE_DAILY)
+    return ingest.current_facts(replay(ingest.daily_facts, _documents(spark, folder)))
 
 
 def stream_movie_latest(spark: SparkSession, folder: str) -> DataFrame:

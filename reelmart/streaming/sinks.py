@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from reelmart.operators.dedup import last_per_key
 from reelmart.runtime.scratch import staged
 from reelmart.runtime.settings import session_defaults
-from reelmart.schema import LONG, Table, record
-from reelmart.sources.store import Append, Replace, TableStore, Write
+from reelmart.schema import INT, LONG, Table, record
+from reelmart.sources.store import Part, ReplaceParts, TableStore, Write, distinct_days
 
 # State grows with the catalogue, so it belongs on disk and not on the heap.
 _STATE_DEFAULTS = {
@@ -29,8 +29,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# The appended folders that a table, or a day of it, may gather before a batch rewrites them as one.
+# The appended folders that a table, or a day or slice of it, may gather before a batch joins the small ones.
 COMPACT_AFTER = 32
+SLICE = "slice"
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,13 @@ class StreamJob:
     """A stream of new or changed rows, and the writes that publish one micro-batch of them.
 
     Each read of a micro-batch would run the stream's operators anew. So unless ``publish`` is known to be one that
-    ``reads_once``, it is given a written copy.
+    ``reads_once``, it is given a written copy, which ``prepare`` may first add to.
     """
 
     changes: DataFrame
     publish: Callable[[TableStore, DataFrame], list[Write]]
     reads_once: bool = False
+    prepare: Callable[[TableStore, DataFrame], DataFrame] | None = None
 
     def start(self, folder: str, **trigger) -> StreamingQuery:
         """Start, or resume, writing to the store in ``folder``, which also holds the stream's checkpoint.
@@ -70,37 +72,66 @@ class StreamJob:
             batch.write.format("noop").mode("append").save()
             return
         with nullcontext(batch) if self.reads_once else staged(store.spark, batch) as rows:
-            store.commit(self.publish(store, rows), last_batch=batch_id)
+            with staged(store.spark, self.prepare(store, rows)) if self.prepare else nullcontext(rows) as prepared:
+                store.commit(self.publish(store, prepared), last_batch=batch_id)
+
+
+def small_parts(store: TableStore, table: Table, crowd: int) -> list[Part]:
+    """In each day or slice with a ``crowd`` of folders, those that are no larger than all smaller ones together.
+
+    Joining only these at least doubles the folder that a row is in, so it is rewritten a logarithmic number of times.
+    """
+    chosen = []
+    for parts in store.parts_by_day(table).values():
+        if len(parts) >= crowd:
+            sized = sorted((sum(store.files([part]).values()), number) for number, part in enumerate(parts))
+            while len(sized) > 2 and 2 * sized[-1][0] > sum(size for size, _ in sized):
+                sized.pop()
+            chosen += [parts[number] for _, number in sized]
+    return chosen
+
+
+def sliced(rows: DataFrame, key: tuple[str, ...], n_slices: int) -> DataFrame:
+    """The rows with the ``slice`` of their key, by which a table can be stored in folders as if by day."""
+    return rows.withColumn(SLICE, F.pmod(F.xxhash64(*key), F.lit(n_slices)).cast("int"))
 
 
 class Changelog:
     """A keyed table to which each micro-batch adds its changed rows. A key's newest row is the one that stands.
 
-    That keeps a batch's cost in proportion to the batch. Every ``compact_after`` batches, outdated rows are dropped.
+    That keeps a batch's cost in proportion to the batch. Outdated rows are dropped whenever small folders are joined.
+    With ``n_slices``, looking up a few keys reads only the slices that they hash to.
     """
 
-    def __init__(self, name: str, schema: StructType, key: tuple[str, ...], compact_after: int = COMPACT_AFTER):
-        self.key = key
-        self.table = Table(name, record(schema, version=LONG), (*key, "version"))
-        self.compact_after = compact_after
+    def __init__(
+        self, name: str, schema: StructType, key: tuple[str, ...], compact_after: int = COMPACT_AFTER, n_slices: int = 0
+    ):
+        self.key, self.compact_after, self.n_slices = key, compact_after, n_slices
+        stored = record(schema, version=LONG, **({SLICE: INT} if n_slices else {}))
+        self.table = Table(name, stored, (*key, "version"), day_column=SLICE if n_slices else None)
 
     def read(self, store: TableStore, keys: DataFrame | None = None) -> DataFrame:
         """The standing rows: all, or those of some ``keys``."""
-        rows = store.read(self.table)
+        slices = distinct_days(self._sliced(keys), SLICE) if keys is not None and self.n_slices else None
+        rows = store.read(self.table, slices)
         if keys is not None:
             rows = rows.join(keys, list(self.key), "left_semi")
-        return last_per_key(rows, self.key, ["version"]).drop("version")
+        return last_per_key(rows, self.key, ["version"]).drop("version", SLICE)
 
     def fed_by(self, changes: DataFrame) -> StreamJob:
         """The job that publishes a stream's changed rows here."""
         return StreamJob(changes, self.publish, reads_once=True)
 
     def publish(self, store: TableStore, changed: DataFrame) -> list[Write]:
-        """The write that adds changed rows, and compacts the table when that is due."""
-        rows = changed.withColumn("version", F.lit(store.version + 1).cast("long"))
-        if len(store.parts(self.table)) < self.compact_after:
-            return [Append(self.table, rows)]
-        return [Replace(self.table, last_per_key(store.read(self.table).unionByName(rows), self.key, ["version"]))]
+        """The write that adds changed rows, and joins small folders when that is due."""
+        rows = self._sliced(changed).withColumn("version", F.lit(store.version + 1).cast("long"))
+        if small := small_parts(store, self.table, self.compact_after):
+            joined = store.read_parts(self.table, small).unionByName(rows.select(self.table.columns))
+            rows = last_per_key(joined, self.key, ["version"])
+        return [ReplaceParts(self.table, rows, small)]
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return sliced(rows, self.key, self.n_slices) if self.n_slices else rows
 
 
 def forget_after(rows: DataFrame, event_time: str, max_delay: str | None) -> DataFrame:

@@ -12,7 +12,7 @@ from reelmart.reports import views
 from reelmart.sources.landed import read_landed
 from reelmart.sources.store import Append, TableStore
 from tests.awkward import RUNS
-from tests.builders import frame
+from tests.builders import document, frame, write_tables
 from tests.compare import rows
 
 N_BUCKETS = 4
@@ -71,12 +71,22 @@ def test_a_merge_shuffles_only_its_batch(stores, documents, shuffled_tables):
         assert shuffled_tables(write.rows) == {"movie_documents"}
 
 
+def test_without_buckets_a_batch_whose_keys_can_be_broadcast_shuffles_no_stored_row(
+    spark, generated_data, tmp_path, shuffled_tables, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 2000)
+    folder = write_tables(tmp_path, {schema.MOVIE_DOCUMENTS: [document(RUNS[-1], 1)]})
+    store, batch = TableStore(spark, generated_data), read_landed(spark, folder, schema.MOVIE_DOCUMENTS)
+    for write in (merges.merge_movies(store, batch), merges.merge_links(store, batch, schema.COMPANY)):
+        assert shuffled_tables(write.rows) == {"movie_documents"}
+
+
 def test_merged_movies_are_written_straight_back_as_one_file_per_bucket(stores, documents, configure):
     _, bucketed = stores
-    assert merges.merge_movies(bucketed, documents).in_buckets
+    assert merges.merge_movies(bucketed, documents).arranged
     assert len(bucketed.read(schema.DIM_MOVIE).inputFiles()) == N_BUCKETS
     configure("spark.sql.shuffle.partitions", N_BUCKETS + 1)
-    assert not merges.merge_movies(bucketed, documents).in_buckets
+    assert not merges.merge_movies(bucketed, documents).arranged
 
 
 def test_the_number_of_buckets_may_change_between_writes(spark, tmp_path):

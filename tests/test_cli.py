@@ -50,9 +50,8 @@ def test_from_landed_json_to_answers(spark, run, tmp_path, capsys):
 
     late = [listing_reply(RUN, 2, [2]), reply(RUN, "movie", {"id": 2, "title": "Late"}, landed_at=at("2025-02-03"))]
     _land(inbox, "late.json", late)
-    for options, n_movies in (((), 1), (("--late-rows",), 2)):
-        assert run(*nightly, *options) == 0
-        assert TableStore(spark, tmp_path / "warehouse").read(schema.DIM_MOVIE).count() == n_movies
+    assert run(*nightly) == run("gaps") == run("archive") == 0
+    assert TableStore(spark, tmp_path / "warehouse").read(schema.DIM_MOVIE).count() == 2
 
     _land(inbox, "second.json", crawl_of(at("2025-02-02"), KITES | {"release_date": "soon"}))
     assert run(*nightly) == run("enrich", tmp_path / "absent.csv") == cli.FAILED
@@ -60,6 +59,7 @@ def test_from_landed_json_to_answers(spark, run, tmp_path, capsys):
     assert "Kites" not in capsys.readouterr().out
     assert run("prune-calendar", "2025-01-01") == run("compact") == 0
     assert "dim_movie/write_id=" in capsys.readouterr().out
+    assert run("vacuum") == 0 and len(list((tmp_path / "warehouse" / "dim_movie").iterdir())) == 1
 
 
 def test_the_ingest_stream_feeds_the_load(spark, run, tmp_path):
@@ -82,6 +82,7 @@ def test_streams_take_their_inputs_and_limits_from_the_command_line(spark, run,
 
 def test_a_refresh_after_the_lenient_load_counts_each_movie_once(spark, run, tmp_path):
     documents = write_file(tmp_path / "documents.parquet", schema.MOVIE_DOCUMENTS, [document(RUN, 1, **KITES)])
+    assert run("load-sound", documents) == cli.FAILED and run("init", "--today", "2025-02-01") == 0
     assert run("load-sound", documents) == run("refresh", documents, "--output", tmp_path / "ranking") == 0
     assert rows(spark.read.parquet(str(tmp_path / "ranking"))) == [(3, 4.0, None, 1)]
 

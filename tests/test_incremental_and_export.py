@@ -25,10 +25,23 @@ def test_refreshing_in_steps_needs_no_history_and_equals_a_recomputation(spark,
 
     assert_matches_sql(union_all(steps).toArrow(), awkward_data, REFRESH_VIEWS_INCREMENTAL_SQL)
     assert incremental.refresh(store, documents).isEmpty()
-    assert rows(store.read(incremental.LATEST_SNAPSHOT)) == rows(latest_facts(recomputed.read(FACT_MOVIE_DAILY)))
+    latest = latest_facts(recomputed.read(FACT_MOVIE_DAILY))
+    assert rows(store.read(incremental.LATEST_SNAPSHOT), *latest.columns) == rows(latest)
     assert rows(incremental.genre_ranking(store)) == rows(steps[-1].where(F.col("run_ts") == RUNS[-1]).drop("run_ts"))
 
 
+def test_late_rows_and_a_rebuild_end_in_the_same_ranking_as_one_refresh(spark, generated_data):
+    documents = read_landed(spark, generated_data, MOVIE_DOCUMENTS)
+    at_once, in_slices = (setup.working_copy(spark, generated_data) for _ in range(2))
+    incremental.refresh(at_once, documents)
+    for landed_by in ("2025-02-04", "2025-02-10", "2030-01-01"):
+        incremental.refresh(in_slices, documents.where(F.col("landed_at") < landed_by))
+    assert rows(incremental.genre_ranking(in_slices)) == rows(incremental.genre_ranking(at_once))
+    incremental.rebuild(in_slices)
+    incremental.refresh(in_slices, documents)
+    assert rows(incremental.genre_ranking(in_slices)) == rows(incremental.genre_ranking(at_once))
+
+
 def test_exported_records_come_back_exactly(spark, awkward_data, tmp_path):
     store = TableStore(spark, awkward_data)
     export.export_catalogue(store, tmp_path / "catalogue")

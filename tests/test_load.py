@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 
 from reelmart import schema
-from reelmart.plans import compaction, deletes, load, quarantine, recovery, scheduled, setup
+from reelmart.plans import compaction, deletes, journal, load, quarantine, queries, recovery, scheduled, setup
 from reelmart.plans.enrich import EnrichmentReport, enrich
 from reelmart.reports import dashboard, integrity, views
 from reelmart.sources.landed import Crawl
 from reelmart.sources.store import Replace, TableStore
-from tests.builders import at, crawl_of, document, frame, listing_reply, reply
+from tests.builders import at, crawl_of, document, frame, listing_reply, reply, write_tables
 from tests.compare import rows
 
 DAY_1, DAY_2, DAYS_LATER = at("2024-01-02T03:00"), at("2024-01-03T03:00"), at("2024-01-05T03:00")
@@ -93,13 +93,14 @@ def history(spark, tmp_path_factory, continent_file):
 
 @pytest.fixture
 def clone_of(history, tmp_path):
-    return lambda state: history[state].clone(tmp_path / state, (*schema.WAREHOUSE_TABLES, load.LOAD_LOG))
+    tables = (*schema.WAREHOUSE_TABLES, load.LOAD_LOG, *journal.TABLES)
+    return lambda state: history[state].clone(tmp_path / state, tables)
 
 
 def test_reports_count_the_batch_and_loaded_runs_are_not_loaded_again(history):
     assert rows(history["day_2"].read(load.LOAD_LOG)) == [
-        (DAY_1, True, 5, 0, 1, 3, 2, 5, 2, None, DAY_1),
-        (DAY_2, True, 1, 0, 0, 1, 0, 1, 0, None, DAY_2),
+        (DAY_1, True, 5, 0, 1, 3, 2, 5, 2, None, DAY_1, 7, "loaded"),
+        (DAY_2, True, 1, 0, 0, 1, 0, 1, 0, None, DAY_2, 2, "loaded"),
     ]
     assert [run.run_ts for run in history["second_load"].runs] == [DAY_2]
     assert rows(history["day_2"].read(load.LOAD_PROBLEMS), "movie_id", "problem") == [(6, "no_document")]
@@ -172,29 +173,98 @@ def test_reloading_changes_nothing(spark, history, clone_of):
     assert _contents(store) == _contents(history["day_2"])
 
 
+def _assert_as_if_on_time(store, on_time, crawl):
+    load.load(on_time, crawl)
+    countries = (rows(each.read(schema.DIM_COUNTRY).drop("continent")) for each in (store, on_time))
+    late, punctual = (_contents(each) | {"dim_country": named} for each, named in zip((store, on_time), countries))
+    assert late == punctual
+
+
 def test_late_rows_are_found_and_loaded_as_if_they_had_come_on_time(spark, clone_of):
     body = {"id": 6, "title": "Late", "genres": [{"id": 2, "name": "An older name"}]}
-    crawl = _crawl(spark, [*BOTH_RUNS, reply(DAY_1, "movie", body, landed_at=DAYS_LATER)])
-    store, on_time = clone_of("day_2"), clone_of("empty")
-    assert load.oldest_unseen_run(store, crawl) == DAY_1
-    load.load(store, crawl, reload_from=DAY_1)
-    load.load(on_time, crawl)
-    assert load.oldest_unseen_run(store, crawl) is None
-    but_for_continents = {schema.DIM_COUNTRY.name: None}
-    assert _contents(store) | but_for_continents == _contents(on_time) | but_for_continents
+    replies, store = [*BOTH_RUNS, reply(DAY_1, "movie", body, landed_at=DAYS_LATER)], clone_of("day_2")
+    (run,) = load.load(store, _crawl(spark, replies)).runs
+    assert (run.run_ts, run.outcome) == (DAY_1, "loaded again")
+    version = store.version
+    assert not load.load(store, _crawl(spark, replies * 2)).runs and store.version == version
+    _assert_as_if_on_time(store, clone_of("empty"), _crawl(spark, replies))
+
+
+def test_a_run_that_lands_out_of_order_is_loaded_under_the_newer_one(spark, clone_of, history, continent_file):
+    store = clone_of("empty")
+    for replies in (crawl_of(DAY_2, SEQUEL), FIRST_RUN):
+        load.load(store, _crawl(spark, replies))
+    enrich(store, continent_file)
+    assert _contents(store) == _contents(history["day_2"])
+
+
+def test_a_committed_run_is_undone_when_late_rows_get_it_rejected(spark, history, clone_of, caplog):
+    store = clone_of("day_1")
+    newcomer = {"id": 8, "title": "New", "genres": [{"id": 9, "name": "New"}]}
+    second_run = crawl_of(DAY_2, SEQUEL | {"production_countries": _countries("FR", "JP")}, newcomer)
+    load.load(store, _crawl(spark, second_run))
+    compaction.digest_history(store)
+    (run,) = load.load(store, _crawl(spark, [*second_run, listing_reply(DAY_2, 3, [], http_status=503)])).runs
+    assert (run.outcome, run.rejection) == ("undone", "missing pages: 1") and "page 3" in caplog.text
+    assert _contents(store) == _contents(history["day_1"])
+    assert rows(views.movie_latest(store)) == rows(views.movie_latest(history["day_1"]))
+
+
+def test_late_rows_without_the_rest_of_their_run_are_refused(spark, clone_of):
+    with pytest.raises(ValueError, match="lacks earlier ones"):
+        load.load(clone_of("day_2"), _crawl(spark, [reply(DAY_1, "movie", SEQUEL, landed_at=DAYS_LATER)]))
 
 
-def test_bad_late_rows_do_not_let_an_older_run_overwrite_a_committed_one(spark, history, clone_of):
+def test_deleted_keys_stay_deleted_until_a_later_run_finds_them_again(spark, clone_of):
     store = clone_of("day_2")
-    late = [
-        listing_reply(DAY_2, 2, [7]),
-        listing_reply(DAY_2, 3, [], http_status=503),
-        reply(DAY_2, "movie", {"id": 7}),
-        reply(DAY_2, "movie", SEQUEL | {"release_date": "soon"}, response_id=-1),
+    doomed = {table: frame(spark, table, [(1,)]) for table in (schema.DIM_MOVIE, schema.DIM_GENRE)}
+    deletes.cascade_delete(store, doomed, deleted_at=DAY_2)
+    after_delete = _contents(store)
+    load.load(store, _crawl(spark, BOTH_RUNS), reload_from=DAY_1)
+    for table in (schema.DIM_MOVIE, schema.FACT_MOVIE_DAILY, *schema.BRIDGES):
+        assert rows(store.read(table)) == after_delete[table.name]
+    assert (1,) not in rows(store.read(schema.DIM_GENRE), "genre_id")
+    load.load(store, _crawl(spark, crawl_of(DAYS_LATER, SEQUEL)))
+    assert (1, DAYS_LATER) in rows(store.read(schema.DIM_MOVIE), "movie_id", "inserted_at")
+
+
+def test_the_log_names_each_gap_its_cause_and_the_run_that_filled_it(spark, clone_of):
+    store = clone_of("empty")
+    throttled = reply(DAY_1, "movie", None, movie_id=1, http_status=429)
+    replies = [
+        listing_reply(DAY_1, 1, [1, 2, 3, 4]),
+        listing_reply(DAY_1, None, [], http_status=None),
+        *(throttled, throttled, reply(DAY_1, "movie", None, movie_id=1, http_status=404)),
+        reply(DAY_1, "movie", {"id": 99, "title": "Another"}, movie_id=2),
+        reply(DAY_1, "movie", "", movie_id=3),
+        *crawl_of(DAY_2, SEQUEL),
     ]
-    load.load(store, _crawl(spark, BOTH_RUNS + late), reload_from=DAY_1)
-    assert _contents(store) == _contents(history["day_2"])
-    assert (DAY_2, 7, "title") in rows(store.read(load.LOAD_PROBLEMS), "run_ts", "movie_id", "problem")
+    for reload_from in (None, DAY_1):
+        load.load(store, _crawl(spark, replies), reload_from)
+    assert rows(load.refetch_queue(store).drop("run_ts")) == [
+        ("discover", "", 1, None, "no_reply", False, None),
+        ("movie", "1", 2, 404, "not_found", False, DAY_2),
+        ("movie", "2", 1, 200, "other_id", False, None),
+        ("movie", "3", 1, 200, "bad_body", False, None),
+        ("movie", "4", 0, None, "not_asked", False, None),
+    ]
+
+
+def test_a_dry_run_agrees_with_the_load_on_an_expired_calendar(spark, store, tmp_path):
+    setup.initialise(store, date(2022, 1, 2))
+    folder = write_tables(tmp_path / "warehouse", {schema.API_RESPONSES: BOTH_RUNS})
+    assert rows(queries.load_summary(spark, folder), "run_ts", "committed") == [(DAY_1, True), (DAY_2, False)]
+    assert (DAY_2, "outside_calendar") in rows(queries.load_problems(spark, folder), "run_ts", "problem")
+
+
+def test_the_lenient_load_keeps_to_the_calendar_and_to_the_order_of_runs(spark, clone_of):
+    store, too_late = clone_of("empty"), at("2030-01-01")
+    newer = [document(DAY_2, 1, title="Newer"), document(too_late, 2), document(too_late, None)]
+    assert quarantine.load_within_calendar(store, frame(spark, schema.MOVIE_DOCUMENTS, newer)) == [too_late]
+    quarantine.load_within_calendar(store, frame(spark, schema.MOVIE_DOCUMENTS, [document(DAY_1, 1, title="Older")]))
+    assert rows(store.read(schema.DIM_MOVIE), "title", "inserted_at", "updated_at") == [("Newer", DAY_1, DAY_2)]
+    assert rows(store.read(schema.FACT_MOVIE_DAILY), "date_id") == [(DAY_1.date(),), (DAY_2.date(),)]
+    assert store.read(quarantine.QUARANTINE).isEmpty()
 
 
 def test_a_second_run_of_a_day_overwrites_only_its_own_facts(spark, clone_of):
@@ -219,7 +289,10 @@ def test_rejected_runs_say_why_write_nothing_and_are_not_enriched(spark, clone_o
     reasons = [*["faulty documents: 1"] * 3, "missing pages: 1", "day outside the calendar"]
     assert [each.run.rejection for each in invocations] == reasons
     problems = rows(store.read(load.LOAD_PROBLEMS), "run_ts", "problem")
-    assert problems == list(zip(days, ["title", "release_date", "genre_id"]))
+    assert problems == [
+        *zip(days, ["title", "release_date", "genre_id", "missing_page"]),
+        (at("2026-01-03"), "outside_calendar"),
+    ]
     assert [store.parts(table) for table in schema.WAREHOUSE_TABLES] == before
 
 

@@ -1,12 +1,13 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from reelmart.plans import compaction, setup
-from reelmart.runtime.scratch import scratch_folder, shared_folder
+from reelmart.runtime.scratch import materialise, release, scratch_folder, shared_folder
 from reelmart.schema import BRIDGE_MOVIE_GENRE, DIM_DATE, DIM_GENRE, FACT_MOVIE_DAILY, WAREHOUSE_TABLES
 from reelmart.sources.store import Append, ConcurrentWriteError, Replace, ReplaceDays, TableStore
 from tests.builders import frame, write_tables
@@ -88,6 +89,14 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
     assert shared_folder(spark).rstrip("/") in scratch_folder(spark, "test")
 
 
+def test_a_released_step_frees_its_files_and_an_input_is_never_released(spark, tmp_path):
+    given = spark.read.parquet(write_tables(tmp_path, {DIM_GENRE: [(1, "a")]}) + "/dim_genre.parquet")
+    step = materialise(given)
+    paths = [Path(urlparse(each.inputFiles()[0]).path) for each in (given, step)]
+    release(given, step)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

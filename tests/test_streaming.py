@@ -68,10 +68,12 @@ def test_ingest_gathers_the_folders_of_a_crowded_day(feeder, monkeypatch):
 
 def test_a_late_older_document_backdates_a_fact_but_does_not_overwrite_it(feeder):
     deliver = feeder(ingest.daily_facts, schema.MOVIE_DOCUMENTS)
-    before = deliver([document(EVENING, 1, popularity=None), document(NEXT_DAY, 1, popularity=3)])
+    others = [document(EVENING, movie_id) for movie_id in range(2, 500)]
+    before = deliver([document(EVENING, 1, popularity=None), document(NEXT_DAY, 1, popularity=3), *others])
     after = deliver([document(MORNING, 1, popularity=9)])
-    assert rows(after.read(schema.FACT_MOVIE_DAILY), "popularity", "inserted_at") == [(None, MORNING), (3, NEXT_DAY)]
-    assert rows(after.read_since(before, schema.FACT_MOVIE_DAILY), "date_id") == [(MORNING.date(),)]
+    facts = ingest.current_facts(after).where("movie_id = 1")
+    assert rows(facts, "popularity", "inserted_at") == [(None, MORNING), (3, NEXT_DAY)]
+    assert rows(after.read_since(before, ingest.TRACED_FACTS), "date_id") == [(MORNING.date(),)]
 
 
 def test_movie_state_survives_restarts_and_only_changed_movies_are_published(feeder):
@@ -168,6 +170,17 @@ def test_a_changelog_compacts_itself(spark, store):
     assert store.read(changelog.table).count() == 2
 
 
+def test_small_batches_neither_rewrite_a_large_folder_nor_read_other_slices(spark, store):
+    changelog = Changelog("names", schema.DIM_GENRE.schema, schema.DIM_GENRE.key, compact_after=3, n_slices=4)
+    store.commit(changelog.publish(store, spark.range(20_000).selectExpr("id AS genre_id", "md5(string(id)) AS name")))
+    large, one = store.snapshot(), frame(spark, schema.DIM_GENRE, [(1, "again")])
+    for _ in range(4):
+        store.commit(changelog.publish(store, one))
+    assert store.read_since(large, changelog.table).count() == 2
+    found = changelog.read(store, one.select("genre_id"))
+    assert rows(found) == [(1, "again")] and len({path.split("/")[-2] for path in found.inputFiles()}) == 1
+
+
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark):
     settings = spark.conf.getAll
     documents = [document(MORNING + timedelta(days=day), 1) for day in range(9)]
