@@ -98,7 +98,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 <<
 
 def _with_spans(docs: DataFrame, min_bytes: int, lane_bytes: int) -> DataFrame:
     keyed = docs.selectExpr("struct(*) AS doc", f"{TEXT_DIGEST} AS digest")
-    return keyed.join(repeated_spans(docs, min_bytes, lane_bytes), "digest", "left").selectExpr(
+    # Spans grow with the corpus, so they are never broadcast, and a hash join spares sorting the texts.
+    spans = repeated_spans(docs, min_bytes, lane_bytes).hint("shuffle_hash")
+    return keyed.join(spans, "digest", "left").selectExpr(
         "doc", "CAST(coalesce(doc.text, '') AS BINARY) AS bytes", "coalesce(removed, array()) AS removed"
     )
 
@@ -152,8 +154,10 @@ def _coalesced(anchored: DataFrame, min_bytes: int) -> DataFrame:
 def _search(passages: DataFrame, runs: DataFrame, n_bytes: int, min_bytes: int, lane_bytes: int) -> DataFrame:
     """Repeated spans, with null ``bytes``, and the passages that crowded lanes pass on."""
     piece = F.expr("substring(bytes, start - origin + 1, n_bytes) AS bytes")
-    cut = passages.join(runs, ["digest", "origin"]).select("lane", "crowded", "digest", "start", "n_bytes", piece)
-    pieces = cut.groupBy(*cut.columns).agg(F.count("*").alias("copies"))
+    cut = passages.join(runs.hint("shuffle_hash"), ["digest", "origin"])
+    # Grouping by one struct does not lean on the join's partitions, which leaves Spark free to split a hot text's.
+    whole = F.struct("lane", "crowded", "digest", "start", "n_bytes", piece).alias("piece")
+    pieces = cut.groupBy(whole).agg(F.count("*").alias("copies")).select("piece.*", "copies")
     n_tasks = max(1, ceil(n_bytes / _TASK_BYTES), min(fixed_partitions(runs.sparkSession), n_bytes // lane_bytes))
     lanes = pieces.repartition(n_tasks, "lane").sortWithinPartitions("lane", "digest", "start")
     search = partial(_search_lanes, min_bytes=min_bytes, lane_bytes=lane_bytes)
