@@ -120,7 +120,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) ->
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """Keep a text only if it is the first to have each of three MinHash values of its word runs."""
+    """Keep a text only if it is the first to have each of three MinHash values. The sample bounds the broadcasts."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -132,8 +132,9 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
                 yield pa.record_batch({"key": chunk["key"].take(words.owners[positions[firsts]]), "least": least})
 
     keyed = across_all_cores(materialise(sample.withColumn("key", F.xxhash64("text"))))
-    sketches = keyed.select("key", "text").mapInArrow(sketch, "key long, least long")
-    later = sketches.selectExpr("key", "min(key) OVER (PARTITION BY least) AS first").where("key != first")
+    sketches = materialise(keyed.select("key", "text").mapInArrow(sketch, "key long, least long"))
+    firsts = sketches.groupBy("least").agg(F.min("key").alias("first"))
+    later = sketches.join(F.broadcast(firsts), "least").where("key != first")
     return across_all_cores(materialise(keyed.join(F.broadcast(later), "key", "left_anti").drop("key")))
 
 
