@@ -53,8 +53,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
         kept = materialise(ranked.groupBy("component").agg(least).select("kept.doc_id", "kept.digest", "kept.count"))
     keyed = docs.selectExpr("struct(*) AS doc", "CAST(doc_id AS BIGINT) AS id", f"{TEXT_DIGEST} AS text_digest")
     matches = F.expr("id <=> doc_id AND text_digest = digest")
-    single, repeated = keyed.join(kept.where("count = 1"), matches, "left_semi"), kept.where("count > 1")
-    if repeated.isEmpty():
+    single = keyed.join(kept.where("count = 1").hint("shuffle_hash"), matches, "left_semi")
+    if (repeated := kept.where("count > 1")).isEmpty():
         return single.select("doc.*")
     once = keyed.join(repeated, matches, "left_semi").groupBy("id", "text_digest")
     return single.select("doc").union(once.agg(F.expr("min_by(doc, to_json(doc)) AS doc")).select("doc")).select("doc.*")
