@@ -13,7 +13,8 @@ from reelmart.llm.arrays import equal_runs, offsets_of, whole_groups
 from reelmart.runtime.frames import fixed_partitions
 from reelmart.runtime.scratch import materialise
 
-# A longer posting list is cut into blocks of about this many fingerprints, which meet two at a time.
+# A list k squared times this long is cut into k blocks, which meet two at a time. So both the size of a block and the
+# number of times that it is sent grow only with the square root of the list.
 BLOCK_SIZE = 256
 _CHUNK_ROWS = 1 << 15
 
@@ -42,11 +43,11 @@ def compare_within_lists(
 ) -> DataFrame:
     """Enter each distinct ``fingerprint`` in one list per key, and run ``compare`` on batches of whole tiles.
 
-    A tile is a short list, or two blocks of a long one, so no task holds more than a bounded part of any list. The
+    A tile is a short list, or two blocks of a long one, so a long list is shared among many tasks. The
     batches have the columns of ``classes`` and the number of the key as ``table``; ``meetings`` gives their pairs.
     """
     postings = classes.selectExpr("*", f"posexplode(array({', '.join(list_keys)})) AS (`table`, list_key)")
-    sizes = postings.groupBy("table", "list_key").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    sizes = postings.groupBy("table", "list_key").agg(F.ceil(F.sqrt(F.count("*") / block_size)).alias("n_blocks"))
     blocks = postings.join(materialise(sizes.where("n_blocks > 1")), ["table", "list_key"], "left").selectExpr(
         "*",
         "pmod(xxhash64(fingerprint), coalesce(n_blocks, 1)) AS block",
