@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited or partly reworded.
 
-Rare word n-grams of the items are the seeds. Documents' n-grams that pass a bit filter of the seeds are joined with
-them, and where a document has two seeds of one item, the passages around these are aligned with the item word by word
-(Smith and Waterman, 1981). Case, punctuation and spacing are ignored.
+Rare word n-grams of the items are the seeds. Only documents with n-grams that pass a Bloom filter of the seeds are
+ever shuffled. These n-grams are joined with the seeds, and where a document has two of one item, the passages around
+them are aligned with the item word by word (Smith and Waterman, 1981). Case, punctuation and spacing are ignored.
 
 An n-gram is rare if its words are rare in the whole corpus and few other items have it. Its own count in the corpus
 is not used, or an item would hide by being copied often. Every item keeps the rarer half of its n-grams by each test.
@@ -23,12 +23,13 @@ from reelmart.llm.arrays import chunks, list_array, true_runs
 from reelmart.llm.frames import TEXT_DIGEST, VALID_TEXT, prompt_cleanup, without_texts
 from reelmart.llm.words import Words
 from reelmart.operators.skew import summarise
-from reelmart.runtime.scratch import materialise
+from reelmart.runtime.scratch import materialise, staged
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 # Words are counted in this many hash buckets, and the seed filter has at most this many bits (32 MB).
 _WORD_BUCKETS, _MAX_FILTER_BITS = 1 << 20, 1 << 28
 _FEW_ITEMS = 8
+_LEAKS = "doc_id long, digest binary, item_id long, start long, stop long, score long, similarity double"
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     with prompt_cleanup(docs.sparkSession):
         items = materialise(_items(benchmark))
         seeds = materialise(_seeds(items, _word_bits(texts, items), criteria))
-        candidates = materialise(_candidates(texts, items, seeds, criteria))
-        schema = "doc_id long, digest binary, item_id long, start long, stop long, score long, similarity double"
-        return materialise(texts.join(candidates, "digest").mapInArrow(partial(_align, criteria=criteria), schema))
+        with staged(docs.sparkSession, _suspects(texts, seeds, criteria)) as suspects:
+            paired = suspects.drop("hits").join(materialise(_candidates(suspects, items, seeds)), "digest")
+            return materialise(paired.mapInArrow(partial(_align, criteria=criteria), _LEAKS))
 
 
 def report(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -175,25 +176,35 @@ def _seeds(items: DataFrame, word_bits: np.ndarray, criteria: Criteria) -> DataF
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFrame:
-    """Per text, the items to align it with. ``bands`` says where a copy would start, in multiples of their length."""
+def _suspects(texts: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFrame:
+    """The texts that have ``hits``: n-grams whose two halves of the hash both find their bit set in the filter."""
     n_bits = min(1 << (1024 * seeds.count() + 64).bit_length(), _MAX_FILTER_BITS)
-    cells = seeds.groupBy(F.expr(f"shiftright(seed & {n_bits - 1}, 6)"))
-    cells = cells.agg(F.expr("bit_or(shiftleft(1L, CAST(seed & 63 AS INT)))")).toArrow()
+    bits = seeds.selectExpr("explode(array(seed, shiftright(seed, 32))) AS half")
+    cells = bits.groupBy(F.expr(f"shiftright(half & {n_bits - 1}, 6)"))
+    cells = cells.agg(F.expr("bit_or(shiftleft(1L, CAST(half & 63 AS INT)))")).toArrow()
     seed_filter = np.zeros(n_bits // 64, np.int64)
     seed_filter[cells[0].to_numpy()] = cells[1].to_numpy()
 
+    def passing(halves: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(seed_filter.take((halves & (n_bits - 1)) >> 6) >> (halves & 63) & 1)
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             words = Words(chunk["text"].to_pylist())
             firsts, hashes = words.ngrams(criteria.seed_words)
-            hashes = hashes.view(np.int64)
-            passed = np.flatnonzero(seed_filter.take((hashes & (n_bits - 1)) >> 6) >> (hashes & 63) & 1)
+            passed = passing(hashes := hashes.view(np.int64))
+            passed = passed[passing(hashes[passed] >> 32)]
             text = words.owners[firsts[passed]]
-            positions = firsts[passed] - words.firsts[text]
-            yield pa.record_batch({"digest": chunk["digest"].take(text), "seed": hashes[passed], "position": positions})
+            hits = pa.StructArray.from_arrays([hashes[passed], firsts[passed] - words.firsts[text]], ["seed", "position"])
+            rows, n_hits = np.unique(text, return_counts=True)
+            yield chunk.take(rows).append_column("hits", list_array(n_hits, hits))
+
+    return texts.mapInArrow(probe, "doc_id long, digest binary, text string, hits array<struct<seed: long, position: long>>")
 
-    hits = texts.select("digest", "text").mapInArrow(probe, "digest binary, seed long, position long").join(seeds, "seed")
+
+def _candidates(suspects: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per text, the items to align it with. ``bands`` says where a copy would start, in multiples of their length."""
+    hits = suspects.selectExpr("digest", "inline(hits)").join(seeds, "seed")
     pairs = hits.groupBy("digest", "item").agg(
         F.expr("collect_set(floor((position - place) / item_words)) AS bands"),
         F.expr("min(place) < max(place) OR min(n_seeds) = 1 AS seeded_twice"),
