@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import list_array, offsets_of, owners, ranges
 from reelmart.llm.bpe import Tokenizer
+from reelmart.llm.frames import VALID_TEXT
 
 # The markers that open a turn, part its role from its text, and close it.
 MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
@@ -45,7 +46,7 @@ class Template:
         controls = [*markers, *reserved]
         tails = "".join(control[1:] for control in controls)
         if "\\" in "".join(controls) or any(len(control) < 2 or control[0] in tails for control in controls):
-            raise ValueError("Control strings need a first character that none has elsewhere, a tail, and no backslash.")
+            raise ValueError("Control strings need a first character that no tail has, a tail, and no backslash.")
         self.markers = markers
         ends = [(re.escape(control[0]), re.escape(control[1:])) for control in controls]
         self._to_escape = re.compile("|".join(rf"{head}(?=\\*{tail})" for head, tail in ends))
@@ -110,7 +111,7 @@ def format_conversations(
         turns.select(F.col("conv_id").cast("long"), section, "turn", "role", "text")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", *map(F.asc_nulls_last, ("turn", "role", "text")))
-        .selectExpr("conv_id", "section", *(f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text")))
+        .selectExpr("conv_id", "section", "make_valid_utf8(coalesce(role, '')) AS role", f"{VALID_TEXT} AS text")
         .mapInArrow(format_batches, _SCHEMA)
     )
 

@@ -162,7 +162,8 @@ def _seeds(items: DataFrame, word_bits: np.ndarray, criteria: Criteria) -> DataF
                 }
             )
 
-    every = items.select("item", "text").mapInArrow(ngrams, "item binary, item_words long, seed long, bits float, place long")
+    schema = "item binary, item_words long, seed long, bits float, place long"
+    every = items.select("item", "text").mapInArrow(ngrams, schema)
     distinct = materialise(every.groupBy("item", "item_words", "seed", "bits").agg(F.min("place").alias("place")))
     of_item = "OVER (PARTITION BY item)"
     return (
@@ -195,11 +196,12 @@ def _suspects(texts: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFra
             passed = passing(hashes := hashes.view(np.int64))
             passed = passed[passing(hashes[passed] >> 32)]
             text = words.owners[firsts[passed]]
-            hits = pa.StructArray.from_arrays([hashes[passed], firsts[passed] - words.firsts[text]], ["seed", "position"])
+            positions = firsts[passed] - words.firsts[text]
+            hits = pa.StructArray.from_arrays([hashes[passed], positions], ["seed", "position"])
             rows, n_hits = np.unique(text, return_counts=True)
             yield chunk.take(rows).append_column("hits", list_array(n_hits, hits))
 
-    return texts.mapInArrow(probe, "doc_id long, digest binary, text string, hits array<struct<seed: long, position: long>>")
+    return texts.mapInArrow(probe, f"{texts.schema.toDDL()}, hits array<struct<seed: long, position: long>>")
 
 
 def _candidates(suspects: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def fingerprint(text: Column) -> Column:
 
     def sign(texts: pa.Array) -> pa.Array:
         parts = chunks(pa.table({"text": texts}).to_batches(), "text")
-        return pa.array(np.concatenate([np.empty(0, np.int64), *(_simhash(part["text"].to_pylist()) for part in parts)]))
+        signed = [_simhash(part["text"].to_pylist()) for part in parts]
+        return pa.chunked_array(signed, pa.int64()).combine_chunks()
 
     return F.arrow_udf(sign, "long")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

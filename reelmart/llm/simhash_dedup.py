@@ -57,7 +57,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     if (repeated := kept.where("count > 1")).isEmpty():
         return single.select("doc.*")
     once = keyed.join(repeated, matches, "left_semi").groupBy("id", "text_digest")
-    return single.select("doc").union(once.agg(F.expr("min_by(doc, to_json(doc)) AS doc")).select("doc")).select("doc.*")
+    chosen = once.agg(F.expr("min_by(doc, to_json(doc)) AS doc"))
+    return single.select("doc.*").union(chosen.select("doc.*"))
 
 
 def links(fingerprints: DataFrame, max_distance: int, n_terms: int, block_size: int = BLOCK_SIZE) -> DataFrame:

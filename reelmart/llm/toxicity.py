@@ -83,7 +83,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_w
 
 
 def train_tagger(marked: DataFrame, max_words: int = 400_000) -> crf.Tagger:
-    """Fit the tagger to ``text`` with toxic ``spans`` (start, stop) in code points; a word is toxic if it starts in one.
+    """Fit the tagger to ``text`` with ``spans`` (start, stop) in code points. A word is toxic if it starts in one.
 
     It sees at most ``max_words`` words, in snippets drawn by hash. Those with a toxic word are drawn twice as readily.
     """
@@ -163,7 +163,8 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = pa.table({"feature": features.view(np.int64), "toxic": toxic, "document": words.owners})
             each = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
             each = each.append_column("uses", pa.array(np.minimum(each["count_all"].to_numpy(), _COUNTED_USES)))
-            sums = each.group_by(["feature", "toxic"], use_threads=False).aggregate([("uses", "count"), ("uses", "sum")])
+            by_feature = each.group_by(["feature", "toxic"], use_threads=False)
+            sums = by_feature.aggregate([("uses", "count"), ("uses", "sum")])
             yield from sums.rename_columns({"uses_count": "documents", "uses_sum": "uses"}).to_batches()
 
 
@@ -185,11 +186,13 @@ def _snippets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(texts)
         offsets, bases = words.offsets, offsets_of(list(map(len, texts)))
         spans, owner = chunk["spans"].flatten(), chunk["spans"].value_parent_indices().to_numpy()
+        word_starts = bases[words.owners] + offsets
         opened, closed = (
-            np.searchsorted(np.sort(np.minimum(bases[owner] + end, bases[owner + 1])), bases[words.owners] + offsets, "right")
+            np.searchsorted(np.sort(np.minimum(bases[owner] + end, bases[owner + 1])), word_starts, "right")
             for end in (spans.field("start").to_numpy(), spans.field("stop").to_numpy())
         )
-        firsts, lengths = equal_runs(words.owners, (np.arange(len(words)) - words.firsts[words.owners]) // _SNIPPET_WORDS)
+        places = np.arange(len(words)) - words.firsts[words.owners]
+        firsts, lengths = equal_runs(words.owners, places // _SNIPPET_WORDS)
         cuts = zip(words.owners[firsts], offsets[firsts], (offsets + words.lengths)[firsts + lengths - 1])
         snippets = pa.array([texts[text][start:stop] for text, start, stop in cuts], pa.string())
         yield pa.record_batch({"text": snippets, "tags": list_array(lengths, opened > closed)})

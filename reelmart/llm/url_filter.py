@@ -83,7 +83,9 @@ def _index(rules: DataFrame) -> tuple[DataFrame, dict]:
 
 
 def _winners(places: DataFrame, index: DataFrame, shape: dict) -> DataFrame:
-    depths, lengths = (f"CAST(array({', '.join(map(str, shape[name]))}) AS ARRAY<INT>)" for name in ("depths", "lengths"))
+    depths, lengths = (
+        f"CAST(array({', '.join(map(str, shape[name]))}) AS ARRAY<INT>)" for name in ("depths", "lengths")
+    )
     suffixes = f"explode(array_distinct(transform({depths}, depth -> substring_index(site, '.', -depth)))) AS suffix"
     prefixes = f"explode(array_distinct(transform({lengths}, length -> left(section, length)))) AS prefix"
     expressions = _with_digests(places.selectExpr("*", suffixes).selectExpr("*", prefixes))

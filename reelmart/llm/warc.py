@@ -78,8 +78,10 @@ def write_archive(
     archive = Folder(spark, folder)
     if archive.exists(MANIFEST):
         raise FileExistsError(f"{archive.uri} holds an archive already.")
-    payloads = pages.selectExpr("CAST(page_id AS BIGINT) AS page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload")
-    records = payloads.selectExpr("page_id", "make_valid_utf8(url) AS url", "payload", "unhex(sha2(payload, 256)) AS digest")
+    payloads = pages.selectExpr(
+        "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
+    )
+    records = payloads.selectExpr("*", "unhex(sha2(payload, 256)) AS digest")
     with prompt_cleanup(spark), archive.borrowed_location("_incomplete") as drafts:
         outline = records.selectExpr("page_id", "url", "digest", "length(payload) AS n_bytes")
         outline, total = materialise_and_measure(outline, n_bytes=F.sum("n_bytes"), n_records=F.count("*"))
@@ -133,7 +135,8 @@ def _revisits(outline: DataFrame, layout: Layout) -> DataFrame:
 def _in_ranges(records: DataFrame, revisits: DataFrame, bounds: list[int]) -> DataFrame:
     """The revisits travel with the records and are sorted next to them, so that payloads are shuffled only once."""
     both = records.unionByName(revisits, allowMissingColumns=True)
-    ranged = both.selectExpr("*", f"{range_number('page_id', bounds)} AS shard").repartitionById(len(bounds) + 1, "shard")
+    numbered = both.selectExpr("*", f"{range_number('page_id', bounds)} AS shard")
+    ranged = numbered.repartitionById(len(bounds) + 1, "shard")
     same_record = "PARTITION BY shard, page_id, digest ORDER BY payload IS NOT NULL, url"
     return (
         ranged.selectExpr(*records.columns, "shard", f"first(original) OVER ({same_record}) AS original")

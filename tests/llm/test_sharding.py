@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from reelmart.llm import queries, sharding
+from reelmart.llm.__main__ import main
 from tests.compare import rows
 from tests.llm.corpus import documents, prose
 
@@ -29,6 +30,13 @@ def test_the_query_balances_bytes_keeps_copies_together_and_runs_no_python(spark
     assert not re.search("Python|Pandas|Arrow|RDD|SinglePartition", capsys.readouterr().out)
 
 
+def test_the_command_line_keeps_the_map_where_it_is_told_to(spark, generated_data, tmp_path):
+    output, maps = str(tmp_path / "placed"), str(tmp_path / "maps")
+    main(["shard_assignment", generated_data, output, "--n-shards", "3", "--map-folder", maps], spark)
+    assert set(rows(spark.read.parquet(output), "shard")) == {(0,), (1,), (2,)}
+    assert sharding.SlotMap.load(spark, maps).n_shards == 3
+
+
 def test_growing_and_shrinking_move_little_and_every_version_stays(spark, tmp_path):
     random = Random(1)
     docs = documents(spark, [(doc_id, prose(random, random.randrange(60))) for doc_id in range(4000)])

@@ -60,7 +60,8 @@ def test_a_shared_hash_prefix_is_not_a_match(spark):
 def test_odd_rules_repeated_rows_and_clashing_columns(spark):
     given = [(None, "http://a.b/c", "mine")] * 2 + [(1, "http://c", "mine")]
     pages = with_clashes(table(spark, f"{PAGES}, host string", given))
-    rules = url_filter.rule_table(spark, [("block", "C", None), (None, "b", ""), ("block", None, "/"), ("block", "", "")])
+    ignored = [(None, "b", ""), ("block", None, "/"), ("block", "", "")]
+    rules = url_filter.rule_table(spark, [("block", "C", None), *ignored])
     kept = url_filter.drop_blocked(pages, rules)
     assert kept.columns == pages.columns and rows(kept, "page_id", "host") == [(None, "mine")] * 2
     unruled = url_filter.judge(pages, url_filter.rule_table(spark, []))
