@@ -95,18 +95,22 @@ def communities(graph: DataFrame) -> DataFrame:
     """Label the nodes so that much more ``weight`` lies within labels than by chance. Edges are given both ways.
 
     Nodes are merged into groups until no merge adds to the modularity. That leaves some on the wrong side, so they
-    then change their groups for as long as that adds to it.
+    then change their groups until no move adds to it. Nodes that move at once may spoil each other's gain; such a
+    pass is taken back and tried with half as many, always including the one that gains most.
     """
     total = graph.agg(F.sum("weight")).first()[0] or 1
     nodes = _with_strength(graph)
-    labels, best, modularity = _merged_groups(graph, nodes, total), None, -math.inf
-    while True:
-        proposed, measured = _regrouped(graph, nodes, labels, total)
-        if not measured["movers"] and (measured["modularity"] or 0) > modularity:
-            return labels
-        if measured["modularity"] <= modularity + _ROUNDING:
-            return best
-        best, modularity, labels = labels, measured["modularity"], proposed.select("node", "label")
+    (wishes, measured), one_in = _wishes(graph, nodes, _merged_groups(graph, nodes, total), total), 1
+    for attempt in count():
+        if (measured["gain"] or 0) <= _ROUNDING:
+            return wishes.select("node", "label")
+        moves = f"xxhash64(node) = {measured['keenest']}L OR pmod(xxhash64({attempt}, node), {one_in}) = 0"
+        tried, outcome = _wishes(graph, nodes, wishes.selectExpr("node", f"IF({moves}, wish, label) AS label"), total)
+        if outcome["modularity"] > measured["modularity"] + _ROUNDING / 2:
+            wishes, measured, tried, one_in = tried, outcome, wishes, max(1, one_in // 2)
+        else:
+            one_in *= 2
+        release(tried)
 
 
 def _with_strength(graph: DataFrame) -> KeySummary:
@@ -136,10 +140,10 @@ def _merged_groups(graph: DataFrame, nodes: KeySummary, total: float) -> DataFra
         graph, nodes = smaller, _with_strength(smaller)
 
 
-def _regrouped(graph: DataFrame, nodes: KeySummary, labels: DataFrame, total: float) -> tuple[DataFrame, dict]:
-    """Give each node the label, its own or a neighbour's, to which it is tied most beyond what chance would give.
+def _wishes(graph: DataFrame, nodes: KeySummary, labels: DataFrame, total: float) -> tuple[DataFrame, dict]:
+    """Each node's ``wish``: the label, its own or a neighbour's, to which it is tied most beyond chance.
 
-    Also measures the number of ``movers``, and the ``modularity`` before they move, up to a constant.
+    Also measures the ``modularity`` up to a constant, the greatest ``gain`` and the hash of that ``keenest`` node.
     """
     members = nodes.table.join(labels, "node")
     groups = summarise(members, ["label"], volume=F.sum("strength"))
@@ -148,11 +152,16 @@ def _regrouped(graph: DataFrame, nodes: KeySummary, labels: DataFrame, total: fl
     staying = placed.selectExpr("node", "label", "volume - strength", "0", "true")
     choices = offered.withColumn("own", F.lit(False)).union(staying).groupBy("node", "label")
     ties = choices.agg(F.min("volume").alias("others"), F.sum("weight").alias("tie"), F.bool_or("own").alias("own"))
-    surplus = f"(tie - strength * others / {total})"
-    best = F.expr(f"max(struct({surplus}, own, xxhash64(label), label)) AS best")
-    chosen = nodes.attach(ties).groupBy("node").agg(best, F.expr(f"sum(IF(own, {surplus}, 0)) / {total} AS share"))
-    measures = {"movers": F.expr("count_if(NOT own)"), "modularity": F.sum("share")}
-    return materialise_and_measure(chosen.select("node", "best.label", "best.own", "share"), **measures)
+    surplus = f"(tie - strength * others / {total}) / {total}"
+    best = F.expr(f"max(struct({surplus} AS surplus, own, xxhash64(label), label)) AS best")
+    present = F.expr(f"max(IF(own, struct({surplus} AS surplus, label), NULL)) AS present")
+    chosen = nodes.attach(ties).groupBy("node").agg(best, present)
+    return materialise_and_measure(
+        chosen.selectExpr("node", "present.*", "best.label AS wish", "2 * (best.surplus - present.surplus) AS gain"),
+        modularity=F.sum("surplus"),
+        gain=F.max("gain"),
+        keenest=F.expr("max_by(xxhash64(node), struct(gain, node))"),
+    )
 
 
 def _moves(graph: DataFrame, nodes: KeySummary, total: float) -> DataFrame:

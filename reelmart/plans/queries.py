@@ -89,9 +89,8 @@ def extend_calendar(spark: SparkSession, folder: str, first_day: date = date(202
 
 
 def check_foreign_keys(spark: SparkSession, folder: str, calendar_day: date = date(2023, 2, 8)) -> DataFrame:
-    """Count stored and incoming rows that lack a parent, under a calendar last extended on ``calendar_day``."""
-    store = setup.working_copy(spark, folder)
-    setup.extend_calendar(store, calendar_day)
+    """Count stored and incoming rows that lack a parent. An absent calendar is that around ``calendar_day``."""
+    store = setup.working_copy(spark, folder, calendar_day)
     return integrity.foreign_keys(store, read_landed(spark, folder, MOVIE_DOCUMENTS))
 
 
@@ -245,8 +244,7 @@ def prune_calendar(
     spark: SparkSession, folder: str, keep_from: date = date(2025, 1, 1), today: date = SETUP_DAY
 ) -> DataFrame:
     """Ask to delete each calendar day before ``keep_from``, and say which ones went."""
-    store = setup.working_copy(spark, folder)
-    setup.extend_calendar(store, today)
+    store = setup.working_copy(spark, folder, today)
     return deletes.prune_calendar(store, store.read(DIM_DATE).where(F.col("date_id") < keep_from))
 
 
