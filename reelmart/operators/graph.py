@@ -7,7 +7,6 @@ and spread over many tasks in each join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import count
 

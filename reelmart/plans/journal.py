@@ -1,17 +1,16 @@
 """Applying runs in any order, with the outcome of applying them oldest first.
 
 Rows land late, whole runs land out of order, and a late row may get a committed run rejected. So every load also
-keeps, by day, the documents that it took and the rows that each run replaced. To change an old run, the keys touched
-since are set back to what they were before it, and the later runs are merged again from their kept documents. That
-costs in proportion to the runs since, and is one commit.
+keeps, by day, the documents that it took and the stored rows that it replaced. From these two follows what any key
+was before any run. To change an old run, the keys touched since are set back to that, and the later runs are merged
+again from their kept documents. That costs in proportion to the loads since, and is one commit.
 
-Deletes are recorded with their time. No run from before a delete brings the deleted key back: merged again, it
-acts as if it had never mentioned that key.
+Deletes are recorded with their time. No run from before a delete brings the deleted key back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial, reduce
@@ -20,8 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.dates import utc_day
-from reelmart.operators.dedup import first_per_key
+from reelmart.functions.dates import instant, utc_day
 from reelmart.operators.listing import LISTING_ORDER
 from reelmart.operators.merge import upsert
 from reelmart.operators.normalise import link_rows, staged_rows
@@ -31,8 +29,8 @@ from reelmart.runtime.scratch import materialise
 from reelmart.schema import (
     BOOLEAN,
     BRIDGES,
+    COMPANY,
     DATE,
-    DIM_COMPANY,
     DIM_MOVIE,
     FACETS,
     FACT_MOVIE_DAILY,
@@ -52,28 +50,29 @@ _DIMENSIONS = (DIM_MOVIE, *(facet.dimension for facet in FACETS))
 # The columns that loads write, of all ten tables together.
 _COLUMNS = {each.name: each.dataType for table in LOADED_TABLES for each in table.schema if each.name != "continent"}
 _KEY = [*dict.fromkeys(name for table in LOADED_TABLES for name in table.key), "table_name"]
-_VERSION = ["table_name", *_COLUMNS, "run_ts", "precedence"]
 _VALUES = [name for name in _COLUMNS if name not in (*_KEY, "inserted_at")]
 # Documents that were loaded without a listing have nulls for its columns.
 _DOCUMENT_ORDER = (*LISTING_ORDER, "fetch_id")
 _FETCH = ["run_ts", "fetch_id"]
 
+# A ``batch`` is the runs that were merged together, and is named by the first of them.
 LOADED_DOCUMENTS = Table(
     "loaded_documents",
     record(
         record(run_ts=TIMESTAMP, movie_id=LONG, unnumbered=BOOLEAN, page=LONG, listing_id=LONG, pos=INT, fetch_id=LONG),
         MOVIE_BODY,
+        batch=TIMESTAMP,
         run_day=DATE,
     ),
     key=("run_ts", "fetch_id"),
     foreign_keys=(ForeignKey("movie_id", DIM_MOVIE),),
     day_column="run_day",
 )
-# Each key that a run wrote, with its row before that if one ``existed``. Links that existed are left out.
+# The rows of all ten tables that a batch may have touched, as they were before it.
 REPLACED_ROWS = Table(
     "replaced_rows",
-    record(run_ts=TIMESTAMP, table_name=TEXT, existed=BOOLEAN, **_COLUMNS, run_day=DATE),
-    key=("run_ts", *_KEY),
+    record(batch=TIMESTAMP, table_name=TEXT, **_COLUMNS, run_day=DATE),
+    key=("batch", *_KEY),
     foreign_keys=tuple(ForeignKey(table.key[0], table) for table in _DIMENSIONS),
     day_column="run_day",
 )
@@ -100,8 +99,7 @@ def apply_runs(
     if not runs:
         return Change([], {})
     first, newest = min(runs), _loaded_through(store)
-    journalled = {date.fromisoformat(day) for day in store.parts_by_day(LOADED_DOCUMENTS)}
-    days = {run.date() for run in runs} | {day for day in journalled if day >= first.date()}
+    days = {run.date() for run in runs} | _days_since(store, first)
     kept, replaced = store.read(LOADED_DOCUMENTS, days), store.read(REPLACED_ROWS, days)
     since = F.col("run_ts") >= first
 
@@ -111,23 +109,20 @@ def apply_runs(
     if newest is not None and first <= newest:
         replayed = kept.where(since & ~F.col("run_ts").isin(*replacing))
         documents = materialise(documents.unionByName(replayed.join(documents, _FETCH, "left_anti")))
-        earlier = materialise(first_per_key(replaced.where(since), _KEY, ["run_ts"]))
+        earlier = materialise(_rows_before(store, first, kept.where(since)))
         found = side_by_side(store.spark, partial(_withdrawn, earlier, documents), LOADED_TABLES)
         withdrawn = dict(zip(LOADED_TABLES, found))
         stored = _set_back(store, earlier, withdrawn, days)
         if withdrawn[FACT_MOVIE_DAILY] is not None:
             notes["digested_version"] = None
 
-    plans = (
-        partial(merge_all, store, documents, days, _DOCUMENT_ORDER, stored),
-        partial(_replaced_rows, store, documents, earlier, days),
-    )
-    merges, entries = side_by_side(store.spark, lambda plan: plan(), plans)
+    batch = {"batch": F.lit(first)}
+    overwritten = _stored_rows(store, documents, earlier, days).withColumns(batch | {"run_day": F.lit(first.date())})
     journal = [
-        ReplaceDays(LOADED_DOCUMENTS, kept.where(~since).unionByName(documents), days),
-        ReplaceDays(REPLACED_ROWS, replaced.where(~since).unionByName(entries), days),
+        ReplaceDays(REPLACED_ROWS, replaced.where(F.col("batch") < first).unionByName(overwritten), days),
+        ReplaceDays(LOADED_DOCUMENTS, kept.where(~since).unionByName(documents.withColumns(batch)), days),
     ]
-    return Change(merges + journal, notes)
+    return Change(journal + merge_all(store, documents, days, _DOCUMENT_ORDER, stored), notes)
 
 
 def record_deletes(store: TableStore, keys: Mapping[Table, DataFrame], deleted_at: datetime) -> Change:
@@ -166,6 +161,11 @@ def _loaded_through(store: TableStore) -> datetime | None:
     return datetime.fromisoformat(store.notes["loaded_through"]) if "loaded_through" in store.notes else None
 
 
+def _days_since(store: TableStore, run: datetime) -> set[date]:
+    journalled = (day for table in (LOADED_DOCUMENTS, REPLACED_ROWS) for day in store.parts_by_day(table))
+    return {day for day in map(date.fromisoformat, journalled) if day >= run.date()}
+
+
 def _of(earlier: DataFrame, table: Table, condition: str = "true") -> DataFrame:
     rows = earlier.where(f"table_name = '{table.name}' AND {condition}")
     return rows.select(*(name for name in table.columns if name in _COLUMNS))
@@ -197,39 +197,64 @@ def _set_back(
     return stored
 
 
-def _replaced_rows(
+def _stacked(store: TableStore, rows_of: Callable[[Table], DataFrame], *carried: str) -> DataFrame:
+    """Rows of each of the ten tables in one frame, with nulls for the columns of the others."""
+
+    def widened(table: Table) -> DataFrame:
+        cells = (name if name in table.columns else f"NULL AS {name}" for name in _COLUMNS)
+        return rows_of(table).selectExpr(f"'{table.name}' AS table_name", *cells, *carried)
+
+    return reduce(lambda upper, lower: upper.union(lower), side_by_side(store.spark, widened, LOADED_TABLES))
+
+
+def _stored_rows(
     store: TableStore, documents: DataFrame, earlier: DataFrame | None, days: Collection[date]
 ) -> DataFrame:
-    """Line up each key's stored row and its row from each run, all tables in one shuffle, and look one back."""
+    """What the documents are merged into: the rows of their movies and companies, and the three small dimensions."""
     movies = movies_of(documents)
 
-    def versions(table: Table) -> DataFrame:
-        supplied = staged_rows(documents, table, "run_ts", *_DOCUMENT_ORDER)
+    def touched(table: Table) -> DataFrame:
         stored = store.read_verbatim(table, days if table.day_column else None)
         if earlier is not None:
             stored = _as_before(stored, earlier, table)
-        if of_movie := "movie_id" in table.key:
-            stored = stored.join(movies, "movie_id", "left_semi")
-        elif table is DIM_COMPANY:
-            stored = stored.join(supplied.select("company_id").distinct(), "company_id", "left_semi")
+        if table is COMPANY.dimension:
+            return stored.join(link_rows(documents, COMPANY).select(COMPANY.key).distinct(), COMPANY.key, "left_semi")
+        return stored.join(movies, "movie_id", "left_semi") if "movie_id" in table.key else stored
+
+    return _stacked(store, touched)
+
 
-        def cells(rows: DataFrame, **given: str) -> DataFrame:
-            known = {name: name for name in table.columns} | {"table_name": f"'{table.name}'"} | given
-            return rows.selectExpr(*(f"{known.get(name, 'NULL')} AS {name}" for name in _VERSION))
+def _rows_before(store: TableStore, run: datetime, loaded_since: DataFrame) -> DataFrame:
+    """Each key that was loaded since the run, whether it ``existed`` before it, and with which row.
 
+    That is the row of the last earlier run in the same batch, or else the one that the key's first batch replaced.
+    """
+    start = min(run, instant(loaded_since.agg(F.unix_micros(F.min("batch"))).first()[0]) or run)
+    documents, replaced = (
+        store.read(table, _days_since(store, start)).where(F.col("batch") >= start)
+        for table in (LOADED_DOCUMENTS, REPLACED_ROWS)
+    )
+
+    def supplied(table: Table) -> DataFrame:
         # Within a run a movie's last document wins, but an entry's first mention.
-        age, entry = ("-fetch_id", "0") if of_movie else ("0L", "entry_pos")
-        stamps = {name: "run_ts" for name in ("inserted_at", "updated_at") if name in table.columns}
-        precedence = f"struct({age} AS age, {', '.join(_DOCUMENT_ORDER)}, {entry} AS entry_pos)"
-        return cells(supplied, run_ts="run_ts", precedence=precedence, **stamps).union(cells(stored))
-
-    rows = reduce(lambda upper, lower: upper.union(lower), side_by_side(store.spark, versions, LOADED_TABLES))
-    history = f"OVER (PARTITION BY {', '.join(_KEY)} ORDER BY run_ts)"
-    before = f"lag(struct({', '.join(_VALUES)})) {history} AS before", f"first(inserted_at) {history} AS inserted_at"
+        age, entry = ("-fetch_id", "0") if "movie_id" in table.key else ("0L", "entry_pos")
+        order = f"-unix_micros(run_ts), {age} AS age, {', '.join(_DOCUMENT_ORDER)}, {entry} AS entry_pos"
+        rows = staged_rows(documents, table, "batch", "run_ts", *_DOCUMENT_ORDER)
+        return rows.selectExpr("*", "run_ts AS inserted_at", "run_ts AS updated_at", f"struct({order}) AS precedence")
+
+    versions = union_all([_stacked(store, supplied, "batch", "run_ts", "precedence"), replaced])
+    values, stored_in = F.struct(*_VALUES), F.when(F.isnull("run_ts"), F.col("batch"))
     return (
-        first_per_key(rows, [*_KEY, "run_ts"], ["precedence"])
-        .selectExpr(*_KEY, "run_ts", *before)
-        .where(f"run_ts IS NOT NULL AND (before IS NULL OR table_name NOT IN {tuple(each.name for each in BRIDGES)})")
-        .selectExpr(*_KEY, "run_ts", "before IS NOT NULL AS existed", "before.*", "inserted_at")
-        .withColumn("run_day", utc_day("run_ts"))
+        versions.groupBy(*_KEY)
+        .agg(
+            F.min_by(values, F.when(F.col("run_ts") < run, F.col("precedence"))).alias("loaded"),
+            F.min_by(F.struct("inserted_at", values.alias("row")), stored_in).alias("stored"),
+            (F.min(stored_in) == F.min("batch")).alias("was_stored"),
+            F.min("run_ts").alias("first_run"),
+            F.max("run_ts").alias("last_run"),
+        )
+        .where(F.col("last_run") >= run)
+        .withColumn("before", F.expr("coalesce(loaded, IF(was_stored, stored.row, NULL))"))
+        .withColumn("inserted_at", F.expr("IF(was_stored, stored.inserted_at, first_run)"))
+        .selectExpr(*_KEY, "before IS NOT NULL AS existed", "before.*", "inserted_at")
     )

@@ -183,7 +183,8 @@ def check_pending(store: TableStore, crawl: Crawl, reload_from: datetime | None
     crawl = crawl.where(_belongs_to(runs))
     decoded = crawl.pages, crawl.lookups.drop("fetched_at", "landed_at")
     pages, lookups = side_by_side(store.spark, materialise, decoded)
-    attempts = lookups.groupBy("run_ts", F.col("asked_id").alias("movie_id")).agg(
+    fruitless = lookups.where("NOT (usable AND id <=> asked_id)")
+    attempts = fruitless.groupBy("run_ts", F.col("asked_id").alias("movie_id")).agg(
         F.count_distinct("fetch_id").alias("n_attempts"),
         F.max_by("http_status", "fetch_id").alias("last_status"),
         F.bool_or("usable").alias("answered"),

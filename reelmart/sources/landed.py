@@ -115,7 +115,7 @@ class Crawl:
             leading_pages(attempts, max_pages),
             ["run_ts", "page"],
             ["missing", "listing_id"],
-            n_attempts=F.expr("count(DISTINCT IF(missing, listing_id, NULL))"),
+            n_attempts=F.expr("bigint(size(collect_set(IF(missing, listing_id, NULL))))"),
             last_status=F.max_by("http_status", "listing_id"),
         )
         return cls(arrivals, pages, lookups)

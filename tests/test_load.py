@@ -210,6 +210,15 @@ def test_a_committed_run_is_undone_when_late_rows_get_it_rejected(spark, history
     assert rows(views.movie_latest(store)) == rows(views.movie_latest(history["day_1"]))
 
 
+def test_the_last_run_of_a_backlog_that_was_merged_at_once_can_be_undone_alone(spark, clone_of):
+    store = clone_of("empty")
+    on_time = store.clone(f"{store.folder.uri}-on-time", schema.WAREHOUSE_TABLES)
+    load.load(store, _crawl(spark, BOTH_RUNS))
+    spoilt = _crawl(spark, [*BOTH_RUNS, reply(DAY_2, "movie", SEQUEL | {"release_date": "soon"}, response_id=-1)])
+    assert [run.outcome for run in load.load(store, spoilt).runs] == ["undone"]
+    _assert_as_if_on_time(store, on_time, spoilt)
+
+
 def test_late_rows_without_the_rest_of_their_run_are_refused(spark, clone_of):
     with pytest.raises(ValueError, match="lacks earlier ones"):
         load.load(clone_of("day_2"), _crawl(spark, [reply(DAY_1, "movie", SEQUEL, landed_at=DAYS_LATER)]))
@@ -221,9 +230,7 @@ def test_deleted_keys_stay_deleted_until_a_later_run_finds_them_again(spark, clo
     deletes.cascade_delete(store, doomed, deleted_at=DAY_2)
     after_delete = _contents(store)
     load.load(store, _crawl(spark, BOTH_RUNS), reload_from=DAY_1)
-    for table in (schema.DIM_MOVIE, schema.FACT_MOVIE_DAILY, *schema.BRIDGES):
-        assert rows(store.read(table)) == after_delete[table.name]
-    assert (1,) not in rows(store.read(schema.DIM_GENRE), "genre_id")
+    assert _contents(store) == after_delete
     load.load(store, _crawl(spark, crawl_of(DAYS_LATER, SEQUEL)))
     assert (1, DAYS_LATER) in rows(store.read(schema.DIM_MOVIE), "movie_id", "inserted_at")
 
