@@ -11,6 +11,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -182,27 +183,41 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataF
     The ids are a list, or if ``packed`` the little-endian 32-bit integers that training loaders read. Null and empty
     texts have no tokens, and texts and words may be of any length. ``doc_id`` may be null or repeated.
     """
-
-    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "text", _CHUNK_BYTES):
-            ids = tokenizer.encode(chunk["text"].to_pylist())
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": _pack(ids) if packed else ids})
-
-    return texts_of(docs).mapInArrow(encode_batches, f"doc_id long, token_ids {'binary' if packed else 'array<int>'}")
+    task = partial(_encoded, tokenizer=tokenizer, packed=packed)
+    return texts_of(docs).mapInArrow(task, _schema(packed))
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per row, ``doc_id``, listed or packed ``token_ids`` and the bytes ``decoded`` from them, none for null."""
     packed = dict(encoded.dtypes)["token_ids"] == "binary"
     ids = "coalesce(token_ids, X'')" if packed else "CAST(token_ids AS ARRAY<INT>)"
+    rows = encoded.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{ids} AS token_ids")
+    return rows.mapInArrow(partial(_decoded, tokenizer=tokenizer, packed=packed), f"{_schema(packed)}, decoded binary")
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "token_ids", _CHUNK_BYTES) if packed else batches:
-            decoded = tokenizer.decode(_unpack(batch["token_ids"]) if packed else batch["token_ids"])
-            yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
-    rows = encoded.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{ids} AS token_ids")
-    return rows.mapInArrow(decode_batches, f"doc_id long, token_ids {rows.dtypes[1][1]}, decoded binary")
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """``decode`` of ``encode``, with one Python worker per task instead of two."""
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoded(_encoded(batches, tokenizer, packed), tokenizer, packed)
+
+    return texts_of(docs).mapInArrow(there_and_back, f"{_schema(packed)}, decoded binary")
+
+
+def _schema(packed: bool) -> str:
+    return f"doc_id long, token_ids {'binary' if packed else 'array<int>'}"
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, packed: bool) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "text", _CHUNK_BYTES):
+        ids = tokenizer.encode(chunk["text"].to_pylist())
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "token_ids": _pack(ids) if packed else ids})
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, packed: bool) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches, "token_ids", _CHUNK_BYTES) if packed else batches:
+        decoded = tokenizer.decode(_unpack(batch["token_ids"]) if packed else batch["token_ids"])
+        yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
 
 def _pack(ids: pa.ListArray) -> pa.Array:

@@ -44,8 +44,7 @@ def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 4, ma
 def token_round_trip(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that the ids decode to."""
     tokenizer = bpe.Tokenizer.from_file(ranks_file)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer, packed=True)
-    return bpe.decode(encoded, tokenizer).selectExpr(
+    return bpe.round_trip(read_table(spark, folder, "documents"), tokenizer, packed=True).selectExpr(
         "doc_id",
         "length(token_ids) div 4 AS n_tokens",
         "sha2(token_ids, 256) AS ids_sha256",
