@@ -38,8 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the digest of what they decode to as a proof of the round trip."""
-    tokenizer = bpe.Tokenizer.from_file()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(docs, bpe.Tokenizer.from_file()).selectExpr(
         "doc_id", "CAST(size(token_ids) AS BIGINT) AS n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 
