@@ -52,7 +52,12 @@ class Spread:
 
     def _deal(self, rows: DataFrame) -> DataFrame:
         """A row's lane follows from its content, so a retried task deals alike."""
-        return rows.selectExpr("*", f"pmod(xxhash64(*), {self._n_lanes}) AS _lane") if self.lanes else rows
+        if not self.lanes:
+            return rows
+        # Spark hashes neither maps nor variants, but it can print them.
+        unhashable = any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
+        content = "string(struct(*))" if unhashable else "*"
+        return rows.selectExpr("*", f"pmod(xxhash64({content}), {self._n_lanes}) AS _lane")
 
     @property
     def _salted_key(self) -> list[str]:
@@ -85,14 +90,15 @@ def find_spread(rows: DataFrame, key: Sequence[str]) -> Spread:
     return _spread(rows.groupBy(*key).agg(F.expr("count(*) AS n_rows")), key, total, largest=total)
 
 
-def summarise(rows: DataFrame, key: Sequence[str], **aggregates: Column) -> KeySummary:
+def summarise(rows: DataFrame, key: Sequence[str], having: str = "true", **aggregates: Column) -> KeySummary:
     """Write each key's ``n_rows`` and named ``aggregates``, finding the hot keys in the same pass.
 
-    Where the rows are partial counts already, give the aggregate that adds them up as ``n_rows``.
+    Only keys whose aggregates meet the condition ``having`` are kept. Where the rows are partial counts already, or
+    differ in weight, give the aggregate that adds them up as ``n_rows``.
     """
     named = [value.alias(name) for name, value in ({"n_rows": F.count("*")} | aggregates).items()]
     table, sizes = materialise_and_measure(
-        rows.groupBy(*key).agg(*named),
+        rows.groupBy(*key).agg(*named).where(having),
         total=F.sum("n_rows"),
         largest=F.max("n_rows"),
         n_pairs=F.expr("sum(pow(n_rows, 2))"),
