@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import chunks, list_array, true_runs
-from reelmart.llm.frames import TEXT_DIGEST, VALID_TEXT, prompt_cleanup, without_texts
+from reelmart.llm.frames import TEXT_DIGEST, VALID_TEXT, prompt_cleanup, spread_of_copies, without_texts
 from reelmart.llm.words import Words
-from reelmart.operators.skew import summarise
+from reelmart.operators.skew import find_spread, summarise
 from reelmart.runtime.scratch import materialise, staged
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
@@ -64,7 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
         items = materialise(_items(benchmark))
         seeds = materialise(_seeds(items, _word_bits(texts, items), criteria))
         with staged(docs.sparkSession, _suspects(texts, seeds, criteria)) as suspects:
-            paired = suspects.drop("hits").join(materialise(_candidates(suspects, items, seeds)), "digest")
+            candidates = materialise(_candidates(suspects, items, seeds))
+            paired = spread_of_copies(suspects).join(suspects.drop("hits"), candidates)
             return materialise(paired.mapInArrow(partial(_align, criteria=criteria), _LEAKS))
 
 
@@ -74,8 +75,8 @@ def report(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(
     closest = F.expr("min(struct(-similarity AS order, item_id, start, stop, similarity)) AS closest")
     per_text = materialise(leaks.groupBy("digest").agg(F.count("*").alias("n_leaks"), closest))
     return (
-        docs.selectExpr("doc_id", f"{TEXT_DIGEST} AS digest")
-        .join(per_text, "digest", "left")
+        spread_of_copies(docs)
+        .join(docs.selectExpr("doc_id", f"{TEXT_DIGEST} AS digest"), per_text, "left")
         .selectExpr(
             "doc_id",
             "n_leaks IS NOT NULL AS contaminated",
@@ -206,8 +207,9 @@ def _suspects(texts: DataFrame, seeds: DataFrame, criteria: Criteria) -> DataFra
 
 def _candidates(suspects: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per text, the items to align it with. ``bands`` says where a copy would start, in multiples of their length."""
-    hits = suspects.selectExpr("digest", "inline(hits)").join(seeds, "seed")
-    pairs = hits.groupBy("digest", "item").agg(
+    hits = suspects.selectExpr("doc_id", "digest", "inline(hits)")
+    seeded = find_spread(hits, ["seed"]).join(hits, seeds)
+    pairs = seeded.groupBy("digest", "item").agg(
         F.expr("collect_set(floor((position - place) / item_words)) AS bands"),
         F.expr("min(place) < max(place) OR min(n_seeds) = 1 AS seeded_twice"),
     )

@@ -8,12 +8,16 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.skew import Spread, summarise
+from reelmart.runtime.scratch import release
 from reelmart.runtime.settings import session_defaults
 
 # Stands for a text in joins, so that results do not depend on ids being present and unique.
 TEXT_DIGEST = "unhex(left(sha2(coalesce(text, ''), 256), 32))"
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 TEXT_BYTES = "CAST(coalesce(text, '') AS BINARY)"
+# In the search for hot keys, so many bytes of text weigh as much as one narrow row.
+_ROW_BYTES = 256
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -21,10 +25,23 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{VALID_TEXT} AS text")
 
 
+def by_digest(docs: DataFrame) -> DataFrame:
+    """Each whole row as ``doc``, where its columns' names clash with nothing, beside the ``digest`` of its text."""
+    return docs.selectExpr("struct(*) AS doc", f"{TEXT_DIGEST} AS digest")
+
+
+def spread_of_copies(docs: DataFrame) -> Spread:
+    """How to join the documents on ``digest`` so that the copies of one text, weighed by bytes, overload no task."""
+    weight = f"1 + coalesce(octet_length(text), 0) div {_ROW_BYTES} AS weight"
+    weighed = docs.selectExpr(f"{TEXT_DIGEST} AS digest", weight)
+    copied = summarise(weighed, ["digest"], having="copies > 1", n_rows=F.sum("weight"), copies=F.count("*"))
+    release(copied.table)
+    return copied.spread
+
+
 def without_texts(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose text's digest is not in the column ``digest`` of ``rejected``."""
-    digests = rejected.select("digest").alias("rejected")
-    return docs.join(digests, F.expr(TEXT_DIGEST) == F.col("rejected.digest"), "left_anti")
+    return spread_of_copies(docs).join(by_digest(docs), rejected.select("digest"), "left_anti").select("doc.*")
 
 
 def prompt_cleanup(spark: SparkSession) -> AbstractContextManager[None]:

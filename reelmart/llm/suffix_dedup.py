@@ -11,7 +11,8 @@ corpus, so Spark first brings windows that might be equal to the same task:
    prefixes reach ``min_bytes`` is a repeated window. Hashes only route; this comparison alone decides.
 
 A home that draws too much text is split into lanes. Each lane settles its own repeats and passes one occurrence of
-each window on to another turn, in which whole windows are the anchors, until no home is crowded.
+each window on to another turn, in which whole windows are the anchors, until no home is crowded. Joins on a text or an
+anchor that much of the corpus shares are salted.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from pyspark.sql import functions as F
 
 from reelmart.llm import bwt
 from reelmart.llm.arrays import GOLDEN, equal_runs, mix, offsets_of, owners, ranges, true_runs, whole_groups
-from reelmart.llm.frames import TEXT_BYTES, TEXT_DIGEST, prompt_cleanup
-from reelmart.operators.skew import summarise
+from reelmart.llm.frames import TEXT_BYTES, TEXT_DIGEST, by_digest, prompt_cleanup, spread_of_copies
+from reelmart.operators.skew import Spread, summarise
 from reelmart.runtime.frames import fixed_partitions, union_all
-from reelmart.runtime.scratch import materialise, materialise_and_measure, staged
+from reelmart.runtime.scratch import materialise, materialise_and_measure, release, staged
 
 # Texts are cut into stretches of this many windows, which bounds the length of a piece.
 _STRETCH = 8192
@@ -76,6 +77,10 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 <<
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 << 17) -> DataFrame:
     """For the ``digest`` of each distinct text that has any, its maximal spans of repeated bytes as ``removed``."""
+    return _repeated_spans(docs, spread_of_copies(docs), min_bytes, lane_bytes)
+
+
+def _repeated_spans(docs: DataFrame, copies: Spread, min_bytes: int, lane_bytes: int) -> DataFrame:
     if not 8 <= min_bytes <= lane_bytes // 8 or lane_bytes > bwt.MAX_ROWS // 8:
         raise ValueError(f"Need 8 <= min_bytes <= lane_bytes / 8 and lane_bytes <= {bwt.MAX_ROWS // 8}.")
     passages = docs.where(F.octet_length("text") >= min_bytes).selectExpr(
@@ -86,8 +91,9 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 <<
         while True:
             runs, n_bytes = _routed_runs(passages, min_bytes, anchor_bytes, home_windows, lane_bytes)
             outcome, left = materialise_and_measure(
-                _search(passages, runs, n_bytes, min_bytes, lane_bytes), passages=F.count("bytes")
+                _search(_pieces(passages, runs, copies), n_bytes, min_bytes, lane_bytes), passages=F.count("bytes")
             )
+            release(runs)
             found.append(outcome.where("bytes IS NULL"))
             if not left["passages"]:
                 return materialise(_joined_up(union_all(found)))
@@ -97,10 +103,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 <<
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, lane_bytes: int) -> DataFrame:
-    keyed = docs.selectExpr("struct(*) AS doc", f"{TEXT_DIGEST} AS digest")
+    copies = spread_of_copies(docs)
     # Spans grow with the corpus, so they are never broadcast, and a hash join spares sorting the texts.
-    spans = repeated_spans(docs, min_bytes, lane_bytes).hint("shuffle_hash")
-    return keyed.join(spans, "digest", "left").selectExpr(
+    spans = _repeated_spans(docs, copies, min_bytes, lane_bytes).hint("shuffle_hash")
+    return copies.join(by_digest(docs), spans, "left").selectExpr(
         "doc", "CAST(coalesce(doc.text, '') AS BINARY) AS bytes", "coalesce(removed, array()) AS removed"
     )
 
@@ -127,10 +133,11 @@ def _routed_runs(
     find = partial(_anchor_batches, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
     schema = "digest binary, origin long, start long, stop long, anchor long, occurrences long"
     with staged(passages.sparkSession, passages.mapInArrow(find, schema)) as anchors:
-        home = F.expr(f"min(shiftleft(xxhash64(digest), 24) ^ (start div {home_windows})) AS home")
-        homes = anchors.groupBy("anchor").agg(F.sum("occurrences").alias("total"), home)
-        shared = materialise(homes.where("total > 1").drop("total"))
-        runs = materialise(_coalesced(anchors.join(shared, "anchor"), min_bytes))
+        home = F.expr(f"min(shiftleft(xxhash64(digest), 24) ^ (start div {home_windows}))")
+        shared = summarise(anchors, ["anchor"], having="n_rows > 1", n_rows=F.sum("occurrences"), home=home)
+        # The copies of a text give equal rows, which only their place in the written files can deal out.
+        placed = anchors.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS place")
+        runs = materialise(_coalesced(shared.attach(placed), min_bytes))
     loads = summarise(runs, ["home"], n_lanes=F.ceil(F.sum("n_bytes") / lane_bytes))
     routed = loads.attach(runs).selectExpr(
         *("digest", "origin", "start", "n_bytes"),
@@ -138,6 +145,7 @@ def _routed_runs(
         "n_lanes > 1 AS crowded",
     )
     routed, total = materialise_and_measure(routed, n_bytes=F.sum("n_bytes"))
+    release(shared.table, runs, loads.table)
     return routed, total["n_bytes"] or 0
 
 
@@ -151,14 +159,19 @@ def _coalesced(anchored: DataFrame, min_bytes: int) -> DataFrame:
     return parts.selectExpr("digest", "origin", f"inline(zip_with({firsts}, {lasts}, (a, z) -> {run}))")
 
 
-def _search(passages: DataFrame, runs: DataFrame, n_bytes: int, min_bytes: int, lane_bytes: int) -> DataFrame:
-    """Repeated spans, with null ``bytes``, and the passages that crowded lanes pass on."""
+def _pieces(passages: DataFrame, runs: DataFrame, copies: Spread) -> DataFrame:
+    """Each run with its ``bytes``, once for all the ``copies`` of its text."""
     piece = F.expr("substring(bytes, start - origin + 1, n_bytes) AS bytes")
-    cut = passages.join(runs.hint("shuffle_hash"), ["digest", "origin"])
+    wanted = runs.withColumnRenamed("origin", "run_origin").hint("shuffle_hash")
+    cut = copies.join(passages, wanted).where("origin = run_origin")
     # Grouping by one struct does not lean on the join's partitions, which leaves Spark free to split a hot text's.
     whole = F.struct("lane", "crowded", "digest", "start", "n_bytes", piece).alias("piece")
-    pieces = cut.groupBy(whole).agg(F.count("*").alias("copies")).select("piece.*", "copies")
-    n_tasks = max(1, ceil(n_bytes / _TASK_BYTES), min(fixed_partitions(runs.sparkSession), n_bytes // lane_bytes))
+    return cut.groupBy(whole).agg(F.count("*").alias("copies")).select("piece.*", "copies")
+
+
+def _search(pieces: DataFrame, n_bytes: int, min_bytes: int, lane_bytes: int) -> DataFrame:
+    """Repeated spans, with null ``bytes``, and the passages that crowded lanes pass on."""
+    n_tasks = max(1, ceil(n_bytes / _TASK_BYTES), min(fixed_partitions(pieces.sparkSession), n_bytes // lane_bytes))
     lanes = pieces.repartition(n_tasks, "lane").sortWithinPartitions("lane", "digest", "start")
     search = partial(_search_lanes, min_bytes=min_bytes, lane_bytes=lane_bytes)
     return lanes.mapInArrow(search, "digest binary, start long, stop long, bytes binary")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmart.operators.skew import summarise
 from reelmart.runtime.frames import report_frame
 from reelmart.runtime.scratch import materialise, materialise_and_measure
 
@@ -53,8 +54,9 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
         f"substring_index(host, '.', {-max(shape['depths'], default=0)}) AS site",
         f"left(path, {max(shape['lengths'], default=0)}) AS section",
     )
-    winners = materialise(_winners(located.select("site", "section").distinct(), index, shape))
-    return located.join(winners, ["site", "section"], "left").select(
+    places = summarise(located, ["site", "section"])
+    winners = materialise(_winners(places.table, index, shape))
+    return places.spread.join(located, winners, "left").select(
         "page.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
 
