@@ -28,6 +28,17 @@ from reelmart.llm.frames import texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# The letters and numbers that Unicode added after version 16. The regex module knows them and tiktoken does not.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), f"[{_NEWER_CODE_POINTS}]")
+_UNASSIGNED = "\uffff"
+
 # Pads the matrices, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 # A row costs the square of its length, so the rare longer piece makes the same merges from a heap.
@@ -98,7 +109,8 @@ class Tokenizer:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
-        split = pa.array(list(map(self._pieces, texts)), pa.list_(pa.large_string()))
+        has_newer = pc.match_substring_regex(pa.array(texts, pa.large_string()), _NEWER_CHARACTER).to_pylist()
+        split = pa.array(list(map(self._pieces, texts, has_newer)), pa.list_(pa.large_string()))
         pieces = split.values.cast(pa.large_binary()).dictionary_encode()
         ids, starts, counts = self._encode_pieces(pieces.dictionary)
         which = pieces.indices.to_numpy()
@@ -111,11 +123,16 @@ class Tokenizer:
         lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
         return pc.binary_join(list_array(lengths, tokens), pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _pieces(self, text: str) -> list[str]:
+    def _pieces(self, text: str, has_newer: bool) -> list[str]:
+        split = self._split_by_unicode_16 if has_newer else self._pattern.findall
         if self._markers is None:
-            return self._pattern.findall(text)
+            return split(text)
         parts = enumerate(self._markers.split(text))
-        return [piece for nth, part in parts for piece in ([part] if nth % 2 else self._pattern.findall(part))]
+        return [piece for nth, part in parts for piece in ([part] if nth % 2 else split(part))]
+
+    def _split_by_unicode_16(self, text: str) -> list[str]:
+        matches = self._pattern.finditer(regex.sub(_NEWER_CHARACTER, _UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids, and for each piece where its ids start and how many there are. They overwrite its bytes' ids."""

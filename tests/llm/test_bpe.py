@@ -42,6 +42,14 @@ def test_any_text_is_encoded_like_tiktoken(encoders, texts):
     assert tokenizer.decode(ids) == list(map(str.encode, texts))
 
 
+def test_every_character_is_split_like_tiktoken():
+    tokenizer, library = _both(bpe.DEFAULT_RANKS_FILE)
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    texts = [f"a{character}'s" for character in characters]
+    encoded = zip(texts, tokenizer.encode(texts).to_pylist())
+    assert [text for text, ids in encoded if ids != library.encode_ordinary(text)] == []
+
+
 def test_words_of_every_length_including_those_too_long_for_a_matrix(encoders):
     (tokenizer, library), random = encoders, Random(1)
     texts = ["".join(random.choices("etaoin", k=length)) for length in (*range(1, 70), 1023, 1024, 1025, 5000)]
