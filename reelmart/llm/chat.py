@@ -81,13 +81,15 @@ def format_conversations(
     trained_roles: Collection[str] = ("assistant",),
     section_turns: int = SECTION_TURNS,
     part_chars: int = 16 << 20,
+    train_closing: bool = False,
 ) -> DataFrame:
     """From rows (conv_id, turn, role, text), each conversation's ``text``, ``token_ids``, ``loss_mask`` and ``turns``.
 
     ``turns`` holds each role with the start and stop of its text in tokens. The tokenizer needs the template's markers
     as special tokens. An ordinary conversation gives one row, with ``section`` and ``part`` 0. An endless one is cut
     between turns: into sections of ``section_turns`` turn numbers, which different tasks render, and into parts of
-    about ``part_chars``. In that order the rows add up to exactly the whole rendering and encoding.
+    about ``part_chars``. In that order the rows add up to exactly the whole rendering and encoding. With
+    ``train_closing`` the mask also covers the marker that ends each trained turn, which teaches a model to stop.
 
     A null role or text is empty, and texts may be of any length. Turns with equal numbers go by role and text, with
     nulls last, and repeated rows are all kept. Unnumbered turns close section 0. Rows with a null ``conv_id`` form one
@@ -101,10 +103,10 @@ def format_conversations(
         for key, part, size in _parts(batches, part_chars):
             waiting.append((key, part))
             if (n_chars := n_chars + size) >= _ENCODED_AT_ONCE:
-                yield _encoded(waiting, tokenizer, template, trained_roles)
+                yield _encoded(waiting, tokenizer, template, trained_roles, train_closing)
                 waiting, n_chars = [], 0
         if waiting:
-            yield _encoded(waiting, tokenizer, template, trained_roles)
+            yield _encoded(waiting, tokenizer, template, trained_roles, train_closing)
 
     section = section_of(F.col("turn"), section_turns).alias("section")
     return (
@@ -131,7 +133,11 @@ def _parts(batches: Iterable[pa.RecordBatch], part_chars: int) -> Iterator[tuple
 
 
 def _encoded(
-    conversations: list[tuple[tuple, list[Turn]]], tokenizer: Tokenizer, template: Template, trained: Collection[str]
+    conversations: list[tuple[tuple, list[Turn]]],
+    tokenizer: Tokenizer,
+    template: Template,
+    trained: Collection[str],
+    train_closing: bool,
 ) -> pa.RecordBatch:
     keys, turns = zip(*conversations)
     pieces = [[piece for turn in part for piece in template.pieces(*turn)] for part in turns]
@@ -144,7 +150,7 @@ def _encoded(
     roles = [role for part in turns for role, _ in part]
     learnt = np.array([role in trained for role in roles])
     mask = np.zeros(len(ids.values), bool)
-    mask[ranges(starts[learnt], (stops - starts)[learnt])] = True
+    mask[ranges(starts[learnt], (stops - starts)[learnt] + train_closing)] = True
 
     n_turns, first_tokens = list(map(len, turns)), ids.offsets.to_numpy()
     base = first_tokens[owners(n_turns)]

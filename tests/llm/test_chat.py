@@ -56,6 +56,12 @@ def test_the_mask_covers_exactly_what_the_assistant_says(formatted, tokenizer):
     assert TEMPLATE.unescape(_decoded(tokenizer, trained)) == said[2][1] + said[4][1]
 
 
+def test_the_mask_can_include_the_end_of_each_trained_turn(formatted, tokenizer):
+    (row,) = formatted([(1, 0, "assistant", ""), (1, 1, "user", "hi"), (1, 2, "assistant", "bye")], train_closing=True)
+    trained = [token for token, counts in zip(row.token_ids, row.loss_mask, strict=True) if counts]
+    assert _decoded(tokenizer, trained) == "<|im_end|>bye<|im_end|>"
+
+
 def test_nulls_ties_repeats_and_no_rows(formatted):
     turns = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     nameless, first = formatted([*turns, (None, 5, "<|im_sep|>", "x")])
