@@ -111,6 +111,21 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.repartition(max(1, manifest.count())).mapInArrow(read, from_arrow_schema(_RECORD_SCHEMA))
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived rows (page_id, url, html), each revisit with the payload of the response that it refers to.
+
+    URLs come back as they were encoded for the header, and a null ``html`` as an empty one.
+    """
+    records = materialise(read_archive(spark, folder))
+    responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "url", "refers_to", "payload_digest")
+    wanted = summarise(revisits, key := ["refers_to", "payload_digest"])
+    holders = responses.selectExpr("page_id AS refers_to", "payload_digest", "payload")
+    restored = wanted.spread.join(revisits, holders.join(wanted.table, key, "left_semi").dropDuplicates(key))
+    page = ("page_id", "url", "string(payload) AS html")
+    return responses.selectExpr(*page).union(restored.selectExpr(*page))
+
+
 def _range_bounds(outline: DataFrame, total_bytes: int, layout: Layout) -> list[int]:
     """The first page id of every range but the first, from ids drawn by hash in proportion to their records' size.
 

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from reelmart.llm import queries, queries_sql, warc
+from reelmart.operators.skew import HOT_ROWS_SETTING
 from tests.compare import assert_matches_sql, rows
 from tests.llm.corpus import in_order, prose, table, with_clashes
 
@@ -69,6 +70,16 @@ def test_odd_rows_cannot_forge_a_header_or_a_record(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("n_copies", [100, 0])
+def test_pages_come_back_whole_also_from_revisits(spark, tmp_path, configure, n_copies):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(HOT_ROWS_SETTING, 10)
+    copies = [(page_id or None, f"u{page_id}", "é" * 600) for page_id in range(n_copies)]
+    pages = [*_pages()[: 2 * n_copies], *copies, *copies[-2:]]
+    warc.write_archive(table(spark, PAGES, pages), str(tmp_path), SMALL)
+    assert rows(warc.read_pages(spark, str(tmp_path))) == in_order((n, url, html or "") for n, url, html in pages)
+
+
 def test_a_task_that_dies_within_a_file_leaves_no_trace(spark, tmp_path, monkeypatch):
     pages, record, death = _pages(), warc._record, tmp_path / "death"
 
