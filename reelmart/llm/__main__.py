@@ -14,6 +14,8 @@ from reelmart.session import build_session
 _QUERIES = {
     queries.repeated_strings: {"min_bytes": int},
     queries.near_duplicates: {"shingle_words": int, "max_distance": int},
+    queries.document_fingerprints: {"radius": int},
+    queries.chat_examples: {"ranks_file": str},
     queries.token_round_trip: {"ranks_file": str},
     queries.shard_assignment: {"n_shards": int, "map_folder": str},
     queries.toxicity_scores: {},

@@ -1,10 +1,22 @@
-"""The corpus operators as queries over a folder of Parquet tables, reporting digests instead of whole texts."""
+"""The corpus operators as queries over a folder of Parquet tables. Most report digests instead of whole texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from reelmart.llm import bpe, decontamination, sharding, simhash_dedup, suffix_dedup, toxicity, url_filter, warc
+from pyspark.sql import functions as F
+
+from reelmart.llm import (
+    bpe,
+    chat,
+    decontamination,
+    fingerprints,
+    sharding,
+    simhash_dedup,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    warc,
+)
 from reelmart.llm.hamming import as_hex
 from reelmart.runtime.scratch import materialise, scratch_folder
 
@@ -41,6 +53,19 @@ def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 4, ma
     return groups.selectExpr("doc_id", f"{as_hex('fingerprint')} AS fingerprint", "component_id")
 
 
+def document_fingerprints(spark: SparkSession, folder: str, radius: int = 3) -> DataFrame:
+    """Each document's weighted SimHash fingerprint, and how many others have one within the Hamming radius."""
+    signed = read_table(spark, folder, "documents").select("doc_id", fingerprints.fingerprint(F.col("text")))
+    counted = fingerprints.count_neighbours(signed.toDF("doc_id", "fingerprint"), radius)
+    return counted.selectExpr("doc_id", f"{as_hex('fingerprint')} AS fingerprint", "n_neighbours")
+
+
+def chat_examples(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Each conversation as token ids for fine-tuning, with a loss mask on the assistant's turns and their ends."""
+    tokenizer = bpe.Tokenizer.from_file(ranks_file, special=chat.MARKERS)
+    return chat.format_conversations(read_table(spark, folder, "conversations"), tokenizer, train_closing=True)
+
+
 def token_round_trip(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that the ids decode to."""
     tokenizer = bpe.Tokenizer.from_file(ranks_file)
