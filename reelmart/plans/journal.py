@@ -5,7 +5,8 @@ keeps, by day, the documents that it took and the stored rows that it replaced.
 was before any run. To change an old run, the keys touched since are set back to that, and the later runs are merged
 again from their kept documents. That costs in proportion to the loads since, and is one commit.
 
-Deletes are recorded with their time. No run from before a delete brings the deleted key back.
+Deletes are recorded with their time. No run from before a delete brings the deleted key back. Archived facts that a
+load needs return to the fact table in the same commit.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from reelmart.functions.dates import instant, utc_day
 from reelmart.operators.listing import LISTING_ORDER
 from reelmart.operators.merge import upsert
 from reelmart.operators.normalise import link_rows, staged_rows
+from reelmart.plans.archive import facts_of_days, recall
 from reelmart.plans.merges import merge_all, movies_of
 from reelmart.runtime.frames import side_by_side, union_all
 from reelmart.runtime.scratch import materialise
@@ -105,7 +107,8 @@ def apply_runs(
 
     filed = {"movie_id": F.col("id"), "run_day": utc_day("run_ts")}
     documents = without_deleted(store, documents).withColumns(filed).to(LOADED_DOCUMENTS.schema)
-    notes, earlier, stored = {"loaded_through": max(newest or first, *runs).isoformat()}, None, {}
+    notes = {"loaded_through": max(newest or first, *runs).isoformat()}
+    earlier, withdrawn, stored = None, {}, {FACT_MOVIE_DAILY: facts_of_days(store, days)}
     if newest is not None and first <= newest:
         replayed = kept.where(since & ~F.col("run_ts").isin(*replacing))
         documents = materialise(documents.unionByName(replayed.join(documents, _FETCH, "left_anti")))
@@ -115,6 +118,7 @@ def apply_runs(
         stored = _set_back(store, earlier, withdrawn, days)
         if withdrawn[FACT_MOVIE_DAILY] is not None:
             notes["digested_version"] = None
+    stored[FACT_MOVIE_DAILY], recalled = recall(store, stored[FACT_MOVIE_DAILY], days, withdrawn.get(FACT_MOVIE_DAILY))
 
     batch = {"batch": F.lit(first)}
     overwritten = _stored_rows(store, documents, earlier, days).withColumns(batch | {"run_day": F.lit(first.date())})
@@ -122,7 +126,7 @@ def apply_runs(
         ReplaceDays(REPLACED_ROWS, replaced.where(F.col("batch") < first).unionByName(overwritten), days),
         ReplaceDays(LOADED_DOCUMENTS, kept.where(~since).unionByName(documents.withColumns(batch)), days),
     ]
-    return Change(journal + merge_all(store, documents, days, _DOCUMENT_ORDER, stored), notes)
+    return Change(journal + recalled + merge_all(store, documents, days, _DOCUMENT_ORDER, stored), notes)
 
 
 def record_deletes(store: TableStore, keys: Mapping[Table, DataFrame], deleted_at: datetime) -> Change:
@@ -187,7 +191,7 @@ def _set_back(
     """What the runs are merged into. Entries and links that they supply again stay, and so do continents."""
     stored = {
         DIM_MOVIE: _as_before(store.read(DIM_MOVIE), earlier, DIM_MOVIE),
-        FACT_MOVIE_DAILY: _as_before(store.read(FACT_MOVIE_DAILY, days), earlier, FACT_MOVIE_DAILY),
+        FACT_MOVIE_DAILY: _as_before(facts_of_days(store, days), earlier, FACT_MOVIE_DAILY),
     }
     for table in _DIMENSIONS[1:]:
         stored[table] = upsert(store.read(table), _of(earlier, table, "existed"), table.key)
@@ -214,7 +218,7 @@ def _stored_rows(
     movies = movies_of(documents)
 
     def touched(table: Table) -> DataFrame:
-        stored = store.read_verbatim(table, days if table.day_column else None)
+        stored = facts_of_days(store, days) if table is FACT_MOVIE_DAILY else store.read_verbatim(table)
         if earlier is not None:
             stored = _as_before(stored, earlier, table)
         if table is COMPANY.dimension:

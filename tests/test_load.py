@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from reelmart import schema
-from reelmart.plans import compaction, deletes, journal, load, quarantine, queries, recovery, scheduled, setup
+from reelmart.plans import archive, compaction, deletes, journal, load, quarantine, queries, recovery, scheduled, setup
 from reelmart.plans.enrich import EnrichmentReport, enrich
 from reelmart.reports import dashboard, integrity, views
 from reelmart.sources.landed import Crawl
@@ -210,6 +210,22 @@ def test_a_committed_run_is_undone_when_late_rows_get_it_rejected(spark, history
     assert rows(views.movie_latest(store)) == rows(views.movie_latest(history["day_1"]))
 
 
+def test_undoing_a_run_brings_back_the_archived_fact_that_is_the_newest_again(spark, history, clone_of):
+    store = clone_of("day_2")
+    archive.archive_old_facts(store, keep_days=0)
+    assert rows(store.read(schema.FACT_ARCHIVE), "date_id", "movie_id") == [(DAY_1.date(), 1)]
+    load.load(store, _crawl(spark, [*BOTH_RUNS, listing_reply(DAY_2, 3, [], http_status=503)]))
+    assert _contents(store) == _contents(history["day_1"]) and store.read(schema.FACT_ARCHIVE).isEmpty()
+
+
+def test_undoing_a_run_also_withdraws_its_archived_facts(spark, clone_of):
+    store = clone_of("day_2")
+    archive.archive_old_facts(store, keep_days=0)
+    load.load(store, _crawl(spark, [*BOTH_RUNS, listing_reply(DAY_1, 3, [], http_status=503)]))
+    everywhere = store.read(schema.FACT_MOVIE_DAILY).union(store.read(schema.FACT_ARCHIVE))
+    assert rows(everywhere, "date_id", "movie_id") == [(DAY_2.date(), 1)]
+
+
 def test_the_last_run_of_a_backlog_that_was_merged_at_once_can_be_undone_alone(spark, clone_of):
     store = clone_of("empty")
     on_time = store.clone(f"{store.folder.uri}-on-time", schema.WAREHOUSE_TABLES)
