@@ -65,7 +65,7 @@ class Spread:
 
     @property
     def _n_lanes(self) -> str:
-        key_hash = f"xxhash64({', '.join(self.key)})"
+        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in self.key)})"
         hot = ", ".join(f"{hashed}L" for hashed in self.lanes)
         by_hash = ", ".join(f"{hashed}L, {lanes}" for hashed, lanes in self.lanes.items())
         return f"IF({key_hash} IN ({hot}), map({by_hash})[{key_hash}], 1L)"

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, partial
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -24,6 +25,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _own_folders: dict[str, Folder] = {}
 # Where each materialised frame lies: one of those subfolders, and a name within it.
 _steps: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
+# The steps that this thread's innermost ``working_tables`` block will free.
+_working: ContextVar[list[tuple[Folder, str]]] = ContextVar("working")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,9 +59,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a written table, without their lineage."""
+    return _write_step(rows, _working.get([]))
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free all that this thread materialises within a block once the block ends, whether or not it succeeds.
+
+    Yields ``keep``, a ``materialise`` for results, which outlive this block and belong to the one around it, if any.
+    """
+    keep, steps = partial(_write_step, steps=_working.get([])), []
+    token = _working.set(steps)
+    try:
+        yield keep
+    finally:
+        _working.reset(token)
+        for folder, name in steps:
+            folder.remove_own(name)
+
+
+def _write_step(rows: DataFrame, steps: list[tuple[Folder, str]]) -> DataFrame:
     spark = rows.sparkSession
     folder = _own_folder(spark)
     name = folder.new_name("step")
+    steps.append((folder, name))
     rows.write.parquet(f"{folder.uri}/{name}")
     written = spark.read.schema(rows.schema).parquet(f"{folder.uri}/{name}")
     _steps[written] = folder, name

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reelmart.plans import compaction, setup
-from reelmart.runtime.scratch import materialise, release, scratch_folder, shared_folder
+from reelmart.runtime.scratch import materialise, release, scratch_folder, shared_folder, working_tables
 from reelmart.schema import BRIDGE_MOVIE_GENRE, DIM_DATE, DIM_GENRE, FACT_MOVIE_DAILY, WAREHOUSE_TABLES
 from reelmart.sources.store import Append, ConcurrentWriteError, Replace, ReplaceDays, TableStore
 from tests.builders import frame, write_tables
@@ -101,3 +101,18 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_working_tables_are_freed_and_results_pass_to_the_block_around(spark):
+    def folder_of(step):
+        return Path(urlparse(step.inputFiles()[0]).path).parent
+
+    with pytest.raises(InterruptedError), working_tables() as keep:
+        with working_tables() as keep_for_now:
+            working = materialise(spark.range(3))
+            passed_on = keep_for_now(working)
+            folders = [folder_of(working), folder_of(passed_on)]
+        assert [folder.exists() for folder in folders] == [False, True]
+        result = keep(passed_on)
+        raise InterruptedError
+    assert not any(folder.exists() for folder in folders) and result.count() == 3
