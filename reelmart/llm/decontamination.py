@@ -23,7 +23,7 @@ from reelmart.llm.arrays import chunks, list_array, true_runs
 from reelmart.llm.frames import TEXT_DIGEST, VALID_TEXT, prompt_cleanup, spread_of_copies, without_texts
 from reelmart.llm.words import Words
 from reelmart.operators.skew import find_spread, summarise
-from reelmart.runtime.scratch import materialise, staged
+from reelmart.runtime.scratch import materialise, staged, working_tables
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 # Words are counted in this many hash buckets, and the seed filter has at most this many bits (32 MB).
@@ -60,13 +60,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     good alignments in a passage, the one that ends first in the item and then in the document is taken.
     """
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_DIGEST} AS digest", f"{VALID_TEXT} AS text")
-    with prompt_cleanup(docs.sparkSession):
+    with prompt_cleanup(docs.sparkSession), working_tables() as keep:
         items = materialise(_items(benchmark))
         seeds = materialise(_seeds(items, _word_bits(texts, items), criteria))
         with staged(docs.sparkSession, _suspects(texts, seeds, criteria)) as suspects:
             candidates = materialise(_candidates(suspects, items, seeds))
             paired = spread_of_copies(suspects).join(suspects.drop("hits"), candidates)
-            return materialise(paired.mapInArrow(partial(_align, criteria=criteria), _LEAKS))
+            return keep(paired.mapInArrow(partial(_align, criteria=criteria), _LEAKS))
 
 
 def report(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:

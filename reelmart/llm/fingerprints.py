@@ -25,7 +25,7 @@ from reelmart.llm.frames import prompt_cleanup
 from reelmart.llm.hamming import compare_within_lists, meetings, vote
 from reelmart.llm.words import Words
 from reelmart.operators.skew import summarise
-from reelmart.runtime.scratch import materialise
+from reelmart.runtime.scratch import materialise, working_tables
 
 _MOST_WEIGHED_LETTERS = 16
 _MEAN_LIST_LENGTH = 16
@@ -72,15 +72,15 @@ def count_neighbours(signed: DataFrame, radius: int = 3, n_blocks: int | None =
     Repeated rows are each other's neighbours, and a null has none. An existing column of that name is replaced.
     Tasks add up the counts without ever listing pairs.
     """
-    with prompt_cleanup(signed.sparkSession):
-        rows = materialise(signed.drop("n_neighbours")).selectExpr("struct(*) AS row", "fingerprint")
+    with prompt_cleanup(signed.sparkSession), working_tables() as keep:
+        rows = keep(signed.drop("n_neighbours")).selectExpr("struct(*) AS row", "fingerprint")
         summary = summarise(rows, ["fingerprint"])
         classes = summary.table.where("fingerprint IS NOT NULL")
         keys, masks = _tables(classes, radius, n_blocks)
         tally = partial(_tally_neighbours, masks=masks, radius=radius)
         others = compare_within_lists(classes, keys, tally, "fingerprint long, n_rows long")
         everyone = others.union(classes.selectExpr("fingerprint", "n_rows - 1"))
-        totals = materialise(everyone.groupBy("fingerprint").agg(F.sum("n_rows").alias("total")))
+        totals = keep(everyone.groupBy("fingerprint").agg(F.sum("n_rows").alias("total")))
     return summary.spread.join(rows, totals, "left").selectExpr("row.*", "coalesce(total, 0L) AS n_neighbours")
 
 

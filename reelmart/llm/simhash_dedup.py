@@ -26,7 +26,7 @@ from reelmart.llm.frames import TEXT_BYTES, TEXT_DIGEST, prompt_cleanup
 from reelmart.llm.hamming import BLOCK_SIZE, compare_within_lists, meetings, vote
 from reelmart.operators.graph import connected_components
 from reelmart.operators.skew import summarise
-from reelmart.runtime.scratch import materialise
+from reelmart.runtime.scratch import materialise, working_tables
 
 _SEED = 42
 _MEAN_LIST_LENGTH = 64
@@ -47,10 +47,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Among rows with that id one text is chosen by its digest, and among repeats of that text the least row.
     """
-    ranked = _components(docs, shingle_words, max_distance).groupBy("component", "doc_id", "digest").count()
     least = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, digest, count)) AS kept")
-    with prompt_cleanup(docs.sparkSession):
-        kept = materialise(ranked.groupBy("component").agg(least).select("kept.doc_id", "kept.digest", "kept.count"))
+    with prompt_cleanup(docs.sparkSession), working_tables() as keep:
+        ranked = _components(docs, shingle_words, max_distance).groupBy("component", "doc_id", "digest").count()
+        kept = keep(ranked.groupBy("component").agg(least).select("kept.doc_id", "kept.digest", "kept.count"))
     keyed = docs.selectExpr("struct(*) AS doc", "CAST(doc_id AS BIGINT) AS id", f"{TEXT_DIGEST} AS text_digest")
     matches = F.expr("id <=> doc_id AND text_digest = digest")
     single = keyed.join(kept.where("count = 1").hint("shuffle_hash"), matches, "left_semi")
@@ -81,8 +81,8 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
         raise ValueError("A shingle needs at least one word.")
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_DIGEST} AS digest", f"{TEXT_BYTES} AS bytes")
     sign = partial(_fingerprint_batches, shingle_words=shingle_words)
-    with prompt_cleanup(docs.sparkSession):
-        signed = materialise(texts.mapInArrow(sign, "doc_id long, digest binary, fingerprint long"))
+    with prompt_cleanup(docs.sparkSession), working_tables() as keep:
+        signed = keep(texts.mapInArrow(sign, "doc_id long, digest binary, fingerprint long"))
         classes = summarise(signed, ["fingerprint"], least_id=F.min("doc_id"))
         n_classes, n_terms = classes.table.count(), 1
         while n_terms < 8 - max_distance and n_classes > _MEAN_LIST_LENGTH * 256**n_terms:
@@ -94,7 +94,7 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
             )
         )
         named = summarise(labelled, ["component"], component_id=F.min("least_id")).attach(labelled)
-        return classes.spread.join(signed, materialise(named.select("fingerprint", "component", "component_id")))
+        return classes.spread.join(signed, keep(named.select("fingerprint", "component", "component_id")))
 
 
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,7 @@ from reelmart.llm.arrays import GOLDEN, equal_runs, mix, offsets_of, owners, ran
 from reelmart.llm.frames import TEXT_BYTES, TEXT_DIGEST, by_digest, prompt_cleanup, spread_of_copies
 from reelmart.operators.skew import Spread, summarise
 from reelmart.runtime.frames import fixed_partitions, union_all
-from reelmart.runtime.scratch import materialise, materialise_and_measure, release, staged
+from reelmart.runtime.scratch import materialise, materialise_and_measure, release, staged, working_tables
 
 # Texts are cut into stretches of this many windows, which bounds the length of a piece.
 _STRETCH = 8192
@@ -87,7 +87,7 @@ def _repeated_spans(docs: DataFrame, copies: Spread, min_bytes: int, lane_bytes:
         f"{TEXT_DIGEST} AS digest", "0L AS origin", f"{TEXT_BYTES} AS bytes"
     )
     anchor_bytes, home_windows, found = max(8, min_bytes // 2), _STRETCH, []
-    with prompt_cleanup(docs.sparkSession):
+    with prompt_cleanup(docs.sparkSession), working_tables() as keep:
         while True:
             runs, n_bytes = _routed_runs(passages, min_bytes, anchor_bytes, home_windows, lane_bytes)
             outcome, left = materialise_and_measure(
@@ -96,7 +96,7 @@ def _repeated_spans(docs: DataFrame, copies: Spread, min_bytes: int, lane_bytes:
             release(runs)
             found.append(outcome.where("bytes IS NULL"))
             if not left["passages"]:
-                return materialise(_joined_up(union_all(found)))
+                return keep(_joined_up(union_all(found)))
             passages = outcome.where("bytes IS NOT NULL").selectExpr("digest", "start AS origin", "bytes")
             # A home now has so few distinct windows that a lane passes on a quarter of its size at most.
             anchor_bytes, home_windows = min_bytes, lane_bytes // (4 * min_bytes)

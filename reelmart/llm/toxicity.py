@@ -23,7 +23,7 @@ from reelmart.llm.arrays import changes, chunks, equal_runs, list_array, mix, of
 from reelmart.llm.frames import texts_of
 from reelmart.llm.words import Words
 from reelmart.runtime.frames import across_all_cores
-from reelmart.runtime.scratch import materialise
+from reelmart.runtime.scratch import materialise, working_tables
 
 _SPANS = "array<struct<start: long, stop: long>>"
 _PREFIX_LETTERS, _SUFFIX_LETTERS = (3, 4, 5), 4
@@ -76,10 +76,11 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_w
     ignored, and a document with both labels is toxic. Copies and near copies count once. Without toxic examples every
     text scores below a half.
     """
-    sample = _without_near_copies(_labelled_sample(docs, labels, max_documents))
-    marked = sample.mapInArrow(partial(_mark_cues, cues=_cues(sample)), f"text string, spans {_SPANS}")
-    tagger = train_tagger(marked, max_words)
-    return ToxicityModel(tagger, _calibrate(tagger, sample))
+    with working_tables():
+        sample = _without_near_copies(_labelled_sample(docs, labels, max_documents))
+        marked = sample.mapInArrow(partial(_mark_cues, cues=_cues(sample)), f"text string, spans {_SPANS}")
+        tagger = train_tagger(marked, max_words)
+        return ToxicityModel(tagger, _calibrate(tagger, sample))
 
 
 def train_tagger(marked: DataFrame, max_words: int = 400_000) -> crf.Tagger:

@@ -33,7 +33,7 @@ from reelmart.llm.arrays import CHUNK_BYTES, chunks
 from reelmart.llm.frames import prompt_cleanup, range_number
 from reelmart.operators.skew import summarise
 from reelmart.runtime.files import Folder
-from reelmart.runtime.scratch import materialise, materialise_and_measure
+from reelmart.runtime.scratch import materialise, materialise_and_measure, working_tables
 
 MANIFEST = "_manifest"
 # The profile that the WARC standard defines for a revisit with the same payload.
@@ -82,7 +82,7 @@ def write_archive(
         "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
     )
     records = payloads.selectExpr("*", "unhex(sha2(payload, 256)) AS digest")
-    with prompt_cleanup(spark), archive.borrowed_location("_incomplete") as drafts:
+    with prompt_cleanup(spark), working_tables(), archive.borrowed_location("_incomplete") as drafts:
         outline = records.selectExpr("page_id", "url", "digest", "length(payload) AS n_bytes")
         outline, total = materialise_and_measure(outline, n_bytes=F.sum("n_bytes"), n_records=F.count("*"))
         bounds = _range_bounds(outline, (total["n_bytes"] or 0) + total["n_records"], layout)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmart.runtime.files import Folder
+from reelmart.runtime.scratch import scratch_folder
+
 _SYLLABLES = "ka lo mi né ru sa ti vo wü ze bar den fil gor hum jas pel quo".split()
 # Names that the operators use for their own columns.
 _CLASHING = "bytes digest start stop doc count fingerprint score removed shard cell section site page tile row".split()
@@ -31,6 +34,11 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in _CLASHING if name not in rows.columns})
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of all that the application holds in scratch space."""
+    return set(Folder(spark, scratch_folder(spark, "unused").rpartition("/")[0]).names())
+
+
 def words(random: Random, count: int) -> list[str]:
     return ["".join(random.choices(_SYLLABLES, k=random.randint(1, 4))) for _ in range(count)]
 
