@@ -6,13 +6,15 @@ benchmark items lie. All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm import bpe, decontamination, simhash_dedup, suffix_dedup, toxicity
-from reelmart.llm.frames import prompt_cleanup
+from reelmart.llm import bpe, decontamination, simhash_dedup, stages, suffix_dedup, toxicity
 from reelmart.llm.queries import read_table, toxicity_model
-from reelmart.runtime.scratch import materialise
+from reelmart.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with prompt_cleanup(spark):
-            docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    return stages.run_in_scratch(spark, STAGES, sf_dir)
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Store every stage's result below ``output`` and report what it kept. Called again, it resumes where it ended."""
+    return stages.run_resumably(spark, STAGES, sf_dir, output, side_tables=("labels", "benchmark"))
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("output", help="a new folder for the stages' results, or that of a job to resume")
+    given = parser.parse_args(argv)
+    build(spark or build_session(), given.folder, given.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
