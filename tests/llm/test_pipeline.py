@@ -8,7 +8,7 @@ import corpus_pipeline
 from reelmart.llm.queries import read_table
 from reelmart.runtime.scratch import materialise
 from tests.compare import rows
-from tests.llm.corpus import table, with_clashes
+from tests.llm.corpus import scratch_tables, table, with_clashes
 
 
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, generated_data):
@@ -43,4 +43,6 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, docs, kep
     }
     for name, (schema, content) in tables.items():
         with_clashes(table(spark, schema, content)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    before = scratch_tables(spark)
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == list(zip(kept))
+    assert len(scratch_tables(spark) - before) == 1
