@@ -56,8 +56,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
 
     It has ``doc_id``, the text's ``digest``, ``item_id``, ``start`` and ``stop`` in code points, ``score`` and
     ``similarity``. Null, empty and too short texts on either side match nothing; both may be of any length. Items with
-    equal texts are one, under their least id. Repeated documents are each reported, and ids may be null. Of equally
-    good alignments in a passage, the one that ends first in the item and then in the document is taken.
+    equal texts are one, under their least id. Repeated documents are each reported, and ids may be null. Of an
+    item's alignments that overlap in a document the best is taken, and of equally good ones that which ends first.
     """
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_DIGEST} AS digest", f"{VALID_TEXT} AS text")
     with prompt_cleanup(docs.sparkSession), working_tables() as keep:
@@ -92,24 +92,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: Criteria
     return without_texts(docs, materialise(find_leaks(docs, benchmark, criteria).select("digest").distinct()))
 
 
-def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The score of the best local alignment, and the words of the passage that it starts at and stops before.
+def smith_waterman(item: np.ndarray, passage: np.ndarray, least_score: float = 1) -> Iterator[tuple[int, int, int]]:
+    """Local alignments that do not overlap, best first: each one's score, and its start and stop in the passage.
 
     A cell holds its score in the high bits and its alignment's start in the low ones, so no trace-back is needed.
     Gaps along a row are a running maximum, which lets numpy fill a whole row at once.
     """
     fresh = np.arange(len(passage) + 1)
     slope = -_GAP * fresh << 32
-    row, best = fresh, (0, 0, 0)
+    row, ending_here = fresh, np.zeros(len(passage), np.int64)
     for word in item:
-        diagonal = row[:-1] + np.where(passage == word, _MATCH << 32, _MISMATCH << 32)
+        equal = passage == word
+        diagonal = row[:-1] + np.where(equal, _MATCH << 32, _MISMATCH << 32)
+        np.maximum(ending_here, diagonal, out=ending_here, where=equal)
         row = np.maximum(fresh, row + (_GAP << 32))
         np.maximum(row[1:], diagonal, out=row[1:])
         row = np.maximum.accumulate(row + slope) - slope
-        stop = int((row >> 32).argmax())
-        if (cell := int(row[stop])) >> 32 > best[0]:
-            best = (cell >> 32, cell & 0xFFFFFFFF, stop)
-    return best
+
+    scores, starts, taken = ending_here >> 32, ending_here & 0xFFFFFFFF, np.zeros(len(passage), bool)
+    lasts = np.flatnonzero(scores >= max(least_score, 1))
+    for last in lasts[np.argsort(-scores[lasts], kind="stable")].tolist():
+        if not taken[last] and not taken[starts[last] : last].any():
+            taken[starts[last] : last + 1] = True
+            yield int(scores[last]), int(starts[last]), last + 1
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
@@ -213,7 +218,8 @@ def _candidates(suspects: DataFrame, items: DataFrame, seeds: DataFrame) -> Data
         F.expr("collect_set(floor((position - place) / item_words)) AS bands"),
         F.expr("min(place) < max(place) OR min(n_seeds) = 1 AS seeded_twice"),
     )
-    with_words = materialise(pairs.where("seeded_twice")).join(items, "item")
+    likely = materialise(pairs.where("seeded_twice"))
+    with_words = find_spread(likely, ["item"]).join(likely, items)
     return with_words.groupBy("digest").agg(F.expr("collect_list(struct(item_id, words, bands)) AS candidates"))
 
 
@@ -226,8 +232,7 @@ def _align(batches: Iterator[pa.RecordBatch], criteria: Criteria) -> Iterator[pa
             for candidate in candidates.as_py():
                 item = np.array(candidate["words"])
                 for first, last in _passages(candidate["bands"], len(item), words.counts[row]) + words.firsts[row]:
-                    score, start, stop = smith_waterman(item, hashes[first:last])
-                    if score >= criteria.least_score(len(item)):
+                    for score, start, stop in smith_waterman(item, hashes[first:last], criteria.least_score(len(item))):
                         span = offsets[first + start], offsets[first + stop - 1] + words.lengths[first + stop - 1]
                         leaks.append((row, candidate["item_id"], *span, score, score / (_MATCH * len(item))))
         if leaks:

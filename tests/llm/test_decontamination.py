@@ -25,8 +25,22 @@ def _best_score(item, passage):
 @settings(deadline=None, max_examples=200)
 @given(st.lists(st.integers(0, 3), max_size=15), st.lists(st.integers(0, 4), max_size=30))
 def test_smith_waterman_finds_the_best_score_and_a_span_that_has_it(item, passage):
-    score, start, stop = decontamination.smith_waterman(np.array(item), np.array(passage))
+    found = list(decontamination.smith_waterman(np.array(item), np.array(passage)))
+    score, start, stop = found[0] if found else (0, 0, 0)
     assert score == _best_score(item, passage) == _best_score(item, passage[start:stop])
+    assert all(score <= _best_score(item, passage[start:stop]) for score, start, stop in found)
+    covered = [word for _, start, stop in found for word in range(start, stop)]
+    assert len(covered) == len(set(covered))
+
+
+def test_copies_that_follow_each_other_are_all_reported(spark):
+    random = Random(3)
+    item = prose(random, 30)
+    first, *middle, last = item.split()
+    copies = [item, item, " ".join([first, *middle[:12], "changed", *middle[13:], last]), item]
+    text = f"{prose(random, 50)} {' '.join(copies)} {prose(random, 50)}"
+    leaks = decontamination.find_leaks(documents(spark, [(1, text)]), table(spark, ITEMS, [(1, item)]))
+    assert [text[start:stop] for start, stop in rows(leaks, "start", "stop")] == copies
 
 
 def test_copies_are_found_through_edits_and_clean_documents_are_left_alone(spark, configure):
