@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import equal_runs, offsets_of, whole_groups
+from reelmart.operators.skew import summarise
 from reelmart.runtime.frames import fixed_partitions
-from reelmart.runtime.scratch import materialise
 
 # A list k squared times this long is cut into k blocks, which meet two at a time. So both the size of a block and the
 # number of times that it is sent grow only with the square root of the list.
@@ -47,8 +47,9 @@ def compare_within_lists(
     batches have the columns of ``classes`` and the number of the key as ``table``; ``meetings`` gives their pairs.
     """
     postings = classes.selectExpr("*", f"posexplode(array({', '.join(list_keys)})) AS (`table`, list_key)")
-    sizes = postings.groupBy("table", "list_key").agg(F.ceil(F.sqrt(F.count("*") / block_size)).alias("n_blocks"))
-    blocks = postings.join(materialise(sizes.where("n_blocks > 1")), ["table", "list_key"], "left").selectExpr(
+    long_lists = summarise(postings, ["table", "list_key"], having=f"n_rows > {block_size}")
+    sizes = long_lists.table.selectExpr("`table`", "list_key", f"ceil(sqrt(n_rows / {block_size})) AS n_blocks")
+    blocks = long_lists.spread.join(postings, sizes, "left").selectExpr(
         "*",
         "pmod(xxhash64(fingerprint), coalesce(n_blocks, 1)) AS block",
         "explode(sequence(0L, coalesce(n_blocks, 1) - 1)) AS other",

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmart.operators.skew import summarise
+from reelmart.operators.skew import find_spread, summarise
 from reelmart.runtime.frames import report_frame
-from reelmart.runtime.scratch import materialise, materialise_and_measure
+from reelmart.runtime.scratch import materialise_and_measure, working_tables
 
 VERDICTS = ("allow", "block")
 _RULE_COLUMNS = ("verdict", "host", "path")
@@ -42,20 +42,21 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     """
     if default not in VERDICTS:
         raise ValueError(f"The default must be one of {VERDICTS}.")
-    index, shape = _index(rules)
     located = pages.drop("host", "path", "rule", "verdict").selectExpr(
         "struct(*) AS page",
         _lower(f"coalesce(regexp_extract(url, '{_HOST_AND_PATH}', 1), '')") + " AS host",
         f"coalesce(regexp_extract(url, '{_HOST_AND_PATH}', 2), '') AS path",
     )
-    # Rules see no more of a URL than this, so all pages of a site's section are judged once.
-    located = located.selectExpr(
-        "*",
-        f"substring_index(host, '.', {-max(shape['depths'], default=0)}) AS site",
-        f"left(path, {max(shape['lengths'], default=0)}) AS section",
-    )
-    places = summarise(located, ["site", "section"])
-    winners = materialise(_winners(places.table, index, shape))
+    with working_tables() as keep:
+        index, shape = _index(rules)
+        # Rules see no more of a URL than this, so all pages of a site's section are judged once.
+        located = located.selectExpr(
+            "*",
+            f"substring_index(host, '.', {-max(shape['depths'], default=0)}) AS site",
+            f"left(path, {max(shape['lengths'], default=0)}) AS section",
+        )
+        places = summarise(located, ["site", "section"])
+        winners = keep(_winners(places.table, index, shape))
     return places.spread.join(located, winners, "left").select(
         "page.*", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
@@ -91,7 +92,9 @@ def _winners(places: DataFrame, index: DataFrame, shape: dict) -> DataFrame:
     suffixes = f"explode(array_distinct(transform({depths}, depth -> substring_index(site, '.', -depth)))) AS suffix"
     prefixes = f"explode(array_distinct(transform({lengths}, length -> left(section, length)))) AS prefix"
     expressions = _with_digests(places.selectExpr("*", suffixes).selectExpr("*", prefixes))
-    candidates = expressions.selectExpr("site", "section", "short_hash", "digest AS sought").join(index, "short_hash")
+    sought = expressions.selectExpr("site", "section", "short_hash", "digest AS sought")
+    # All sites under one top-level domain share an expression.
+    candidates = find_spread(sought, ["short_hash"]).join(sought, index)
     # Confirming inside the aggregate keeps the optimizer from making the full digest a second join key.
     precedence = "struct(length(suffix || prefix), length(suffix), verdict, suffix || prefix AS rule)"
     best = candidates.groupBy("site", "section").agg(F.expr(f"max(IF(digest = sought, {precedence}, NULL)) AS best"))

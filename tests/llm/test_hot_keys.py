@@ -5,9 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.llm import decontamination, suffix_dedup, url_filter
+from reelmart.llm import decontamination, fingerprints, suffix_dedup, url_filter
 from reelmart.llm.frames import by_digest, spread_of_copies
-from reelmart.operators.skew import HOT_ROWS_SETTING
+from reelmart.operators.skew import HOT_ROWS_SETTING, Spread
 from tests.compare import rows
 from tests.llm.corpus import documents, prose, table
 
@@ -21,6 +21,20 @@ def as_if_large(configure):
     configure(HOT_ROWS_SETTING, 10)
 
 
+@pytest.fixture
+def salted_keys(monkeypatch):
+    """The keys of the joins that have been salted so far."""
+    keys, join = set(), Spread.join
+
+    def recording(spread, *sides):
+        if spread.lanes:
+            keys.add(spread.key)
+        return join(spread, *sides)
+
+    monkeypatch.setattr(Spread, "join", recording)
+    return keys
+
+
 def _with_map(frame):
     return frame.withColumn("tags", F.expr("map('kind', 'unhashable')"))
 
@@ -65,3 +79,28 @@ def test_verdicts_on_a_hot_site(spark, configure):
     judged = url_filter.judge(pages, url_filter.rule_table(spark, [("block", "hot.example", "/")]))
     assert rows(judged, "page_id", "verdict") == [(n, "block" if n % 3 == 1 else "allow") for n in range(N_ROWS)]
     assert _largest_task(judged, configure) < N_ROWS / 4
+
+
+def test_verdicts_on_many_sites_under_one_top_level_domain(spark, salted_keys):
+    urls = [f"http://site{n}.{'invalid' if n % 3 else 'test'}/" for n in range(N_ROWS)]
+    rules = url_filter.rule_table(spark, [("block", "test", "/"), ("allow", "site0.test", "/")])
+    judged = url_filter.judge(table(spark, "page_id long, url string", enumerate(urls)), rules)
+    assert rows(judged.where("verdict = 'block'"), "page_id") == list(zip(range(3, N_ROWS, 3)))
+    assert ("short_hash",) in salted_keys
+
+
+def test_one_item_leaking_into_many_different_texts(spark, salted_keys):
+    random = Random(3)
+    item = prose(random, 30)
+    docs = documents(spark, [(n, f"{n} {prose(random, 30) if n % 3 else item}") for n in range(N_ROWS)])
+    leaks = decontamination.find_leaks(docs, table(spark, "item_id long, text string", [(1, item)]))
+    assert rows(leaks, "doc_id") == list(zip(range(0, N_ROWS, 3)))
+    assert {("seed",), ("item",)} <= salted_keys
+
+
+def test_neighbours_among_fingerprints_that_share_a_posting_list(spark, salted_keys):
+    values = Random(4).sample(range(1 << 12), N_ROWS)
+    counted = fingerprints.count_neighbours(table(spark, "fingerprint long", zip(values)), radius=2)
+    expected = [(one, sum(0 < (one ^ other).bit_count() <= 2 for other in values)) for one in sorted(values)]
+    assert rows(counted, "fingerprint", "n_neighbours") == expected
+    assert ("table", "list_key") in salted_keys
