@@ -46,3 +46,11 @@ def test_odd_and_empty_tables_pass_through_all_stages(spark, tmp_path, docs, kep
     before = scratch_tables(spark)
     assert rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id") == list(zip(kept))
     assert len(scratch_tables(spark) - before) == 1
+
+
+def test_the_command_line_reports_each_stage_and_resumes(spark, generated_data, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([generated_data, str(tmp_path)], spark)
+    assert "1-byte_level_bpe-" in capsys.readouterr().out
+    report = corpus_pipeline.build(spark, generated_data, str(tmp_path))
+    assert rows(report, "n_rows", "reused") == [(read_table(spark, generated_data, "documents").count(), True)]
