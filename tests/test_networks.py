@@ -125,6 +125,17 @@ def test_circles_split_the_huge_network_and_hold_most_of_its_weight(spark, gener
     assert (reached == together).all()
 
 
+def test_no_step_of_finding_circles_broadcasts_a_table(spark, monkeypatch, capsys):
+    links, known = _network(spark, [[0, 1, 2], [0, 1], [3, 4]], 6)
+    writer = type(links).write.fget
+    monkeypatch.setattr(type(links), "write", property(lambda step: step.explain() or writer(step)))
+    found = companies.communities(links, known)
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and plans.count("BroadcastExchange") == 0
+    assert rows(found) == [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 3, 2), (4, 3, 2), (5, 5, 1)]
+
+
 def test_circles_of_no_companies(spark, empty_data):
     assert queries.company_communities(spark, empty_data).isEmpty()
 
