@@ -65,3 +65,8 @@ def test_a_day_of_forty_megabytes_is_written_by_several_tasks(spark, store):
 
 def test_a_backlog_is_caught_up_in_small_tasks(in_small_tasks):
     assert in_small_tasks(queries.backfill_runs).select("n_skipped", "movies_after").collect() == [(1, 1)]
+
+
+def test_refused_runs_are_caught_up_in_small_tasks(in_small_tasks):
+    traces = in_small_tasks(queries.recover_expired_calendar)
+    assert sorted(traces.select("stage", "accepted", "n_facts").collect()) == [(1, False, 0), (2, True, 1)]
