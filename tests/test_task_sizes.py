@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelmart import schema
-from reelmart.plans import journal, queries
+from reelmart.plans import journal, queries, scheduled, setup
+from reelmart.sources.landed import Crawl, read_landed
 from reelmart.sources.store import Append
 from tests.builders import at, crawl_of, document, listing_reply, write_tables
 
@@ -70,3 +71,15 @@ def test_a_backlog_is_caught_up_in_small_tasks(in_small_tasks):
 def test_refused_runs_are_caught_up_in_small_tasks(in_small_tasks):
     traces = in_small_tasks(queries.recover_expired_calendar)
     assert sorted(traces.select("stage", "accepted", "n_facts").collect()) == [(1, False, 0), (2, True, 1)]
+
+
+def test_a_scheduled_run_is_loaded_and_loaded_again_in_small_tasks(in_small_tasks, tmp_path):
+    (continents := tmp_path / "continents.csv").write_text("iso_3166_1,continent\nFR,Europe\n")
+
+    def twice(spark, folder):
+        store = setup.working_copy(spark, folder, RUN.date())
+        crawl = Crawl.from_responses(read_landed(spark, folder, schema.API_RESPONSES))
+        first, again = (scheduled.load_then_enrich(store, crawl, str(continents), RUN) for _ in range(2))
+        return scheduled.invocation_log(store, first + again)
+
+    assert in_small_tasks(twice).select("committed", "n_movies").collect() == [(True, 1), (True, 1)]
