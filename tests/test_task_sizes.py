@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from reelmart import schema
-from reelmart.plans import journal, queries, scheduled, setup
+from reelmart.plans import journal, quarantine, queries, scheduled, setup
 from reelmart.sources.landed import Crawl, read_landed
 from reelmart.sources.store import Append
 from tests.builders import at, crawl_of, document, listing_reply, write_tables
@@ -83,3 +83,18 @@ def test_a_scheduled_run_is_loaded_and_loaded_again_in_small_tasks(in_small_task
         return scheduled.invocation_log(store, first + again)
 
     assert in_small_tasks(twice).select("committed", "n_movies").collect() == [(True, 1), (True, 1)]
+
+
+def test_the_journal_of_one_run_is_written_without_a_shuffle_by_day(spark, store, landed, monkeypatch, capsys):
+    documents = read_landed(spark, landed, schema.MOVIE_DOCUMENTS)
+    writer = type(documents).write.fget
+    monkeypatch.setattr(type(documents), "write", property(lambda rows: rows.explain() or writer(rows)))
+    quarantine.merge_runs(store, documents, [RUN])
+    plans = capsys.readouterr().out
+    assert "hashpartitioning(date_id" in plans and plans.count("hashpartitioning(run_day") == 0
+    assert store.read(journal.LOADED_DOCUMENTS, [RUN.date()]).count() == 1
+
+
+def test_a_compacted_warehouse_is_summed_up_in_small_tasks(in_small_tasks):
+    filled = in_small_tasks(queries.compact_warehouse).where("n_rows > 0")
+    assert sorted(filled.select("table_name", "n_rows").collect()) == [("dim_movie", 1), ("fact_movie_daily", 1)]
