@@ -98,3 +98,7 @@ def test_the_journal_of_one_run_is_written_without_a_shuffle_by_day(spark, store
 def test_a_compacted_warehouse_is_summed_up_in_small_tasks(in_small_tasks):
     filled = in_small_tasks(queries.compact_warehouse).where("n_rows > 0")
     assert sorted(filled.select("table_name", "n_rows").collect()) == [("dim_movie", 1), ("fact_movie_daily", 1)]
+
+
+def test_gaps_are_logged_and_listed_in_small_tasks(in_small_tasks):
+    assert in_small_tasks(queries.refetch_queue).select("item_key", "reason").collect() == [("2", "not_asked")]
