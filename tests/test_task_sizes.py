@@ -102,3 +102,8 @@ def test_a_compacted_warehouse_is_summed_up_in_small_tasks(in_small_tasks):
 
 def test_gaps_are_logged_and_listed_in_small_tasks(in_small_tasks):
     assert in_small_tasks(queries.refetch_queue).select("item_key", "reason").collect() == [("2", "not_asked")]
+
+
+def test_storage_is_freed_and_counted_in_small_tasks(in_small_tasks):
+    left = in_small_tasks(queries.vacuum_warehouse)
+    assert sorted(left.collect()) == [("dim_movie", "", 1, 1), ("fact_movie_daily", "2025-02-12", 1, 1)]
