@@ -107,3 +107,8 @@ def test_gaps_are_logged_and_listed_in_small_tasks(in_small_tasks):
 def test_storage_is_freed_and_counted_in_small_tasks(in_small_tasks):
     left = in_small_tasks(queries.vacuum_warehouse)
     assert sorted(left.collect()) == [("dim_movie", "", 1, 1), ("fact_movie_daily", "2025-02-12", 1, 1)]
+
+
+def test_a_lenient_load_is_made_and_counted_in_small_tasks(in_small_tasks):
+    grown = in_small_tasks(queries.load_with_quarantine).where("rows_inserted > 0")
+    assert sorted(grown.select("table_name", "rows_after").collect()) == [("dim_movie", 1), ("fact_movie_daily", 1)]
