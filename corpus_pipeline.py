@@ -13,33 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import bpe, decontamination, simhash_dedup, stages, suffix_dedup, toxicity
+from reelmart.llm.frames import use_small_batches
 from reelmart.llm.queries import read_table, toxicity_model
 from reelmart.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labels rejects."""
+    use_small_batches(spark)
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least document of each group whose fingerprints of 4-word shingles link within 4 bits."""
+    use_small_batches(spark)
     return simhash_dedup.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every string of 400 bytes that occurs twice, and count the characters again."""
+    use_small_batches(spark)
     cut = suffix_dedup.strip_repeats(docs, min_bytes=400)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a copy of a benchmark item, edited or not."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the digest of what they decode to as a proof of the round trip."""
+    use_small_batches(spark)
     return bpe.round_trip(docs, bpe.Tokenizer.from_file()).selectExpr(
         "doc_id", "CAST(size(token_ids) AS BIGINT) AS n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256"
     )

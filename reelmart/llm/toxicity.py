@@ -79,7 +79,8 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_w
     with working_tables():
         sample = _without_near_copies(_labelled_sample(docs, labels, max_documents))
         marked = sample.mapInArrow(partial(_mark_cues, cues=_cues(sample)), f"text string, spans {_SPANS}")
-        tagger = train_tagger(marked, max_words)
+        # Two Python steps in one task would double the workers, which then stay for as long as their executor.
+        tagger = train_tagger(materialise(marked), max_words)
         return ToxicityModel(tagger, _calibrate(tagger, sample))
 
 
