@@ -31,9 +31,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 400 bytes that occurs twice, and count the characters again."""
+    """Cut out every string of 400 bytes and passage of over 50 words that occurs twice; count the characters again.
+
+    A much-quoted benchmark item is such a passage too. It is spared, or the next stage would keep those who quote it.
+    """
     use_small_batches(spark)
-    cut = suffix_dedup.strip_repeats(docs, min_bytes=400)
+    leaks = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    cut = suffix_dedup.strip_repeats(docs, min_bytes=400, min_words=51, spare=leaks)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 

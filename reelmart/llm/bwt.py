@@ -34,7 +34,7 @@ class Merged(NamedTuple):
 
 
 def transform(symbols: np.ndarray) -> Shard:
-    """Transform a text of 16-bit symbols whose last one occurs nowhere else, by sorting ever longer prefixes."""
+    """Transform symbols below ``MAX_ROWS``, the last of which occurs only once, by sorting ever longer prefixes."""
     size = len(symbols)
     rank, depth, n_ranks = symbols.astype(np.int64), 1, int(symbols.max()) + 1
     while True:

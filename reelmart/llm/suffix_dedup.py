@@ -13,22 +13,27 @@ corpus, so Spark first brings windows that might be equal to the same task:
 A home that draws too much text is split into lanes. Each lane settles its own repeats and passes one occurrence of
 each window on to another turn, in which whole windows are the anchors, until no home is crowded. Joins on a text or an
 anchor that much of the corpus shares are salted.
+
+No number of bytes stands for a number of words, so passages of ``min_words`` words are found by a search of their own.
+It takes the same steps, with words instead of bytes as the *symbols* of a window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from reelmart.llm import bwt
-from reelmart.llm.arrays import GOLDEN, equal_runs, mix, offsets_of, owners, ranges, true_runs, whole_groups
+from reelmart.llm.arrays import GOLDEN, chunks, equal_runs, mix, offsets_of, owners, ranges, true_runs, whole_groups
 from reelmart.llm.frames import TEXT_BYTES, TEXT_DIGEST, by_digest, prompt_cleanup, spread_of_copies
 from reelmart.operators.skew import Spread, summarise
 from reelmart.runtime.frames import fixed_partitions, union_all
@@ -38,8 +43,20 @@ from reelmart.runtime.scratch import materialise, materialise_and_measure, relea
 _STRETCH = 8192
 _ANCHOR_BATCH_BYTES = 1 << 16
 _ANCHOR_BATCH_ROWS = 1 << 16
-_SHARD_BYTES = 50_000
+_SHARD_SYMBOLS = 50_000
 _TASK_BYTES = 8 << 20
+# In sizing stretches and lanes a word counts as so many bytes, however long it is.
+_WORD_BYTES = 8
+_ANCHOR_COLUMNS = ["digest", "origin", "start", "stop", "start_byte", "stop_byte", "anchor", "occurrences"]
+
+
+class _Windows(NamedTuple):
+    """Windows of ``size`` symbols that count as ``symbol_bytes`` each, and how tasks find their anchors and symbols."""
+
+    size: int
+    symbol_bytes: int
+    anchor_batches: Callable[..., Iterator[pa.RecordBatch]]
+    symbols: Callable[[bytes, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 << 17) -> DataFrame:
@@ -59,10 +76,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 <<
     )
 
 
-def strip_repeats(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 << 17) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame,
+    min_bytes: int = 400,
+    lane_bytes: int = 1 << 17,
+    min_words: int | None = None,
+    spare: DataFrame | None = None,
+) -> DataFrame:
     """All rows and columns, with what ``remove_repeats`` finds cut out of ``text``.
 
     A character that would lose some of its bytes goes whole, so texts stay valid UTF-8. A null text stays null.
+
+    With ``min_words``, every run of so many words that also starts anywhere else in the input goes too, however few
+    bytes it has. Words are parted by ASCII white space, whose kind and amount do not matter. This second rule leaves
+    alone the spans in ``spare``: rows of a text's ``digest``, and ``start`` and ``stop`` in code points.
     """
 
     def boundary(position: str, step: int) -> str:
@@ -70,7 +97,11 @@ def strip_repeats(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 <<
         return f"aggregate(array(1, 2, 3), {position}, (at, nth) -> IF(at > 0 AND {inside_character}, at + {step}, at))"
 
     widened = f"transform(removed, s -> struct({boundary('s.start', -1)} AS start, {boundary('s.stop', 1)} AS stop))"
-    marked = _with_spans(docs, min_bytes, lane_bytes).withColumn("widened", F.expr(widened))
+    marked = _with_spans(docs, min_bytes, lane_bytes, min_words, spare)
+    if min_words is not None:
+        ends = {f"{end}s": F.expr(f"sort_array(removed.{end} || passages.{end})") for end in ("start", "stop")}
+        marked = marked.withColumns(ends).withColumn("removed", F.expr(_covered("starts", "stops")))
+    marked = marked.withColumn("widened", F.expr(widened))
     text = F.expr(f"IF(size(widened) = 0, doc.text, {_outside('widened')})")
     return marked.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
@@ -83,15 +114,27 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 <<
 def _repeated_spans(docs: DataFrame, copies: Spread, min_bytes: int, lane_bytes: int) -> DataFrame:
     if not 8 <= min_bytes <= lane_bytes // 8 or lane_bytes > bwt.MAX_ROWS // 8:
         raise ValueError(f"Need 8 <= min_bytes <= lane_bytes / 8 and lane_bytes <= {bwt.MAX_ROWS // 8}.")
-    passages = docs.where(F.octet_length("text") >= min_bytes).selectExpr(
+    return _repeated_windows(docs, copies, _Windows(min_bytes, 1, _byte_anchor_batches, _byte_symbols), lane_bytes)
+
+
+def _repeated_passages(docs: DataFrame, copies: Spread, min_words: int, lane_bytes: int) -> DataFrame:
+    if not 8 <= min_words <= lane_bytes // (8 * _WORD_BYTES):
+        raise ValueError(f"Need 8 <= min_words <= lane_bytes / {8 * _WORD_BYTES}.")
+    windows = _Windows(min_words, _WORD_BYTES, _word_anchor_batches, _word_symbols)
+    return _repeated_windows(docs, copies, windows, lane_bytes).withColumnRenamed("removed", "passages")
+
+
+def _repeated_windows(docs: DataFrame, copies: Spread, windows: _Windows, lane_bytes: int) -> DataFrame:
+    passages = docs.where(F.octet_length("text") >= windows.size).selectExpr(
         f"{TEXT_DIGEST} AS digest", "0L AS origin", f"{TEXT_BYTES} AS bytes"
     )
-    anchor_bytes, home_windows, found = max(8, min_bytes // 2), _STRETCH, []
+    lane_size = lane_bytes // windows.symbol_bytes
+    anchor_size, home_windows, found = max(8, windows.size // 2), _STRETCH // windows.symbol_bytes, []
     with prompt_cleanup(docs.sparkSession), working_tables() as keep:
         while True:
-            runs, n_bytes = _routed_runs(passages, min_bytes, anchor_bytes, home_windows, lane_bytes)
+            runs, n_bytes = _routed_runs(passages, windows, anchor_size, home_windows, lane_size)
             outcome, left = materialise_and_measure(
-                _search(_pieces(passages, runs, copies), n_bytes, min_bytes, lane_bytes), passages=F.count("bytes")
+                _search(_pieces(passages, runs, copies), n_bytes, windows, lane_bytes), passages=F.count("bytes")
             )
             release(runs)
             found.append(outcome.where("bytes IS NULL"))
@@ -99,48 +142,71 @@ def _repeated_spans(docs: DataFrame, copies: Spread, min_bytes: int, lane_bytes:
                 return keep(_joined_up(union_all(found)))
             passages = outcome.where("bytes IS NOT NULL").selectExpr("digest", "start AS origin", "bytes")
             # A home now has so few distinct windows that a lane passes on a quarter of its size at most.
-            anchor_bytes, home_windows = min_bytes, lane_bytes // (4 * min_bytes)
+            anchor_size, home_windows = windows.size, lane_size // (4 * windows.size)
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, lane_bytes: int) -> DataFrame:
+def _with_spans(
+    docs: DataFrame, min_bytes: int, lane_bytes: int, min_words: int | None = None, spare: DataFrame | None = None
+) -> DataFrame:
+    """Each row as ``doc`` with its ``bytes``, the spans ``removed`` and, given ``min_words``, those of ``passages``."""
     copies = spread_of_copies(docs)
+    spans, columns = _repeated_spans(docs, copies, min_bytes, lane_bytes), ["coalesce(removed, array()) AS removed"]
+    if min_words is not None:
+        by_words, passages = _repeated_passages(docs, copies, min_words, lane_bytes), "passages"
+        if spare is not None:
+            spared = spare.groupBy("digest").agg(F.expr("collect_set(struct(start, stop)) AS spared"))
+            by_words, passages = by_words.join(spared.hint("shuffle_hash"), "digest", "left"), _less(passages, "spared")
+        spans = spans.join(by_words, "digest", "full")
+        columns.append(f"coalesce({passages}, array()) AS passages")
     # Spans grow with the corpus, so they are never broadcast, and a hash join spares sorting the texts.
-    spans = _repeated_spans(docs, copies, min_bytes, lane_bytes).hint("shuffle_hash")
-    return copies.join(by_digest(docs), spans, "left").selectExpr(
-        "doc", "CAST(coalesce(doc.text, '') AS BINARY) AS bytes", "coalesce(removed, array()) AS removed"
+    return copies.join(by_digest(docs), spans.hint("shuffle_hash"), "left").selectExpr(
+        "doc", "CAST(coalesce(doc.text, '') AS BINARY) AS bytes", *columns
     )
 
 
+def _less(spans: str, holes: str) -> str:
+    """SQL for the parts of spans of bytes that lie in none of the holes, which count code points of ``doc.text``."""
+    start, stop = (f"octet_length(left(doc.text, h.{end})) AS {end}" for end in ("start", "stop"))
+    in_bytes = f"transform(coalesce({holes}, array()), h -> struct({start}, {stop}))"
+    before = "named_struct('start', s.start, 'stop', least(s.stop, hole.start))"
+    after = "named_struct('start', greatest(s.start, hole.stop), 'stop', s.stop)"
+    around = f"filter(flatten(transform(parts, s -> array({before}, {after}))), part -> part.start < part.stop)"
+    return f"aggregate({in_bytes}, {spans}, (parts, hole) -> {around})"
+
+
 def _outside(spans: str) -> str:
     """SQL for the bytes outside the sorted spans, as a string that need not be valid."""
     starts, stops = f"array_prepend({spans}.stop, 0L)", f"array_append({spans}.start, CAST(length(bytes) AS BIGINT))"
     return f"array_join(zip_with({starts}, {stops}, (a, z) -> CAST(substring(bytes, a + 1, z - a) AS STRING)), '')"
 
 
-def _joined_up(spans: DataFrame) -> DataFrame:
+def _covered(starts: str, stops: str) -> str:
     """With starts and stops sorted separately, there is a gap wherever a start lies beyond the stop before it."""
+    opening = f"filter({starts}, (start, i) -> i = 0 OR start > get({stops}, i - 1))"
+    closing = f"filter({stops}, (stop, i) -> i = size({stops}) - 1 OR get({starts}, i + 1) > stop)"
+    return f"zip_with({opening}, {closing}, (start, stop) -> named_struct('start', start, 'stop', stop))"
+
+
+def _joined_up(spans: DataFrame) -> DataFrame:
     ends = [F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop")]
-    opening = "filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1))"
-    closing = "filter(stops, (stop, i) -> i = size(stops) - 1 OR get(starts, i + 1) > stop)"
-    removed = f"zip_with({opening}, {closing}, (start, stop) -> named_struct('start', start, 'stop', stop))"
-    return spans.groupBy("digest").agg(*ends).selectExpr("digest", f"{removed} AS removed")
+    return spans.groupBy("digest").agg(*ends).selectExpr("digest", f"{_covered('starts', 'stops')} AS removed")
 
 
 def _routed_runs(
-    passages: DataFrame, min_bytes: int, anchor_bytes: int, home_windows: int, lane_bytes: int
+    passages: DataFrame, windows: _Windows, anchor_size: int, home_windows: int, lane_size: int
 ) -> tuple[DataFrame, int]:
     """The runs of windows that may repeat, each with its ``lane`` and whether its home is ``crowded``; their size."""
-    find = partial(_anchor_batches, min_bytes=min_bytes, anchor_bytes=anchor_bytes)
-    schema = "digest binary, origin long, start long, stop long, anchor long, occurrences long"
+    find = partial(windows.anchor_batches, windows.size, anchor_size)
+    schema = ", ".join(f"{name} {'binary' if name == 'digest' else 'long'}" for name in _ANCHOR_COLUMNS)
     with staged(passages.sparkSession, passages.mapInArrow(find, schema)) as anchors:
         home = F.expr(f"min(shiftleft(xxhash64(digest), 24) ^ (start div {home_windows}))")
         shared = summarise(anchors, ["anchor"], having="n_rows > 1", n_rows=F.sum("occurrences"), home=home)
         # The copies of a text give equal rows, which only their place in the written files can deal out.
         placed = anchors.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS place")
-        runs = materialise(_coalesced(shared.attach(placed), min_bytes))
-    loads = summarise(runs, ["home"], n_lanes=F.ceil(F.sum("n_bytes") / lane_bytes))
+        runs = materialise(_coalesced(shared.attach(placed), windows))
+    loads = summarise(runs, ["home"], n_lanes=F.ceil(F.sum("n_symbols") / lane_size))
     routed = loads.attach(runs).selectExpr(
-        *("digest", "origin", "start", "n_bytes"),
+        *("digest", "origin", "start", "n_bytes", "n_symbols"),
         "xxhash64(home, pmod(xxhash64(digest, start), n_lanes)) AS lane",
         "n_lanes > 1 AS crowded",
     )
@@ -149,13 +215,14 @@ def _routed_runs(
     return routed, total["n_bytes"] or 0
 
 
-def _coalesced(anchored: DataFrame, min_bytes: int) -> DataFrame:
-    """Join up adjacent windows with one home, within each stretch of each distinct passage."""
-    stretches = anchored.groupBy("digest", "origin", F.expr(f"start div {_STRETCH}"))
-    parts = stretches.agg(F.expr("sort_array(collect_set(struct(start, stop, home))) AS parts"))
+def _coalesced(anchored: DataFrame, windows: _Windows) -> DataFrame:
+    """Join up adjacent windows with one home, within each stretch of each distinct passage. Starts are now bytes."""
+    stretches = anchored.groupBy("digest", "origin", F.expr(f"start div {_STRETCH // windows.symbol_bytes}"))
+    parts = stretches.agg(F.expr("sort_array(collect_set(struct(start, stop, home, start_byte, stop_byte))) AS parts"))
     firsts = "filter(parts, (p, i) -> NOT (get(parts, i - 1).stop <=> p.start AND get(parts, i - 1).home <=> p.home))"
     lasts = "filter(parts, (p, i) -> NOT (get(parts, i + 1).start <=> p.stop AND get(parts, i + 1).home <=> p.home))"
-    run = f"struct(a.start AS start, z.stop - a.start + {min_bytes - 1} AS n_bytes, a.home AS home)"
+    sizes = f"z.stop_byte - a.start_byte AS n_bytes, z.stop - a.start + {windows.size - 1} AS n_symbols"
+    run = f"struct(a.start_byte AS start, {sizes}, a.home AS home)"
     return parts.selectExpr("digest", "origin", f"inline(zip_with({firsts}, {lasts}, (a, z) -> {run}))")
 
 
@@ -165,19 +232,21 @@ def _pieces(passages: DataFrame, runs: DataFrame, copies: Spread) -> DataFrame:
     wanted = runs.withColumnRenamed("origin", "run_origin").hint("shuffle_hash")
     cut = copies.join(passages, wanted).where("origin = run_origin")
     # Grouping by one struct does not lean on the join's partitions, which leaves Spark free to split a hot text's.
-    whole = F.struct("lane", "crowded", "digest", "start", "n_bytes", piece).alias("piece")
+    whole = F.struct("lane", "crowded", "digest", "start", "n_bytes", "n_symbols", piece).alias("piece")
     return cut.groupBy(whole).agg(F.count("*").alias("copies")).select("piece.*", "copies")
 
 
-def _search(pieces: DataFrame, n_bytes: int, min_bytes: int, lane_bytes: int) -> DataFrame:
+def _search(pieces: DataFrame, n_bytes: int, windows: _Windows, lane_bytes: int) -> DataFrame:
     """Repeated spans, with null ``bytes``, and the passages that crowded lanes pass on."""
     n_tasks = max(1, ceil(n_bytes / _TASK_BYTES), min(fixed_partitions(pieces.sparkSession), n_bytes // lane_bytes))
     lanes = pieces.repartition(n_tasks, "lane").sortWithinPartitions("lane", "digest", "start")
-    search = partial(_search_lanes, min_bytes=min_bytes, lane_bytes=lane_bytes)
+    search = partial(_search_lanes, windows=windows, lane_size=lane_bytes // windows.symbol_bytes)
     return lanes.mapInArrow(search, "digest binary, start long, stop long, bytes binary")
 
 
-def _anchor_batches(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+def _byte_anchor_batches(
+    min_bytes: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Per run of windows from ``start`` to ``stop`` that have one ``anchor``, how often the anchor occurs in it."""
     for batch in batches:
         texts = [memoryview(text.as_buffer()) for text in batch["bytes"]]
@@ -194,8 +263,9 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], min_bytes: int, anchor_by
             if n_found >= _ANCHOR_BATCH_ROWS or first + count == len(stretches):
                 stretch, start, stop, anchor, occurrences = np.hstack(found)
                 keys = batch.select(["digest", "origin"]).take(rows[stretch]).columns
-                columns = [*keys, start + begins[stretch], stop + begins[stretch], anchor, occurrences]
-                yield pa.record_batch(columns, ["digest", "origin", "start", "stop", "anchor", "occurrences"])
+                start, stop = start + begins[stretch], stop + begins[stretch]
+                columns = [*keys, start, stop, start, stop + min_bytes - 1, anchor, occurrences]
+                yield pa.record_batch(columns, _ANCHOR_COLUMNS)
                 found, n_found = [], 0
 
 
@@ -206,11 +276,7 @@ def _anchors(stretches: list[memoryview], min_bytes: int, anchor_bytes: int) ->
     """
     text, offsets = b"".join(stretches), offsets_of(list(map(len, stretches)))
     words = np.ndarray(len(text) - 7, "<u8", text, strides=1).copy()
-    least = (words * GOLDEN) >> 32 << 32 | np.arange(len(words), dtype=np.uint64)
-    covered, n_places = 1, min_bytes - anchor_bytes + 1
-    while covered < n_places:
-        step = min(covered, n_places - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    least = _least_places(words * GOLDEN, min_bytes - anchor_bytes + 1)
 
     windows = ranges(offsets[:-1], np.diff(offsets) - min_bytes + 1)
     picks, n_windows = equal_runs(least.take(windows))
@@ -226,42 +292,106 @@ def _anchors(stretches: list[memoryview], min_bytes: int, anchor_bytes: int) ->
     return np.stack([stretch[firsts], start, start + np.add.reduceat(n_windows, firsts), hashes[firsts], occurrences])
 
 
-def _search_lanes(batches: Iterator[pa.RecordBatch], min_bytes: int, lane_bytes: int) -> Iterator[pa.RecordBatch]:
-    for pieces in whole_groups(batches, "lane", "n_bytes", lane_bytes):
+def _word_anchor_batches(
+    min_words: int, anchor_words: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The runs of windows of words, which are numbered from their passage's origin. The least hash is the anchor."""
+    for batch in chunks(batches, "bytes"):
+        texts = batch["bytes"].to_pylist()
+        text, offsets = b" ".join(texts), offsets_of([len(part) + 1 for part in texts])
+        begins, ends = _word_spans(text)
+        first_words = np.searchsorted(begins, offsets)
+        n_windows = np.maximum(np.diff(first_words) - min_words + 1, 0)
+        if not n_windows.any():
+            continue
+        words = np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64, len(begins))
+        hashes = _sliding(words, anchor_words, lambda left, right: mix(left) + right)
+
+        origins, rows, windows = batch["origin"].to_numpy(), owners(n_windows), ranges(first_words[:-1], n_windows)
+        places = (_least_places(hashes, min_words - anchor_words + 1).take(windows) & 0xFFFFFFFF).astype(np.int64)
+        numbers = ranges(origins, n_windows)
+        stretches = numbers // (_STRETCH // _WORD_BYTES)
+        picks, lengths = equal_runs(stretches, places)
+        anchors = hashes[places[picks]].view(np.int64)
+        firsts, occurrences = equal_runs(rows[picks], stretches[picks], anchors)
+
+        first = picks[firsts]
+        last, shift = first + np.add.reduceat(lengths, firsts) - 1, (origins - offsets[:-1])[rows[first]]
+        keys = batch.select(["digest", "origin"]).take(rows[first]).columns
+        extent = begins[windows[first]] + shift, ends[windows[last] + min_words - 1] + shift
+        columns = [*keys, numbers[first], numbers[last] + 1, *extent, anchors[firsts], occurrences]
+        yield pa.record_batch(columns, _ANCHOR_COLUMNS)
+
+
+def _least_places(hashes: np.ndarray, n_places: int) -> np.ndarray:
+    """For every ``n_places`` hashes in a row, the least of their high halves, and in the low half its first place."""
+    return _sliding(hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), n_places, np.minimum)
+
+
+def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every ``width`` values in a row by doubling. The last two parts may overlap."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of ``text.split()`` begins and ends."""
+    codes = np.frombuffer(text, np.uint8)
+    return true_runs((codes != 0x20) & ((codes < 0x09) | (codes > 0x0D)))
+
+
+def _byte_symbols(text: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols of pieces of these lengths, one more standing for the space after each; their begins and ends."""
+    places = np.arange(len(text) + 1)
+    return np.frombuffer(text, np.uint8).astype(np.uint16), places[:-1], places[1:]
+
+
+def _word_symbols(text: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same for words. A dictionary numbers them, so only equal words have one symbol."""
+    numbers = pa.array(text.split(), pa.large_binary()).dictionary_encode().indices.to_numpy()
+    return tuple(np.insert(column, np.cumsum(lengths), 0) for column in (numbers, *_word_spans(text)))
+
+
+def _search_lanes(batches: Iterator[pa.RecordBatch], windows: _Windows, lane_size: int) -> Iterator[pa.RecordBatch]:
+    for pieces in whole_groups(batches, "lane", "n_symbols", lane_size):
         # Dealing the pieces out in turn parts copies from each other, so that each shard sorts in few passes.
-        n_shards = min(len(pieces), ceil(pieces["n_bytes"].to_numpy().sum() / _SHARD_BYTES))
+        n_shards = min(len(pieces), ceil(pieces["n_symbols"].to_numpy().sum() / _SHARD_SYMBOLS))
         shard_of = np.arange(len(pieces)) % n_shards
         pieces = pieces.take(np.argsort(shard_of, kind="stable"))
-        lengths = pieces["n_bytes"].to_numpy()
+        lengths = pieces["n_symbols"].to_numpy()
         offsets = offsets_of(lengths + 1)
-        text = b"\0".join([*pieces["bytes"].to_pylist(), b""])
+        text = b" ".join([*pieces["bytes"].to_pylist(), b""])
+        symbols, begins, ends = windows.symbols(text, lengths)
+        shifts = pieces["start"].to_numpy() - offsets_of(pieces["n_bytes"].to_numpy() + 1)[:-1]
 
-        repeated, first_of_its_kind = _compare_windows(text, offsets, np.bincount(shard_of), min_bytes)
+        repeated, first_of_its_kind = _compare_windows(symbols, offsets, np.bincount(shard_of), windows.size)
         repeated |= np.repeat(pieces["copies"].to_numpy() > 1, lengths + 1)
         passed_on = first_of_its_kind & np.repeat(pieces["crowded"].to_numpy(zero_copy_only=False), lengths + 1)
-        overhanging = ranges(offsets[1:] - min_bytes, np.full(len(pieces), min_bytes))
-        for windows in (repeated, passed_on):
-            windows[overhanging] = False
-            starts, stops = true_runs(windows)
-            stops = stops + min_bytes - 1
+        overhanging = ranges(offsets[1:] - windows.size, np.full(len(pieces), windows.size))
+        for chosen in (repeated, passed_on):
+            chosen[overhanging] = False
+            starts, stops = true_runs(chosen)
             piece = np.searchsorted(offsets, starts, "right") - 1
-            shift = pieces["start"].to_numpy()[piece] - offsets[piece]
-            cuts = [text[start:stop] if windows is passed_on else None for start, stop in zip(starts, stops)]
+            starts, stops, shift = begins[starts], ends[stops + windows.size - 2], shifts[piece]
+            cuts = [text[start:stop] if chosen is passed_on else None for start, stop in zip(starts, stops)]
             columns = [pieces["digest"].take(piece), starts + shift, stops + shift, pa.array(cuts, pa.binary())]
             yield pa.record_batch(columns, ["digest", "start", "stop", "bytes"])
 
 
 def _compare_windows(
-    text: bytes, offsets: np.ndarray, shard_pieces: np.ndarray, min_bytes: int
+    text: np.ndarray, offsets: np.ndarray, shard_pieces: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per position, whether its window occurs at another, and whether it is that window's first occurrence."""
     shard_ends = offsets[np.cumsum(shard_pieces)]
-    symbols = np.frombuffer(text, np.uint8).astype(np.uint16) + 2
+    symbols = text + 2
     symbols[offsets[1:] - 1] = 1
     symbols[shard_ends - 1] = 0
-    merged = bwt.merge([bwt.transform(shard) for shard in np.split(symbols, shard_ends[:-1])], min_bytes)
+    merged = bwt.merge([bwt.transform(shard) for shard in np.split(symbols, shard_ends[:-1])], size)
 
-    intervals = np.flatnonzero(merged.common_prefixes < min_bytes)
+    intervals = np.flatnonzero(merged.common_prefixes < size)
     sizes = np.diff(intervals, append=len(symbols))
     repeated, first = np.zeros((2, len(symbols)), bool)
     repeated[merged.positions] = np.repeat(sizes > 1, sizes)

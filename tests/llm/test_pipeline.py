@@ -1,6 +1,7 @@
 """The stages in sequence, each judged on what the one before kept."""
 
 import hashlib
+from random import Random
 
 import pytest
 
@@ -8,7 +9,7 @@ import corpus_pipeline
 from reelmart.llm.queries import read_table
 from reelmart.runtime.scratch import materialise
 from tests.compare import rows
-from tests.llm.corpus import scratch_tables, table, with_clashes
+from tests.llm.corpus import prose, scratch_tables, table, with_clashes
 
 
 def test_each_stage_takes_effect_and_keeps_clean_documents(spark, generated_data):
@@ -30,6 +31,21 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, generated_data
     assert rows(states[-1], "doc_id", "decoded_sha256") == digests
 
 
+def test_short_passages_of_over_50_words_are_cut_without_hiding_a_leak(spark, tmp_path):
+    # The passages and the benchmark item are made up for this test.
+    random = Random(1)
+    passage, fifty, item = (" ".join(f"{stem}{n}" for n in range(k)) for stem, k in [("p", 51), ("f", 50), ("i", 55)])
+    texts = [
+        f"{prose(random, 300)} <{n} {shared} {n}> {prose(random, 300)}"
+        for n, shared in enumerate([passage, passage, fifty, fifty, item, item])
+    ]
+    table(spark, "item_id long, text string", [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table(spark, "doc_id long, text string, n_chars long", zip(range(6), texts, map(len, texts)))
+    cut = materialise(corpus_pipeline.cut_repeats(spark, docs, str(tmp_path)))
+    assert rows(cut, "doc_id", "text") == [(n, text.replace(passage, "")) for n, text in enumerate(texts)]
+    assert rows(corpus_pipeline.drop_contaminated(spark, cut, str(tmp_path)), "doc_id") == [(0,), (1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize(
     ("docs", "kept"),
     [([], []), ([(1, None), (2, ""), (3, "a b"), (3, "a b"), (None, "c d"), (4, "long " * 200_000)], [None, 1, 3, 4])],

@@ -1,6 +1,7 @@
 """The merged transforms against sorting, and the removed bytes against counting every window."""
 
 import hashlib
+import re
 from collections import Counter
 from os.path import commonprefix
 from random import Random
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmart.llm import bwt, queries
+from reelmart.llm.frames import TEXT_DIGEST
 from reelmart.llm.suffix_dedup import remove_repeats, strip_repeats
 from tests.compare import rows
 from tests.llm.corpus import documents, edited, in_order, prose
@@ -29,6 +31,24 @@ def _by_counting(docs, min_bytes):
     return in_order(expected)
 
 
+def _stripped_by_counting(docs, min_bytes, min_words):
+    def windows(text):
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        runs = (words[at : at + min_words] for at in range(len(words) - min_words + 1))
+        return [(tuple(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs]
+
+    counts = Counter(words for _, text in docs for words, _, _ in windows(text))
+    by_bytes = _by_counting([(nth, text) for nth, (_, text) in enumerate(docs)], min_bytes)
+    expected = []
+    for (doc_id, text), (_, n_bytes, starts, stops, _) in zip(docs, by_bytes):
+        gone = np.zeros(n_bytes, bool)
+        for start, stop in [*zip(starts, stops), *(span for words, *span in windows(text) if counts[words] > 1)]:
+            gone[start:stop] = True
+        edges = np.cumsum([0, *(len(character.encode()) for character in text or "")])
+        expected.append((doc_id, text and "".join(c for c, a, z in zip(text, edges, edges[1:]) if not gone[a:z].any())))
+    return in_order(expected)
+
+
 def _found(spark, docs, *parameters):
     result = remove_repeats(documents(spark, docs), *parameters)
     return rows(result, "doc_id", "n_bytes", "removed.start", "removed.stop", "kept")
@@ -82,6 +102,36 @@ def test_stripping_keeps_all_columns_and_whole_characters(spark):
     ]
 
 
+def test_passages_are_counted_in_words_whatever_their_bytes_and_spacing(spark):
+    random = Random(4)
+    passage, short = " ".join(random.choices("abcé", k=51)), " ".join(random.choices("wxyz", k=50))
+    long, twice, inner, blob = prose(random, 3000), prose(random, 51), prose(random, 51), prose(random, 99).split()
+    texts = [None, "", " \n", f"1 {passage} 2", "3\t" + passage.replace(" ", "\r\n\x0b\x0c"), f"x{passage}"]
+    texts += [f"1 {short} 2", f"3 {short} 4", passage[:60], passage[60:], passage.replace(" ", "\xa0", 1)]
+    texts += [long, "\n".join(long.split()[1000:2100]), f"{inner} ! {inner}", "o " * 51, "u " * 52, "\0 \1 " * 9000]
+    texts += [f"é{''.join(blob)} {passage} 5", f"©{''.join(blob)} {passage[:20]}!"]
+    docs = [*enumerate(texts), (30, twice), (30, twice), (None, passage)]
+    stripped = strip_repeats(documents(spark, docs), min_words=51)
+    assert rows(stripped, "doc_id", "text") == _stripped_by_counting(docs, 400, 51)
+
+
+def test_crowded_passages_and_words_longer_than_a_lane_lose_no_repeat(spark):
+    random = Random(5)
+    original, line = prose(random, 60), "the same line, which is one word short of a passage"
+    texts = [edited(random, original, 6) for _ in range(100)]
+    texts += [f"{random.randrange(300)} {line} {random.randrange(300)}" for _ in range(200)]
+    texts += [f"{n} {line} {'-'.join(map(str, range(2000)))} {n}" for n in (-1, -2)]
+    docs = list(enumerate(texts))
+    stripped = strip_repeats(documents(spark, docs), lane_bytes=4096, min_words=12)
+    assert rows(stripped, "doc_id", "text") == _stripped_by_counting(docs, 400, 12)
+
+
+def test_only_the_spared_part_of_a_passage_stays(spark):
+    docs = documents(spark, [(1, "éé a b ç d e f g h 1"), (2, "a b ç d e f g h 2")])
+    spare = docs.where("doc_id = 1").selectExpr(f"{TEXT_DIGEST} AS digest", "stack(2, 7, 10, 13, 14) AS (start, stop)")
+    assert rows(strip_repeats(docs, min_words=8, spare=spare), "doc_id", "text") == [(1, "éé ç df 1"), (2, " 2")]
+
+
 def test_no_documents_and_bad_parameters(spark):
     assert _found(spark, []) == []
     with pytest.raises(ValueError):
