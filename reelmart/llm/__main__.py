@@ -13,6 +13,7 @@ from reelmart.session import build_session
 # Each query with the types of the options that it takes.
 _QUERIES = {
     queries.repeated_strings: {"min_bytes": int},
+    queries.repeated_strings_and_passages: {"min_bytes": int, "min_words": int},
     queries.near_duplicates: {"shingle_words": int, "max_distance": int},
     queries.document_fingerprints: {"radius": int},
     queries.chat_examples: {"ranks_file": str},

@@ -38,15 +38,32 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, folder: str, min_bytes: int = 400) -> DataFrame:
     """What each document loses when every string that occurs twice is removed, and a digest of what is left."""
-    return suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), min_bytes).selectExpr(
+    return _losses(suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), min_bytes))
+
+
+def repeated_strings_and_passages(
+    spark: SparkSession, folder: str, min_bytes: int = 400, min_words: int = 51
+) -> DataFrame:
+    """The repeated strings, and how many bytes lie in passages of so many words that occur twice, removed or not."""
+    found = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"), min_bytes, report_words=min_words)
+    return _losses(found, f"{_bytes_in('passages')} AS n_passage_bytes")
+
+
+def _losses(found: DataFrame, *more: str) -> DataFrame:
+    return found.selectExpr(
         "doc_id",
         "n_bytes",
-        "aggregate(removed, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        f"{_bytes_in('removed')} AS n_removed",
         "CAST(size(removed) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        *more,
     )
 
 
+def _bytes_in(spans: str) -> str:
+    return f"aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start)"
+
+
 def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Each document's SimHash fingerprint and the least document of its group of near duplicates."""
     groups = simhash_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle_words, max_distance)

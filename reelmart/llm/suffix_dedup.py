@@ -59,20 +59,26 @@ class _Windows(NamedTuple):
     symbols: Callable[[bytes, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 << 17) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = 400, lane_bytes: int = 1 << 17, report_words: int | None = None
+) -> DataFrame:
     """Per row ``doc_id``, ``n_bytes``, the ``removed`` spans (start, stop) of its UTF-8 text and the bytes ``kept``.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that also starts anywhere else, in the same text or
     another. All occurrences go, so repeated rows lose their whole text if it is that long. Null and empty texts keep
     nothing and lose nothing, and texts may be of any length. Ids are only passed through and may be null or repeated.
     ``lane_bytes`` is about how much text is merged at once; it does not affect the result.
+
+    With ``report_words``, the column ``passages`` holds the spans that ``strip_repeats`` finds for that ``min_words``.
+    They are only reported here, and change no other column.
     """
-    marked = _with_spans(docs.select("doc_id", "text"), min_bytes, lane_bytes)
+    marked = _with_spans(docs.select("doc_id", "text"), min_bytes, lane_bytes, report_words)
     return marked.selectExpr(
         "doc.doc_id",
         "CAST(length(bytes) AS BIGINT) AS n_bytes",
         "removed",
         f"CAST({_outside('removed')} AS BINARY) AS kept",
+        *([] if report_words is None else ["passages"]),
     )
 
 

@@ -145,3 +145,18 @@ def test_the_query_reports_counts_and_a_digest(spark, tmp_path):
         (1, 903, 900, 2, hashlib.sha256(b"<|>").hexdigest()),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest()),
     ]
+
+
+def test_the_query_reports_passages_that_are_too_short_to_be_removed(spark, tmp_path):
+    passage, string = " ".join(f"{n:02}" for n in range(51)), "".join(Random(6).choices("abcdef", k=450))
+    texts = [f"a {passage} b", f"c {passage} <{string}|{string}>", passage[3:], None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = [hashlib.sha256((text or "").replace(string, "").encode()).hexdigest() for text in texts]
+    found = queries.repeated_strings_and_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passage_bytes"]
+    assert rows(found) == [
+        (0, 156, 0, 0, kept[0], 152),
+        (1, 1058, 900, 2, kept[1], 152),
+        (2, 149, 0, 0, kept[2], 0),
+        (3, 0, 0, 0, kept[3], 0),
+    ]
